@@ -1,0 +1,102 @@
+"""Choosing the length of a boosted model by its loss on validation rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from classmill.functions.numeric import all_finite
+from classmill.models.classifier import Classifier
+from classmill.models.examples import Examples, scale_rows
+from classmill.models.training import Recipe, TrainingSet
+from classmill.models.trees import LeafFinder, TreeEnsemble, as_matrix
+from classmill.operators.grouping import aggregate
+
+
+@dataclass(frozen=True)
+class StoppingRule:
+    """Stop after ``patience`` rounds in a row that gain no more than ``min_delta``."""
+
+    patience: int = 10
+    min_delta: float = 0.001
+
+    def improvements(self, losses: Sequence[float]) -> list[bool]:
+        """Whether each round improved on the last improved one, up to the round that stops."""
+        flags, best, idle = [], np.inf, 0
+        for loss in losses:
+            flags.append(bool(best - loss > self.min_delta))
+            best, idle = (loss, 0) if flags[-1] else (best, idle + 1)
+            if idle == self.patience:
+                break
+        return flags
+
+
+@dataclass(frozen=True)
+class StoppedBoosting:
+    """The model as of the last improved round, and the history that led to it."""
+
+    classifier: Classifier
+    losses: list[float]
+    improved: list[bool]
+    kept_round: int
+
+
+def boost_until_flat(
+    data: TrainingSet, recipe: Recipe, rule: StoppingRule = StoppingRule()
+) -> StoppedBoosting:
+    """Boost on the training rows, for at most ``n_estimators`` rounds, and watch the validation rows.
+
+    Spark ML cannot resume a boosting run. So a first stretch of ten times the patience is fitted,
+    and it is doubled only while the loss is still falling at its end.
+    """
+    if recipe.model_type != "gradient_boosting" or not data.split.sizes["validation"]:
+        raise ValueError("early stopping needs a boosting recipe and a split with validation rows")
+    project = data.project
+    examples = Examples.prepare(data.split.train, project, recipe.preprocessor(project))
+    validation = scale_rows(data.split.side("validation"), project, examples.preprocessor)
+    validation = validation.where(all_finite(examples.inputs)).drop("key")
+    limit = recipe.hyperparameters["n_estimators"]
+    length = min(limit, 10 * rule.patience)
+    while True:
+        stretch = replace(recipe, hyperparameters={**recipe.hyperparameters, "n_estimators": length})
+        model = stretch.learn(examples, project)
+        losses = losses_by_round(validation, model.estimator)
+        improved = rule.improvements(losses)
+        kept = len(improved) - improved[::-1].index(True)
+        if length == limit or len(improved) - kept == rule.patience:
+            break
+        length = min(limit, 2 * length)
+    shortened = replace(model.estimator, trees=model.estimator.trees[: kept * examples.n_classes])
+    classifier = replace(model, estimator=shortened)
+    return StoppedBoosting(classifier, losses[: len(improved)], improved, kept)
+
+
+def losses_by_round(rows: DataFrame, boosted: TreeEnsemble) -> list[float]:
+    """The mean log loss after each round, in one pass over rows of a label and then the inputs."""
+    k = boosted.n_classes
+    steps = [
+        LeafFinder(boosted.trees[i : i + k], boosted.n_features, k)
+        for i in range(0, len(boosted.trees), k)
+    ]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses, n_rows = np.zeros(len(steps)), 0
+        for batch in batches:
+            labels, points = batch.column(0).to_numpy(), as_matrix(batch.columns[1:])
+            log_odds = np.zeros((len(points), k))
+            for i, step in enumerate(steps):
+                log_odds += step.totals(points)[:, :k]
+                shares = 1 / (1 + np.exp(-log_odds))
+                own = np.take_along_axis(shares, labels[:, None], axis=1)[:, 0]
+                losses[i] -= np.log(own / shares.sum(axis=1)).sum()
+            n_rows += len(points)
+        counts = np.full(len(steps), n_rows)
+        yield pa.record_batch({"step": np.arange(len(steps)), "loss": losses, "n_rows": counts})
+
+    partial = rows.mapInArrow(add_up, "step BIGINT, loss DOUBLE, n_rows BIGINT")
+    means = aggregate(partial, ["step"], "sum(loss) / sum(n_rows)").collect()
+    return [loss for _, loss in sorted(means)]

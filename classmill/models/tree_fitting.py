@@ -1,0 +1,200 @@
+"""Random forests and multiclass boosted trees, grown by Spark ML on pre-aggregated rows.
+
+Spark ML only ever splits a feature between quantile bins, so rows with the same bins and label are
+interchangeable to it. They are counted once, with map-side aggregation, and the many passes that
+grow the trees then run over these weighted cells. Every row counts, yet there are at most
+``classes * max_bins ** features`` cells however large the table is.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from classmill.functions.sql import array_of
+from classmill.models.examples import (
+    ClassWeight,
+    Examples,
+    as_instances,
+    in_fixed_order,
+    weight_of_label,
+)
+from classmill.models.trees import MAX_NODES, Node, TreeEnsemble
+from classmill.operators.grouping import aggregate, collect_at_most
+from classmill.session import cached, map_concurrently
+from classmill.sources.storage import shared_folder, work_folder
+
+# Bin edges are quantiles of this many rows, drawn by a hash of the key so that they are repeatable.
+EDGE_SAMPLE_ROWS = 20_000
+
+# A forest resamples cells. Heavy cells are divided so that there are at least this many units to
+# draw from; a table with fewer rows is resampled row by row.
+BOOTSTRAP_UNITS = 10_000
+
+# A forest pass works on all trees at once, and a boosting pass on a single small tree.
+FOREST_CELLS_PER_TASK = 15_000
+BOOSTING_CELLS_PER_TASK = 100_000
+
+DEEPEST_TREE = 30
+
+
+def fit_forest(
+    examples: Examples,
+    *,
+    n_estimators: int = 100,
+    max_depth: int | None = 5,
+    min_samples_leaf: int = 1,
+    max_features: int | None = None,
+    max_bins: int = 32,
+    class_weight: ClassWeight = "balanced",
+    random_state: int = 42,
+) -> TreeEnsemble:
+    """Each split weighs ``max_features`` features: by default the square root of their number."""
+    weight = f"n_rows * {weight_of_label(examples.class_weights(class_weight))}"
+    forest = RandomForestClassifier(
+        numTrees=n_estimators,
+        featureSubsetStrategy=str(max_features or math.isqrt(len(examples.inputs))),
+        **_tree_settings(examples, max_depth, min_samples_leaf, max_bins, random_state),
+    )
+    heaviest = max(1, examples.size // BOOTSTRAP_UNITS)
+    with _cells(examples, max_bins, FOREST_CELLS_PER_TASK, heaviest) as cells:
+        model = forest.fit(cells.instances("label", examples.n_classes, weight))
+    trees = _export(model, cells.edges, sum, lambda stats, _: [n / sum(stats) for n in stats])
+    return TreeEnsemble(trees, "mean", len(examples.inputs), examples.n_classes)
+
+
+def fit_boosting(
+    examples: Examples,
+    *,
+    n_estimators: int = 100,
+    max_depth: int | None = 3,
+    learning_rate: float = 0.1,
+    min_samples_leaf: int = 1,
+    max_bins: int = 32,
+    class_weight: ClassWeight = None,
+    random_state: int = 42,
+) -> TreeEnsemble:
+    """Boost each class against the rest, as Spark ML boosts only two classes.
+
+    Trees are listed round by round, so the first ``r * classes`` are the model after round r.
+    """
+    spark, codes = examples.rows.sparkSession, range(examples.n_classes)
+    weight = f"n_rows * {weight_of_label(examples.class_weights(class_weight))}"
+    settings = _tree_settings(examples, max_depth, min_samples_leaf, max_bins, random_state)
+    # Spark ML cuts the lineage of long boosting runs only if a checkpoint folder is set.
+    shared_folder(spark)
+
+    def boost(code: int) -> list[list[Node]]:
+        booster = GBTClassifier(maxIter=n_estimators, stepSize=learning_rate, **settings)
+        model = booster.fit(cells.instances(f"label = {code}", 2, weight))
+        trees = _export(model, cells.edges, lambda stats: stats[0], lambda _, value: [value])
+        # Spark ML's margin is half the log odds, and its first tree is not shrunk.
+        steps = [1.0] + [learning_rate] * (len(trees) - 1)
+        return [_spread(tree, [2 * s * (k == code) for k in codes]) for tree, s in zip(trees, steps)]
+
+    with _cells(examples, max_bins, BOOSTING_CELLS_PER_TASK) as cells:
+        per_class = map_concurrently(spark, boost, codes)
+    trees = [tree for same_round in zip(*per_class) for tree in same_round]
+    return TreeEnsemble(trees, "one_vs_rest", len(examples.inputs), examples.n_classes)
+
+
+def _tree_settings(
+    examples: Examples, max_depth: int | None, min_samples_leaf: int, max_bins: int, seed: int
+) -> dict:
+    smallest_leaf = 0.0 if min_samples_leaf == 1 else (min_samples_leaf - 0.5) / examples.size
+    return {
+        "maxDepth": DEEPEST_TREE if max_depth is None else max_depth,
+        "minWeightFractionPerNode": smallest_leaf,
+        "maxBins": max_bins,
+        "seed": seed,
+        "weightCol": "weight",
+    }
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Rows of bin numbers, ``label`` and ``n_rows``; and the edges between each feature's bins."""
+
+    rows: DataFrame
+    bins: list[str]
+    edges: list[list[float]]
+
+    def instances(self, label: str, n_classes: int, weight: str) -> DataFrame:
+        return as_instances(self.rows, array_of(self.bins), label, n_classes, weight)
+
+
+@contextmanager
+def _cells(
+    examples: Examples, max_bins: int, per_task: int, heaviest: int | None = None
+) -> Iterator[_Cells]:
+    drawn = examples.rows.orderBy(F.expr("xxhash64(key)")).limit(EDGE_SAMPLE_ROWS).toArrow()
+    edges = [_bin_edges(drawn[name].to_numpy(), max_bins) for name in examples.inputs]
+    bins = [f"bin_{name}" for name in examples.inputs]
+    binner = Bucketizer(
+        inputCols=list(examples.inputs),
+        outputCols=bins,
+        splitsArray=[[-math.inf, *own, math.inf] for own in edges],
+    )
+    cells = aggregate(binner.transform(examples.rows), [*bins, "label"], "count(*) AS n_rows")
+    if heaviest:
+        parts = f"int(ceil(n_rows / {heaviest}))"
+        pieces = f"explode(array_repeat(n_rows / {parts}, {parts})) AS n_rows"
+        cells = cells.selectExpr(*bins, "label", pieces)
+    with cached(cells):
+        laid_out = in_fixed_order(cells, [*bins, "label"], cells.count(), per_task)
+        with cached(laid_out):
+            yield _Cells(laid_out, bins, edges)
+
+
+def _bin_edges(values: np.ndarray, max_bins: int) -> list[float]:
+    """Edges that give bins of about equal size, each halfway between two neighbouring values."""
+    distinct = np.unique(values)
+    below = np.arange(len(distinct))
+    if len(distinct) > max_bins:
+        quantiles = np.quantile(values, np.arange(1, max_bins) / max_bins, method="lower")
+        below = np.unique(np.minimum(distinct.searchsorted(quantiles), len(distinct) - 2))
+    below = below[below < len(distinct) - 1]
+    return np.unique((distinct[below] + distinct[below + 1]) / 2).tolist() or [0.0]
+
+
+def _export(
+    model: Model,
+    edges: list[list[float]],
+    weight_of: Callable[[Sequence[float]], float],
+    values_of: Callable[[Sequence[float], float], list[float]],
+) -> list[list[Node]]:
+    """The model's trees, read from its saved form, with bin numbers turned back into values."""
+    spark = SparkSession.active()
+    path = work_folder(spark, "trees")
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*")
+    trees = defaultdict(list)
+    for row in collect_at_most(saved, MAX_NODES, "tree nodes"):
+        weight = weight_of(row.impurityStats)
+        if row.leftChild >= 0:
+            feature, (last_left_bin,) = row.split[:2]
+            threshold = math.nextafter(edges[feature][int(last_left_bin)], -math.inf)
+            children = (row.leftChild, row.rightChild)
+            node = Node(row.id, feature, threshold, *children, gain=row.gain * weight)
+        else:
+            node = Node(row.id, values=values_of(row.impurityStats, row.prediction) if weight else None)
+        trees[row.treeID].append(node)
+    return [sorted(trees[number]) for number in sorted(trees)]
+
+
+def _spread(tree: list[Node], factors: list[float]) -> list[Node]:
+    """Turn each leaf's single value into one per class."""
+    return [
+        node._replace(values=[node.values[0] * factor for factor in factors]) if node.values else node
+        for node in tree
+    ]
