@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from classmill.frames import require_columns
 from classmill.functions.sql import quoted
 from classmill.models.linear import LinearModel
 from classmill.models.trees import TreeEnsemble
-from classmill.operators.features import FeatureSet, require_columns
+from classmill.operators.features import FeatureSet
 from classmill.operators.scaling import Preprocessor
 from classmill.operators.scores import with_scores
 from classmill.project import Project
@@ -71,6 +73,20 @@ class Classifier:
             project.label_name,
         )
 
+    def to_saved_row(self, run_id: str) -> dict:
+        """A linear model as a row for :meth:`from_saved_row` and for scoring by join."""
+        return {
+            "run_id": run_id,
+            "feature_group": self.preprocessor.features.group,
+            "scaling_method": self.preprocessor.method,
+            "centers": self.preprocessor.centers,
+            "scales": self.preprocessor.scales,
+            "coefficients": self.estimator.coefficients,
+            "intercepts": self.estimator.intercepts,
+            "signature": self.signature and json.dumps(self.signature),
+            "input_example": self.example and json.dumps(self.example),
+        }
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Append the prediction, its name, its confidence and one probability per class.
 

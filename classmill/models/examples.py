@@ -17,6 +17,12 @@ from classmill.operators.scaling import Preprocessor
 from classmill.project import Project
 from classmill.session import run_concurrently
 
+MAX_ROWS_PER_TASK = 1_000_000
+
+# The last digits of a sum depend on the order of its terms. Scaler statistics are rounded to this
+# many, so that a seeded fit does not depend on how the rows are stored.
+SCALER_DIGITS = 10
+
 ClassWeight = str | Mapping[int, float] | None
 
 
@@ -41,6 +47,7 @@ class Examples:
         )
         if len(counts) < 2:
             raise ValueError("training needs rows of at least two classes")
+        fitted = fitted.rounded(SCALER_DIGITS)
         scaled = scale_rows(defined, project, fitted)
         return cls(scaled, tuple(scaled.columns[2:]), fitted, counts, len(project.classes))
 
@@ -85,7 +92,10 @@ def as_instances(rows: DataFrame, array: str, label: str, n_classes: int, weight
     )
 
 
-def in_fixed_order(rows: DataFrame, order: Sequence[str], size: int, per_task: int) -> DataFrame:
-    """Lay rows out by their values alone, so that a seeded fit ignores how they were stored."""
-    tasks = max(1, math.ceil(size / per_task))
-    return rows.repartition(tasks, *order).sortWithinPartitions(*order)
+def tasks_for(n_rows: int, break_even: int) -> int:
+    """How many tasks suit a learner that passes over the same rows many times.
+
+    ``break_even`` rows take as long as starting a task does. The sum of both costs is lowest at the
+    square root, until memory sets the limit. The cluster has no say, which keeps fits repeatable.
+    """
+    return max(1, math.ceil(math.sqrt(n_rows / break_even)), n_rows // MAX_ROWS_PER_TASK)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
@@ -11,11 +10,17 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 
 from classmill.functions.sql import array_of, literal
-from classmill.models.examples import ClassWeight, Examples, as_instances, weight_of_label
+from classmill.models.examples import (
+    ClassWeight,
+    Examples,
+    as_instances,
+    tasks_for,
+    weight_of_label,
+)
 from classmill.operators.scores import with_softmax
 
 # Each optimiser step is a pass with little work per row, so tasks are kept large.
-VALUES_PER_TASK = 2_000_000
+BREAK_EVEN_VALUES = 400_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ def fit_logistic(
     """Minimise half the sum of squared coefficients plus ``C`` times the weighted log loss."""
     weights = examples.class_weights(class_weight)
     total_weight = sum(weights[code] * n for code, n in examples.counts.items())
-    rows = examples.rows.drop("key").repartition(tasks_for(examples.size, len(examples.inputs)))
+    rows = sized_for_fitting(examples.rows.drop("key"), examples.size, len(examples.inputs))
     instances = as_instances(
         rows, array_of(examples.inputs), "label", examples.n_classes, weight_of_label(weights)
     )
@@ -58,8 +63,11 @@ def fit_logistic(
     )
 
 
-def tasks_for(n_rows: int, width: int) -> int:
-    return max(1, math.ceil(n_rows * width / VALUES_PER_TASK))
+def sized_for_fitting(rows: DataFrame, n_rows: int, width: int) -> DataFrame:
+    """Gather a modest input into few tasks. One that fills the cluster is left where it is."""
+    tasks = tasks_for(n_rows, max(1, BREAK_EVEN_VALUES // width))
+    is_modest = tasks <= 2 * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if is_modest else rows
 
 
 def fit_instances(

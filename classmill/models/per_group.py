@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from classmill.frames import cached
 from classmill.functions.sql import array_of, quoted
 from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
 from classmill.operators.quality import usable_rows
 from classmill.project import Project
-from classmill.session import cached
 from classmill.sources.storage import materialize
 
 ROWS_PER_BLOCK = 250_000

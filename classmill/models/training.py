@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from classmill.operators.scaling import Preprocessor
 from classmill.operators.splits import FOLD, Split, SplitRule, split_rows
 from classmill.project import Project
 from classmill.session import map_concurrently
+from classmill.sources.storage import materialize
 
 # Each learner's keyword arguments are its hyperparameters, with their defaults.
 LEARNERS = {
@@ -41,11 +42,17 @@ class TrainingSet:
         return self.table.sparkSession
 
     @cached_property
-    def split(self) -> Split:
+    def assignment(self) -> Split:
+        """The split as a view of the table, for jobs that read it only once or twice."""
         require_floating(self.table, self.project.measurements)
         usable = usable_rows(self.table, self.project)
         return split_rows(usable, self.project.key, self.project.label, self.rule)
 
+    @cached_property
+    def split(self) -> Split:
+        """The split as a narrow table in the shared folder, for the many passes of training."""
+        return replace(self.assignment, rows=materialize(self.assignment.rows, "split"))
+
 
 @dataclass(frozen=True)
 class Recipe:

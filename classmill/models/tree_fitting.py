@@ -21,17 +21,18 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.frames import cached, collect_at_most
 from classmill.functions.sql import array_of
 from classmill.models.examples import (
     ClassWeight,
     Examples,
     as_instances,
-    in_fixed_order,
+    tasks_for,
     weight_of_label,
 )
 from classmill.models.trees import MAX_NODES, Node, TreeEnsemble
-from classmill.operators.grouping import aggregate, collect_at_most
-from classmill.session import cached, map_concurrently
+from classmill.operators.grouping import aggregate
+from classmill.session import map_concurrently
 from classmill.sources.storage import shared_folder, work_folder
 
 # Bin edges are quantiles of this many rows, drawn by a hash of the key so that they are repeatable.
@@ -42,8 +43,8 @@ EDGE_SAMPLE_ROWS = 20_000
 BOOTSTRAP_UNITS = 10_000
 
 # A forest pass works on all trees at once, and a boosting pass on a single small tree.
-FOREST_CELLS_PER_TASK = 15_000
-BOOSTING_CELLS_PER_TASK = 100_000
+FOREST_BREAK_EVEN_CELLS = 1_200
+BOOSTING_BREAK_EVEN_CELLS = 12_000
 
 DEEPEST_TREE = 30
 
@@ -67,7 +68,7 @@ def fit_forest(
         **_tree_settings(examples, max_depth, min_samples_leaf, max_bins, random_state),
     )
     heaviest = max(1, examples.size // BOOTSTRAP_UNITS)
-    with _cells(examples, max_bins, FOREST_CELLS_PER_TASK, heaviest) as cells:
+    with _cells(examples, max_bins, FOREST_BREAK_EVEN_CELLS, heaviest) as cells:
         model = forest.fit(cells.instances("label", examples.n_classes, weight))
     trees = _export(model, cells.edges, sum, lambda stats, _: [n / sum(stats) for n in stats])
     return TreeEnsemble(trees, "mean", len(examples.inputs), examples.n_classes)
@@ -102,7 +103,7 @@ def fit_boosting(
         steps = [1.0] + [learning_rate] * (len(trees) - 1)
         return [_spread(tree, [2 * s * (k == code) for k in codes]) for tree, s in zip(trees, steps)]
 
-    with _cells(examples, max_bins, BOOSTING_CELLS_PER_TASK) as cells:
+    with _cells(examples, max_bins, BOOSTING_BREAK_EVEN_CELLS) as cells:
         per_class = map_concurrently(spark, boost, codes)
     trees = [tree for same_round in zip(*per_class) for tree in same_round]
     return TreeEnsemble(trees, "one_vs_rest", len(examples.inputs), examples.n_classes)
@@ -135,7 +136,7 @@ class _Cells:
 
 @contextmanager
 def _cells(
-    examples: Examples, max_bins: int, per_task: int, heaviest: int | None = None
+    examples: Examples, max_bins: int, break_even: int, heaviest: int | None = None
 ) -> Iterator[_Cells]:
     drawn = examples.rows.orderBy(F.expr("xxhash64(key)")).limit(EDGE_SAMPLE_ROWS).toArrow()
     edges = [_bin_edges(drawn[name].to_numpy(), max_bins) for name in examples.inputs]
@@ -151,8 +152,9 @@ def _cells(
         pieces = f"explode(array_repeat(n_rows / {parts}, {parts})) AS n_rows"
         cells = cells.selectExpr(*bins, "label", pieces)
     with cached(cells):
-        laid_out = in_fixed_order(cells, [*bins, "label"], cells.count(), per_task)
-        with cached(laid_out):
+        # Spark ML's random draws follow the layout, so it is made to depend on the values alone.
+        order, tasks = [*bins, "label"], tasks_for(cells.count(), break_even)
+        with cached(cells.repartition(tasks, *order).sortWithinPartitions(*order)) as laid_out:
             yield _Cells(laid_out, bins, edges)
 
 

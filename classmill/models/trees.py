@@ -8,7 +8,7 @@ batches inside tasks, which needs no shuffle.
 from __future__ import annotations
 
 import warnings
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.sql import array_of, literal
-from classmill.operators.grouping import collect_at_most
-from classmill.operators.scores import PROBABILITIES, with_softmax
+from classmill.frames import collect_at_most
+from classmill.functions.sql import literal
+from classmill.operators.scores import with_probabilities, with_softmax
 
 MAX_NODES = 1_000_000
 WORDS_PER_INDEX = 128
@@ -72,19 +72,17 @@ class TreeEnsemble:
     ) -> TreeEnsemble:
         """Read one ensemble from a table shaped like ``schemas.TREE_NODES``."""
         slots = {column: slot for slot, column in enumerate(columns)}
-        wanted = nodes.where(f"ensemble = {literal(name)}").selectExpr(
-            "tree_no", "node_no", "split_column", "threshold", "left_node", "right_node", "leaf_values"
-        )
-        trees, damaged = defaultdict(list), 0
-        for tree_no, node_no, column, *rest in collect_at_most(wanted, MAX_NODES, "tree nodes"):
-            node = Node(node_no, slots.get(column), *rest)
-            damaged += node.values is None and None in node[:5]
-            trees[tree_no].append(node)
+        wanted = nodes.where(f"ensemble = {literal(name)}")
+        trees = defaultdict(list)
+        for row in collect_at_most(wanted, MAX_NODES, "tree nodes"):
+            test = (slots.get(row.split_column), row.threshold)
+            children = (row.left_node, row.right_node)
+            trees[row.tree_no].append(Node(row.node_no, *test, *children, row.leaf_values))
         if not trees:
             raise ValueError(f"unknown ensemble {name!r}")
-        if damaged:
+        if damaged := sum(not _is_whole(tree) for tree in trees.values()):
             warnings.warn(
-                f"ensemble {name} has {damaged} damaged nodes; rows go right where a test is "
+                f"ensemble {name} has {damaged} damaged trees; rows go right where a test is "
                 "missing, and a tree abstains where a branch is"
             )
         return cls([trees[number] for number in sorted(trees)], link, len(columns), n_classes)
@@ -114,8 +112,8 @@ class TreeEnsemble:
         summed = rows.withColumn("_totals", leaf_totals(*inputs))
         totals = [f"_totals[{k}]" for k in range(self.n_classes)]
         if self.link == "mean":
-            means = array_of(f"try_divide({total}, _totals[{self.n_classes}])" for total in totals)
-            return summed.selectExpr("* EXCEPT (_totals)", f"{means} AS {PROBABILITIES}")
+            means = [f"try_divide({total}, _totals[{self.n_classes}])" for total in totals]
+            return with_probabilities(summed, means).drop("_totals")
         if self.link == "one_vs_rest":
             totals = [f"least({z}, 0.0D) - log1p(exp(-abs({z})))" for z in totals]
         return with_softmax(summed, totals).drop("_totals")
@@ -179,6 +177,14 @@ class _WordIndex:
         return np.column_stack([column.take(reached).sum(axis=1) for column in self.values])
 
 
+def _is_whole(tree: Sequence[Node]) -> bool:
+    """Whether every inner node has its test, and every node but the root exactly one parent."""
+    inner = [node for node in tree if node.values is None]
+    linked = Counter([0, *(child for node in inner for child in (node.left, node.right))])
+    tested = all(node.feature is not None and node.threshold is not None for node in inner)
+    return tested and linked == Counter(node.number for node in tree)
+
+
 def _leaves(tree: Sequence[Node], n_features: int) -> Iterator[Leaf]:
     nodes = {node.number: node for node in tree}
     pending = [(0, [-np.inf] * n_features, [np.inf] * n_features)]

@@ -8,12 +8,13 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from classmill.frames import collect_at_most
 from classmill.functions.classes import most_probable
 from classmill.functions.numeric import is_finite_vector
 from classmill.functions.sql import literal, quoted
 from classmill.models.examples import as_instances, as_vector
-from classmill.models.linear import fit_instances, tasks_for
-from classmill.operators.grouping import aggregate, collect_at_most
+from classmill.models.linear import fit_instances, sized_for_fitting
+from classmill.operators.grouping import aggregate
 from classmill.sources.csv_text import PROBLEM
 
 MAX_CLASSES = 10_000
@@ -48,8 +49,8 @@ class VectorClassifier:
         if len(classes) < 2:
             raise ValueError("training needs rows of at least two classes")
         labels, n_rows = tuple(row[0] for row in classes), sum(row.n for row in classes)
-        spread = rows.select(vector, label).repartition(tasks_for(n_rows, classes[0].width))
-        instances = as_instances(spread, quoted(vector), _code(labels, label), len(labels), "1")
+        sized = sized_for_fitting(rows.select(vector, label), n_rows, classes[0].width)
+        instances = as_instances(sized, quoted(vector), _code(labels, label), len(labels), "1")
         return cls(fit_instances(instances, n_rows, c, max_iter, tol=1e-8), labels)
 
     def score(self, rows: DataFrame, vector: str, label: str | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ from graphlib import CycleError, TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.frames import collect_at_most, require_columns
 from classmill.functions.numeric import finite, product, ratio
 from classmill.functions.sql import quoted
-from classmill.operators.grouping import collect_at_most
 
 MAX_DEFINITIONS = 100_000
 
@@ -24,11 +24,8 @@ DERIVATIONS: dict[str, tuple[Callable[..., str], int | None]] = {
 }
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    present = set(rows.columns)
-    absent = [name for name in names if name not in present]
-    if absent:
-        raise ValueError(f"required column is absent: {', '.join(absent)}")
+def _measurement(name: str) -> str:
+    return finite(quoted(name))
 
 
 @dataclass(frozen=True)
@@ -79,16 +76,16 @@ class FeatureSet:
         operands = [name for f in self.definitions for name in f.inputs if name not in defined]
         return list(dict.fromkeys(direct + operands))
 
-    def expressions(self, column: Callable[[str], str] = quoted) -> list[str]:
+    def expressions(self, column: Callable[[str], str] = _measurement) -> list[str]:
         """SQL for each feature. ``column`` gives the SQL that reads a source column."""
         built: dict[str, str] = {}
         for feature in self.definitions:
             if feature.derivation:
                 formula, _ = DERIVATIONS[feature.derivation]
-                operands = (built.get(name) or finite(column(name)) for name in feature.operands)
+                operands = (built.get(name) or column(name) for name in feature.operands)
                 built[feature.name] = formula(*operands)
             elif feature.source_column:
-                built[feature.name] = finite(column(feature.source_column))
+                built[feature.name] = column(feature.source_column)
             else:
                 built[feature.name] = "double(NULL)"
         return [built[name] for name in self.names]

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.frames import input_bytes
 from classmill.functions.sql import quoted, struct_of
 from classmill.operators.grouping import aggregate
-from classmill.sources.storage import input_bytes, materialize
+from classmill.sources.storage import materialize
 
 # A lookup table is broadcast if its source files or its counted rows stay within these bounds.
 BROADCAST_SOURCE_BYTES = 10 << 20

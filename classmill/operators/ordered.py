@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.frames import input_bytes
 from classmill.functions.sql import array_of, literal, quoted, struct_of
 from classmill.operators.grouping import aggregate
-from classmill.sources.storage import input_bytes, materialize
+from classmill.sources.storage import materialize
 
 UNSLICED_SOURCE_BYTES = 64 << 20
 ROWS_PER_SLICE = 500_000

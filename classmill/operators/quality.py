@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from classmill.frames import require_columns
 from classmill.functions.classes import class_name, is_known_class
 from classmill.functions.numeric import finite, is_finite
 from classmill.functions.sql import array_of, literal, quoted
-from classmill.operators.features import FeatureSet, require_columns
+from classmill.operators.features import FeatureSet
 from classmill.operators.grouping import aggregate, aggregate_columns
 from classmill.operators.scaling import Preprocessor
 from classmill.project import Project

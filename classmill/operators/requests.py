@@ -14,9 +14,8 @@ from classmill.functions.classes import class_name, most_probable, normalised, o
 from classmill.functions.naming import selector, selector_kind
 from classmill.functions.numeric import finite, is_finite_vector
 from classmill.functions.sql import array_of, literal, quoted, struct_of
-from classmill.operators import registry, routing
+from classmill.operators import model_columns, registry
 from classmill.operators.joins import Lookup
-from classmill.operators.scores import with_scores, with_softmax
 from classmill.project import Project
 
 _OBJECT_START = r"\A[ \t\r\n]*\{"
@@ -25,15 +24,13 @@ _MODEL_STATUS = """WHEN resolved_version IS NULL THEN 'no_version'
                    WHEN model IS NULL THEN 'not_loadable'"""
 
 
-def directory(
-    events: DataFrame, saved_models: DataFrame | None = None, *, pin: bool = False
-) -> Lookup:
-    """What every model name and selector resolves to; given saved models, with its ``model``."""
+def directory(events: DataFrame, models: DataFrame | None = None, *, pin: bool = False) -> Lookup:
+    """What every model name and selector resolves to; given packed models, with its ``model``."""
     table = registry.selectors(events).selectExpr(
         "model_name", "selector", "model_version AS resolved_version", "run_id"
     )
-    if saved_models is not None:
-        table = routing.with_models(table, saved_models)
+    if models is not None:
+        table = table.join(models, "run_id", "left")
     return Lookup(table, ["model_name", "selector"], pin=pin)
 
 
@@ -53,24 +50,23 @@ def with_records(requests: DataFrame, project: Project) -> DataFrame:
     For any other payload it is null. A measurement is null unless it is a JSON number.
     """
     names = list(map(quoted, project.measurements))
-    # Spark ignores whatever follows the first JSON value. Wrapped in a list that must end with a
-    # mark no caller can know, a payload parses only if it is exactly one value.
-    mark = f"end_{uuid.uuid4().hex}"
+    # Spark ignores whatever follows the first JSON value. Placed before a mark that no caller can
+    # know, as {mark: [payload, [{mark: true}]]}, a payload parses only if it is exactly one value.
+    mark = f"mark_{uuid.uuid4().hex}"
+    before, after = literal(f'{{"{mark}":['), literal(f',[{{"{mark}":true}}]]}}')
     is_object = f"payload RLIKE {literal(_OBJECT_START)}"
-    wrapped = (
-        f"""concat('{{"list":', IF({is_object}, concat('[', payload, ']'), payload), """
-        f"""',"{mark}":true}}')"""
-    )
-    fields = ", ".join(f"{name}: VARIANT" for name in names)
-    layout = literal(f"list ARRAY<STRUCT<{fields}>>, {mark} BOOLEAN, _corrupt_record STRING")
-    valid = f"""_parsed.{mark} AND _parsed._corrupt_record IS NULL
-                AND IF({is_object}, size(_parsed.list) = 1, size(_parsed.list) > 0)
-                AND forall(_parsed.list, r -> r IS NOT NULL)"""
+    wrapped = f"concat({before}, IF({is_object}, concat('[', payload, ']'), payload), {after})"
+    fields = ", ".join([*(f"{name}: VARIANT" for name in names), f"{mark}: BOOLEAN"])
+    layout = literal(f"{mark} ARRAY<ARRAY<STRUCT<{fields}>>>, _corrupt_record STRING")
+    items = f"get(_parsed.{mark}, 0)"
+    valid = f"""_parsed._corrupt_record IS NULL AND get(get(_parsed.{mark}, 1), 0).{mark}
+                AND IF({is_object}, size({items}) = 1, size({items}) > 0)
+                AND forall({items}, r -> r IS NOT NULL)"""
     record = struct_of(f"{_number(f'r.{name}')} AS {name}" for name in names)
     return requests.selectExpr(
         "*",
         f"from_json({wrapped}, {layout}, {_STRICT_JSON}) AS _parsed",
-        f"IF({valid}, transform(_parsed.list, r -> {record}), NULL) AS records",
+        f"IF({valid}, transform({items}, r -> {record}), NULL) AS records",
     ).drop("_parsed")
 
 
@@ -81,8 +77,8 @@ def answer_records(requests: DataFrame, models: Lookup, project: Project) -> Dat
     """
     k = len(project.classes)
     complete = " AND ".join(f"r.{quoted(name)} IS NOT NULL" for name in project.measurements)
-    scaled = routing.scaled_features(project, "model", lambda name: f"r.{quoted(name)}")
-    margins = routing.margins(project, "model", [f"r[{slot}]" for slot in range(len(scaled))])
+    scaled = model_columns.scaled_features(project, "model", lambda name: f"r.{quoted(name)}")
+    margins = model_columns.margins(project, "model", [f"r[{i}]" for i in range(len(scaled))])
     probabilities = "records"
     for step in (
         array_of(scaled),
@@ -124,16 +120,13 @@ def responses(answered: DataFrame, project: Project) -> DataFrame:
 
 def answer_vectors(requests: DataFrame, models: Lookup, project: Project) -> DataFrame:
     """Add a ``status`` and scores for each ``feature_vector`` of features that are already scaled."""
-    fits = is_finite_vector("feature_vector", "size(model.centers)")
-    checked = resolve(requests, models).selectExpr(
-        "*",
-        f"CASE {_MODEL_STATUS} WHEN {fits} THEN 'scored' ELSE 'bad_vector' END AS status",
-        "IF(status = 'scored', model, NULL) AS _model",
-    )
-    width = max(map(len, project.catalog.groups.values()))
-    inputs = [f"coalesce(get(feature_vector, {slot}), 0.0D)" for slot in range(width)]
-    scored = with_softmax(checked, routing.margins(project, "_model", inputs))
-    return with_scores(scored.drop("model", "_model"), project.classes, project.label_name)
+    fits = is_finite_vector("feature_vector", "model.width")
+    status = f"CASE {_MODEL_STATUS} WHEN {fits} THEN 'scored' ELSE 'bad_vector' END AS status"
+    checked = resolve(requests, models).selectExpr("*", status)
+    ready = checked.selectExpr("* EXCEPT (model)", "IF(status = 'scored', model, NULL) AS model")
+    slots = range(model_columns.max_width(project))
+    inputs = [f"coalesce(get(feature_vector, {slot}), 0.0D)" for slot in slots]
+    return model_columns.score(ready, project, inputs)
 
 
 def _number(variant: str) -> str:

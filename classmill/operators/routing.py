@@ -1,131 +1,83 @@
-"""Scoring each row with its own model, for any number of linear models in one job.
+"""Scoring each row with the registered model that it names, for all models in one job.
 
-Models are rows of a table, joined onto the rows that they score, and evaluated as SQL. No model is
-collected, and the plan is the same for two models or two million.
+Models are joined onto the rows that they score. None is collected, and the plan is the same for two
+models or two million.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 
-from classmill.functions.sql import literal, quoted, struct_of
-from classmill.operators import metrics, registry
+from classmill.frames import fence
+from classmill.functions.sql import quoted
+from classmill.operators import metrics, model_columns, registry
 from classmill.operators.gate import with_quality_checks
 from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
 from classmill.operators.ordered import as_of_join
-from classmill.operators.quality import MEDIAN_ACCURACY, usable_rows
-from classmill.operators.scores import with_scores, with_softmax
+from classmill.operators.quality import MEDIAN_ACCURACY, complete_rows, usable_rows
 from classmill.project import Project
 
-MODEL_FIELDS = ("feature_group", "centers", "scales", "coefficients", "intercepts")
-
-
-def with_models(rows: DataFrame, saved_models: DataFrame, how: str = "left") -> DataFrame:
-    """Add the struct ``model`` to versions or runs; it is null where the run is not loadable."""
-    return rows.join(_packed(saved_models), "run_id", how)
-
-
-def alias_models(events: DataFrame, saved_models: DataFrame, alias: str) -> DataFrame:
-    """``model_name``, ``model_version`` and ``model`` of each holder of an alias."""
-    holders = with_models(registry.holders_of(events, alias), saved_models)
-    return holders.selectExpr(*registry.VERSION_KEY, "model")
-
 
-def scaled_features(
-    project: Project, model: str, column: Callable[[str], str] = quoted
-) -> list[str]:
-    """SQL per slot for the feature that the model has there, scaled; 0 beyond its last slot."""
-    slots: dict[int, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
-    for group in project.catalog.groups:
-        for slot, sql in enumerate(project.catalog.group(group).expressions(column)):
-            slots[slot][sql].append(literal(group))
+def production_models(events: DataFrame, saved_models: DataFrame, project: Project) -> DataFrame:
+    """``model_name``, ``model_version`` and ``model``, which is null if it is not loadable."""
+    holders = registry.holders_of(events, "production")
+    loaded = holders.join(model_columns.packed(saved_models, project), "run_id", "left")
+    return loaded.selectExpr(*registry.VERSION_KEY, "model")
 
-    def scaled(slot: int, choices: dict[str, list[str]]) -> str:
-        feature, *others = choices
-        for other in others:
-            groups = ", ".join(choices[other])
-            feature = f"IF({model}.feature_group IN ({groups}), {other}, {feature})"
-        value = f"({feature} - get({model}.centers, {slot})) / get({model}.scales, {slot})"
-        return f"IF(size({model}.centers) > {slot}, {value}, 0.0D)"
 
-    return [scaled(slot, choices) for slot, choices in slots.items()]
-
-
-def margins(project: Project, model: str, inputs: Sequence[str]) -> list[str]:
-    """SQL per class for the model's margin over scaled ``inputs``."""
-
-    def margin(code: int) -> str:
-        weights = f"get({model}.coefficients, {code})"
-        terms = (f"coalesce(get({weights}, {slot}), 0.0D) * {x}" for slot, x in enumerate(inputs))
-        return " + ".join([f"get({model}.intercepts, {code})", *terms])
-
-    return [margin(code) for code in range(len(project.classes))]
+def loadable(models: DataFrame, *, pin: bool = False) -> Lookup:
+    """The loadable ones of :func:`production_models`, ready for :func:`score_traffic`."""
+    return Lookup(models.where("model IS NOT NULL"), ["model_name"], pin=pin)
 
 
-def score_joined(rows: DataFrame, project: Project, model: str = "model") -> DataFrame:
-    """Replace the struct ``model`` by its scores, which are null if it or a feature is."""
-    inputs = {f"_x{slot}": sql for slot, sql in enumerate(scaled_features(project, model))}
-    scaled = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in inputs.items()))
-    scored = with_softmax(scaled, margins(project, model, list(inputs))).drop(model, *inputs)
-    return with_scores(scored, project.classes, project.label_name)
+def score_traffic(rows: DataFrame, models: Lookup, project: Project) -> DataFrame:
+    """Score the complete rows that have one of the models, and drop the others."""
+    return model_columns.score(models.join(complete_rows(rows, project), "inner"), project)
 
 
-def route(readings: DataFrame, models: DataFrame, project: Project) -> DataFrame:
-    """Score readings by their ``model_name``, and give each a ``status`` that says why if not."""
-    joined = Lookup(models, ["model_name"]).join(readings).selectExpr(
-        "*",
+def route(rows: DataFrame, models: DataFrame, project: Project) -> DataFrame:
+    """Score rows by their ``model_name``, and give each a ``status`` that says why if it is not."""
+    joined = Lookup(models, ["model_name"]).join(rows)
+    checked = joined.selectExpr(
+        "* EXCEPT (model)",
         f"""CASE WHEN model_version IS NULL THEN 'no_version'
                  WHEN model IS NULL THEN 'not_loadable'
                  WHEN {project.is_complete} THEN 'scored' ELSE 'incomplete' END AS status""",
+        f"IF({project.is_complete}, model, NULL) AS model",
     )
-    ready = joined.selectExpr("* EXCEPT (model)", "IF(status = 'scored', model, NULL) AS model")
-    return score_joined(ready, project)
-
-
-def loadable(models: DataFrame, *, pin: bool = False) -> Lookup:
-    """The loadable ones of :func:`alias_models`, ready for :func:`score_traffic`."""
-    return Lookup(models.where("model IS NOT NULL"), ["model_name"], pin=pin)
-
-
-def score_traffic(readings: DataFrame, models: Lookup, project: Project) -> DataFrame:
-    """Score the complete readings whose ``model_name`` is among the models, and drop the others."""
-    return score_joined(models.join(readings.where(project.is_complete), "inner"), project)
+    return model_columns.score(checked, project)
 
 
 def replay(
-    readings: DataFrame, time: str, events: DataFrame, saved_models: DataFrame, project: Project
+    rows: DataFrame, time: str, events: DataFrame, saved_models: DataFrame, project: Project
 ) -> DataFrame:
-    """Score each reading with the version of its ``model_name`` that was in production at ``time``."""
+    """Score complete rows with the version of their model that was in production at ``time``."""
     promoted = registry.promotions(events).where("stage = 'production' AND outcome = 'accepted'")
-    moves = promoted.selectExpr("model_name", *registry.EVENT_ORDER, "target_version", "run_id")
-    served = as_of_join(readings, moves, ["model_name"], time, registry.EVENT_ORDER, "move")
+    order = registry.EVENT_ORDER
+    moves = promoted.selectExpr("model_name", *order, "target_version", "run_id")
+    served = as_of_join(complete_rows(rows, project), moves, ["model_name"], time, order, "move")
     served = served.selectExpr(
         "* EXCEPT (move)", "move.target_version AS model_version", "move.run_id AS run_id"
     )
-    return score_joined(Lookup(_packed(saved_models), ["run_id"]).join(served), project)
+    models = model_columns.packed(saved_models.join(moves, "run_id", "left_semi"), project)
+    return model_columns.score(Lookup(models, ["run_id"]).join(served), project)
 
 
 def compare_stages(
-    readings: DataFrame, events: DataFrame, saved_models: DataFrame, project: Project
+    rows: DataFrame, events: DataFrame, saved_models: DataFrame, project: Project
 ) -> DataFrame:
-    """How far each model's staging and production versions disagree on that model's readings."""
-    pairs = registry.alias_holders(events).where("staging.model_version <> production.model_version")
-    for stage in registry.STAGES:
-        pairs = with_models(pairs.selectExpr("*", f"{stage}.run_id"), saved_models, "inner")
-        pairs = pairs.selectExpr(
-            f"* EXCEPT (run_id, model, {stage})",
-            f"{stage}.model_version AS {stage}_version",
-            f"model AS {stage}_model",
-        )
-    scored = Lookup(pairs.drop("dev"), ["model_name"]).join(readings.where(project.is_complete), "inner")
+    """How far each model's staging and production versions disagree on that model's rows."""
+    holders = registry.alias_holders(events)
+    pairs = holders.where("staging.model_version <> production.model_version")
+    scored = complete_rows(rows, project).select("model_name", *project.measurements)
     for stage in registry.STAGES:
-        scored = score_joined(scored, project, f"{stage}_model").withColumnsRenamed(
-            {name: f"{stage}_{name}" for name in ("prediction", "confidence")}
-        )
+        held = pairs.selectExpr("model_name", f"{stage}.run_id", f"{stage}.model_version AS version")
+        models = held.join(model_columns.packed(saved_models, project), "run_id").drop("run_id")
+        joined = Lookup(models, ["model_name"]).join(scored, "inner")
+        results = (f"{name} AS {stage}_{name}" for name in ("version", "prediction", "confidence"))
+        kept = map(quoted, scored.columns)
+        scored = fence(model_columns.score(joined, project).selectExpr(*kept, *results))
     return aggregate(
         scored,
         ["model_name", "staging_version", "production_version"],
@@ -149,12 +101,10 @@ def revalidate(
     """Score every run's own holdout rows again with its saved model, and test the thresholds."""
     holdouts = predictions.where("data_split = 'test'").select("run_id", project.key).distinct()
     labelled = holdouts.join(usable_rows(table, project), project.key)
-    scored = score_joined(Lookup(_packed(saved_models), ["run_id"]).join(labelled, "inner"), project)
-    codes = scored.selectExpr("run_id", f"{quoted(project.label)} AS y_true", "prediction AS y_pred")
-    rated = metrics.evaluate(codes, ["run_id"])
+    models = Lookup(model_columns.packed(saved_models, project), ["run_id"])
+    scored = model_columns.score(models.join(labelled, "inner"), project).selectExpr(
+        "run_id", f"{quoted(project.label)} AS y_true", "prediction AS y_pred"
+    )
+    rated = metrics.evaluate(scored, ["run_id"])
     rated = rated.selectExpr("run_id", "n_rows AS test_rows", "accuracy", "macro_f1")
     return with_quality_checks(rated, project.thresholds)
-
-
-def _packed(saved_models: DataFrame) -> DataFrame:
-    return saved_models.selectExpr("run_id", f"{struct_of(MODEL_FIELDS)} AS model")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from classmill.frames import spread
 from classmill.functions.naming import build_label, run_name
 from classmill.functions.numeric import finite
 from classmill.functions.sql import literal, quoted
@@ -60,7 +61,7 @@ def summarise(runs: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def parameters(runs: DataFrame) -> DataFrame:
     """One row per run and flattened parameter."""
-    flattened = with_parameters(runs.selectExpr("run_id", "config"))
+    flattened = with_parameters(spread(runs.selectExpr("run_id", "config")))
     return flattened.selectExpr("run_id", "explode(parameters) AS (param_name, param_value)")
 
 
@@ -103,7 +104,7 @@ def leaderboard(
 def parameter_effects(runs: DataFrame, metrics: DataFrame, limits: Thresholds) -> DataFrame:
     """The holdout macro F1 that finished runs reached, per model type and hyperparameter value."""
     rated = with_metrics(finished(runs), metrics, "val_macro_f1").where("val_macro_f1 IS NOT NULL")
-    settings = with_parameters(rated.selectExpr("config", "val_macro_f1")).selectExpr(
+    settings = with_parameters(spread(rated.selectExpr("config", "val_macro_f1"))).selectExpr(
         "val_macro_f1",
         "parameters['model_type'] AS model_type",
         "explode(parameters) AS (param_name, param_value)",

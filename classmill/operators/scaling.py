@@ -11,8 +11,9 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.frames import require_columns
 from classmill.functions.sql import array_of, literal, quoted
-from classmill.operators.features import FeatureSet, require_columns
+from classmill.operators.features import FeatureSet
 from classmill.operators.quantiles import exact_quantiles
 from classmill.sources.storage import read_document, write_document
 
@@ -80,6 +81,11 @@ class Preprocessor:
         centers = tuple(center or 0.0 for center, _ in statistics)
         return replace(self, centers=centers, scales=tuple(scale or 1.0 for _, scale in statistics))
 
+    def rounded(self, digits: int) -> Preprocessor:
+        """A copy whose statistics have only so many significant digits."""
+        pairs = zip(self.centers, self.scales)
+        return self.with_statistics([[float(f"{x:.{digits}g}") for x in pair] for pair in pairs])
+
     def expressions(self) -> list[str]:
         """SQL for each scaled feature, over the source columns."""
         self._require_fitted()

@@ -6,38 +6,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from classmill.functions.classes import class_name, most_probable, normalised, odds
-from classmill.functions.numeric import finite
-from classmill.functions.sql import array_of, quoted
+from classmill.functions.sql import literal, quoted
 
-PROBABILITIES = "_probabilities"
+
+def with_probabilities(rows: DataFrame, probabilities: Sequence[str]) -> DataFrame:
+    """Add one probability per class, given as SQL, for :func:`with_scores` to pick up."""
+    names = _names("probability", len(probabilities))
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in zip(probabilities, names)))
 
 
 def with_softmax(rows: DataFrame, margins: Sequence[str]) -> DataFrame:
-    """Add the array of class probabilities; its entries are null if any margin is not finite."""
-    names = [f"_margin{code}" for code in range(len(margins))]
-    return rows.selectExpr(
+    """Add the probabilities of these margins; all are null if any margin is null or NaN."""
+    names, odds = _names("margin", len(margins)), _names("odds", len(margins))
+    # Taken relative to the largest margin, the exponentials cannot overflow.
+    weighed = rows.selectExpr(
         "*",
         *(f"{sql} AS {name}" for sql, name in zip(margins, names)),
-        f"{array_of(map(finite, names))} AS _margins",
-        f"{odds('_margins', len(names))} AS _odds",
-        f"{normalised('_odds', len(names))} AS {PROBABILITIES}",
-    ).drop(*names, "_margins", "_odds")
+        f"greatest({', '.join(names)}) AS _largest",
+        *(f"exp({margin} - _largest) AS {name}" for margin, name in zip(names, odds)),
+        f"nanvl({' + '.join(odds)}, NULL) AS _all_odds",
+    )
+    normalised = with_probabilities(weighed, [f"try_divide({own}, _all_odds)" for own in odds])
+    return normalised.drop(*names, *odds, "_largest", "_all_odds")
 
 
 def score_columns(classes: Sequence[str], label_name: str) -> dict[str, str]:
-    """The columns that scoring adds, with their SQL over the array of probabilities."""
-    prediction = most_probable(PROBABILITIES)
+    """The columns that scoring adds, with their SQL. A tie goes to the lowest code."""
+    probabilities = _names("probability", len(classes))
+    confidence = f"greatest({', '.join(probabilities)})"
+    branches = " ".join(f"WHEN {own} THEN {code}L" for code, own in enumerate(probabilities))
+    prediction = f"CASE {confidence} {branches} END"
     return {
         "prediction": prediction,
-        f"{label_name}_predicted": class_name(prediction, classes),
-        "confidence": f"array_max({PROBABILITIES})",
-        **{f"prob_{name}": f"{PROBABILITIES}[{code}]" for code, name in enumerate(classes)},
+        f"{label_name}_predicted": f"get({literal(tuple(classes))}, int({prediction}))",
+        "confidence": confidence,
+        **{f"prob_{name}": own for name, own in zip(classes, probabilities)},
     }
 
 
 def with_scores(rows: DataFrame, classes: Sequence[str], label_name: str) -> DataFrame:
-    """Replace the array of probabilities, and any earlier scores, by the score columns."""
+    """Replace the probabilities, and any earlier scores, by the score columns."""
     added = score_columns(classes, label_name)
-    kept = (quoted(name) for name in rows.columns if name not in (*added, PROBABILITIES))
+    replaced = {*added, *_names("probability", len(classes))}
+    kept = (quoted(name) for name in rows.columns if name not in replaced)
     return rows.selectExpr(*kept, *(f"{sql} AS {quoted(name)}" for name, sql in added.items()))
+
+
+def _names(stem: str, count: int) -> list[str]:
+    return [f"_{stem}{code}" for code in range(count)]

@@ -20,8 +20,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from classmill.frames import collect_at_most
 from classmill.functions.sql import literal, quoted
-from classmill.operators.grouping import aggregate, collect_at_most
+from classmill.operators.grouping import aggregate
 from classmill.sources.storage import materialize
 
 SPLIT = "data_split"

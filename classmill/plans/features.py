@@ -1,28 +1,23 @@
-"""Jobs that build features for training and keep a table of them current."""
+"""Jobs that build features for training."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from classmill.functions.numeric import all_finite
 from classmill.functions.sql import array_of, quoted
 from classmill.models.training import TrainingSet
-from classmill.operators.changes import as_changes
 from classmill.operators.features import FeatureSet
-from classmill.operators.grouping import collect_at_most
 from classmill.operators.quality import unusable_rows
 from classmill.operators.scaling import Preprocessor
 from classmill.operators.splits import SPLIT
 from classmill.project import Project
 from classmill.session import run_concurrently
-from classmill.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
-MAX_SNAPSHOTS = 100_000
-
 
 def build_training_features(
     data: TrainingSet, folder: str, feature_group: str, scaling_method: str = "standard"
@@ -35,11 +30,11 @@ def build_training_features(
     unfitted = Preprocessor(project.catalog.group(feature_group), scaling_method)
     preprocessor, _ = run_concurrently(
         data.spark,
-        lambda: unfitted.fit(data.split.train),
+        lambda: unfitted.fit(data.assignment.train),
         lambda: unusable_rows(data.table, project).write.parquet(f"{folder}/quarantine"),
     )
     preprocessor.save(data.spark, f"{folder}/preprocessor.json")
-    return preprocessor.transform(data.split.rows, [project.key, project.label, SPLIT])
+    return preprocessor.transform(data.assignment.rows, [project.key, project.label, SPLIT])
 
 
 def assemble_vectors(
@@ -53,46 +48,3 @@ def assemble_vectors(
         logger.warning("left out %d rows with a missing feature or an unknown label", left_out)
     columns = (quoted(project.key), quoted(project.label), f"{array_of(values)} AS features")
     return table.where(learnable).selectExpr(*columns), left_out
-
-
-class FeatureTable:
-    """The current features and label of every key, by event time.
-
-    A delete is kept as a row of its own, so an older change that arrives late can neither overwrite
-    nor revive a key. The order and grouping in which changes are merged do not matter.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, project: Project, feature_group: str):
-        self.project = project
-        self.features = project.catalog.group(feature_group)
-        self._kept = {
-            project.key: "BIGINT",
-            project.event_time: "TIMESTAMP_NTZ",
-            project.label: "BIGINT",
-            "change_id": "BIGINT",
-            "is_delete": "BOOLEAN",
-        }
-        types = self._kept | dict.fromkeys(self.features.names, "DOUBLE")
-        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-        self._table = KeyedTable(
-            spark, path, schema, keys=[project.key], order=[project.event_time, "change_id"]
-        )
-
-    def load(self, first_state: DataFrame) -> None:
-        self.merge(as_changes(first_state), "first load")
-
-    def merge(self, changes: DataFrame, name: str | None = None) -> None:
-        """Apply inserts, updates and deletes, all or none. A batch of a known name is skipped."""
-        self._table.append(self.features.select(changes, list(self._kept)), name)
-
-    def merge_snapshots(self, changes: DataFrame) -> None:
-        """Merge each snapshot that is not in the table yet, then store one row per key."""
-        numbers = changes.selectExpr("snapshot_version").distinct()
-        for (number,) in sorted(collect_at_most(numbers, MAX_SNAPSHOTS, "snapshots")):
-            self.merge(changes.where(f"snapshot_version = {number}"), f"snapshot {number}")
-        self._table.compact()
-
-    def read(self) -> DataFrame:
-        project = self.project
-        columns = [project.key, project.event_time, *self.features.names, project.label]
-        return self._table.read().where("NOT is_delete").selectExpr(*map(quoted, columns))

@@ -8,17 +8,18 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from classmill.frames import cached, spread
 from classmill.functions.times import utc_now
 from classmill.models.classifier import Classifier
 from classmill.operators import requests
 from classmill.operators.joins import Lookup
 from classmill.operators.quality import complete_rows, incomplete_rows
 from classmill.project import Project
-from classmill.session import cached, run_concurrently
+from classmill.session import run_concurrently
 from classmill.sources import csv_text
 from classmill.sources.csv_text import PROBLEM, RAW_TEXT
 from classmill.sources.files import is_parquet, read_back, read_file, write_file
-from classmill.sources.storage import materialize, overlap
+from classmill.sources.storage import materialize, overlap, require_replaceable
 from classmill.tracking.model_store import PinnedModel
 
 
@@ -98,7 +99,7 @@ def ingest_uploads(
     """
     spark = lines.sparkSession
     fields = StructType.fromDDL(schema)
-    parsed = csv_text.parse_lines(uploaded_records(lines), fields, project.measurements)
+    parsed = csv_text.parse_lines(spread(uploaded_records(lines)), fields, project.measurements)
     with cached(parsed):
         good = parsed.where(f"{PROBLEM} IS NULL").drop(RAW_TEXT, PROBLEM)
         bad = parsed.where(f"{PROBLEM} IS NOT NULL")
@@ -129,6 +130,7 @@ def answer_requests(
 ) -> DataFrame:
     """Write a JSON response per answered request and return them; quarantine failed requests."""
     spark = calls.sparkSession
+    require_replaceable(spark, responses_path)
     distinct = calls.drop("feature_vector").distinct()
     with cached(requests.answer_records(distinct, models, project)) as answered:
         responses = requests.responses(answered, project)

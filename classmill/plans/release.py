@@ -7,11 +7,12 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from classmill.frames import local_frame
 from classmill.functions.sql import quoted
 from classmill.models.training import Recipe, TrainingSet
 from classmill.plans.training import gate_run, register_run, train_and_log
 from classmill.plans.validation import ValidationFailed, validate
-from classmill.sources.storage import local_frame, read_document, write_document
+from classmill.sources.storage import read_document, write_document
 from classmill.streaming.endpoint import Endpoint
 from classmill.streaming.jobs import Inbox
 from classmill.tracking.run_log import RunInfo
@@ -88,7 +89,7 @@ class Release:
         return self._notes["register"]["model_version"]
 
     def _endpoint(self, environment: str) -> Endpoint:
-        return Endpoint(f"{self.workspace.folder}/endpoints", environment, self.workspace.models)
+        return Endpoint(self.workspace.endpoints_folder, environment, self.workspace.models)
 
     def _train(self) -> dict:
         run = train_and_log(self.data, self.workspace, self.info, self.recipe)

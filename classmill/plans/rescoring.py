@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import literal, quoted
-from classmill.operators import routing
+from classmill.operators import model_columns, routing
 from classmill.operators.quality import complete_rows
 from classmill.project import Project
 from classmill.sources.tables import KeyedTable
@@ -36,9 +36,9 @@ class ScoredTable:
             "prediction AS previous_prediction",
         )
         known = complete_rows(rows, self.project).join(stored, self.key, "left")
-        models = routing.loadable(routing.alias_models(events, saved_models, "production"))
+        models = routing.loadable(routing.production_models(events, saved_models, self.project))
         stale = models.join(known, "inner").where("NOT (previous_version <=> model_version)")
-        scored = routing.score_joined(stale, self.project)
+        scored = model_columns.score(stale, self.project)
         self._table.append(scored.selectExpr("*", f"{literal(name)} AS refresh"), name)
 
     def changes_by(self, name: str) -> DataFrame:

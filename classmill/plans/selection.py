@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Row
 
 from classmill.models.classifier import Classifier
 from classmill.models.training import Recipe, TrainingSet, out_of_fold
 from classmill.operators import metrics
-from classmill.plans.training import LoggedRun, train_and_log
-from classmill.session import cached, map_concurrently
+from classmill.plans.training import LoggedRun, train_and_log, train_and_save
+from classmill.session import map_concurrently
 from classmill.tracking.run_log import RunInfo
 from classmill.tracking.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -32,40 +36,33 @@ def rate_on_holdout(classifier: Classifier, data: TrainingSet) -> Row:
 
 def rate_recipes(data: TrainingSet, recipes: Sequence[Recipe]) -> list[Row]:
     """Fit each recipe on the same training rows and rate it on the holdout, recording nothing."""
-
-    def rate(recipe: Recipe) -> Row:
-        return rate_on_holdout(recipe.fit(data.split.train, data.project), data)
-
-    with cached(data.split.rows):
-        return map_concurrently(data.spark, rate, recipes)
+    train = data.split.train
+    return map_concurrently(
+        data.spark, lambda recipe: rate_on_holdout(recipe.fit(train, data.project), data), recipes
+    )
 
 
 def compete(
     data: TrainingSet, workspace: Workspace, info: RunInfo, recipes: Sequence[Recipe], path: str
 ) -> tuple[list[LoggedRun], LoggedRun]:
     """Record a run per recipe, and save under ``path`` the first with the best holdout macro F1."""
-    with cached(data.split.rows):
-        runs = map_concurrently(
-            data.spark, lambda recipe: train_and_log(data, workspace, info, recipe), recipes
-        )
+    logger.info("%d recipes compete on a split of %s", len(recipes), data.split.sizes)
+    runs = map_concurrently(data.spark, partial(train_and_log, data, workspace, info), recipes)
     best = max(runs, key=lambda run: run.metrics["val_macro_f1"])
     workspace.models.load(best.run_id).save(data.spark, path)
     return runs, best
 
 
 def tune(data: TrainingSet, recipes: Sequence[Recipe], path: str) -> Tuning:
-    """Choose the first recipe with the best mean fold accuracy, refit it and save it under ``path``.
+    """Refit the first recipe with the best mean fold accuracy, and save it under ``path``.
 
     The holdout has no say in the choice, and rates the winner only.
     """
     if not data.rule.folds:
         raise ValueError("tuning needs a split with folds")
-    split, project = data.split, data.project
-    with cached(split.rows):
-        summaries = map_concurrently(
-            data.spark, lambda own: metrics.summarise_folds(own).first(), out_of_fold(data, recipes)
-        )
-        best = max(range(len(recipes)), key=lambda i: summaries[i].cv_accuracy_mean)
-        winner = recipes[best].fit(split.train, project).documented(split.test, project.key)
-        winner.save(data.spark, path)
-        return Tuning(summaries, best, winner, rate_on_holdout(winner, data))
+    summaries = map_concurrently(
+        data.spark, lambda own: metrics.summarise_folds(own).first(), out_of_fold(data, recipes)
+    )
+    best = max(range(len(recipes)), key=lambda i: summaries[i].cv_accuracy_mean)
+    winner = train_and_save(data, recipes[best], path)
+    return Tuning(summaries, best, winner, rate_on_holdout(winner, data))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
+from classmill.frames import local_frame
 from classmill.models.classifier import Classifier
 from classmill.models.training import Recipe, TrainingSet, out_of_fold
 from classmill.operators import metrics
@@ -13,7 +14,6 @@ from classmill.operators.splits import SPLIT
 from classmill.plans import validation
 from classmill.plans.validation import Verdict
 from classmill.session import run_concurrently
-from classmill.sources.storage import local_frame
 from classmill.tracking.run_log import Run, RunInfo
 from classmill.tracking.workspace import Workspace
 

@@ -10,13 +10,13 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from classmill.frames import local_frame
 from classmill.functions.sql import literal
 from classmill.models.classifier import Classifier
 from classmill.models.training import Recipe
 from classmill.operators import metrics
 from classmill.operators.gate import METRIC_DECIMALS, apply_gate
 from classmill.project import Project
-from classmill.sources.storage import local_frame
 from classmill.tracking.model_store import PinnedModel
 
 logger = logging.getLogger(__name__)

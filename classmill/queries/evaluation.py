@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.frames import cached
 from classmill.operators import metrics
 from classmill.project import FLORA
-from classmill.session import cached
 from classmill.sources.files import load
 from classmill.sources.storage import work_folder
 from classmill.tracking.artifacts import ArtifactStore

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.frames import local_frame
 from classmill.models.classifier import example_of, signature_of
 from classmill.operators import quality
 from classmill.operators.features import FeatureCatalog
 from classmill.operators.scaling import Preprocessor
-from classmill.plans.features import FeatureTable, assemble_vectors, build_training_features
+from classmill.plans.features import assemble_vectors, build_training_features
 from classmill.project import FLORA
 from classmill.queries import inputs
 from classmill.sources.files import load
-from classmill.sources.storage import local_frame, read_document, work_folder, write_document
+from classmill.sources.storage import read_document, work_folder, write_document
+from classmill.tracking.feature_table import FeatureTable
 
 
 def feature_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as a reloaded preprocessor turns them into the features of training."""
-    train = inputs.specimens(spark, data_dir).split.train
+    train = inputs.specimens(spark, data_dir).assignment.train
     path = f"{work_folder(spark, 'features')}/preprocessor.json"
     Preprocessor(FLORA.catalog.group("full_v1"), "minmax").fit(train).save(spark, path)
     readings = inputs.distinct_readings(spark, data_dir)
@@ -89,7 +91,7 @@ def feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_example(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the signature and the five example rows that go with a model, and return the rows."""
-    split, folder = inputs.specimens(spark, data_dir).split, work_folder(spark, "example")
+    split, folder = inputs.specimens(spark, data_dir).assignment, work_folder(spark, "example")
     scaler = Preprocessor(FLORA.catalog.group(FLORA.default_group)).fit(split.train)
     write_document(spark, f"{folder}/signature.json", signature_of(scaler.features))
     write_document(spark, f"{folder}/input_example.json", example_of(scaler, split.test, FLORA.key))

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.models.training import TrainingSet
+from classmill.operators import model_columns, requests
+from classmill.operators.joins import Lookup
 from classmill.operators.splits import SplitRule
 from classmill.project import FLORA
 from classmill.sources.files import load, table_path
@@ -36,6 +38,12 @@ def events_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return load(spark, data_dir, "registry_events"), load(spark, data_dir, "saved_models")
 
 
+def request_directory(spark: SparkSession, data_dir: str) -> Lookup:
+    """The version and model behind everything that a scoring request can ask for."""
+    events, saved_models = events_and_models(spark, data_dir)
+    return requests.directory(events, model_columns.packed(saved_models, FLORA))
+
+
 def runs_and_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "training_runs"), load(spark, data_dir, "run_metrics")
 

@@ -6,6 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.frames import local_frame
 from classmill.functions.sql import literal
 from classmill.operators import routing, runs
 from classmill.operators.splits import SplitRule
@@ -16,7 +17,7 @@ from classmill.project import FLORA, Thresholds
 from classmill.queries import inputs
 from classmill.session import map_concurrently, run_concurrently
 from classmill.sources.files import load
-from classmill.sources.storage import local_frame, work_folder
+from classmill.sources.storage import work_folder
 from classmill.streaming.jobs import Inbox
 from classmill.tracking.run_log import RunInfo
 from classmill.tracking.workspace import Workspace
@@ -73,7 +74,7 @@ def validate_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     models, holdout = run_concurrently(
         spark,
         lambda: store.resolve_all(load(spark, data_dir, "registry_events"), asked.values()),
-        lambda: data.split.test,
+        lambda: data.assignment.test,
     )
     verdicts = map_concurrently(
         spark, lambda model: validation.validate(model.classifier, holdout, FLORA), models

@@ -67,7 +67,7 @@ def score_saved_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each reading with the production version of the model that it asks for."""
-    models = routing.alias_models(*inputs.events_and_models(spark, data_dir), "production")
+    models = routing.production_models(*inputs.events_and_models(spark, data_dir), FLORA)
     readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL)
     return routing.route(readings, models, FLORA).selectExpr(
         "reading_id",
@@ -84,7 +84,7 @@ def score_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For an audit, score each reading with the version that was in production on its arrival."""
     readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL, "received_at")
     history = inputs.events_and_models(spark, data_dir)
-    scored = routing.replay(readings.where(FLORA.is_complete), "received_at", *history, FLORA)
+    scored = routing.replay(readings, "received_at", *history, FLORA)
     return scored.selectExpr(
         "reading_id", "model_name AS target_model", "model_version", "prediction", "confidence"
     )
@@ -110,7 +110,7 @@ def compare_staging_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sure each production model is of each class that it predicts for its readings."""
-    models = routing.alias_models(*inputs.events_and_models(spark, data_dir), "production")
+    models = routing.production_models(*inputs.events_and_models(spark, data_dir), FLORA)
     readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL)
     scored = routing.score_traffic(readings, routing.loadable(models), FLORA)
     return routing.confidence_quantiles(scored)
@@ -121,7 +121,7 @@ def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "requests")
     responses = inference.answer_requests(
         load(spark, data_dir, "score_requests"),
-        requests.directory(*inputs.events_and_models(spark, data_dir)),
+        inputs.request_directory(spark, data_dir),
         FLORA,
         f"{folder}/responses.json",
         f"{folder}/quarantine.parquet",
@@ -142,7 +142,7 @@ def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests that bring features which are already derived and scaled."""
     calls = load(spark, data_dir, "score_requests").where("feature_vector IS NOT NULL")
-    models = requests.directory(*inputs.events_and_models(spark, data_dir))
+    models = inputs.request_directory(spark, data_dir)
     answered = requests.answer_vectors(calls.dropDuplicates(["request_id"]), models, FLORA)
     return answered.selectExpr(
         "request_id", "resolved_version", "status", "prediction", "confidence"

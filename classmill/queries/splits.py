@@ -19,12 +19,13 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable holdout of exactly a fifth of the usable specimens, in class proportions."""
-    return inputs.specimens(spark, data_dir).split.rows.selectExpr(FLORA.key, FLORA.label, SPLIT)
+    split = inputs.specimens(spark, data_dir).assignment
+    return split.rows.selectExpr(FLORA.key, FLORA.label, SPLIT)
 
 
 def split_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same holdout, with a further tenth set aside for validation."""
-    split = inputs.specimens(spark, data_dir, SplitRule(validation_size=0.1)).split
+    split = inputs.specimens(spark, data_dir, SplitRule(validation_size=0.1)).assignment
     return split.rows.selectExpr(FLORA.key, FLORA.label, SPLIT)
 
 
@@ -36,7 +37,7 @@ def split_stable_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training specimens in five folds that are level overall and within each class."""
-    split = inputs.specimens(spark, data_dir, SplitRule(folds=5)).split
+    split = inputs.specimens(spark, data_dir, SplitRule(folds=5)).assignment
     return split.train.selectExpr(FLORA.key, FLORA.label, FOLD)
 
 

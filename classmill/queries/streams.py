@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import literal
 from classmill.operators.scores import score_columns
-from classmill.plans.features import FeatureTable
 from classmill.project import FLORA
 from classmill.queries import inputs
 from classmill.sources.files import load
@@ -17,6 +16,7 @@ from classmill.sources.storage import work_folder
 from classmill.streaming import monitors
 from classmill.streaming.endpoint import Endpoint, RequestServer
 from classmill.streaming.jobs import Inbox
+from classmill.tracking.feature_table import FeatureTable
 
 
 def serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.frames import local_frame
 from classmill.models.early_stopping import boost_until_flat
 from classmill.models.per_group import fit_per_group
 from classmill.models.training import LEARNERS, Recipe, TrainingSet, out_of_fold
@@ -20,7 +21,7 @@ from classmill.project import FLORA
 from classmill.queries import inputs
 from classmill.session import map_concurrently
 from classmill.sources.files import load, table_path
-from classmill.sources.storage import local_frame, materialize, work_folder
+from classmill.sources.storage import materialize, work_folder
 from classmill.tracking.run_log import RunInfo
 from classmill.tracking.workspace import Workspace
 

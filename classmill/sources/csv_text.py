@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from classmill.frames import fence
 from classmill.functions.numeric import finite, is_finite
 from classmill.functions.sql import literal, quoted
 
@@ -66,7 +67,8 @@ def read_csv(
 def write_lines(lines: DataFrame, column: str, header: Sequence[str], path: str) -> None:
     """Write ready-made CSV lines unchanged, with the header at the top of every part file."""
     named = lines.selectExpr(f"{quoted(column)} AS {quoted(','.join(header))}")
-    named.write.options(**_WHOLE_LINES).csv(path, escapeQuotes=False)
+    # The writer quotes any line that begins with its comment sign, which is "#" unless changed.
+    named.write.options(**_WHOLE_LINES, comment=_END_MARK).csv(path, escapeQuotes=False)
 
 
 def read_checked(
@@ -113,7 +115,7 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str]) -
 
     garbled = " OR ".join(f"({quoted(n)} IS NULL AND trim({cells[n]}) <> '')" for n in required)
     missing = " OR ".join(f"{quoted(n)} IS NULL" for n in required)
-    return lines.selectExpr(
+    records = lines.selectExpr(
         "*",
         f"{parsed} AS _parsed",
         f"IF(_parsed.c{width} = {literal(_END_MARK)}, _parsed, NULL) AS _cells",
@@ -121,4 +123,5 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str]) -
         f"""CASE WHEN _cells IS NULL THEN 'field_count'
                  WHEN {garbled} THEN 'not_a_number'
                  WHEN {missing} THEN 'missing_value' END AS {PROBLEM}""",
-    ).drop("_parsed", "_cells")
+    )
+    return fence(records.drop("_parsed", "_cells"))

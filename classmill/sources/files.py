@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from classmill.sources import schemas
 from classmill.sources.csv_text import read_csv, write_csv
+from classmill.sources.storage import require_replaceable
 
 
 def is_parquet(path: str) -> bool:
@@ -19,6 +20,7 @@ def read_file(spark: SparkSession, path: str, csv_schema: str | None = None) ->
 
 def write_file(rows: DataFrame, path: str) -> None:
     """Write a folder of part files, creating parents and replacing earlier output."""
+    require_replaceable(rows.sparkSession, path)
     if is_parquet(path):
         rows.write.mode("overwrite").parquet(path)
     else:

@@ -7,15 +7,13 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
 _folder_lock = threading.Lock()
 
 
@@ -50,25 +48,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Total size of the sources behind a frame, found without running a job.
-
-    Spark reports a source of unknown size as enormous, so the answer errs on the safe side.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
-
-
-def local_frame(
-    spark: SparkSession, records: Iterable[Mapping | tuple], schema: StructType | str
-) -> DataFrame:
-    """A few records as a frame that needs no Python worker. Mappings are read by field name."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = [r if isinstance(r, Mapping) else dict(zip(struct.names, r)) for r in records]
-    table = pa.Table.from_pylist(named, schema=to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
-
-
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
     located = [_locate(spark, path) for path in (first, second)]
@@ -76,6 +55,17 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but the part files of an earlier Spark write."""
+    files, location = _locate(spark, path)
+
+    def count(pattern: str) -> int:
+        return len(files.globStatus(location.suffix(f"/{pattern}")) or ())
+
+    if files.exists(location) and (files.isFile(location) or count("*") > count(_SPARK_OUTPUT)):
+        raise FileExistsError(f"{path} is not earlier output, so it is not replaced")
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths in a folder that match a pattern, from the last in name order to the first."""
     files, location = _locate(spark, f"{folder}/{pattern}")

@@ -16,9 +16,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from classmill.frames import local_frame
 from classmill.functions.sql import quoted
 from classmill.operators.grouping import aggregate, latest
-from classmill.sources.storage import glob, local_frame
+from classmill.sources.storage import glob
 
 # A table with one row per key is rewritten once its readers would face more batches than this.
 MAX_UNCOMPACTED_BATCHES = 24

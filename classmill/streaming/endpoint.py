@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.times import utc_now
-from classmill.operators import registry, requests
+from classmill.operators import model_columns, registry, requests
 from classmill.operators.quality import incomplete_rows
 from classmill.project import Project
 from classmill.session import map_concurrently
@@ -30,10 +30,21 @@ class Endpoint(StreamJob):
         super().__init__(models.spark, f"{folder}/{self.name}")
 
     def deploy(
-        self, events: DataFrame, version: int | None = None, alias: str | None = None
-    ) -> None:
-        """Pin a version, or else the present holder of an alias: by default the environment's."""
+        self,
+        events: DataFrame,
+        version: int | None = None,
+        alias: str | None = None,
+        *,
+        loadable_only: bool = False,
+    ) -> bool:
+        """Pin a version, or else the present holder of an alias: by default the environment's.
+
+        An endpoint without a loadable version scores nothing. With ``loadable_only``, it keeps what
+        it has instead, and the result is false.
+        """
         model = self.models.resolve(events, version=version, alias=alias or self.environment)
+        if loadable_only and model.classifier is None:
+            return False
         previous, now = self.record(), utc_now().isoformat()
         record = {
             "endpoint": self.name,
@@ -46,6 +57,7 @@ class Endpoint(StreamJob):
             "run_id": model.run_id,
         }
         write_document(self.spark, f"{self.folder}/record/{record['revision']:08d}.json", record)
+        return True
 
     def record(self) -> dict | None:
         """The endpoint's current record, or None before its first deployment."""
@@ -101,6 +113,8 @@ class RequestServer(StreamJob):
     The registry is read when the server is created, and stays fixed.
     """
 
+    keeps_state = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -111,7 +125,8 @@ class RequestServer(StreamJob):
     ):
         super().__init__(spark, folder)
         self.project = project
-        self._models = requests.directory(events, saved_models, pin=True)
+        packed = model_columns.packed(saved_models, project)
+        self._models = requests.directory(events, packed, pin=True)
         self._responses = BatchTable(
             spark,
             f"{folder}/responses",

@@ -5,15 +5,15 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from classmill.frames import cached
 from classmill.functions.sql import literal, quoted
-from classmill.session import cached
 
 # Copies may arrive at any later time, so no watermark bounds the state. Unless the session chooses
 # otherwise, it is therefore kept on disk instead of in executor memory.
@@ -50,6 +50,8 @@ class StreamJob(ABC):
     the tables that already hold it skip it.
     """
 
+    keeps_state = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -70,9 +72,9 @@ class StreamJob(ABC):
         """Run at an interval such as ``"1 minute"``, or else until nothing new is left."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            # Counting runs the whole batch, which saves its state even if all writes are skipped.
-            with cached(batch):
-                if batch.count():
+            with cached(batch) if self.keeps_state else nullcontext():
+                # Counting runs the whole batch, which saves its state even if writes are skipped.
+                if not self.keeps_state or batch.count():
                     self.absorb(batch, f"batch {number}")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}

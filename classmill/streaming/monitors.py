@@ -8,11 +8,11 @@ from classmill.functions.sql import quoted
 from classmill.operators import metrics, registry, routing
 from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
-from classmill.plans.features import FeatureTable
 from classmill.project import Project
 from classmill.sources import schemas
 from classmill.sources.tables import BatchTable, KeyedTable, TotalsTable
 from classmill.streaming.jobs import StreamJob
+from classmill.tracking.feature_table import FeatureTable
 
 
 class PredictionCounts(StreamJob):
@@ -22,6 +22,7 @@ class PredictionCounts(StreamJob):
     counts once, towards the day it was taken, however late it or a copy of it arrives.
     """
 
+    keeps_state = True
     _KEYS = ["model_name", "taken_day", "prediction"]
 
     def __init__(
@@ -34,7 +35,7 @@ class PredictionCounts(StreamJob):
     ):
         super().__init__(spark, folder)
         self.project = project
-        models = routing.alias_models(events, saved_models, "production")
+        models = routing.production_models(events, saved_models, project)
         self._models = routing.loadable(models, pin=True)
         self._counts = TotalsTable(
             spark,

@@ -1,4 +1,4 @@
-"""Where jobs record what they did: runs, metrics, artifacts, models and registry events.
+"""Where jobs record what they did: runs, metrics, artifacts, models, features, registry events.
 
 All of it is ordinary tables and files in one folder, in the shapes that the history operators read.
 """

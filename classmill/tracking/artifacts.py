@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.frames import local_frame
 from classmill.functions.sql import literal
 from classmill.operators import metrics
 from classmill.session import run_concurrently
-from classmill.sources.storage import local_frame
 from classmill.sources.tables import KeyedTable
 
 SHARDS = 16

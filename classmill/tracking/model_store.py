@@ -11,17 +11,23 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.frames import local_frame
 from classmill.functions.naming import selector
 from classmill.functions.sql import array_of, literal
 from classmill.models.classifier import Classifier
+from classmill.models.linear import LinearModel
 from classmill.operators import registry
+from classmill.operators.grouping import latest
 from classmill.operators.quality import complete_rows
-from classmill.operators.scores import PROBABILITIES, with_scores
+from classmill.operators.scores import with_probabilities, with_scores
 from classmill.project import Project
-from classmill.sources.storage import glob
+from classmill.sources import schemas
+from classmill.sources.storage import glob, write_document
 
 logger = logging.getLogger(__name__)
 
+_LINEAR_ROW = "linear_row.json"
+
 
 @dataclass(frozen=True)
 class PinnedModel:
@@ -40,8 +46,9 @@ class PinnedModel:
         if self.classifier:
             return self.classifier.score(complete)
         logger.warning("%s has no loadable version for this request; nothing is scored", self.name)
-        nothing = complete.selectExpr("*", f"CAST(NULL AS ARRAY<DOUBLE>) AS {PROBABILITIES}")
-        return with_scores(nothing.where("FALSE"), self.project.classes, self.project.label_name)
+        classes = self.project.classes
+        nothing = with_probabilities(complete.where("FALSE"), ["double(NULL)"] * len(classes))
+        return with_scores(nothing, classes, self.project.label_name)
 
     def stamp(self, scored: DataFrame, at: datetime) -> DataFrame:
         """Add the time of scoring and the model's identity, with the version actually used."""
@@ -70,15 +77,35 @@ class ModelStore:
         self.saved_models = saved_models
 
     def save(self, run_id: str, classifier: Classifier) -> None:
-        """Save a run's model. A restarted run saves beside its earlier attempts, and counts."""
+        """Save a run's model. A restarted run saves beside its earlier attempts; the last counts."""
         attempt = f"{len(self._attempts(run_id)):04d}-{uuid.uuid4().hex[:8]}"
-        classifier.save(self.spark, f"{self._run_folder(run_id)}/{attempt}")
+        path = f"{self._run_folder(run_id)}/{attempt}"
+        classifier.save(self.spark, path)
+        in_catalog = classifier.preprocessor.features.group in self.project.catalog.groups
+        if in_catalog and isinstance(classifier.estimator, LinearModel):
+            write_document(self.spark, f"{path}/{_LINEAR_ROW}", classifier.to_saved_row(run_id))
+
+    def linear_models(self) -> DataFrame:
+        """All linear models as one table shaped like ``schemas.SAVED_MODELS``."""
+        table, pattern = self.saved_models, f"*/*/{_LINEAR_ROW}"
+        if table is None:
+            table = local_frame(self.spark, [], schemas.SAVED_MODELS)
+        if self.folder and any(glob(self.spark, self.folder, pattern)):
+            attempts = self.spark.read.json(f"{self.folder}/{pattern}", schemas.SAVED_MODELS)
+            located = attempts.selectExpr("*", "_metadata.file_path")
+            table = table.unionByName(latest(located, ["run_id"], ["file_path"]).drop("file_path"))
+        return table
 
     def load(self, run_id: str | None) -> Classifier | None:
+        """A run's model, or None if it has none that can be read."""
         if run_id is None:
             return None
         if self.folder and (attempts := self._attempts(run_id)):
-            return Classifier.load(self.spark, attempts[0])
+            try:
+                return Classifier.load(self.spark, attempts[0])
+            except (KeyError, TypeError, ValueError) as error:
+                logger.warning("the model in %s is damaged: %r", attempts[0], error)
+                return None
         if self.saved_models is not None:
             for saved in self.saved_models.where(f"run_id = {literal(run_id)}").take(1):
                 return Classifier.from_saved_row(saved, self.project)

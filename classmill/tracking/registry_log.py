@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from classmill.frames import local_frame
 from classmill.functions.sql import literal
 from classmill.functions.times import utc_now
 from classmill.operators import registry
 from classmill.sources import schemas
-from classmill.sources.storage import local_frame
 from classmill.sources.tables import BatchTable
 
 

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from classmill.frames import local_frame
 from classmill.functions.naming import DEFAULT_CONTEXT, LOCAL_BUILD
 from classmill.functions.sql import literal
 from classmill.functions.times import utc_now
@@ -20,7 +21,6 @@ from classmill.operators.grouping import latest
 from classmill.operators.parameters import flatten_config
 from classmill.operators.runs import RUN_NAME, RUN_STATUS
 from classmill.sources import schemas
-from classmill.sources.storage import local_frame
 from classmill.sources.tables import BatchTable, KeyedTable
 
 _RUN_FIELDS = f"{schemas.TRAINING_RUNS}, tags MAP<STRING, STRING>, parameters MAP<STRING, STRING>"

@@ -14,6 +14,8 @@ from classmill.tracking.run_log import RunLog
 
 
 class Workspace:
+    """The stores in ``folder``. ``saved_models`` adds linear models that were fitted elsewhere."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -22,7 +24,9 @@ class Workspace:
         saved_models: DataFrame | None = None,
     ):
         self.spark = spark
+        self.project = project
         self.folder = folder.rstrip("/")
+        self.endpoints_folder = f"{self.folder}/endpoints"
         self.runs = RunLog(spark, self.folder)
         self.registry = RegistryLog(spark, f"{self.folder}/registry_events")
         self.artifacts = ArtifactStore(spark, f"{self.folder}/artifacts")
