@@ -1,0 +1,57 @@
+"""Quantile bins, which let the tree learners work on counts instead of rows.
+
+Trees only ever split a feature between two bins, so rows in the same bins are interchangeable. They
+are counted once, with map-side aggregation, and the many passes that grow the trees then run over
+these cells. Every row counts, yet there are at most ``max_bins ** features`` cells per class however
+large the table is.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+
+from classmill.models.examples import Examples, draw
+
+# Edges are the quantiles of a sample, as they are in Spark ML.
+EDGE_SAMPLE_ROWS = 20_000
+
+
+@dataclass(frozen=True)
+class Binning:
+    inputs: tuple[str, ...]
+    edges: list[list[float]]
+
+    @classmethod
+    def fit(cls, examples: Examples, max_bins: int) -> Binning:
+        sample = draw(examples.rows.drop("label"), EDGE_SAMPLE_ROWS)
+        return cls(examples.inputs, [_edges(values, max_bins) for values in sample])
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"bin_{name}" for name in self.inputs]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the bin number of each input."""
+        splits = [[-math.inf, *edges, math.inf] for edges in self.edges]
+        binner = Bucketizer(inputCols=self.inputs, outputCols=self.columns, splitsArray=splits)
+        return binner.transform(rows)
+
+    @property
+    def thresholds(self) -> list[list[float]]:
+        """Per input, the greatest value of each bin but the last."""
+        return [np.nextafter(edges, -math.inf).tolist() for edges in self.edges]
+
+
+def _edges(values: np.ndarray, max_bins: int) -> list[float]:
+    """Edges that give bins of about equal size, each halfway between two neighbouring values."""
+    distinct = np.unique(values)
+    below = np.arange(len(distinct) - 1)
+    if len(distinct) > max_bins:
+        quantiles = np.quantile(values, np.arange(1, max_bins) / max_bins, method="lower")
+        below = np.minimum(distinct.searchsorted(quantiles), below[-1])
+    return np.unique((distinct[below] + distinct[below + 1]) / 2).tolist() or [0.0]

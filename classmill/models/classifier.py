@@ -20,6 +20,7 @@ from classmill.sources.storage import read_document, write_document
 
 EXAMPLE_ROWS = 5
 
+Estimator = LinearModel | TreeEnsemble
 _ESTIMATOR_TYPES = {kind.__name__: kind for kind in (LinearModel, TreeEnsemble)}
 
 
@@ -42,7 +43,7 @@ class Classifier:
     """Feature definitions, scaler, estimator and class names, so scoring cannot skip a step."""
 
     preprocessor: Preprocessor
-    estimator: LinearModel | TreeEnsemble
+    estimator: Estimator
     classes: tuple[str, ...]
     label_name: str
     signature: dict | str | None = None

@@ -6,12 +6,14 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.numeric import all_finite
 from classmill.functions.sql import literal, quoted
+from classmill.models.partial_sums import as_array
 from classmill.operators.quality import balanced_weights, class_counts
 from classmill.operators.scaling import Preprocessor
 from classmill.project import Project
@@ -48,7 +50,7 @@ class Examples:
         if len(counts) < 2:
             raise ValueError("training needs rows of at least two classes")
         fitted = fitted.rounded(SCALER_DIGITS)
-        scaled = scale_rows(defined, project, fitted)
+        scaled = scale_rows(rows, project, fitted)
         return cls(scaled, tuple(scaled.columns[2:]), fitted, counts, len(project.classes))
 
     @property
@@ -64,15 +66,25 @@ class Examples:
         given = {int(code): float(weight) for code, weight in (rule or {}).items()}
         return [given.get(code, 1.0) for code in range(self.n_classes)]
 
+    def total_weight(self, class_weights: Sequence[float]) -> float:
+        return sum(class_weights[code] * n for code, n in self.counts.items())
+
 
 def scale_rows(rows: DataFrame, project: Project, preprocessor: Preprocessor) -> DataFrame:
-    return rows.selectExpr(
+    """The rows whose features are all defined, in the form of :attr:`Examples.rows`."""
+    return rows.where(all_finite(preprocessor.features.expressions())).selectExpr(
         f"{quoted(project.key)} AS key",
         f"int({quoted(project.label)}) AS label",
         *(f"{sql} AS x{slot}" for slot, sql in enumerate(preprocessor.expressions())),
     )
 
 
+def draw(rows: DataFrame, count: int) -> np.ndarray:
+    """A sample that depends only on the ``key`` column, with one line per other column."""
+    sample = rows.orderBy(F.expr("xxhash64(key)")).limit(count).drop("key")
+    return as_array(sample.toArrow().columns)
+
+
 def weight_of_label(weights: Sequence[float]) -> str:
     return f"{literal(list(weights))}[label]"
 

@@ -1,0 +1,184 @@
+"""Growing boosted trees from histograms, which add up across any blocks of cells.
+
+This is the joint method of Friedman, "Greedy Function Approximation" (2001), algorithm 6: each round
+fits one least-squares tree per class to the residuals of the softmax, with a Newton step per leaf.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol
+
+import numpy as np
+
+from classmill.models.newton import log_softmax
+from classmill.models.trees import Node
+
+# A leaf of confidently wrong rows has almost no curvature, so its Newton step needs a limit.
+LARGEST_STEP = 100.0
+
+_TINY = 1e-12
+
+
+@dataclass(frozen=True)
+class StoppingRule:
+    """Stop after ``patience`` rounds in a row that gain no more than ``min_delta``."""
+
+    patience: int = 10
+    min_delta: float = 0.001
+
+    def improvements(self, losses: Sequence[float]) -> list[bool]:
+        """Whether each round improved on the last improved one."""
+        flags, best = [], np.inf
+        for loss in losses:
+            flags.append(bool(best - loss > self.min_delta))
+            best = loss if flags[-1] else best
+        return flags
+
+    def kept_rounds(self, losses: Sequence[float]) -> int:
+        """The number of the last improved round."""
+        return len(losses) - self.improvements(losses)[::-1].index(True)
+
+    def is_met(self, losses: Sequence[float]) -> bool:
+        return len(losses) - self.kept_rounds(losses) >= self.patience
+
+
+class Level(NamedTuple):
+    """By class and node: the feature that is split, the last bin that goes left, and the gain."""
+
+    feature: np.ndarray
+    last_bin: np.ndarray
+    gain: np.ndarray
+
+
+class Round(NamedTuple):
+    """One tree per class. Node i of a level has the children 2i and 2i + 1 in the next."""
+
+    levels: list[Level]
+    leaves: np.ndarray
+
+
+class CellSource(Protocol):
+    """Training cells with their current margins, wherever they are kept."""
+
+    def histograms(self, levels: list[Level]) -> np.ndarray: ...
+
+    def add(self, grown: Round) -> None: ...
+
+    def validation_loss(self) -> np.ndarray: ...
+
+
+@dataclass(frozen=True)
+class Grower:
+    """``thresholds`` has, per feature, the greatest value of each bin but the last."""
+
+    n_rounds: int
+    depth: int
+    learning_rate: float
+    min_leaf: int
+    thresholds: list[list[float]]
+    rule: StoppingRule | None
+
+    def grow(self, cells: CellSource) -> tuple[list[list[Node]], list[float]]:
+        """The trees up to the last improved round, and the validation loss after each round."""
+        rounds, losses = [], []
+        while len(rounds) < self.n_rounds and not (losses and self.rule.is_met(losses)):
+            levels = []
+            for _ in range(self.depth):
+                level, (_, residual, curvature) = _split(cells.histograms(levels), self.min_leaf)
+                levels.append(level)
+            steps = np.clip(residual / np.maximum(curvature, _TINY), -LARGEST_STEP, LARGEST_STEP)
+            rounds.append(Round(levels, self.learning_rate * (1 - 1 / len(steps)) * steps))
+            cells.add(rounds[-1])
+            if self.rule:
+                loss, n_rows = cells.validation_loss()
+                losses.append(float(loss / n_rows))
+        kept = rounds[: self.rule.kept_rounds(losses)] if self.rule else rounds
+        trees = [_nodes(own, k, self.thresholds) for own in kept for k in range(len(own.leaves))]
+        return trees, losses
+
+
+class Cells:
+    """Cells in memory: their bins, and by class their weights, validation rows and margins."""
+
+    def __init__(self, columns: np.ndarray, n_classes: int, n_bins: int):
+        self.bins = columns[: -3 * n_classes].astype(np.intp)
+        self.own, self.held, self.margins = np.split(columns[-3 * n_classes :], 3)
+        self.n_bins = n_bins
+        self._start_round()
+
+    def histograms(self, levels: list[Level]) -> np.ndarray:
+        """Sums of weight, residual and curvature; each by class, node, feature and bin."""
+        if self._terms is None:
+            weight, shares = self.own.sum(axis=0), np.exp(log_softmax(self.margins))
+            residual, curvature = self.own - weight * shares, weight * shares * (1 - shares)
+            self._terms = [(weight, *own) for own in zip(residual, curvature)]
+        shape = (2 ** len(levels), self.n_bins)
+        sums = np.empty((3, len(self.own), shape[0], len(self.bins), self.n_bins))
+        for code, nodes in enumerate(self._descend(levels)):
+            for feature, bins in enumerate(self.bins):
+                slots = nodes * self.n_bins + bins
+                for i, term in enumerate(self._terms[code]):
+                    sums[i, code, :, feature] = np.bincount(slots, term, np.prod(shape)).reshape(shape)
+        return sums
+
+    def add(self, grown: Round) -> None:
+        for margins, leaves, nodes in zip(self.margins, grown.leaves, self._descend(grown.levels)):
+            margins += leaves[nodes]
+        self._start_round()
+
+    def validation_loss(self) -> np.ndarray:
+        return np.array([-(self.held * log_softmax(self.margins)).sum(), self.held.sum()])
+
+    def _start_round(self) -> None:
+        self._terms, self._depth = None, 0
+        self._nodes = [np.zeros(self.bins.shape[1], np.intp)] * len(self.own)
+
+    def _descend(self, levels: list[Level]) -> list[np.ndarray]:
+        cells = np.arange(self.bins.shape[1])
+        for level in levels[self._depth :]:
+            self._nodes = [
+                2 * nodes + (self.bins.take((feature * len(cells))[nodes] + cells) > last_bin[nodes])
+                for nodes, feature, last_bin in zip(self._nodes, level.feature, level.last_bin)
+            ]
+        self._depth = len(levels)
+        return self._nodes
+
+
+def _split(histograms: np.ndarray, min_leaf: int) -> tuple[Level, np.ndarray]:
+    """Each node's best split, and the sums of the children. A node with none sends all left."""
+    *nodes, _, n_bins = histograms.shape
+    running = histograms.cumsum(axis=-1)
+    left, right = running.reshape(*nodes, -1), (running[..., -1:] - running).reshape(*nodes, -1)
+    smallest = max(min_leaf - 1, 0) + 1e-9
+    with np.errstate(divide="ignore", invalid="ignore"):
+        contrast = left[1] / left[0] - right[1] / right[0]
+        gains = left[0] * right[0] / (left[0] + right[0]) * contrast**2
+    gains = np.where(np.minimum(left[0], right[0]) > smallest, gains, 0.0)
+    # Gains are compared in single precision, so that rounding errors do not decide ties.
+    best, gain = gains.astype(np.float32).argmax(axis=-1), gains.max(axis=-1)
+    best, gain = np.where(gain > _TINY, best, n_bins - 1), np.where(gain > _TINY, gain, 0.0)
+    sides = [np.take_along_axis(side, best[None, ..., None], axis=-1) for side in (left, right)]
+    children = np.concatenate(sides, axis=-1).reshape(*nodes[:2], -1)
+    return Level(*np.divmod(best, n_bins), gain), children
+
+
+def _nodes(grown: Round, code: int, thresholds: list[list[float]]) -> list[Node]:
+    """One class's tree of a round, without the nodes that split nothing."""
+    nodes, pending = [], [(0, 0, 0)]
+    while pending:
+        number, depth, place = pending.pop()
+        if depth == len(grown.levels):
+            values = np.eye(len(grown.leaves))[code] * grown.leaves[code, place]
+            nodes.append(Node(number, values=values.tolist()))
+            continue
+        feature, last_bin, gain = (own[code, place].item() for own in grown.levels[depth])
+        if gain:
+            left, right = 2 * number + 1, 2 * number + 2
+            threshold = thresholds[feature][last_bin]
+            nodes.append(Node(number, feature, threshold, left, right, gain=gain))
+            pending += [(left, depth + 1, 2 * place), (right, depth + 1, 2 * place + 1)]
+        else:
+            pending.append((number, depth + 1, 2 * place))
+    return nodes

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from classmill.functions.sql import array_of, literal
@@ -21,6 +21,7 @@ from classmill.operators.scores import with_softmax
 
 # Each optimiser step is a pass with little work per row, so tasks are kept large.
 BREAK_EVEN_VALUES = 400_000
+TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -42,25 +43,40 @@ class LinearModel:
         return with_softmax(rows, list(map(margin, self.coefficients, self.intercepts)))
 
 
-def fit_logistic(
-    examples: Examples,
-    *,
-    C: float = 1.0,
-    max_iter: int = 1000,
-    tol: float = 1e-7,
-    class_weight: ClassWeight = "balanced",
-) -> LinearModel:
-    """Minimise half the sum of squared coefficients plus ``C`` times the weighted log loss."""
-    weights = examples.class_weights(class_weight)
-    total_weight = sum(weights[code] * n for code, n in examples.counts.items())
-    rows = sized_for_fitting(examples.rows.drop("key"), examples.size, len(examples.inputs))
-    instances = as_instances(
-        rows, array_of(examples.inputs), "label", examples.n_classes, weight_of_label(weights)
-    )
-    model = fit_instances(instances, total_weight, C, max_iter, tol)
-    return LinearModel(
-        model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
-    )
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises half the sum of squared coefficients plus ``C`` times the weighted log loss."""
+
+    C: float = 1.0
+    max_iter: int = 1000
+    class_weight: ClassWeight = "balanced"
+
+    def __post_init__(self):
+        if self.C <= 0:
+            raise ValueError("C must be positive")
+
+    def fit(self, examples: Examples) -> LinearModel:
+        weights = examples.class_weights(self.class_weight)
+        rows = sized_for_fitting(examples.rows.drop("key"), examples.size, len(examples.inputs))
+        instances = as_instances(
+            rows, array_of(examples.inputs), "label", examples.n_classes, weight_of_label(weights)
+        )
+        model = self.estimator(examples.total_weight(weights)).fit(instances)
+        return LinearModel(
+            model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
+        )
+
+    def estimator(self, total_weight: float) -> LogisticRegression:
+        # Spark ML averages the loss over the total weight, and would otherwise penalise the
+        # coefficients of standardised features instead of those of the features as given.
+        return LogisticRegression(
+            family="multinomial",
+            regParam=1 / (self.C * total_weight),
+            standardization=False,
+            weightCol="weight",
+            maxIter=self.max_iter,
+            tol=TOLERANCE,
+        )
 
 
 def sized_for_fitting(rows: DataFrame, n_rows: int, width: int) -> DataFrame:
@@ -68,20 +84,3 @@ def sized_for_fitting(rows: DataFrame, n_rows: int, width: int) -> DataFrame:
     tasks = tasks_for(n_rows, max(1, BREAK_EVEN_VALUES // width))
     is_modest = tasks <= 2 * rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(tasks) if is_modest else rows
-
-
-def fit_instances(
-    instances: DataFrame, total_weight: float, c: float, max_iter: int, tol: float
-) -> LogisticRegressionModel:
-    if c <= 0:
-        raise ValueError("C must be positive")
-    # Spark ML averages the loss over the total weight, and would otherwise penalise the
-    # coefficients of standardised features instead of those of the features as given.
-    return LogisticRegression(
-        family="multinomial",
-        regParam=1 / (c * total_weight),
-        standardization=False,
-        weightCol="weight",
-        maxIter=max_iter,
-        tol=tol,
-    ).fit(instances)

@@ -9,7 +9,6 @@ block and is finished by Newton steps whose sums are computed block by block. No
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame
 
 from classmill.frames import cached
 from classmill.functions.sql import array_of, quoted
+from classmill.models import newton
+from classmill.models.partial_sums import as_array
 from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
 from classmill.operators.quality import usable_rows
@@ -24,10 +25,9 @@ from classmill.project import Project
 from classmill.sources.storage import materialize
 
 ROWS_PER_BLOCK = 250_000
-MAX_STEPS = 100
-RELATIVE_TOLERANCE = 1e-7
 
-_SEARCH = "trial ARRAY<DOUBLE>, best ARRAY<DOUBLE>, loss DOUBLE, correct DOUBLE, done BOOLEAN"
+_SEARCH = """trial ARRAY<DOUBLE>, best ARRAY<DOUBLE>, loss DOUBLE, correct DOUBLE, done BOOLEAN,
+             reach DOUBLE"""
 
 
 def fit_per_group(table: DataFrame, project: Project, group: str) -> DataFrame:
@@ -36,36 +36,42 @@ def fit_per_group(table: DataFrame, project: Project, group: str) -> DataFrame:
     Each model has C = 1 and balanced class weights, over measurements standard-scaled within the
     group. A group that lacks a class gets no model.
     """
-    k, measurements = len(project.classes), list(map(quoted, project.measurements))
-    rows = usable_rows(table, project, [group]).dropna(subset=[group]).withColumnRenamed(group, "_group")
-    label = quoted(project.label)
+    k, width = len(project.classes), len(project.measurements)
+    inputs = [f"x{slot}" for slot in range(width)]
+    rows = usable_rows(table, project, [group]).selectExpr(
+        f"{quoted(group)} AS grp",
+        f"{quoted(project.key)} AS key",
+        f"int({quoted(project.label)}) AS label",
+        *(f"{quoted(name)} AS {x}" for name, x in zip(project.measurements, inputs)),
+    )
     groups = aggregate(
-        rows,
-        ["_group"],
+        rows.where("grp IS NOT NULL"),
+        ["grp"],
         "count(*) AS n_rows",
         f"ceil(count(*) / {ROWS_PER_BLOCK}) AS blocks",
-        f"{array_of(f'count_if({label} = {code})' for code in range(k))} AS class_rows",
-        f"{array_of(f'avg({m})' for m in measurements)} AS centers",
-        f"{array_of(f'coalesce(nullif(stddev_pop({m}), 0), 1)' for m in measurements)} AS scales",
+        array_of(f"count_if(label = {code})" for code in range(k)) + " AS class_rows",
+        array_of(f"avg({x})" for x in inputs) + " AS centers",
+        array_of(f"coalesce(nullif(stddev_pop({x}), 0), 1)" for x in inputs) + " AS scales",
     ).selectExpr("*", "bigint(size(array_remove(class_rows, 0))) AS n_classes")
     groups = materialize(groups, "groups")
 
     trainable = groups.where(f"n_classes = {k}")
-    examples = Lookup(trainable, ["_group"]).join(rows, "inner").selectExpr(
-        "_group",
+    placed = Lookup(trainable, ["grp"]).join(rows, "inner")
+    examples = placed.selectExpr(
+        "grp",
         "blocks",
-        f"pmod(xxhash64({quoted(project.key)}), blocks) AS block",
-        f"int({label}) AS label",
-        f"n_rows / ({k} * class_rows[int({label})]) AS weight",
-        f"{array_of(f'({m} - centers[{i}]) / scales[{i}]' for i, m in enumerate(measurements))} AS x",
+        "pmod(xxhash64(key), blocks) AS block",
+        "label",
+        f"n_rows / ({k} * class_rows[label]) AS weight",
+        *(f"({x} - centers[{slot}]) / scales[{slot}] AS {x}" for slot, x in enumerate(inputs)),
     )
-    searches = _search(examples, trainable, k)
+    fitted = groups.join(_search(examples, trainable, k), "grp", "left")
 
-    width = len(measurements) + 1
-    coefficients = array_of(f"slice(best, {code * width + 1}, {width - 1})" for code in range(k))
-    intercepts = array_of(f"best[{code * width + width - 1}]" for code in range(k))
-    return groups.join(searches, "_group", "left").selectExpr(
-        f"_group AS {quoted(group)}",
+    starts = range(0, k * (width + 1), width + 1)
+    coefficients = array_of(f"slice(best, {start + 1}, {width})" for start in starts)
+    intercepts = array_of(f"best[{start + width}]" for start in starts)
+    return fitted.selectExpr(
+        f"grp AS {quoted(group)}",
         "n_rows",
         "n_classes",
         "centers",
@@ -78,122 +84,68 @@ def fit_per_group(table: DataFrame, project: Project, group: str) -> DataFrame:
 
 
 def _search(examples: DataFrame, groups: DataFrame, n_classes: int) -> DataFrame:
-    key = f"_group {dict(groups.dtypes)['_group']}"
+    schema = f"{groups.select('grp').schema.toDDL()}, {_SEARCH}"
 
     def solve(block: pa.Table) -> pa.Table:
         x, labels, weights = _unpack(block)
-        weights = weights * block["blocks"][0].as_py()
-        search = _Search.starting_at(np.zeros(n_classes * x.shape[1]))
-        for _ in range(MAX_STEPS):
-            search = search.advanced(_sums(x, labels, weights, search.trial), n_classes)
-            if search.done:
-                break
-        return search.as_row(block["_group"][:1])
-
-    def solved(blocks: DataFrame) -> DataFrame:
-        return blocks.groupBy("_group").applyInArrow(solve, f"{key}, {_SEARCH}")
+        search = newton.solve(x, labels, weights * block["blocks"][0].as_py(), n_classes)
+        return _as_row(search, block["grp"][:1])
 
-    small = solved(examples.where("blocks = 1"))
-    large = groups.where("blocks > 1").selectExpr("_group", "blocks")
+    small = examples.where("blocks = 1").groupBy("grp").applyInArrow(solve, schema)
+    large = groups.where("blocks > 1").select("grp", "blocks")
     if large.isEmpty():
         return small
-    with cached(examples.where("blocks > 1").repartition("_group", "block")) as blocks:
-        starts = solved(blocks.where("block = 0")).selectExpr(
-            "_group", "best AS trial", "best", "double('inf') AS loss", "correct", "FALSE AS done"
+    with cached(examples.where("blocks > 1").repartition("grp", "block")) as blocks:
+        guesses = blocks.where("block = 0").groupBy("grp").applyInArrow(solve, schema)
+        searches = guesses.selectExpr(
+            "grp",
+            "best AS trial",
+            "best",
+            "double('inf') AS loss",
+            "correct",
+            "FALSE AS done",
+            "reach",
         )
-        return small.union(_finish(blocks, large, materialize(starts, "search"), key, n_classes))
+        searches = materialize(searches, "searches")
+        for _ in range(newton.MAX_STEPS):
+            advanced = _step(blocks, large, searches.where("NOT done"), n_classes)
+            searches = materialize(searches.where("done").union(advanced), "searches")
+            if searches.where("NOT done").isEmpty():
+                break
+        else:
+            warnings.warn(f"some groups did not converge in {newton.MAX_STEPS} steps")
+    return small.union(searches)
+
 
+def _step(blocks: DataFrame, groups: DataFrame, searches: DataFrame, n_classes: int) -> DataFrame:
+    """Measure each search's trial on all blocks of its group, and move on to the next trial."""
 
-def _finish(
-    blocks: DataFrame, groups: DataFrame, searches: DataFrame, key: str, n_classes: int
-) -> DataFrame:
     def measure(block: pa.Table, trial: pa.Table) -> pa.Table:
-        sums = _sums(*_unpack(block), np.array(trial["trial"][0].as_py())) if len(block) else []
-        return pa.table(
-            {
-                "_group": pa.repeat(trial["_group"][0], len(sums)),
-                "place": np.arange(len(sums)),
-                "value": np.asarray(sums, dtype=float),
-            }
-        )
+        sums = newton.loss_sums(*_unpack(block), np.array(trial["trial"][0].as_py()))
+        group = pa.repeat(trial["grp"][0], len(sums))
+        return pa.table({"grp": group, "place": np.arange(len(sums)), "value": sums})
 
     def advance(totals: pa.Table, state: pa.Table) -> pa.Table:
+        _, trial, best, *progress = state.to_pylist()[0].values()
+        search = newton.Search(np.array(trial), np.array(best), *progress)
         sums = totals.sort_by("place")["value"].to_numpy()
-        return _Search.from_row(state).advanced(sums, n_classes).as_row(state["_group"])
-
-    for _ in range(MAX_STEPS):
-        unfinished = searches.where("NOT done")
-        if unfinished.isEmpty():
-            return searches
-        trials = unfinished.join(groups, "_group").selectExpr(
-            "_group", "trial", "explode(sequence(0L, blocks - 1)) AS block"
-        )
-        needed = Lookup(unfinished.select("_group"), ["_group"]).join(blocks, "inner")
-        paired = needed.groupBy("_group", "block").cogroup(trials.groupBy("_group", "block"))
-        parts = paired.applyInArrow(measure, f"{key}, place BIGINT, value DOUBLE")
-        totals = aggregate(parts, ["_group", "place"], "sum(value) AS value")
-        stepped = totals.groupBy("_group").cogroup(unfinished.groupBy("_group"))
-        advanced = stepped.applyInArrow(advance, f"{key}, {_SEARCH}")
-        searches = materialize(searches.where("done").union(advanced), "search")
-    warnings.warn(f"some groups may not have converged in {MAX_STEPS} steps")
-    return searches
+        return _as_row(search.advanced(sums, n_classes), state["grp"])
+
+    trials = searches.join(groups, "grp").selectExpr(
+        "grp", "trial", "explode(sequence(0L, blocks - 1)) AS block"
+    )
+    needed = Lookup(searches.select("grp"), ["grp"]).join(blocks, "inner")
+    paired = needed.groupBy("grp", "block").cogroup(trials.groupBy("grp", "block"))
+    layout = f"{groups.select('grp').schema.toDDL()}, place BIGINT, value DOUBLE"
+    totals = aggregate(paired.applyInArrow(measure, layout), ["grp", "place"], "sum(value) AS value")
+    stepped = totals.groupBy("grp").cogroup(searches.groupBy("grp"))
+    return stepped.applyInArrow(advance, searches.schema)
 
 
 def _unpack(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features with a final column of ones for the intercept, labels and weights."""
-    x = block["x"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-    ones = np.ones(len(block))
-    return np.column_stack([x, ones]), block["label"].to_numpy(), block["weight"].to_numpy()
-
-
-def _sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray, trial: np.ndarray) -> np.ndarray:
-    """A block's log loss, correct rows, gradient and Hessian, end to end. They add across blocks."""
-    margins = x @ trial.reshape(-1, x.shape[1]).T
-    margins -= margins.max(axis=1, keepdims=True)
-    log_shares = margins - np.log(np.exp(margins).sum(axis=1, keepdims=True))
-    shares, codes = np.exp(log_shares), range(margins.shape[1])
-    truth = np.eye(len(codes))[labels]
-    loss = -weights @ (log_shares * truth).sum(axis=1)
-    correct = np.count_nonzero(margins.argmax(axis=1) == labels)
-    gradient = ((shares - truth).T * weights) @ x
-    hessian = np.block(
-        [[x.T * (weights * shares[:, a] * ((a == b) - shares[:, b])) @ x for b in codes] for a in codes]
-    )
-    return np.concatenate([[loss, correct], gradient.ravel(), hessian.ravel()])
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The best parameters so far, with their loss and correct rows, and those to try next."""
-
-    trial: np.ndarray
-    best: np.ndarray
-    loss: float
-    correct: float
-    done: bool
-
-    @classmethod
-    def starting_at(cls, parameters: np.ndarray) -> _Search:
-        return cls(parameters, parameters, np.inf, 0.0, False)
-
-    @classmethod
-    def from_row(cls, state: pa.Table) -> _Search:
-        row = state.to_pylist()[0]
-        return cls(np.array(row["trial"]), np.array(row["best"]), row["loss"], row["correct"], False)
-
-    def as_row(self, group: pa.ChunkedArray) -> pa.Table:
-        return pa.table({"_group": group, **{name: [value] for name, value in vars(self).items()}})
-
-    def advanced(self, sums: np.ndarray, n_classes: int) -> _Search:
-        """Take a Newton step from the trial, or go halfway back if the trial was no better."""
-        size = self.trial.size
-        penalised = np.tile(np.append(np.ones(size // n_classes - 1), 0.0), n_classes)
-        loss = sums[0] + penalised @ self.trial**2 / 2
-        if not loss <= self.loss:
-            return replace(self, trial=(self.trial + self.best) / 2)
-        gradient = sums[2 : 2 + size] + penalised * self.trial
-        hessian = sums[2 + size :].reshape(size, size) + np.diag(penalised)
-        # Shifting all intercepts alike changes nothing, so the Hessian is singular.
-        step = np.linalg.lstsq(hessian, gradient, rcond=1e-13)[0]
-        done = bool(gradient @ step <= RELATIVE_TOLERANCE * loss)
-        return _Search(self.trial - step, self.trial, loss, sums[1], done)
+    x = as_array([block[name] for name in block.column_names if name.startswith("x")])
+    return x, block["label"].to_numpy(), block["weight"].to_numpy()
+
+
+def _as_row(search: newton.Search, group: pa.ChunkedArray) -> pa.Table:
+    return pa.table({"grp": group, **{name: [value] for name, value in vars(search).items()}})

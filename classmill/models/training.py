@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import cached_property, reduce
+from dataclasses import asdict, dataclass, field, fields, replace
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classmill.models.classifier import Classifier
-from classmill.models.examples import Examples
-from classmill.models.linear import fit_logistic
-from classmill.models.tree_fitting import fit_boosting, fit_forest
+from classmill.functions.sql import quoted
+from classmill.models import sweep
+from classmill.models.boosting import Boosting
+from classmill.models.classifier import Classifier, Estimator
+from classmill.models.examples import Examples, scale_rows
+from classmill.models.forest import Forest
+from classmill.models.histograms import StoppingRule
+from classmill.models.linear import Logistic
 from classmill.operators.quality import require_floating, usable_rows
 from classmill.operators.scaling import Preprocessor
 from classmill.operators.splits import FOLD, Split, SplitRule, split_rows
 from classmill.project import Project
-from classmill.session import map_concurrently
+from classmill.session import map_concurrently, run_concurrently
 from classmill.sources.storage import materialize
 
-# Each learner's keyword arguments are its hyperparameters, with their defaults.
+# The fields of each learner are its hyperparameters.
 LEARNERS = {
-    "random_forest": fit_forest,
-    "logistic_regression": fit_logistic,
-    "gradient_boosting": fit_boosting,
+    "random_forest": Forest,
+    "logistic_regression": Logistic,
+    "gradient_boosting": Boosting,
 }
 
 
@@ -70,11 +75,15 @@ class Recipe:
     def __post_init__(self):
         if self.model_type not in LEARNERS:
             raise ValueError(f"unknown model type {self.model_type!r}; choose from {list(LEARNERS)}")
-        defaults = LEARNERS[self.model_type].__kwdefaults__
-        for name in sorted(self.hyperparameters.keys() - defaults.keys()):
+        known = {own.name for own in fields(LEARNERS[self.model_type])}
+        for name in sorted(self.hyperparameters.keys() - known):
             warnings.warn(f"{self.model_type} has no hyperparameter {name!r}; it is dropped")
-        settings = {name: self.hyperparameters.get(name, value) for name, value in defaults.items()}
-        object.__setattr__(self, "hyperparameters", settings)
+        given = {name: value for name, value in self.hyperparameters.items() if name in known}
+        object.__setattr__(self, "hyperparameters", asdict(LEARNERS[self.model_type](**given)))
+
+    @property
+    def learner(self) -> Forest | Logistic | Boosting:
+        return LEARNERS[self.model_type](**self.hyperparameters)
 
     def preprocessor(self, project: Project) -> Preprocessor:
         features = self.features or project.default_group
@@ -83,36 +92,69 @@ class Recipe:
 
     def fit(self, rows: DataFrame, project: Project) -> Classifier:
         """Fit the scaler, the class weights and the estimator to these usable rows and no others."""
-        return self.learn(Examples.prepare(rows, project, self.preprocessor(project)), project)
+        examples = Examples.prepare(rows, project, self.preprocessor(project))
+        return _classifier(self.learner.fit(examples), examples, project)
+
+
+class Trial(NamedTuple):
+    """A recipe to be fitted on all training rows, or on all but one ``fold``."""
+
+    recipe: Recipe
+    fold: int | None = None
+
+
+def fit_trials(data: TrainingSet, trials: Sequence[Trial]) -> list[Classifier]:
+    """Fit several classifiers at once, sharing scalers and passes over the rows where they can."""
+    project, train = data.project, data.split.train
+
+    def prepare(setup: tuple[Preprocessor, int | None]) -> Examples:
+        preprocessor, fold = setup
+        rows = train if fold is None else train.where(f"{FOLD} <> {fold}")
+        return Examples.prepare(rows, project, preprocessor)
+
+    setups = [(recipe.preprocessor(project), fold) for recipe, fold in trials]
+    distinct = list(dict.fromkeys(setups))
+    prepared = dict(zip(distinct, map_concurrently(data.spark, prepare, distinct)))
+    fits = [(t.recipe.learner, prepared[setup], t.fold) for t, setup in zip(trials, setups)]
+    if len(fits) > 1 and all(sweep.can_share_passes(*fit[:2]) for fit in fits):
+        estimators = sweep.fit_together(train, project, fits)
+    else:
+        estimators = run_concurrently(data.spark, *(partial(own.fit, rows) for own, rows, _ in fits))
+    return [_classifier(own, fit[1], project) for own, fit in zip(estimators, fits)]
+
 
-    def learn(self, examples: Examples, project: Project) -> Classifier:
-        estimator = LEARNERS[self.model_type](examples, **self.hyperparameters)
-        return Classifier(examples.preprocessor, estimator, project.classes, project.label_name)
+def predict_folds(data: TrainingSet, classifiers: Sequence[Classifier]) -> DataFrame:
+    """Key, ``fold``, ``y_true`` and ``y_pred``, with fold i predicted by the i-th classifier."""
+    train, keep = data.split.train, [data.project.key, FOLD]
+    predictions = train.selectExpr(*map(quoted, keep), "0L AS y_true", "0L AS y_pred").where("FALSE")
+    for fold, classifier in enumerate(classifiers):
+        unseen = train.where(f"{FOLD} = {fold}")
+        predictions = predictions.union(classifier.predict(unseen, data.project.label, keep))
+    return predictions
 
 
 def out_of_fold(data: TrainingSet, recipes: Sequence[Recipe]) -> list[DataFrame]:
     """Per recipe, each training row's prediction by the model that did not see the row's fold.
 
-    The columns are the key, ``fold``, ``y_true`` and ``y_pred``; without folds there are no rows.
-    Scaler and class weights are refitted per fold, once for all recipes that share them.
+    Scaler and class weights are refitted for each fold. Without folds there are no rows.
     """
-    project, train, folds = data.project, data.split.train, range(data.split.folds)
-    keep = [project.key, FOLD]
-    if not folds:
-        nothing = train.selectExpr(*keep, "0L AS y_true", "0L AS y_pred").where("FALSE")
-        return [nothing for _ in recipes]
-
-    def prepare(setup: tuple[Preprocessor, int]) -> Examples:
-        return Examples.prepare(train.where(f"{FOLD} <> {setup[1]}"), project, setup[0])
-
-    def predict(trial: tuple[Recipe, int]) -> DataFrame:
-        recipe, fold = trial
-        model = recipe.learn(examples[recipe.preprocessor(project), fold], project)
-        return model.predict(train.where(f"{FOLD} = {fold}"), project.label, keep)
-
-    trials = [(recipe, fold) for recipe in recipes for fold in folds]
-    setups = list({(recipe.preprocessor(project), fold) for recipe, fold in trials})
-    examples = dict(zip(setups, map_concurrently(data.spark, prepare, setups)))
-    parts = map_concurrently(data.spark, predict, trials)
-    per_recipe = (parts[i : i + len(folds)] for i in range(0, len(parts), len(folds)))
-    return [reduce(lambda a, b: a.union(b), own) for own in per_recipe]
+    k = data.rule.folds
+    fitted = fit_trials(data, [Trial(recipe, fold) for recipe in recipes for fold in range(k)])
+    return [predict_folds(data, fitted[i * k : (i + 1) * k]) for i in range(len(recipes))]
+
+
+def boost_until_flat(
+    data: TrainingSet, recipe: Recipe, rule: StoppingRule = StoppingRule()
+) -> tuple[Classifier, list[float]]:
+    """The boosted model as of its last improved round, and the validation loss after each round."""
+    if recipe.model_type != "gradient_boosting" or not data.split.sizes["validation"]:
+        raise ValueError("early stopping needs a boosting recipe and a split with validation rows")
+    project = data.project
+    examples = Examples.prepare(data.split.train, project, recipe.preprocessor(project))
+    validation = scale_rows(data.split.side("validation"), project, examples.preprocessor)
+    trees, losses = recipe.learner.fit_watching(examples, validation, rule)
+    return _classifier(trees, examples, project), losses
+
+
+def _classifier(estimator: Estimator, examples: Examples, project: Project) -> Classifier:
+    return Classifier(examples.preprocessor, estimator, project.classes, project.label_name)

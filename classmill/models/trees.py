@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from classmill.frames import collect_at_most
 from classmill.functions.sql import literal
+from classmill.models.partial_sums import as_array
 from classmill.operators.scores import with_probabilities, with_softmax
 
 MAX_NODES = 1_000_000
@@ -52,8 +53,7 @@ class Leaf(NamedTuple):
 class TreeEnsemble:
     """Trees, each a list of nodes with root 0, and the ``link`` from leaves to probabilities.
 
-    ``mean`` averages class shares. ``softmax`` adds up margins. ``one_vs_rest`` adds up the log odds
-    of each class against the others, and normalises the resulting probabilities.
+    ``mean`` averages class shares, as in a forest. ``softmax`` adds up margins, as in boosting.
     """
 
     trees: Sequence[Sequence[Node]]
@@ -62,7 +62,7 @@ class TreeEnsemble:
     n_classes: int
 
     def __post_init__(self):
-        if self.link not in ("mean", "softmax", "one_vs_rest"):
+        if self.link not in ("mean", "softmax"):
             raise ValueError(f"unknown link {self.link!r}")
         object.__setattr__(self, "trees", [[Node(*node) for node in tree] for tree in self.trees])
 
@@ -103,7 +103,7 @@ class TreeEnsemble:
 
         @F.arrow_udf("ARRAY<DOUBLE>")
         def leaf_totals(*columns: pa.Array) -> pa.Array:
-            points = as_matrix(columns)
+            points = as_array(columns).T
             totals = finder.totals(points)
             offsets = np.arange(0, totals.size + 1, totals.shape[1], dtype=np.int32)
             undefined = pa.array(~np.isfinite(points).all(axis=1))
@@ -114,15 +114,9 @@ class TreeEnsemble:
         if self.link == "mean":
             means = [f"try_divide({total}, _totals[{self.n_classes}])" for total in totals]
             return with_probabilities(summed, means).drop("_totals")
-        if self.link == "one_vs_rest":
-            totals = [f"least({z}, 0.0D) - log1p(exp(-abs({z})))" for z in totals]
         return with_softmax(summed, totals).drop("_totals")
 
 
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-
-
 class LeafFinder:
     """Adds up the leaves that rows reach, without walking the trees.
 

@@ -13,7 +13,7 @@ from classmill.functions.classes import most_probable
 from classmill.functions.numeric import is_finite_vector
 from classmill.functions.sql import literal, quoted
 from classmill.models.examples import as_instances, as_vector
-from classmill.models.linear import fit_instances, sized_for_fitting
+from classmill.models.linear import Logistic, sized_for_fitting
 from classmill.operators.grouping import aggregate
 from classmill.sources.csv_text import PROBLEM
 
@@ -51,7 +51,7 @@ class VectorClassifier:
         labels, n_rows = tuple(row[0] for row in classes), sum(row.n for row in classes)
         sized = sized_for_fitting(rows.select(vector, label), n_rows, classes[0].width)
         instances = as_instances(sized, quoted(vector), _code(labels, label), len(labels), "1")
-        return cls(fit_instances(instances, n_rows, c, max_iter, tol=1e-8), labels)
+        return cls(Logistic(c, max_iter).estimator(n_rows).fit(instances), labels)
 
     def score(self, rows: DataFrame, vector: str, label: str | None = None) -> DataFrame:
         """Add ``prediction``, ``confidence`` and, given a label column, ``label_probability``."""

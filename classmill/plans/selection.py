@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Row
 
 from classmill.models.classifier import Classifier
-from classmill.models.training import Recipe, TrainingSet, out_of_fold
+from classmill.models.training import Recipe, TrainingSet, Trial, fit_trials, out_of_fold
 from classmill.operators import metrics
 from classmill.plans.training import LoggedRun, train_and_log, train_and_save
 from classmill.session import map_concurrently
@@ -36,10 +36,8 @@ def rate_on_holdout(classifier: Classifier, data: TrainingSet) -> Row:
 
 def rate_recipes(data: TrainingSet, recipes: Sequence[Recipe]) -> list[Row]:
     """Fit each recipe on the same training rows and rate it on the holdout, recording nothing."""
-    train = data.split.train
-    return map_concurrently(
-        data.spark, lambda recipe: rate_on_holdout(recipe.fit(train, data.project), data), recipes
-    )
+    fitted = fit_trials(data, [Trial(recipe) for recipe in recipes])
+    return map_concurrently(data.spark, partial(rate_on_holdout, data=data), fitted)
 
 
 def compete(

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 
 from classmill.frames import local_frame
 from classmill.models.classifier import Classifier
-from classmill.models.training import Recipe, TrainingSet, out_of_fold
+from classmill.models.training import Recipe, TrainingSet, Trial, fit_trials, predict_folds
 from classmill.operators import metrics
 from classmill.operators.quality import unusable_rows
 from classmill.operators.splits import SPLIT
@@ -124,22 +124,26 @@ def register_run(run_id: str, info: RunInfo, model_name: str, workspace: Workspa
 def _train(run: Run, data: TrainingSet, workspace: Workspace, recipe: Recipe) -> None:
     split, project = data.split, data.project
 
-    def fit_and_rate() -> dict[str, float]:
-        classifier = recipe.fit(split.train, project).documented(split.test, project.key)
-        workspace.models.save(run.run_id, classifier)
-        return _evaluate(run.run_id, workspace.models.load(run.run_id), data, workspace)
-
-    def cross_validate() -> dict[str, float]:
-        if not split.folds:
-            return {}
-        (predictions,) = out_of_fold(data, [recipe])
-        return metrics.summarise_folds(predictions).drop("n_folds", "n_rows").first().asDict()
-
     def quarantine() -> int:
         workspace.quarantine(run.run_id, unusable_rows(data.table, project))
         return data.table.count()
 
-    rated, folds, data_rows = run_concurrently(data.spark, fit_and_rate, cross_validate, quarantine)
+    trials = [Trial(recipe, fold) for fold in (None, *range(split.folds))]
+    (final, *by_fold), data_rows = run_concurrently(
+        data.spark, lambda: fit_trials(data, trials), quarantine
+    )
+
+    def save_and_rate() -> dict[str, float]:
+        workspace.models.save(run.run_id, final.documented(split.test, project.key))
+        return _evaluate(run.run_id, workspace.models.load(run.run_id), data, workspace)
+
+    def rate_folds() -> dict[str, float]:
+        if not by_fold:
+            return {}
+        summary = metrics.summarise_folds(predict_folds(data, by_fold))
+        return summary.drop("n_folds", "n_rows").first().asDict()
+
+    rated, folds = run_concurrently(data.spark, save_and_rate, rate_folds)
     run.config["data"] |= {
         "data_rows": data_rows,
         "rejected_rows": data_rows - sum(split.sizes.values()),

@@ -7,9 +7,9 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.frames import local_frame
-from classmill.models.early_stopping import boost_until_flat
+from classmill.models.histograms import StoppingRule
 from classmill.models.per_group import fit_per_group
-from classmill.models.training import LEARNERS, Recipe, TrainingSet, out_of_fold
+from classmill.models.training import LEARNERS, Recipe, TrainingSet, boost_until_flat, out_of_fold
 from classmill.models.vectors import VectorClassifier, with_vector_problems
 from classmill.operators import changes, metrics
 from classmill.operators.scaling import SCALING_METHODS
@@ -97,13 +97,13 @@ def importance_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost until the validation loss levels off, save the kept model and show the loss curve."""
     data = inputs.specimens(spark, data_dir, SplitRule(validation_size=0.1))
-    stopped = boost_until_flat(data, Recipe("gradient_boosting", scaling_method="none"))
-    classifier = stopped.classifier.documented(data.split.test, FLORA.key)
-    classifier.save(spark, work_folder(spark, "model"))
-    kept = {stopped.kept_round: selection.rate_on_holdout(classifier, data).accuracy}
+    recipe, rule = Recipe("gradient_boosting", scaling_method="none"), StoppingRule()
+    classifier, losses = boost_until_flat(data, recipe, rule)
+    classifier.documented(data.split.test, FLORA.key).save(spark, work_folder(spark, "model"))
+    kept = {rule.kept_rounds(losses): selection.rate_on_holdout(classifier, data).accuracy}
     rows = (
         (number, loss, improved, number in kept, kept.get(number))
-        for number, (loss, improved) in enumerate(zip(stopped.losses, stopped.improved), start=1)
+        for number, (loss, improved) in enumerate(zip(losses, rule.improvements(losses)), start=1)
     )
     schema = """round_no INT, validation_loss DOUBLE, improved BOOLEAN, kept BOOLEAN,
                 test_accuracy DOUBLE"""

@@ -46,9 +46,38 @@ def walk(tree, point):
 
 def ensemble_probabilities(trees, link, points):
     totals = np.array([np.sum([walk(tree, point) for tree in trees], axis=0) for point in points])
-    if link == "mean":
-        return totals / len(trees)
-    return softmax(totals if link == "softmax" else -np.log1p(np.exp(-totals)))
+    return totals / len(trees) if link == "mean" else softmax(totals)
+
+
+def regression_leaves(x, target, rows, depth):
+    """The row numbers in each leaf of a greedy least-squares tree."""
+    sides = (
+        (rows[column <= value], rows[column > value])
+        for column in x[rows].T
+        for value in np.unique(column)[:-1]
+    )
+
+    def squared_error(parts):
+        return round(sum(len(part) * target[part].var() for part in parts), 9)
+
+    best = min([(rows,), *sides], key=squared_error) if depth else (rows,)
+    if len(best) == 1:
+        return [rows]
+    return [leaf for part in best for leaf in regression_leaves(x, target, part, depth - 1)]
+
+
+def boost(x, labels, n_rounds, depth=3, rate=0.1):
+    """The probabilities of the training rows after multiclass gradient boosting."""
+    k = labels.max() + 1
+    truth = np.eye(k)[labels]
+    margins = np.tile(np.log(truth.mean(axis=0)), (len(x), 1))
+    for _ in range(n_rounds):
+        for code, shares in enumerate(softmax(margins).T):
+            residual, curvature = truth[:, code] - shares, shares * (1 - shares)
+            for leaf in regression_leaves(x, residual, np.arange(len(x)), depth):
+                step = residual[leaf].sum() / curvature[leaf].sum()
+                margins[leaf, code] += rate * (k - 1) / k * step
+    return softmax(margins)
 
 
 def macro_f1(truth, predicted):

@@ -3,10 +3,17 @@ from itertools import count
 import numpy as np
 import pytest
 
-from classmill.models import per_group, tree_fitting
+from classmill.models import boosting, forest, per_group, sweep
 from classmill.models.classifier import Classifier
-from classmill.models.early_stopping import StoppingRule, boost_until_flat
-from classmill.models.training import Recipe, TrainingSet, out_of_fold
+from classmill.models.histograms import StoppingRule
+from classmill.models.training import (
+    Recipe,
+    TrainingSet,
+    Trial,
+    boost_until_flat,
+    fit_trials,
+    out_of_fold,
+)
 from classmill.models.trees import LeafFinder, Node
 from classmill.models.vectors import VectorClassifier, with_vector_problems
 from classmill.operators.splits import SplitRule
@@ -67,7 +74,7 @@ def test_logistic_regression_reaches_the_minimum_of_its_objective(frame):
 
 
 def test_a_forest_does_not_depend_on_how_rows_are_stored(training_set, monkeypatch):
-    monkeypatch.setattr(tree_fitting, "FOREST_BREAK_EVEN_CELLS", 15)
+    monkeypatch.setattr(forest, "BREAK_EVEN_CELLS", 15)
     recipe = Recipe(hyperparameters={"n_estimators": 5})
     train = training_set.split.train
     assert recipe.fit(train, FLORA) == recipe.fit(train.repartition(7, "petal_width"), FLORA)
@@ -79,8 +86,8 @@ def test_rows_that_share_a_cell_all_count(spark):
         "IF(id % 2 = 0, 0L, IF(id % 20 = 1, 2L, 1L)) AS species_encoded",
         *(f"double(id % 2) AS {name}" for name in MEASURED),
     )
-    forest = Recipe(hyperparameters={"n_estimators": 5, "class_weight": None}).fit(rows, FLORA)
-    scored = table(forest.score(rows.where("sample_id < 2")))
+    fitted = Recipe(hyperparameters={"n_estimators": 5, "class_weight": None}).fit(rows, FLORA)
+    scored = table(fitted.score(rows.where("sample_id < 2")))
     np.testing.assert_allclose(scored[PROBABILITIES], [[1, 0, 0], [0, 0.9, 0.1]], atol=0.01)
 
 
@@ -123,20 +130,60 @@ def test_a_damaged_stored_tree_abstains_with_a_warning(frame):
 
 
 def test_small_gains_add_up_against_the_last_improved_loss():
-    losses = [1.0, 0.94, 0.88, 0.9, 0.8, 0.1]
-    assert StoppingRule(2, 0.1).improvements(losses) == [True, False, True, False, False]
+    rule, losses = StoppingRule(2, 0.1), [1.0, 0.94, 0.88, 0.9, 0.8]
+    assert rule.improvements(losses) == [True, False, True, False, False]
+    assert rule.is_met(losses) and not rule.is_met(losses[:-1])
+
+
+def test_boosting_agrees_with_a_row_by_row_version(frame):
+    coarse = [
+        (*row[:2], *(round(2 * x) / 2 for x in row[2:6]))
+        for row in made_up.specimens([150, 90, 60], spread=0.8)
+    ]
+    rows = frame(SPECIMEN, *coarse)
+    fitted = Recipe("gradient_boosting", hyperparameters={"n_estimators": 8}).fit(rows, FLORA)
+    scored = table(fitted.score(rows))
+    expected = plain_models.boost(scored[MEASURED].values, scored.species_encoded.values, 8)
+    np.testing.assert_allclose(scored[PROBABILITIES], expected, atol=1e-9)
 
 
 def test_early_stopping_keeps_the_last_improved_model(plants):
-    data = TrainingSet(plants, FLORA, SplitRule(validation_size=0.2))
-    recipe = Recipe("gradient_boosting", None, "none", {"n_estimators": 500, "max_depth": 2})
-    stopped = boost_until_flat(data, recipe, StoppingRule(patience=1, min_delta=0.01))
-    assert stopped.improved == [True] * stopped.kept_round + [False]
+    data, rule = TrainingSet(plants, FLORA, SplitRule(validation_size=0.2)), StoppingRule()
+    recipe = Recipe("gradient_boosting", None, "none", {"n_estimators": 500})
+    classifier, losses = boost_until_flat(data, recipe, rule)
+    assert len(losses) == rule.kept_rounds(losses) + rule.patience < 500
     validation = table(data.split.side("validation"))
-    trees, points = stopped.classifier.estimator.trees, validation[MEASURED].values
-    shares = plain_models.ensemble_probabilities(trees, "one_vs_rest", points)
+    trees, points = classifier.estimator.trees, validation[MEASURED].values
+    shares = plain_models.ensemble_probabilities(trees, "softmax", points)
     loss = -np.log(shares[range(len(points)), validation.species_encoded]).mean()
-    assert loss == pytest.approx(stopped.losses[stopped.kept_round - 1])
+    assert loss == pytest.approx(losses[-1 - rule.patience])
+
+
+def test_boosting_gives_the_same_model_when_cells_are_spread(plants, monkeypatch):
+    data = TrainingSet(plants.repartition(3), FLORA, SplitRule(validation_size=0.2))
+    settings = {"n_estimators": 3, "max_depth": 2, "class_weight": {0: 2.5}, "min_samples_leaf": 4}
+    recipe = Recipe("gradient_boosting", hyperparameters=settings)
+    gathered, gathered_losses = boost_until_flat(data, recipe)
+    monkeypatch.setattr(boosting, "MAX_CELLS_IN_ONE_TASK", 0)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    spread, spread_losses = boost_until_flat(data, recipe)
+    assert spread_losses == pytest.approx(gathered_losses, rel=1e-12)
+    assert spread.importances() == pytest.approx(gathered.importances(), rel=1e-9)
+
+
+def test_models_that_share_passes_equal_those_fitted_alone(frame, monkeypatch):
+    monkeypatch.setattr(sweep, "START_SAMPLE_ROWS", 30)
+    undefined_ratio = (1, 0, 4.0, 2.0, 2.0, -1e-8)
+    rows = frame(SPECIMEN, undefined_ratio, *made_up.specimens([120, 60, 30], spread=0.35))
+    data = TrainingSet(rows, FLORA)
+    recipes = [
+        Recipe("logistic_regression", "enhanced_v1", "minmax", {"C": 5.0, "class_weight": None}),
+        Recipe("logistic_regression", ["flora_petal_area_v1", "flora_sepal_width_cm_v1"], "none"),
+    ]
+    for recipe, shared in zip(recipes, fit_trials(data, list(map(Trial, recipes)))):
+        alone = recipe.fit(data.split.train, FLORA)
+        found, expected = (table(own.score(rows))[PROBABILITIES] for own in (shared, alone))
+        np.testing.assert_allclose(found, expected, atol=2e-3)
 
 
 def test_each_fold_is_predicted_by_a_model_of_the_other_folds(frame):

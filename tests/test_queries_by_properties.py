@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pytest
 
-from classmill.models.early_stopping import StoppingRule
+from classmill.models.histograms import StoppingRule
 from classmill.project import FLORA
 from classmill.queries import (
     data,
