@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from classmill.functions.sql import literal, quoted
+
 # A Parquet row group, of about this size at most, is always read by a single task.
 ROW_GROUP_BYTES = 128 << 20
 MIN_BYTES_PER_TASK = 128 << 10
+SKETCHES_PER_CORE = 3
 
 
 def local_frame(
@@ -40,6 +44,14 @@ def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return fetched
 
 
+def hash_sample(rows: DataFrame, columns: Sequence[str], count: int, n_rows: int) -> DataFrame:
+    """At most ``count`` of ``n_rows`` rows, chosen by a hash of some columns and nothing else."""
+    # Filtering first means that tasks ship about twice the sample in all, not a full sample each.
+    digest = f"xxhash64({', '.join(map(quoted, columns))})"
+    ceiling = min(2**64 * (2 * count + 20) // max(n_rows, 1) - 2**63, 2**63 - 1)
+    return rows.where(f"{digest} <= {literal(ceiling)}").orderBy(F.expr(digest)).limit(count)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Total size of the sources behind a frame, found without running a job.
 
@@ -56,6 +68,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let the cluster's size, not the table's, set how many sketches the last task has to merge."""
+    return rows.coalesce(SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fence(rows: DataFrame) -> DataFrame:
     """The same rows, with every column computed here and only once.
 

@@ -2,8 +2,8 @@
 
 Trees only ever split a feature between two bins, so rows in the same bins are interchangeable. They
 are counted once, with map-side aggregation, and the many passes that grow the trees then run over
-these cells. Every row counts, yet there are at most ``max_bins ** features`` cells per class however
-large the table is.
+these cells. Every row counts, yet there are at most ``max_bins ** features`` cells per class
+however large the table is.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ class Binning:
 
     @classmethod
     def fit(cls, examples: Examples, max_bins: int) -> Binning:
-        sample = draw(examples.rows.drop("label"), EDGE_SAMPLE_ROWS)
+        sample = draw(examples.rows.drop("label"), EDGE_SAMPLE_ROWS, examples.size)
         return cls(examples.inputs, [_edges(values, max_bins) for values in sample])
 
     @property

@@ -1,9 +1,9 @@
 """Multiclass gradient boosting with early stopping, on rows that are pre-aggregated into cells.
 
-Spark ML boosts only two classes, and cannot wait out a plateau. Here Spark reduces all rows to counts
-per cell, and then sums the histograms for each level of trees in one pass over the cells. Only if the
-cells are counted to be few does one task keep them in memory for all rounds. Both ways grow the same
-trees, and neither involves chance.
+Spark ML boosts only two classes, and cannot wait out a plateau. Here Spark reduces all rows to
+counts per cell, and then sums the histograms for each level of trees in one pass over the cells.
+Only if the cells are counted to be few does one task keep them in memory for all rounds. Both ways
+grow the same trees, and neither involves chance.
 """
 
 from __future__ import annotations

@@ -63,7 +63,9 @@ class Classifier:
         )
 
     @classmethod
-    def from_tree_table(cls, nodes: DataFrame, name: str, link: str, project: Project) -> Classifier:
+    def from_tree_table(
+        cls, nodes: DataFrame, name: str, link: str, project: Project
+    ) -> Classifier:
         """A stored ensemble over the unscaled measurements."""
         columns, n_classes = project.measurements, len(project.classes)
         unscaled = Preprocessor(FeatureSet.of_columns(columns), "none")
@@ -76,6 +78,8 @@ class Classifier:
 
     def to_saved_row(self, run_id: str) -> dict:
         """A linear model as a row for :meth:`from_saved_row` and for scoring by join."""
+        names = self.preprocessor.features.names
+        example = [[row[name] for name in names] for row in self.example or ()]
         return {
             "run_id": run_id,
             "feature_group": self.preprocessor.features.group,
@@ -85,7 +89,7 @@ class Classifier:
             "coefficients": self.estimator.coefficients,
             "intercepts": self.estimator.intercepts,
             "signature": self.signature and json.dumps(self.signature),
-            "input_example": self.example and json.dumps(self.example),
+            "input_example": json.dumps(example) if example else None,
         }
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.frames import hash_sample
 from classmill.functions.numeric import all_finite
 from classmill.functions.sql import literal, quoted
 from classmill.models.partial_sums import as_array
@@ -79,10 +80,9 @@ def scale_rows(rows: DataFrame, project: Project, preprocessor: Preprocessor) ->
     )
 
 
-def draw(rows: DataFrame, count: int) -> np.ndarray:
+def draw(rows: DataFrame, count: int, n_rows: int) -> np.ndarray:
     """A sample that depends only on the ``key`` column, with one line per other column."""
-    sample = rows.orderBy(F.expr("xxhash64(key)")).limit(count).drop("key")
-    return as_array(sample.toArrow().columns)
+    return as_array(hash_sample(rows, ["key"], count, n_rows).drop("key").toArrow().columns)
 
 
 def weight_of_label(weights: Sequence[float]) -> str:

@@ -91,7 +91,8 @@ def _export(
 def _node(saved: Row, thresholds: list[list[float]]) -> Node:
     weight = sum(saved.impurityStats)
     if saved.leftChild < 0:
-        return Node(saved.id, values=[own / weight for own in saved.impurityStats] if weight else None)
+        shares = [own / weight for own in saved.impurityStats] if weight else None
+        return Node(saved.id, values=shares)
     feature = saved.split.featureIndex
     threshold = thresholds[feature][int(saved.split.leftCategoriesOrThreshold[0])]
     children = (saved.leftChild, saved.rightChild)

@@ -1,7 +1,8 @@
 """Growing boosted trees from histograms, which add up across any blocks of cells.
 
-This is the joint method of Friedman, "Greedy Function Approximation" (2001), algorithm 6: each round
-fits one least-squares tree per class to the residuals of the softmax, with a Newton step per leaf.
+This is the joint method of Friedman, "Greedy Function Approximation" (2001), algorithm 6: each
+round fits one least-squares tree per class to the residuals of the softmax, with a Newton step per
+leaf.
 """
 
 from __future__ import annotations
@@ -114,13 +115,14 @@ class Cells:
             weight, shares = self.own.sum(axis=0), np.exp(log_softmax(self.margins))
             residual, curvature = self.own - weight * shares, weight * shares * (1 - shares)
             self._terms = [(weight, *own) for own in zip(residual, curvature)]
-        shape = (2 ** len(levels), self.n_bins)
-        sums = np.empty((3, len(self.own), shape[0], len(self.bins), self.n_bins))
+        n_nodes = 2 ** len(levels)
+        sums = np.empty((3, len(self.own), n_nodes, len(self.bins), self.n_bins))
         for code, nodes in enumerate(self._descend(levels)):
             for feature, bins in enumerate(self.bins):
                 slots = nodes * self.n_bins + bins
                 for i, term in enumerate(self._terms[code]):
-                    sums[i, code, :, feature] = np.bincount(slots, term, np.prod(shape)).reshape(shape)
+                    totals = np.bincount(slots, term, n_nodes * self.n_bins)
+                    sums[i, code, :, feature] = totals.reshape(n_nodes, -1)
         return sums
 
     def add(self, grown: Round) -> None:
@@ -136,11 +138,13 @@ class Cells:
         self._nodes = [np.zeros(self.bins.shape[1], np.intp)] * len(self.own)
 
     def _descend(self, levels: list[Level]) -> list[np.ndarray]:
+        """Per class, the node below these levels that each cell is in."""
         cells = np.arange(self.bins.shape[1])
         for level in levels[self._depth :]:
+            starts = level.feature * len(cells)
             self._nodes = [
-                2 * nodes + (self.bins.take((feature * len(cells))[nodes] + cells) > last_bin[nodes])
-                for nodes, feature, last_bin in zip(self._nodes, level.feature, level.last_bin)
+                2 * nodes + (self.bins.take(start[nodes] + cells) > last_bin[nodes])
+                for nodes, start, last_bin in zip(self._nodes, starts, level.last_bin)
             ]
         self._depth = len(levels)
         return self._nodes

@@ -1,7 +1,8 @@
 """Newton's method for multinomial logistic regression, in two halves that Spark can put together.
 
-:func:`loss_sums` reads rows and adds up across any blocks of them. :class:`Search` turns such a total
-into the next parameters to try. Parameters are, class by class, the coefficients and the intercept.
+:func:`loss_sums` reads rows and adds up across any blocks of them. :class:`Search` turns such a
+total into the next parameters to try. Parameters are, class by class, the coefficients and the
+intercept.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def log_softmax(margins: np.ndarray) -> np.ndarray:
 def loss_sums(
     x: np.ndarray, labels: np.ndarray, weights: np.ndarray, parameters: np.ndarray
 ) -> np.ndarray:
-    """Weighted log loss, correct rows, gradient and Hessian, end to end. ``x`` has a line per feature."""
+    """Log loss, correct rows, gradient and Hessian, end to end. ``x`` has a line per feature."""
     design = np.vstack([x, np.ones(len(labels))])
     width = len(design)
     log_shares = log_softmax(parameters.reshape(-1, width) @ design)

@@ -9,18 +9,21 @@ block and is finished by Newton steps whose sums are computed block by block. No
 from __future__ import annotations
 
 import warnings
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from classmill.frames import cached
-from classmill.functions.sql import array_of, quoted
+from classmill.functions.sql import array_of, literal, quoted
 from classmill.models import newton
 from classmill.models.partial_sums import as_array
+from classmill.operators import model_columns
+from classmill.operators.features import FeatureCatalog, FeatureSet
 from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
-from classmill.operators.quality import usable_rows
+from classmill.operators.quality import complete_rows, usable_rows
 from classmill.project import Project
 from classmill.sources.storage import materialize
 
@@ -83,6 +86,16 @@ def fit_per_group(table: DataFrame, project: Project, group: str) -> DataFrame:
     )
 
 
+def score_per_group(rows: DataFrame, models: DataFrame, project: Project, group: str) -> DataFrame:
+    """Score complete rows with their own group's model; scores are null if it has none."""
+    measured = FeatureSet.of_columns(project.measurements)
+    catalog = FeatureCatalog(measured.definitions, {measured.group: measured.names})
+    project = replace(project, catalog=catalog)
+    fitted = models.selectExpr("*", f"{literal(measured.group)} AS feature_group")
+    lookup = Lookup(model_columns.packed(fitted, project, group), [group])
+    return model_columns.score(lookup.join(complete_rows(rows, project)), project)
+
+
 def _search(examples: DataFrame, groups: DataFrame, n_classes: int) -> DataFrame:
     schema = f"{groups.select('grp').schema.toDDL()}, {_SEARCH}"
 
@@ -137,7 +150,8 @@ def _step(blocks: DataFrame, groups: DataFrame, searches: DataFrame, n_classes:
     needed = Lookup(searches.select("grp"), ["grp"]).join(blocks, "inner")
     paired = needed.groupBy("grp", "block").cogroup(trials.groupBy("grp", "block"))
     layout = f"{groups.select('grp').schema.toDDL()}, place BIGINT, value DOUBLE"
-    totals = aggregate(paired.applyInArrow(measure, layout), ["grp", "place"], "sum(value) AS value")
+    parts = paired.applyInArrow(measure, layout)
+    totals = aggregate(parts, ["grp", "place"], "sum(value) AS value")
     stepped = totals.groupBy("grp").cogroup(searches.groupBy("grp"))
     return stepped.applyInArrow(advance, searches.schema)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,16 +29,21 @@ MAX_PARAMETERS = 200
 START_SAMPLE_ROWS = 10_000
 
 
-def can_share_passes(learner: object, examples: Examples) -> bool:
-    parameters = examples.n_classes * (len(examples.inputs) + 1)
-    return isinstance(learner, Logistic) and parameters <= MAX_PARAMETERS
+class Fit(NamedTuple):
+    """A learner and its examples, which are the shared rows without one ``fold``, if any."""
 
+    learner: object
+    examples: Examples
+    fold: int | None
 
-def fit_together(
-    rows: DataFrame, project: Project, fits: Sequence[tuple[Logistic, Examples, int | None]]
-) -> list[LinearModel]:
-    """Fit each learner to its examples, which are ``rows`` without the given fold, if any."""
-    features = [examples.preprocessor.features.expressions() for _, examples, _ in fits]
+    @property
+    def can_share_passes(self) -> bool:
+        parameters = self.examples.n_classes * (len(self.examples.inputs) + 1)
+        return isinstance(self.learner, Logistic) and parameters <= MAX_PARAMETERS
+
+
+def fit_together(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> list[LinearModel]:
+    features = [fit.examples.preprocessor.features.expressions() for fit in fits]
     shared = list(dict.fromkeys(sql for own in features for sql in own))
     table = rows.selectExpr(
         f"{quoted(project.key)} AS key",
@@ -45,11 +51,8 @@ def fit_together(
         quoted(project.label),
         FOLD,
     )
-    problems = [
-        _Problem.of(learner, examples, fold, [shared.index(sql) for sql in own])
-        for (learner, examples, fold), own in zip(fits, features)
-    ]
-    sample = draw(table, START_SAMPLE_ROWS)
+    problems = [_Problem.of(fit, list(map(shared.index, own))) for fit, own in zip(fits, features)]
+    sample = draw(table, START_SAMPLE_ROWS, max(fit.examples.size for fit in fits))
     searches = [problem.start(sample) for problem in problems]
     n_classes, table = len(project.classes), table.drop("key")
 
@@ -87,7 +90,8 @@ class _Problem:
     max_steps: int
 
     @classmethod
-    def of(cls, learner: Logistic, examples: Examples, fold: int | None, slots: list[int]) -> _Problem:
+    def of(cls, fit: Fit, slots: list[int]) -> _Problem:
+        learner, examples, fold = fit
         weights = learner.C * np.array(examples.class_weights(learner.class_weight))
         return cls(
             slots,

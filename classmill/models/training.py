@@ -5,7 +5,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, fields, replace
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from classmill.operators.quality import require_floating, usable_rows
 from classmill.operators.scaling import Preprocessor
 from classmill.operators.splits import FOLD, Split, SplitRule, split_rows
 from classmill.project import Project
-from classmill.session import map_concurrently, run_concurrently
+from classmill.session import map_concurrently
 from classmill.sources.storage import materialize
 
 # The fields of each learner are its hyperparameters.
@@ -35,7 +35,7 @@ LEARNERS = {
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A labelled table, with the rule that splits its usable rows and a note of where it is from."""
+    """A labelled table, with the rule that splits its usable rows and a note of its origin."""
 
     table: DataFrame
     project: Project
@@ -74,7 +74,7 @@ class Recipe:
 
     def __post_init__(self):
         if self.model_type not in LEARNERS:
-            raise ValueError(f"unknown model type {self.model_type!r}; choose from {list(LEARNERS)}")
+            raise ValueError(f"unknown model type {self.model_type!r}; use one of {list(LEARNERS)}")
         known = {own.name for own in fields(LEARNERS[self.model_type])}
         for name in sorted(self.hyperparameters.keys() - known):
             warnings.warn(f"{self.model_type} has no hyperparameter {name!r}; it is dropped")
@@ -91,7 +91,7 @@ class Recipe:
         return Preprocessor(choose(features), self.scaling_method)
 
     def fit(self, rows: DataFrame, project: Project) -> Classifier:
-        """Fit the scaler, the class weights and the estimator to these usable rows and no others."""
+        """Fit scaler, class weights and estimator to these usable rows and no others."""
         examples = Examples.prepare(rows, project, self.preprocessor(project))
         return _classifier(self.learner.fit(examples), examples, project)
 
@@ -115,18 +115,21 @@ def fit_trials(data: TrainingSet, trials: Sequence[Trial]) -> list[Classifier]:
     setups = [(recipe.preprocessor(project), fold) for recipe, fold in trials]
     distinct = list(dict.fromkeys(setups))
     prepared = dict(zip(distinct, map_concurrently(data.spark, prepare, distinct)))
-    fits = [(t.recipe.learner, prepared[setup], t.fold) for t, setup in zip(trials, setups)]
-    if len(fits) > 1 and all(sweep.can_share_passes(*fit[:2]) for fit in fits):
+    fits = [
+        sweep.Fit(recipe.learner, prepared[setup], fold)
+        for (recipe, fold), setup in zip(trials, setups)
+    ]
+    if len(fits) > 1 and all(fit.can_share_passes for fit in fits):
         estimators = sweep.fit_together(train, project, fits)
     else:
-        estimators = run_concurrently(data.spark, *(partial(own.fit, rows) for own, rows, _ in fits))
-    return [_classifier(own, fit[1], project) for own, fit in zip(estimators, fits)]
+        estimators = map_concurrently(data.spark, lambda fit: fit.learner.fit(fit.examples), fits)
+    return [_classifier(own, fit.examples, project) for own, fit in zip(estimators, fits)]
 
 
 def predict_folds(data: TrainingSet, classifiers: Sequence[Classifier]) -> DataFrame:
     """Key, ``fold``, ``y_true`` and ``y_pred``, with fold i predicted by the i-th classifier."""
     train, keep = data.split.train, [data.project.key, FOLD]
-    predictions = train.selectExpr(*map(quoted, keep), "0L AS y_true", "0L AS y_pred").where("FALSE")
+    predictions = train.limit(0).selectExpr(*map(quoted, keep), "0L AS y_true", "0L AS y_pred")
     for fold, classifier in enumerate(classifiers):
         unseen = train.where(f"{FOLD} = {fold}")
         predictions = predictions.union(classifier.predict(unseen, data.project.label, keep))

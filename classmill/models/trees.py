@@ -1,8 +1,8 @@
 """Tree ensembles as plain data, whether fitted here or stored in a table, and their scoring.
 
-Spark ML can neither load trees from a table nor cut a fitted ensemble short, and thousands of nested
-``CASE`` branches are too large for Spark's code generator. Trees are therefore applied to Arrow
-batches inside tasks, which needs no shuffle.
+Spark ML cannot load trees from a table, and thousands of nested ``CASE`` branches are too large for
+Spark's code generator. Trees are therefore applied to Arrow batches inside tasks, which needs no
+shuffle.
 """
 
 from __future__ import annotations
@@ -166,7 +166,8 @@ class _WordIndex:
             self.tables.append((edges, possible.view(f"<u{bits // 8}")[..., 0]))
 
     def totals(self, points: np.ndarray) -> np.ndarray:
-        possible = (table[edges.searchsorted(x)] for (edges, table), x in zip(self.tables, points.T))
+        features = zip(self.tables, points.T)
+        possible = (table[edges.searchsorted(values)] for (edges, table), values in features)
         reached = self.offsets + np.bitwise_count(reduce(np.bitwise_and, possible) - 1)
         return np.column_stack([column.take(reached).sum(axis=1) for column in self.values])
 

@@ -56,7 +56,8 @@ class VectorClassifier:
     def score(self, rows: DataFrame, vector: str, label: str | None = None) -> DataFrame:
         """Add ``prediction``, ``confidence`` and, given a label column, ``label_probability``."""
         columns = {self.model.featuresCol: "_vector", self.model.predictionCol: ""}
-        scored = self.model.transform(rows.withColumn("_vector", as_vector(quoted(vector))), columns)
+        instances = rows.withColumn("_vector", as_vector(quoted(vector)))
+        scored = self.model.transform(instances, columns)
         added = [
             f"get({literal(self.labels)}, int({most_probable('_shares')})) AS prediction",
             "array_max(_shares) AS confidence",

@@ -74,9 +74,10 @@ def matrices(predictions: DataFrame, by: Sequence[str], weight: str = "1") -> Da
         confusion_counts(predictions, by, weight),
         by,
         "sort_array(array_union(collect_set(y_true), collect_set(y_pred))) AS labels",
-        "map_from_entries(collect_list(struct(array(y_true, y_pred), n_rows))) AS cells",
+        "collect_list(struct(y_true, struct(y_pred, n_rows) AS entry)) AS cells",
     )
-    matrix = "transform(labels, t -> transform(labels, p -> coalesce(cells[array(t, p)], 0L)))"
+    lines = "transform(labels, t -> map_from_entries(filter(cells, c -> c.y_true = t).entry))"
+    matrix = f"transform({lines}, line -> transform(labels, p -> coalesce(line[p], 0L)))"
     return cells.selectExpr(*by, "labels", f"{matrix} AS matrix")
 
 
@@ -161,6 +162,7 @@ def evaluate_slices(predictions: DataFrame, samples: DataFrame, key: str, column
 
     Predictions for unknown samples fall in the null slice.
     """
+    # Both sides are large, so a hot sample is left to the adaptive skew join.
     sliced = predictions.join(samples.select(key, column), key, "left")
     counts = confusion_counts(sliced, [column, "run_id"])
     # Both branches use every column of the counts, so Spark computes them only once.

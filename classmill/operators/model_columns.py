@@ -19,10 +19,15 @@ from classmill.project import Project
 _UNDEFINED = "double('nan')"
 
 
-def packed(saved_models: DataFrame, project: Project) -> DataFrame:
-    """``run_id`` and the struct ``model`` from a table shaped like ``schemas.SAVED_MODELS``."""
-    fields = (f"coalesce({sql}, {default}) AS {name}" for name, sql, default in _layout(project))
-    return saved_models.selectExpr("run_id", f"{struct_of(fields)} AS model")
+def pack(project: Project) -> str:
+    """SQL for the struct, over the columns of ``schemas.SAVED_MODELS``."""
+    fields = _layout(project)
+    return struct_of(f"coalesce({sql}, {default}) AS {name}" for name, sql, default in fields)
+
+
+def packed(saved_models: DataFrame, project: Project, key: str = "run_id") -> DataFrame:
+    """The key and the struct ``model`` of each saved model."""
+    return saved_models.selectExpr(quoted(key), f"{pack(project)} AS model")
 
 
 def max_width(project: Project) -> int:
@@ -60,7 +65,7 @@ def margins(project: Project, model: str, inputs: Sequence[str]) -> list[str]:
 
 
 def score(rows: DataFrame, project: Project, inputs: Sequence[str] | None = None) -> DataFrame:
-    """Replace the struct ``model`` by its scores; they are null if it is, or a feature is undefined.
+    """Replace the struct ``model`` by its scores: null if it is, or if a feature is undefined.
 
     Rows that have a model must be complete. ``inputs`` is SQL for features that are already scaled.
     """

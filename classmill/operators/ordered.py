@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.frames import input_bytes
+from classmill.frames import hash_sample, input_bytes
 from classmill.functions.sql import array_of, literal, quoted, struct_of
 from classmill.operators.grouping import aggregate
 from classmill.sources.storage import materialize
@@ -113,12 +113,13 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
 
 def _sample_cuts(rows: DataFrame, columns: Sequence[str]) -> str | None:
     """A sorted SQL array of about one position per slice; None if one slice will do."""
-    wanted = min(rows.count() // ROWS_PER_SLICE, MAX_CUTS)
+    n_rows = rows.count()
+    wanted = min(n_rows // ROWS_PER_SLICE, MAX_CUTS)
     if not wanted:
         return None
     names = [quoted(column) for column in columns]
     positions = rows.selectExpr(*names)
-    drawn = positions.orderBy(F.xxhash64(*names)).limit(wanted)
+    drawn = hash_sample(positions, columns, wanted, n_rows)
     texts = drawn.selectExpr(*(f"string({name})" for name in names)).collect()
     cuts = array_of(struct_of(map(literal, text)) for text in texts)
     fields = ", ".join(f"{quoted(name)}: {kind}" for name, kind in positions.dtypes)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from classmill.frames import require_columns
+from classmill.frames import for_sketching, require_columns
 from classmill.functions.classes import class_name, is_known_class
 from classmill.functions.numeric import finite, is_finite
 from classmill.functions.sql import array_of, literal, quoted
@@ -161,5 +161,5 @@ def _summarise_features(
     rows: DataFrame, features: FeatureSet, statistics: Mapping[str, str]
 ) -> DataFrame:
     defined = (f"{finite(name)} AS {name}" for name in map(quoted, features.names))
-    values = features.select(rows).selectExpr(*defined)
+    values = for_sketching(features.select(rows).selectExpr(*defined))
     return aggregate_columns(values, [], features.names, "feature_name", statistics)

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from classmill.frames import for_sketching
 from classmill.functions.sql import array_of, literal, quoted
 
 SKETCH_ACCURACY = 10_000
@@ -51,8 +52,8 @@ def exact_quantiles(
     """
     names = [quoted(column) for column in columns]
     shares = literal([end for p in probabilities for end in _around(p, 3 / SKETCH_ACCURACY)])
-    sketch = f"struct(count({{0}}) AS n, percentile_approx({{0}}, {shares}, {SKETCH_ACCURACY}) AS q)"
-    sketches = _evaluate(rows, [sketch.format(name) for name in names])
+    sketch = "struct(count({0}) AS n, percentile_approx({0}, {1}, {2}) AS ends)"
+    sketches = _evaluate(rows, [sketch.format(name, shares, SKETCH_ACCURACY) for name in names])
 
     brackets = []
     for name, (n, ends) in zip(names, sketches):
@@ -78,7 +79,7 @@ def _spread(n: int) -> int:
 
 
 def _evaluate(rows: DataFrame, aggregates: Sequence[str]) -> list:
-    return rows.selectExpr(array_of(aggregates)).first()[0] if aggregates else []
+    return for_sketching(rows).selectExpr(array_of(aggregates)).first()[0] if aggregates else []
 
 
 def _narrow(rows: DataFrame, brackets: list[_Bracket]) -> list[_Bracket]:

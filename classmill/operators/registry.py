@@ -109,7 +109,8 @@ def selectors(events: DataFrame) -> DataFrame:
         *((selector("''", literal(alias)), alias) for alias in ALIASES),
     ]
     listed = array_of(f"struct({key} AS selector, {move} AS move)" for key, move in claims)
-    claimed = versions(events).selectExpr(*VERSION_KEY, "run_id", "archived_at", f"inline({listed})")
+    kept = [*VERSION_KEY, "run_id", "archived_at"]
+    claimed = versions(events).selectExpr(*kept, f"inline({listed})")
     held = latest(claimed.where("move IS NOT NULL"), ["model_name", "selector"], ["move"])
     return held.drop("move")
 
@@ -134,6 +135,7 @@ def promotions(events: DataFrame) -> DataFrame:
         stagings=running_count("event_kind = 'staging' AND outcome = 'accepted'"),
         version_run_id=previous_value("IF(event_kind = 'register', run_id, NULL)"),
     )
+    verdicts = "filter(tags, t -> t.tag_key = 'passed')"
     return traced.where(_IS_PROMOTION).selectExpr(
         "seq",
         "model_name",
@@ -143,7 +145,7 @@ def promotions(events: DataFrame) -> DataFrame:
         "approved_by",
         "outcome",
         "IF(event_kind = 'production' AND outcome = 'accepted', stagings > 0, NULL) AS was_staged",
-        "try_element_at(filter(tags, t -> t.tag_key = 'passed'), -1).tag_value AS validation_passed",
+        f"try_element_at({verdicts}, -1).tag_value AS validation_passed",
         "version_run_id AS run_id",
     )
 
@@ -214,7 +216,8 @@ def version_details(events: DataFrame) -> DataFrame:
 
 def version_origins(events: DataFrame) -> DataFrame:
     """Trace versions that were registered as copies back to the first of their chain."""
-    links = versions(events).selectExpr(f"{version_uri(*VERSION_KEY)} AS node", "source_uri AS parent")
+    address = version_uri(*VERSION_KEY)
+    links = versions(events).selectExpr(f"{address} AS node", "source_uri AS parent")
 
     def part(uri: str, group: int) -> str:
         return f"regexp_extract({uri}, '(?s)^models:/(.*)/([0-9]+)$', {group})"

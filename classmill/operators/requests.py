@@ -119,7 +119,7 @@ def responses(answered: DataFrame, project: Project) -> DataFrame:
 
 
 def answer_vectors(requests: DataFrame, models: Lookup, project: Project) -> DataFrame:
-    """Add a ``status`` and scores for each ``feature_vector`` of features that are already scaled."""
+    """Add a ``status`` and scores for each ``feature_vector`` of already scaled features."""
     fits = is_finite_vector("feature_vector", "model.width")
     status = f"CASE {_MODEL_STATUS} WHEN {fits} THEN 'scored' ELSE 'bad_vector' END AS status"
     checked = resolve(requests, models).selectExpr("*", status)
@@ -130,6 +130,6 @@ def answer_vectors(requests: DataFrame, models: Lookup, project: Project) -> Dat
 
 
 def _number(variant: str) -> str:
-    """The value of a JSON number; null for text, even if it spells a number, and for other types."""
+    """The value of a JSON number; null for any other type, even text that spells a number."""
     is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     return f"IF({is_number}, try_cast({variant} AS DOUBLE), NULL)"

@@ -70,10 +70,11 @@ def compare_stages(
     """How far each model's staging and production versions disagree on that model's rows."""
     holders = registry.alias_holders(events)
     pairs = holders.where("staging.model_version <> production.model_version")
-    scored = complete_rows(rows, project).select("model_name", *project.measurements)
+    packed = model_columns.packed(saved_models, project)
+    scored = complete_rows(rows, project).select("model_name", *map(quoted, project.measurements))
     for stage in registry.STAGES:
-        held = pairs.selectExpr("model_name", f"{stage}.run_id", f"{stage}.model_version AS version")
-        models = held.join(model_columns.packed(saved_models, project), "run_id").drop("run_id")
+        held = pairs.selectExpr("model_name", f"{stage}.*").join(packed, "run_id")
+        models = held.selectExpr("model_name", "model_version AS version", "model")
         joined = Lookup(models, ["model_name"]).join(scored, "inner")
         results = (f"{name} AS {stage}_{name}" for name in ("version", "prediction", "confidence"))
         kept = map(quoted, scored.columns)

@@ -1 +1 @@
-"""End-to-end jobs: each reads its inputs, does one piece of a model's life and records the result."""
+"""End-to-end jobs: each does one piece of a model's life and records the result."""

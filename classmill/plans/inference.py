@@ -38,8 +38,8 @@ def score_file(
     """Score files and return the output as written. Each path's suffix picks its format.
 
     Rows that cannot be scored go to ``quarantine_path``, by default beside the output, with their
-    problem and, for CSV, their raw text. ``multiline`` is for well-formed CSV whose fields hold line
-    breaks. ``stamp`` adds the time ``at``, by default now, and the model's identity. A rerun
+    problem and, for CSV, their raw text. ``multiline`` is for well-formed CSV whose fields hold
+    line breaks. ``stamp`` adds the time ``at``, by default now, and the model's identity. A rerun
     replaces the output.
     """
     project = model.project
@@ -119,8 +119,8 @@ def unpack_payloads(calls: DataFrame, project: Project, quarantine_path: str) ->
         ),
         "payloads",
     )
-    empty = parsed.where("payload IS NOT NULL")
-    write_file(empty.selectExpr("request_id", "payload", f"'no_records' AS {PROBLEM}"), quarantine_path)
+    empty = parsed.where("payload IS NOT NULL").drop("records")
+    write_file(empty.selectExpr("*", f"'no_records' AS {PROBLEM}"), quarantine_path)
     records = parsed.selectExpr("request_id", "posexplode(records) AS (record_no, record)")
     return records.selectExpr("request_id", "record_no", "record.*")
 

@@ -28,7 +28,9 @@ def register_passing(
     """
     events = log.events()
     tags = _tags(
-        model_version="release_version", context="training_context", build_id=build_label("build_id")
+        model_version="release_version",
+        context="training_context",
+        build_id=build_label("build_id"),
     )
     passing = (
         runs.verdicts(training_runs, metrics, saved_models, project.thresholds)
@@ -101,13 +103,14 @@ def promote(
                  ELSE 'below_threshold' END AS outcome""",
     )
     decisions = materialize(decisions, "promotions")
+    tags = _tags(build_id=literal(build_id or LOCAL_BUILD), val_accuracy="val_accuracy")
     log.append(
         decisions.where("outcome = 'promoted'").selectExpr(
             "model_name",
             f"{literal(stage)} AS event_kind",
             "candidate_version AS target_version",
             f"{literal(approved_by)} AS approved_by",
-            f"{_tags(build_id=literal(build_id or LOCAL_BUILD), val_accuracy='val_accuracy')} AS tags",
+            f"{tags} AS tags",
         )
     )
     holders = registry.holders_of(log.events(model_name), stage).selectExpr(

@@ -8,7 +8,6 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from classmill.frames import local_frame
-from classmill.functions.sql import quoted
 from classmill.models.training import Recipe, TrainingSet
 from classmill.plans.training import gate_run, register_run, train_and_log
 from classmill.plans.validation import ValidationFailed, validate
@@ -143,17 +142,19 @@ class Release:
         return {"model_version": self._version, "detail": self.approved_by}
 
     def _smoke_test(self) -> dict:
-        """Check that production holds this version, and that all it has answered with it is sound."""
-        project, endpoint = self.data.project, self._endpoint("production")
-        holder = self.workspace.registry.holder(project.model_name, "production")
-        if {holder.model_version, endpoint.record()["model_version"]} != {self._version}:
+        """Check the endpoint's answers against batch scoring by the production alias."""
+        endpoint, events = self._endpoint("production"), self.workspace.registry.events()
+        model = self.workspace.models.resolve(events, alias="production")
+        if {model.version, endpoint.record()["model_version"]} != {self._version}:
             raise ValidationFailed("production holds another version")
-        total = " + ".join(quoted(f"prob_{name}") for name in project.classes)
-        sound = f"prediction IS NOT NULL AND abs({total} - 1) < 1e-6"
+        if not self._notes["serve_production"]["n_rows"]:
+            endpoint.catch_up(self.traffic.stream())
         served = endpoint.read().where(f"model_version = {self._version}")
-        n_rows, n_sound = served.selectExpr("count(*)", f"count_if({sound})").first()
+        rescored = model.score(served.selectExpr("*", "struct(prediction, confidence) AS _served"))
+        differs = "NOT (_served <=> struct(prediction, confidence))"
+        n_rows, n_wrong = rescored.selectExpr("count(prediction)", f"count_if({differs})").first()
+        if n_wrong:
+            raise ValidationFailed(f"{n_wrong} answers differ from batch scoring")
         if not n_rows:
-            raise _Waiting("no traffic has reached this version yet")
-        if n_sound < n_rows:
-            raise ValidationFailed(f"{n_rows - n_sound} answers are not sound")
+            raise _Waiting("this version has not scored any traffic yet")
         return {"model_version": self._version, "n_rows": n_rows}

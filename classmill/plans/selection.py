@@ -44,6 +44,7 @@ def compete(
     data: TrainingSet, workspace: Workspace, info: RunInfo, recipes: Sequence[Recipe], path: str
 ) -> tuple[list[LoggedRun], LoggedRun]:
     """Record a run per recipe, and save under ``path`` the first with the best holdout macro F1."""
+    # Reading the split here makes it once, before the runs that share it start.
     logger.info("%d recipes compete on a split of %s", len(recipes), data.split.sizes)
     runs = map_concurrently(data.spark, partial(train_and_log, data, workspace, info), recipes)
     best = max(runs, key=lambda run: run.metrics["val_macro_f1"])

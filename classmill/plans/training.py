@@ -103,8 +103,9 @@ def train_and_register(
     version = register_run(run.run_id, info, name, workspace)
     if not stage:
         return TrainingOutcome(run, "success", verdict, version)
-    results = asdict(verdict) if verdict else None
-    workspace.registry.promote(name, version, "staging", results=results, once=f"stage {run.run_id}")
+    workspace.registry.promote(
+        name, version, "staging", results=verdict and asdict(verdict), once=f"stage {run.run_id}"
+    )
     staged = workspace.registry.holder(name, "staging").model_version
     return TrainingOutcome(run, "success", verdict, version, staged)
 

@@ -70,14 +70,14 @@ def validate(classifier: Classifier | None, holdout: DataFrame, project: Project
             "has_input_example": classifier.example is not None,
             "inference_time_ms": elapsed_ms / rated.test_rows if rated.test_rows else None,
         }
-    gated = apply_gate(local_frame(holdout.sparkSession, [candidate], _CANDIDATE), project.thresholds)
-    verdict = Verdict(**gated.first().asDict())
+    candidates = local_frame(holdout.sparkSession, [candidate], _CANDIDATE)
+    verdict = Verdict(**apply_gate(candidates, project.thresholds).first().asDict())
     logger.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
     return verdict
 
 
 def measure_throughput(model: PinnedModel, rows: DataFrame) -> DataFrame:
-    """Time one scoring pass over all complete rows, after a warm-up; no row if nothing is scored."""
+    """Time a pass over all complete rows, after a warm-up; no row if nothing is scored."""
     scored = model.score(rows).selectExpr("confidence")
     scored.take(WARM_UP_ROWS)
     totals = scored.selectExpr("count(*) AS n_rows", "avg(confidence) AS mean_confidence")

@@ -1,6 +1,7 @@
 """The bundled project's jobs, ready to run on a folder of its tables.
 
 Every query is a function of a session and a data folder that returns a DataFrame. Queries only read
-that folder; whatever they write goes to a new path under ``spark.checkpoint.dir``. Beside each module,
-a ``_sql`` module states the same results in DuckDB's SQL wherever SQL can, for the tests to compare.
+that folder; whatever they write goes to a new path under ``spark.checkpoint.dir``. Beside each
+module, a ``_sql`` module states the same results in DuckDB's SQL wherever SQL can, for the tests to
+compare.
 """

@@ -19,7 +19,8 @@ TRAINING_SET_AS_OF = f"""
            {each("if(found, h.{0}, NULL) AS {0}", (*MEASUREMENTS, "species_encoded"))}
     FROM probes p LEFT JOIN history h ON h.sample_id = p.sample_id AND event_timestamp <= started_at
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY run_id, p.sample_id ORDER BY event_timestamp DESC, change_id DESC NULLS LAST)"""
+        PARTITION BY run_id, p.sample_id
+        ORDER BY event_timestamp DESC, change_id DESC NULLS LAST)"""
 
 INGEST_CSV_UPLOADS = """
     WITH split_lines AS (
@@ -29,9 +30,10 @@ INGEST_CSV_UPLOADS = """
         FROM upload_lines WHERE line_no <> 1 AND line_text <> ''),
     counted AS (SELECT *, if(len(found) = 6, found, NULL) AS cells FROM split_lines),
     typed AS (
-        SELECT *, [if(regexp_full_match(c, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
-                      AND isfinite(try_cast(c AS DOUBLE)), try_cast(c AS DOUBLE), NULL)
-                   FOR c IN cells] AS numbers
+        SELECT *,
+               [if(regexp_full_match(c, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+                   AND isfinite(try_cast(c AS DOUBLE)), try_cast(c AS DOUBLE), NULL)
+                FOR c IN cells] AS numbers
         FROM counted)
     SELECT file_name, line_no, nullif(cells[1], '') AS plant_tag, numbers[2] AS sepal_length,
            numbers[3] AS sepal_width, numbers[4] AS petal_length, numbers[5] AS petal_width,

@@ -42,7 +42,8 @@ METRICS_BY_SPLIT = f"""
     UNPIVOT (metric_value FOR metric IN
              (accuracy, macro_precision, macro_recall, macro_f1, weighted_f1))
     UNION ALL
-    SELECT run_id, prefix || 'f1_' || code, f1_score FROM {class_scores("sides", "run_id, prefix")}"""
+    SELECT run_id, prefix || 'f1_' || code, f1_score
+    FROM {class_scores("sides", "run_id, prefix")}"""
 
 CV_SUMMARY = f"""
     WITH {_LOGGED},

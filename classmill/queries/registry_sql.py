@@ -22,7 +22,8 @@ MODEL_VERSIONS_TOPK = f"""
 
 MODEL_PROMOTIONS = f"""
     WITH {REGISTRY}
-    SELECT l.seq, l.model_name, l.event_kind AS stage, l.target_version, l.event_time, l.approved_by,
+    SELECT l.seq, l.model_name, l.event_kind AS stage, l.target_version, l.event_time,
+           l.approved_by,
            CASE WHEN e.seq IS NOT NULL THEN 'accepted'
                 WHEN v.turn < l.turn THEN 'missing_approver' ELSE 'unknown_version' END AS outcome,
            if(e.event_kind = 'production', {_WAS_STAGED}, NULL) AS was_staged,
@@ -38,7 +39,8 @@ MODEL_ALIASES = f"""
 ALIAS_HISTORY = f"""
     WITH {REGISTRY},
     handovers AS (
-        SELECT *, lag(model_version) OVER (PARTITION BY model_name, model_alias ORDER BY turn) AS was
+        SELECT *,
+               lag(model_version) OVER (PARTITION BY model_name, model_alias ORDER BY turn) AS was
         FROM moves QUALIFY was IS DISTINCT FROM model_version)
     SELECT seq, model_name, model_alias, model_version, event_time AS valid_from,
            lead(event_time) OVER (PARTITION BY model_name, model_alias ORDER BY turn) AS valid_to,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.frames import local_frame
 from classmill.functions.sql import literal
-from classmill.operators import routing, runs
+from classmill.operators import routing, runs, saved_examples
 from classmill.operators.splits import SplitRule
 from classmill.plans import promotion, validation
 from classmill.plans.release import Release
@@ -95,6 +95,12 @@ def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.revalidate(*tables, FLORA)
 
 
+def smoke_test_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved model fits its own signature and can score its own input example."""
+    tested = saved_examples.smoke_test(load(spark, data_dir, "saved_models"), FLORA)
+    return tested.selectExpr("* EXCEPT (predictions)", "to_json(predictions) AS predictions")
+
+
 def validation_gate(
     spark: SparkSession, data_dir: str, limits: Thresholds = FLORA.thresholds
 ) -> DataFrame:

@@ -61,7 +61,8 @@ SCORE_ROUTED = f"""
         SELECT * FROM (SELECT DISTINCT *, target_model AS model_name FROM readings)
         LEFT JOIN production USING (model_name) LEFT JOIN saved_models USING (run_id))
     SELECT reading_id, target_model, model_version,
-           CASE WHEN model_version IS NULL THEN 'no_version' WHEN centers IS NULL THEN 'not_loadable'
+           CASE WHEN model_version IS NULL THEN 'no_version'
+                WHEN centers IS NULL THEN 'not_loadable'
                 WHEN {COMPLETE} THEN 'scored' ELSE 'incomplete' END AS status,
            prediction, species_predicted, confidence
     FROM {linear_scores("SELECT * FROM routed")}"""

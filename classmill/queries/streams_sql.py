@@ -1,4 +1,4 @@
-"""The final results of the streaming queries in DuckDB's SQL, computed over whole tables at once."""
+"""The final results of the streaming queries in DuckDB's SQL."""
 
 from classmill.queries.evaluation_sql import HOLDOUT_METRICS
 from classmill.queries.inputs_sql import (

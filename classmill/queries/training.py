@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.frames import local_frame
 from classmill.models.histograms import StoppingRule
-from classmill.models.per_group import fit_per_group
+from classmill.models.per_group import fit_per_group, score_per_group
 from classmill.models.training import LEARNERS, Recipe, TrainingSet, boost_until_flat, out_of_fold
 from classmill.models.vectors import VectorClassifier, with_vector_problems
 from classmill.operators import changes, metrics
@@ -124,11 +124,15 @@ def train_on_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model for every site, write them all to a table and give each one's fit."""
-    models = fit_per_group(load(spark, data_dir, "specimens"), FLORA, "site_id")
-    path = work_folder(spark, "site-models")
-    models.write.parquet(path)
-    saved = spark.read.schema(models.schema).parquet(path)
-    return saved.selectExpr("site_id", "n_rows", "n_classes", "loss", "train_accuracy")
+    models = _site_models(spark, data_dir)
+    return models.selectExpr("site_id", "n_rows", "n_classes", "loss", "train_accuracy")
+
+
+def score_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a model for every site, and score each reading with that of the site it comes from."""
+    readings = inputs.distinct_readings(spark, data_dir, "site_id")
+    scored = score_per_group(readings, _site_models(spark, data_dir), FLORA, "site_id")
+    return scored.drop(*FLORA.measurements)
 
 
 def retrain_on_snapshots(
@@ -198,6 +202,11 @@ def tune_hyperparameters(
     return local_frame(spark, rows, schema)
 
 
+def _site_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = fit_per_group(load(spark, data_dir, "specimens"), FLORA, "site_id")
+    return materialize(models, "site-models")
+
+
 def _predict_holdout(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
     data = inputs.specimens(spark, data_dir)
     scored = train_and_save(data, recipe, work_folder(spark, "model")).score(data.split.test)

@@ -52,7 +52,10 @@ class BatchTable:
         return any(self._folders(_label(name)))
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
-        """Add the table's columns of ``rows``, unless a batch of that name is there already."""
+        """Add rows, unless a batch of that name is there already.
+
+        Columns are matched by name. Others are ignored, and those that the rows lack are null.
+        """
         with self._writing:
             if name is None or not self.has(name):
                 self._write(rows, _label(name or uuid.uuid4().hex))

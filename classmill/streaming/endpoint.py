@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from classmill.functions.times import utc_now
 from classmill.operators import model_columns, registry, requests
@@ -27,6 +28,7 @@ class Endpoint(StreamJob):
         self.environment = environment
         self.models = models
         self.name = f"{models.project.experiment.strip('/').replace('/', '-')}-{environment}"
+        self._model: PinnedModel | None = None
         super().__init__(models.spark, f"{folder}/{self.name}")
 
     def deploy(
@@ -71,13 +73,13 @@ class Endpoint(StreamJob):
         identity = (record[key] for key in ("model_name", "model_version", "model_alias", "run_id"))
         return PinnedModel(self.models.project, *identity, self.models.load(record["run_id"]))
 
-    def plan(self, stream: DataFrame) -> DataFrame:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         self._model = self.deployed()
         if read_document(self.spark, self._schemas_path) is None:
             outputs = self._outputs(stream).items()
             layouts = {table: rows.schema.toDDL() for table, rows in outputs}
             write_document(self.spark, self._schemas_path, layouts)
-        return stream
+        return super().start(stream, every)
 
     def absorb(self, batch: DataFrame, name: str) -> None:
         outputs = self._outputs(batch)

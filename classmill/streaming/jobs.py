@@ -46,8 +46,8 @@ class Inbox:
 class StreamJob(ABC):
     """A job that absorbs a stream into tables under ``folder``, and resumes where it stopped.
 
-    Each micro-batch is written under a name made from its number. If Spark replays one after a stop,
-    the tables that already hold it skip it.
+    Each micro-batch is written under a name made from its number. If Spark replays one after a
+    stop, the tables that already hold it skip it.
     """
 
     keeps_state = False
@@ -87,7 +87,7 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def replay(self, rows: DataFrame, arrival_order: str, deliveries: int = 2) -> DataFrame:
-        """Backfill from a stored table: deliver it in parts by a numeric column, stopping after each."""
+        """Backfill a new job from a table, in parts cut along a numeric column."""
         inbox = Inbox(self.spark, f"{self.folder}/inbox", rows.schema)
         shares = [i / deliveries for i in range(1, deliveries)]
         cuts = rows.approxQuantile(arrival_order, shares, relativeError=0.01)

@@ -10,6 +10,7 @@ from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classmill.frames import local_frame
 from classmill.functions.naming import selector
@@ -52,13 +53,13 @@ class PinnedModel:
 
     def stamp(self, scored: DataFrame, at: datetime) -> DataFrame:
         """Add the time of scoring and the model's identity, with the version actually used."""
-        return scored.drop("inference_timestamp", "model_name", "model_version", "model_alias").selectExpr(
-            "*",
-            f"{literal(at)} AS inference_timestamp",
-            f"{literal(self.name)} AS model_name",
-            f"bigint({literal(self.version)}) AS model_version",
-            f"{literal(self.alias)} AS model_alias",
-        )
+        stamps = {
+            "inference_timestamp": literal(at),
+            "model_name": literal(self.name),
+            "model_version": f"bigint({literal(self.version)})",
+            "model_alias": literal(self.alias),
+        }
+        return scored.withColumns({name: F.expr(sql) for name, sql in stamps.items()})
 
 
 class ModelStore:
@@ -77,7 +78,7 @@ class ModelStore:
         self.saved_models = saved_models
 
     def save(self, run_id: str, classifier: Classifier) -> None:
-        """Save a run's model. A restarted run saves beside its earlier attempts; the last counts."""
+        """Save a run's model. If the run is restarted, its last attempt counts."""
         attempt = f"{len(self._attempts(run_id)):04d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._run_folder(run_id)}/{attempt}"
         classifier.save(self.spark, path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
 
 from classmill.frames import local_frame
 from classmill.functions.sql import literal
@@ -43,17 +42,13 @@ class RegistryLog:
         """
         last_seq, last_time = self.events().selectExpr("max(seq)", "max(event_time)").first()
         now = utc_now()
-        values = {
-            **{column: column for column in events.columns},
-            "seq": f"{literal((last_seq or 0) + 1)} + monotonically_increasing_id()",
-            "event_time": literal(max(now, last_time or now)),
-        }
-        columns = (
-            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(schemas.REGISTRY_EVENTS)
-        )
         ordered = events.orderBy(*order) if order else events
-        self._table.append(ordered.selectExpr(*columns), name)
+        stamped = ordered.drop("seq", "event_time").selectExpr(
+            "*",
+            f"{literal((last_seq or 0) + 1)} + monotonically_increasing_id() AS seq",
+            f"{literal(max(now, last_time or now))} AS event_time",
+        )
+        self._table.append(stamped, name)
 
     def register(
         self,

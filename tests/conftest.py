@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
+        # On tiny inputs, the JVM's optimising compiler costs far more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "FATAL",
     }
     return build_session("local[*]", settings)

@@ -1,5 +1,6 @@
 """The queries whose results SQL cannot state: checked by plain NumPy and by held-out accuracy."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -62,7 +63,11 @@ def assert_rank_within(value, values, share, slack):
     assert lowest - slack <= share * len(values) <= highest + slack
 
 
-@of(training.train_gradient_boosting, training.train_random_forest, training.train_logistic_regression)
+@of(
+    training.train_gradient_boosting,
+    training.train_random_forest,
+    training.train_logistic_regression,
+)
 def test_holdout_predictions(result, sides):
     assert sorted(result.sample_id) == list(sides[1].sample_id)
     np.testing.assert_allclose(result[PROBABILITIES].sum(axis=1), 1)
@@ -208,6 +213,32 @@ def test_site_losses_are_the_lowest_possible(result, sql):
         assert site.loss == pytest.approx(loss, rel=1e-5)
 
 
+@of(training.score_per_site)
+def test_readings_are_scored_by_their_own_sites_model(result, sql):
+    usable = sql(f"WITH {inputs_sql.USABLE} SELECT * FROM usable")
+    readings = sql(f"SELECT DISTINCT * EXCLUDE (site_id) FROM readings WHERE {inputs_sql.COMPLETE}")
+    assert len(result) == len(readings)
+    for site, scored in result.merge(readings, on="reading_id").groupby("site_id", dropna=False):
+        own = usable[usable.site_id == site]
+        x, labels = own[MEASURED].values, own.species_encoded.values
+        if len(set(labels)) < 3:
+            assert scored.prediction.isna().all()
+            continue
+        weights = plain_models.balanced(labels)
+        _, model = plain_models.minimise_logistic(plain_models.standardised(x), labels, weights)
+        expected = model(plain_models.standardised(scored[MEASURED].values, like=x))
+        np.testing.assert_allclose(scored[PROBABILITIES], expected, atol=0.01)
+
+
+@of(release.smoke_test_saved_models)
+def test_examples_are_predicted_by_their_own_model(result, sql):
+    saved = sql("SELECT * FROM saved_models").merge(result, "outer", "run_id")
+    assert list(saved.signature_status == "ok") == list(saved.signature.notna())
+    for model in saved.dropna(subset="input_example").itertuples():
+        margins = json.loads(model.input_example) @ np.stack(model.coefficients).T
+        assert json.loads(model.predictions) == list((margins + model.intercepts).argmax(axis=1))
+
+
 @of(release.validate_fresh_model)
 def test_fresh_model(result):
     assert result[["model_loadable", "has_signature", "has_input_example", "passed"]].values.all()
@@ -217,7 +248,8 @@ def test_fresh_model(result):
 @of(release.scoring_throughput)
 def test_throughput(result, sql):
     (row,), scored = result.itertuples(), sql(scoring_sql.BATCH_INFERENCE_PARQUET)
-    assert (row.n_rows, row.mean_confidence) == pytest.approx((len(scored), scored.confidence.mean()))
+    assert row.n_rows == len(scored)
+    assert row.mean_confidence == pytest.approx(scored.confidence.mean())
     assert row.ms_per_row == row.elapsed_ms / row.n_rows > 0 and row.inference_time_ok
 
 
@@ -252,7 +284,8 @@ def test_profiles(result, sql):
 
 @of(scoring.confidence_quantiles_approx)
 def test_confidence_quantiles(result, sql):
-    scored = sql(f"SELECT model_name, prediction, confidence FROM ({scoring_sql.PRODUCTION_SCORES})")
+    columns = "model_name, prediction, confidence"
+    scored = sql(f"SELECT {columns} FROM ({scoring_sql.PRODUCTION_SCORES})")
     groups = scored.groupby(["model_name", "prediction"]).confidence
     assert len(result) == len(groups)
     for row in result.itertuples():

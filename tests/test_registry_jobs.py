@@ -58,13 +58,14 @@ def test_bulk_registration_continues_the_numbers_and_is_done_once(spark, data_di
 
 def test_promotion_is_done_once(log, accuracies):
     for outcome in ("promoted", "unchanged"):
-        report = promotion.promote(log, accuracies, "production", LIMITS, approved_by="lead").first()
-        assert (report.outcome, report.production_version, report.approved_by) == (outcome, 2, "lead")
+        report = promotion.promote(log, accuracies, "production", LIMITS, approved_by="lead")
+        assert report.first()[-3:] == (outcome, 2, "lead")
         assert log.events().count() == len(RELEASED_EVENTS) + 1
 
 
 @pytest.mark.parametrize(
-    "version, outcome, holder", [(None, "below_threshold", 2), (1, "promoted", 1), (9, "no_version", 2)]
+    "version, outcome, holder",
+    [(None, "below_threshold", 2), (1, "promoted", 1), (9, "no_version", 2)],
 )
 def test_staging_a_named_version(log, accuracies, version, outcome, holder):
     report = promotion.promote(log, accuracies, "staging", LIMITS, model_name=NAME, version=version)

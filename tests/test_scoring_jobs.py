@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from classmill.operators import model_columns, requests
+from classmill.models.classifier import signature_of
+from classmill.operators import model_columns, requests, saved_examples
 from classmill.operators.features import FeatureCatalog
 from classmill.plans import inference
 from classmill.plans.rescoring import ScoredTable
@@ -99,6 +100,20 @@ def test_joined_models_each_use_their_own_feature_order(frame):
     assert dict(scored.select("run_id", "prediction").collect()) == {"forwards": 1, "backwards": 2}
 
 
+def test_smoke_test_tells_what_is_wrong_with_a_signature_or_example(frame):
+    own, other = (signature_of(FLORA.catalog.group(group)) for group in ("base_v1", "full_v1"))
+    # The cut-off documents are made up for the test.
+    saved = {
+        "ok": (json.dumps(own), "[[1, 2, 3, 4], [0.5, 0, 0, 0]]"),
+        "missing": (None, None),
+        "unreadable": ('{"inp', "[[1, 2"),
+        "mismatch": (json.dumps(other), "[[1, 2, 3, 4], [1, 2, 3]]"),
+    }
+    models = (constant_model(k, 2, signature=s, input_example=e) for k, (s, e) in saved.items())
+    tested = saved_examples.smoke_test(frame(schemas.SAVED_MODELS, *models), FLORA).collect()
+    assert tested == [(k, k, k, [2, 2] if k == "ok" else None) for k in saved]
+
+
 def test_responses_are_nested_and_failures_have_reasons(spark, frame, store, events, tmp_path):
     record = dict.fromkeys(FLORA.measurements, 1)
     asked = [

@@ -35,6 +35,14 @@ def test_csv_round_trip_is_exact(spark, frame, tmp_path):
     assert files.read_back(spark, path, table.schema).orderBy("id").collect() == rows
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write_file(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_checked_reading_agrees_with_pythons_csv_module(spark, tmp_path):
     texts = awkward_texts('a,"\\ \t#', 600)
     with open(tmp_path / "in.csv", "w", newline="") as file:
@@ -90,7 +98,7 @@ def test_a_catalog_table_is_replaced_and_an_unknown_name_fails(spark, tmp_path):
 def test_a_stopped_write_leaves_no_trace_and_a_replay_adds_nothing(spark, frame, tmp_path):
     table = BatchTable(spark, f"{tmp_path}/a table", COUNTS)
     assert table.read().collect() == []
-    failing = spark.range(0, 8, 1, 8).selectExpr("'a' AS key", "IF(id < 7, id, raise_error('')) AS n")
+    failing = spark.range(0, 8, 1, 8).selectExpr("IF(id < 7, id, raise_error('stop')) AS n")
     with pytest.raises(PySparkException):
         table.append(failing, "first")
     assert not table.has("first") and table.read().collect() == []

@@ -25,7 +25,7 @@ def released(frame):
 
 @pytest.fixture
 def feed(spark, frame, tmp_path):
-    """Delivers rows to a job. With ``crash``, it dies between its writes and saving its progress."""
+    """Delivers rows to a job. With ``crash``, it dies after writing, before saving progress."""
 
     def deliver(job, schema, *rows, crash=False):
         inbox = Inbox(spark, f"{tmp_path}/inbox", schema)

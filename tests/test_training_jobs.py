@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 
 from classmill.models.training import Recipe, TrainingSet
-from classmill.operators import registry, routing, runs
+from classmill.operators import registry, routing, runs, saved_examples
 from classmill.operators.splits import SplitRule
 from classmill.plans.release import Release
 from classmill.plans.training import train_and_log, train_and_register
@@ -55,7 +55,8 @@ def test_a_run_is_recorded_with_everything_it_made(spark, plants, workspace):
 def test_a_failed_run_is_recorded_and_can_be_retried(plants, training_set, workspace):
     with pytest.raises(ValueError, match="absent: petal_width"):
         train_and_log(TrainingSet(plants.drop("petal_width"), FLORA), workspace, BUILD, QUICK)
-    assert workspace.runs.runs().select("status", "error_type").collect() == [("failed", "ValueError")]
+    (failed,) = workspace.runs.runs().collect()
+    assert (failed.status, failed.error_type) == ("failed", "ValueError")
     train_and_log(training_set, workspace, BUILD, QUICK)
     assert workspace.runs.runs().select("status", "error_type").collect() == [("success", None)]
 
@@ -120,6 +121,7 @@ def test_a_release_waits_for_approval_and_resumes_after_a_stop(
     assert event_kinds(workspace) == ["register", "staging", "production"]
 
     events, saved = workspace.registry.events(), workspace.models.linear_models()
+    assert saved_examples.smoke_test(saved, FLORA).first()[1:3] == ("ok", "ok")
     holdout = training_set.split.test.selectExpr("*", f"'{FLORA.model_name}' AS model_name")
     routed = routing.route(holdout, routing.production_models(events, saved, FLORA), FLORA)
     pinned = workspace.models.resolve(events, alias="production").score(holdout)
