@@ -50,10 +50,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     hot_keys = F.broadcast(materialize(hottest, "hot-keys"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.selectExpr("*", key).join(hot_keys, "_key", "left").fillna({"_salts": 1})
+        marked = side.selectExpr("*", key).join(hot_keys, "_key", "left")
         return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
 
     # The salt is a hash of the row and not a random number, so a retried task deals the same way.
-    dealt = salted(rows, f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), _salts)")
-    copies = salted(table, "explode(sequence(0L, _salts - 1))")
+    row_hash = f"xxhash64({', '.join(map(quoted, rows.columns))})"
+    dealt = salted(rows, f"pmod({row_hash}, coalesce(_salts, 1))")
+    copies = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -96,15 +96,15 @@ def as_of_join(
     entries = history.selectExpr(
         *map(quoted, keys),
         f"{quoted(time)} AS _time",
-        "FALSE AS _is_probe",
         *(f"{quoted(column)} AS {tie}" for column, tie in zip(tie_breaks, ties)),
         f"{struct_of(quoted(c) for c in history.columns if c not in keys)} AS _entry",
     ).dropna(subset=[*keys, "_time"])
-    asked = probes.selectExpr("*", f"{quoted(probe_time)} AS _time", "TRUE AS _is_probe")
+    # Entries sort before the probes of their time, whose hash lets even tied ones be cut apart.
+    asked = probes.selectExpr("*", f"{quoted(probe_time)} AS _time", "hash(*) AS _probe")
     timeline = asked.unionByName(entries, allowMissingColumns=True)
-    order = ["_time", "_is_probe", *ties]
+    order = ["_time", "_probe", *ties]
     matched = with_running(timeline, keys, order, **{name: previous_value("_entry")})
-    return matched.where("_is_probe").selectExpr(*map(quoted, probes.columns), name)
+    return matched.where("_probe IS NOT NULL").selectExpr(*map(quoted, probes.columns), name)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

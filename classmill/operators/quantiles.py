@@ -41,6 +41,13 @@ class _Bracket:
     def count_up_to_low(self) -> str:
         return f"count_if({self.column} <= {literal(self.low)})"
 
+    @property
+    def holds_position(self) -> str:
+        return (
+            f"count_if({self.column} < {literal(self.low)}) <= {math.floor(self.position)} AND "
+            f"count_if({self.column} <= {literal(self.high)}) > {math.ceil(self.position)}"
+        )
+
 
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
@@ -102,11 +109,14 @@ def _narrow(rows: DataFrame, brackets: list[_Bracket]) -> list[_Bracket]:
 
 def _read_off(rows: DataFrame, brackets: list[_Bracket]) -> list[float]:
     contents = [
-        f"struct({b.count_up_to_low} AS below, sort_array(collect_list({b.inside})) AS inside)"
+        f"""struct({b.count_up_to_low} AS below, sort_array(collect_list({b.inside})) AS inside,
+                   {b.holds_position} AS holds_position)"""
         for b in brackets
     ]
     quantiles = []
-    for b, (below, inside) in zip(brackets, _evaluate(rows, contents)):
+    for b, (below, inside, holds_position) in zip(brackets, _evaluate(rows, contents)):
+        if not holds_position:
+            raise RuntimeError(f"a quantile of {b.column} left its bracket; did the rows change?")
         values = [b.low, *inside, b.high]
         lower, upper = (
             values[min(max(rank - below + 1, 0), len(values) - 1)]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from classmill.frames import cached, spread
+from classmill.functions.sql import quoted
 from classmill.functions.times import utc_now
 from classmill.models.classifier import Classifier
 from classmill.operators import requests
@@ -53,7 +54,7 @@ def score_file(
         rejected = incomplete_rows(rows, project)
     else:
         records = csv_text.read_checked(spark, input_path, project.measurements, csv_schema)
-        rows, rejected = records.drop(RAW_TEXT, PROBLEM), records.where(f"{PROBLEM} IS NOT NULL")
+        rows, rejected = _good_and_bad(records)
     scored = model.score(rows)
     if stamp:
         scored = model.stamp(scored, at or utc_now())
@@ -81,7 +82,7 @@ def score_table(
     complete = complete_rows(rows, project)
     if once_per is None:
         return model.score(complete)
-    distinct = complete.select(once_per, *project.measurements).distinct()
+    distinct = complete.select(*map(quoted, [once_per, *project.measurements])).distinct()
     return model.score(distinct).drop(*project.measurements)
 
 
@@ -101,8 +102,7 @@ def ingest_uploads(
     fields = StructType.fromDDL(schema)
     parsed = csv_text.parse_lines(spread(uploaded_records(lines)), fields, project.measurements)
     with cached(parsed):
-        good = parsed.where(f"{PROBLEM} IS NULL").drop(RAW_TEXT, PROBLEM)
-        bad = parsed.where(f"{PROBLEM} IS NOT NULL")
+        good, bad = _good_and_bad(parsed)
         run_concurrently(
             spark, lambda: write_file(good, table_path), lambda: write_file(bad, quarantine_path)
         )
@@ -142,3 +142,8 @@ def answer_requests(
             lambda: write_file(failed, quarantine_path),
         )
     return spark.read.json(responses_path, responses.schema)
+
+
+def _good_and_bad(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    good = records.where(f"{PROBLEM} IS NULL").drop(RAW_TEXT, PROBLEM)
+    return good, records.where(f"{PROBLEM} IS NOT NULL")

@@ -7,6 +7,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import literal, quoted
+from classmill.sources.storage import require_replaceable
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,10 @@ class CatalogTable:
 
     def store(self, rows: DataFrame, folder: str) -> None:
         """Write rows under ``folder`` and point the name at them, replacing an earlier table."""
-        schema = f"{quoted(self.catalog)}.{quoted(self.schema)}"
+        schema, path = f"{quoted(self.catalog)}.{quoted(self.schema)}", f"{folder}/{self.table}"
+        require_replaceable(rows.sparkSession, path)
         rows.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(folder)}")
-        rows.write.saveAsTable(self.identifier, mode="overwrite", path=f"{folder}/{self.table}")
+        rows.write.saveAsTable(self.identifier, mode="overwrite", path=path)
 
     def load(self, spark: SparkSession, snapshot: int | None = None) -> DataFrame:
         """The table; an unknown name is an error.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 from classmill.frames import fence
 from classmill.functions.numeric import finite, is_finite
 from classmill.functions.sql import literal, quoted
+from classmill.sources.storage import require_replaceable
 
 RAW_TEXT = "raw_text"
 PROBLEM = "problem"
@@ -34,6 +35,7 @@ _END_MARK = "\ufffe"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows without losing digits or white space. NaN and infinity become empty fields."""
+    require_replaceable(rows.sparkSession, path)
     cells = []
     for field in rows.schema:
         name = quoted(field.name)
@@ -96,7 +98,8 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str]) -
     """Add the typed fields of the ``raw_text`` column, and a ``problem`` for each bad record.
 
     The ``required`` fields must be finite decimal numbers. A problem is the first of
-    ``field_count`` (all fields are then null), ``not_a_number`` and ``missing_value``.
+    ``field_count`` (all fields are then null), ``not_a_number``, ``missing_value`` and, for text
+    that does not fit the type of another field, ``wrong_type``.
     """
     # A mark appended as one more field arrives in its place only if the line has the right number
     # of fields and closes all its quotes.
@@ -113,7 +116,10 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str]) -
             return f"IF({cell} RLIKE {literal(_DECIMAL_NUMBER)}, {number}, NULL)"
         return f"try_cast(nullif({cell}, '') AS {field.dataType.simpleString()})"
 
-    garbled = " OR ".join(f"({quoted(n)} IS NULL AND trim({cells[n]}) <> '')" for n in required)
+    def garbled(names: Iterable[str]) -> str:
+        lost = (f"({quoted(name)} IS NULL AND trim({cells[name]}) <> '')" for name in names)
+        return " OR ".join(["FALSE", *lost])
+
     missing = " OR ".join(f"{quoted(n)} IS NULL" for n in required)
     records = lines.selectExpr(
         "*",
@@ -121,7 +127,9 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str]) -
         f"IF(_parsed.c{width} = {literal(_END_MARK)}, _parsed, NULL) AS _cells",
         *(f"{typed(field)} AS {quoted(field.name)}" for field in schema),
         f"""CASE WHEN _cells IS NULL THEN 'field_count'
-                 WHEN {garbled} THEN 'not_a_number'
-                 WHEN {missing} THEN 'missing_value' END AS {PROBLEM}""",
+                 WHEN {garbled(required)} THEN 'not_a_number'
+                 WHEN {missing} THEN 'missing_value'
+                 WHEN {garbled(name for name in cells if name not in required)} THEN 'wrong_type'
+            END AS {PROBLEM}""",
     )
     return fence(records.drop("_parsed", "_cells"))

@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _settings_lock = threading.Lock()
 
@@ -72,14 +73,17 @@ class StreamJob(ABC):
         """Run at an interval such as ``"1 minute"``, or else until nothing new is left."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            with cached(batch) if self.keeps_state else nullcontext():
-                # Counting runs the whole batch, which saves its state even if writes are skipped.
-                if not self.keeps_state or batch.count():
+            if not self.keeps_state:
+                self.absorb(batch, f"batch {number}")
+                return
+            # Counting runs the whole batch, which saves its state even if all writes are skipped.
+            with cached(batch):
+                if batch.count():
                     self.absorb(batch, f"batch {number}")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(stream).writeStream.trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _state_on_disk(self.spark) if self.keeps_state else nullcontext():
             return writer.foreachBatch(handle).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, stream: DataFrame) -> None:

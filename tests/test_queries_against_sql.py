@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -34,10 +35,15 @@ def tables(data_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
     """The selected queries, started together because each leaves most cores idle."""
+
+    def run(query):
+        result = query(spark, tables)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
     own = (item for item in request.session.items if item.module is request.module)
     with ThreadPoolExecutor(5) as pool:
         yield {
-            name: pool.submit(lambda query: query(spark, tables).toArrow(), CASES[name][0])
+            name: pool.submit(run, CASES[name][0])
             for name in (item.callspec.params["name"] for item in own)
         }
 
@@ -46,4 +52,10 @@ def results(request, spark, tables):
 def test_query_matches_its_sql(name, results, tables):
     expected = connect(tables).sql(CASES[name][1]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(results[name].result()[0], expected)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_plan_pairs_no_rows_blindly_and_runs_no_python_row_by_row(name, results):
+    _, plan = results[name].result()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)

@@ -69,6 +69,12 @@ def test_bad_records_keep_their_raw_text(spark, tmp_path):
     assert dict(read.select("raw_text", "problem").collect()) == problems
 
 
+def test_a_cell_of_the_wrong_type_is_a_problem_and_not_silently_null(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("site,x\nnorth,1\n,2\n")
+    read = csv_text.read_checked(spark, str(tmp_path), ["x"], "site BIGINT, x DOUBLE")
+    assert dict(read.select("x", "problem").collect()) == {1: "wrong_type", 2: None}
+
+
 def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
     (tmp_path / "in.csv").write_text("tag,x\n007,1\n")
     for schema, tag in ((None, 7), ("tag STRING, x DOUBLE", "007")):
