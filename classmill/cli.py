@@ -1,4 +1,4 @@
-"""The jobs as commands. Each exits with status 1 if its model or release does not pass."""
+"""The jobs as commands. Exit status 1 means a check did not pass, and 2 a refused request."""
 
 from __future__ import annotations
 
@@ -42,7 +42,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     project = Project.from_toml(args.project.read_text("utf-8")) if args.project else FLORA
     folder = args.workspace or work_folder(spark, "workspace")
-    return 0 if args.run(args, Workspace(spark, folder, project)) else 1
+    try:
+        return 0 if args.run(args, Workspace(spark, folder, project)) else 1
+    except (ValueError, FileExistsError) as refusal:
+        logger.error("%s", refusal)
+        return 2
 
 
 def train(args: argparse.Namespace, workspace: Workspace) -> bool:

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from classmill.frames import require_columns
+from classmill.functions.numeric import finite
 from classmill.functions.sql import quoted
 from classmill.models.linear import LinearModel
 from classmill.models.trees import TreeEnsemble
@@ -98,7 +99,16 @@ class Classifier:
         Source columns are bound by name. Scores are null where a feature is missing or undefined.
         """
         require_columns(rows, self.preprocessor.features.source_columns)
-        inputs = {f"_x{slot}": sql for slot, sql in enumerate(self.preprocessor.expressions())}
+        return self._score(rows, self.preprocessor.expressions())
+
+    def score_vectors(self, rows: DataFrame, vector: str) -> DataFrame:
+        """Score an array column of features that are already scaled; null if it does not fit."""
+        width = len(self.preprocessor.features.names)
+        fitting = f"IF(size({quoted(vector)}) = {width}, {quoted(vector)}, NULL)"
+        return self._score(rows, [finite(f"get({fitting}, {slot})") for slot in range(width)])
+
+    def _score(self, rows: DataFrame, scaled_features: Sequence[str]) -> DataFrame:
+        inputs = {f"_x{slot}": sql for slot, sql in enumerate(scaled_features)}
         scaled = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in inputs.items()))
         scored = self.estimator.with_probabilities(scaled, list(inputs)).drop(*inputs)
         return with_scores(scored, self.classes, self.label_name)

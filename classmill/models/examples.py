@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -39,21 +40,6 @@ class Examples:
     counts: Mapping[int, int]
     n_classes: int
 
-    @classmethod
-    def prepare(cls, rows: DataFrame, project: Project, preprocessor: Preprocessor) -> Examples:
-        """Fit the scaler to usable rows. A row with an undefined feature is not learned from."""
-        defined = rows.where(all_finite(preprocessor.features.expressions()))
-        fitted, counts = run_concurrently(
-            rows.sparkSession,
-            lambda: preprocessor.fit(rows),
-            lambda: class_counts(defined, project),
-        )
-        if len(counts) < 2:
-            raise ValueError("training needs rows of at least two classes")
-        fitted = fitted.rounded(SCALER_DIGITS)
-        scaled = scale_rows(rows, project, fitted)
-        return cls(scaled, tuple(scaled.columns[2:]), fitted, counts, len(project.classes))
-
     @property
     def size(self) -> int:
         return sum(self.counts.values())
@@ -71,6 +57,36 @@ class Examples:
         return sum(class_weights[code] * n for code, n in self.counts.items())
 
 
+def prepare_examples(
+    rows: DataFrame, project: Project, preprocessors: Sequence[Preprocessor]
+) -> dict[Preprocessor, Examples]:
+    """Fit each preprocessor to usable rows; those of one scaling method in the same pass.
+
+    A row with an undefined feature is not learned from.
+    """
+    feature_sets = list(dict.fromkeys(own.features for own in preprocessors))
+    methods = list(dict.fromkeys(own.method for own in preprocessors))
+    names = dict.fromkeys(name for features in feature_sets for name in features.names)
+    all_features = project.catalog.pick(list(names))
+    defined = (rows.where(all_finite(features.expressions())) for features in feature_sets)
+    results = run_concurrently(
+        rows.sparkSession,
+        *(partial(Preprocessor(all_features, method).fit, rows) for method in methods),
+        *(partial(class_counts, own, project) for own in defined),
+    )
+    scalers, counts = dict(zip(methods, results)), dict(zip(feature_sets, results[len(methods) :]))
+    if any(len(own) < 2 for own in counts.values()):
+        raise ValueError("training needs rows of at least two classes")
+
+    def examples(wanted: Preprocessor) -> Examples:
+        fitted = scalers[wanted.method].narrowed(wanted.features).rounded(SCALER_DIGITS)
+        scaled = scale_rows(rows, project, fitted)
+        inputs = tuple(scaled.columns[2:])
+        return Examples(scaled, inputs, fitted, counts[wanted.features], len(project.classes))
+
+    return {wanted: examples(wanted) for wanted in dict.fromkeys(preprocessors)}
+
+
 def scale_rows(rows: DataFrame, project: Project, preprocessor: Preprocessor) -> DataFrame:
     """The rows whose features are all defined, in the form of :attr:`Examples.rows`."""
     return rows.where(all_finite(preprocessor.features.expressions())).selectExpr(

@@ -6,7 +6,6 @@ over it some fifty times. Here each pass gives every model a Newton step, and a
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,15 +15,21 @@ from pyspark.sql import DataFrame
 
 from classmill.functions.sql import quoted
 from classmill.models import newton
+from classmill.models.classifier import Estimator
 from classmill.models.examples import Examples, draw
 from classmill.models.linear import LinearModel, Logistic
 from classmill.models.partial_sums import sum_over
 from classmill.operators.splits import FOLD
 from classmill.project import Project
+from classmill.session import map_concurrently
 
 # A Newton step costs the square of the number of parameters, so wider models go to Spark ML.
 MAX_PARAMETERS = 200
 
+# Extreme outliers make Newton steps overshoot again and again. A model that has not converged after
+# this many passes also goes to Spark ML, whose passes are cheaper.
+MAX_SHARED_PASSES = 10
+
 # Searches start from the solution for a sample. That saves passes and does not move their end.
 START_SAMPLE_ROWS = 10_000
 
@@ -42,7 +47,19 @@ class Fit(NamedTuple):
         return isinstance(self.learner, Logistic) and parameters <= MAX_PARAMETERS
 
 
-def fit_together(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> list[LinearModel]:
+def fit_all(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> list[Estimator]:
+    """Fit in shared passes what can be, and everything else side by side."""
+    shareable = len(fits) > 1 and all(fit.can_share_passes for fit in fits)
+    solved = _fit_together(rows, project, fits) if shareable else {}
+
+    def finish(i: int) -> Estimator:
+        return solved.get(i) or fits[i].learner.fit(fits[i].examples)
+
+    return map_concurrently(rows.sparkSession, finish, range(len(fits)))
+
+
+def _fit_together(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> dict[int, LinearModel]:
+    """The models that converge within the shared passes, by their place among the fits."""
     features = [fit.examples.preprocessor.features.expressions() for fit in fits]
     shared = list(dict.fromkeys(sql for own in features for sql in own))
     table = rows.selectExpr(
@@ -56,17 +73,15 @@ def fit_together(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> list
     searches = [problem.start(sample) for problem in problems]
     n_classes, table = len(project.classes), table.drop("key")
 
-    for step in range(max(problem.max_steps for problem in problems)):
-        live = [i for i, s in enumerate(searches) if not s.done and step < problems[i].max_steps]
+    for step in range(MAX_SHARED_PASSES):
+        live = [i for i, s in enumerate(searches) if not s.done and step < fits[i].learner.max_iter]
         if not live:
             break
         totals = _measure(table, [(problems[i], searches[i].trial) for i in live])
         for i, sums in zip(live, totals):
             searches[i] = searches[i].advanced(sums, n_classes)
-    if not all(search.done for search in searches):
-        warnings.warn("some logistic models did not converge within max_iter steps")
-    solutions = (search.best.reshape(n_classes, -1) for search in searches)
-    return [LinearModel(own[:, :-1].tolist(), own[:, -1].tolist()) for own in solutions]
+    solved = {i: s.best.reshape(n_classes, -1) for i, s in enumerate(searches) if s.done}
+    return {i: LinearModel(own[:, :-1].tolist(), own[:, -1].tolist()) for i, own in solved.items()}
 
 
 def _measure(table: DataFrame, trials: list[tuple[_Problem, np.ndarray]]) -> list[np.ndarray]:
@@ -87,7 +102,6 @@ class _Problem:
     class_weights: np.ndarray
     total_weight: float
     fold: int
-    max_steps: int
 
     @classmethod
     def of(cls, fit: Fit, slots: list[int]) -> _Problem:
@@ -100,7 +114,6 @@ class _Problem:
             weights,
             examples.total_weight(weights),
             -1 if fold is None else fold,
-            learner.max_iter,
         )
 
     def view(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

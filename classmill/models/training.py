@@ -14,7 +14,7 @@ from classmill.functions.sql import quoted
 from classmill.models import sweep
 from classmill.models.boosting import Boosting
 from classmill.models.classifier import Classifier, Estimator
-from classmill.models.examples import Examples, scale_rows
+from classmill.models.examples import Examples, prepare_examples, scale_rows
 from classmill.models.forest import Forest
 from classmill.models.histograms import StoppingRule
 from classmill.models.linear import Logistic
@@ -92,7 +92,7 @@ class Recipe:
 
     def fit(self, rows: DataFrame, project: Project) -> Classifier:
         """Fit scaler, class weights and estimator to these usable rows and no others."""
-        examples = Examples.prepare(rows, project, self.preprocessor(project))
+        (examples,) = prepare_examples(rows, project, [self.preprocessor(project)]).values()
         return _classifier(self.learner.fit(examples), examples, project)
 
 
@@ -107,22 +107,20 @@ def fit_trials(data: TrainingSet, trials: Sequence[Trial]) -> list[Classifier]:
     """Fit several classifiers at once, sharing scalers and passes over the rows where they can."""
     project, train = data.project, data.split.train
 
-    def prepare(setup: tuple[Preprocessor, int | None]) -> Examples:
-        preprocessor, fold = setup
-        rows = train if fold is None else train.where(f"{FOLD} <> {fold}")
-        return Examples.prepare(rows, project, preprocessor)
+    def without(fold: int | None) -> DataFrame:
+        return train if fold is None else train.where(f"{FOLD} <> {fold}")
 
-    setups = [(recipe.preprocessor(project), fold) for recipe, fold in trials]
-    distinct = list(dict.fromkeys(setups))
-    prepared = dict(zip(distinct, map_concurrently(data.spark, prepare, distinct)))
+    def prepare(fold: int | None) -> dict[Preprocessor, Examples]:
+        needed = [trial.recipe.preprocessor(project) for trial in trials if trial.fold == fold]
+        return prepare_examples(without(fold), project, needed)
+
+    folds = list(dict.fromkeys(trial.fold for trial in trials))
+    prepared = dict(zip(folds, map_concurrently(data.spark, prepare, folds)))
     fits = [
-        sweep.Fit(recipe.learner, prepared[setup], fold)
-        for (recipe, fold), setup in zip(trials, setups)
+        sweep.Fit(recipe.learner, prepared[fold][recipe.preprocessor(project)], fold)
+        for recipe, fold in trials
     ]
-    if len(fits) > 1 and all(fit.can_share_passes for fit in fits):
-        estimators = sweep.fit_together(train, project, fits)
-    else:
-        estimators = map_concurrently(data.spark, lambda fit: fit.learner.fit(fit.examples), fits)
+    estimators = sweep.fit_all(train, project, fits)
     return [_classifier(own, fit.examples, project) for own, fit in zip(estimators, fits)]
 
 
@@ -152,8 +150,8 @@ def boost_until_flat(
     """The boosted model as of its last improved round, and the validation loss after each round."""
     if recipe.model_type != "gradient_boosting" or not data.split.sizes["validation"]:
         raise ValueError("early stopping needs a boosting recipe and a split with validation rows")
-    project = data.project
-    examples = Examples.prepare(data.split.train, project, recipe.preprocessor(project))
+    project, train = data.project, data.split.train
+    (examples,) = prepare_examples(train, project, [recipe.preprocessor(project)]).values()
     validation = scale_rows(data.split.side("validation"), project, examples.preprocessor)
     trees, losses = recipe.learner.fit_watching(examples, validation, rule)
     return _classifier(trees, examples, project), losses

@@ -1,12 +1,13 @@
 """Answering a table of scoring requests, each of which names its own model.
 
-A request's records stay together in its row from parsing to response, so answering needs no shuffle
-and works on streams as well. Callers remove retried requests first.
+With linear models, a request's records stay in its row from parsing to response, so answering needs
+no shuffle and works on streams as well. Callers remove retried requests first.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from classmill.functions.naming import selector, selector_kind
 from classmill.functions.numeric import finite, is_finite_vector
 from classmill.functions.sql import array_of, literal, quoted, struct_of
 from classmill.operators import model_columns, registry
+from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
 from classmill.project import Project
 
@@ -76,7 +78,6 @@ def answer_records(requests: DataFrame, models: Lookup, project: Project) -> Dat
     One bad record fails its whole request.
     """
     k = len(project.classes)
-    complete = " AND ".join(f"r.{quoted(name)} IS NOT NULL" for name in project.measurements)
     scaled = model_columns.scaled_features(project, "model", lambda name: f"r.{quoted(name)}")
     margins = model_columns.margins(project, "model", [f"r[{i}]" for i in range(len(scaled))])
     probabilities = "records"
@@ -90,13 +91,46 @@ def answer_records(requests: DataFrame, models: Lookup, project: Project) -> Dat
         probabilities = f"transform({probabilities}, r -> {step})"
     return with_records(resolve(requests, models), project).selectExpr(
         "* EXCEPT (model, records)",
-        f"""CASE {_MODEL_STATUS} WHEN forall(records, r -> {complete}) THEN 'scored'
+        f"""CASE {_MODEL_STATUS} WHEN {_all_complete(project)} THEN 'scored'
                  ELSE 'bad_payload' END AS status""",
         f"IF(status = 'scored', {probabilities}, NULL) AS probabilities",
         f"transform(probabilities, p -> {most_probable('p')}) AS predictions",
     )
 
 
+def answer_with(
+    requests: DataFrame, score: Callable[[DataFrame], DataFrame], project: Project
+) -> DataFrame:
+    """Like :func:`answer_records`, for requests that all go to one model of any type.
+
+    The records are scored as rows and gathered again, which takes a shuffle.
+    """
+    checked = with_records(requests, project).selectExpr(
+        "* EXCEPT (records)", f"IF({_all_complete(project)}, records, NULL) AS records"
+    )
+    rows = checked.selectExpr(
+        "request_id",
+        f"{struct_of(map(quoted, requests.columns))} AS request",
+        "posexplode_outer(records) AS (record_no, record)",
+    ).selectExpr(
+        "request_id", "record_no", "record.*", "IF(record_no > 0, NULL, request) AS request"
+    )
+    shares = array_of(quoted(f"prob_{name}") for name in project.classes)
+    answers = f"collect_list(struct(record_no, prediction, {shares} AS shares))"
+    gathered = aggregate(
+        score(rows),
+        ["request_id"],
+        "any_value(request, TRUE) AS request",
+        f"IF(count(record_no) > 0, sort_array({answers}), NULL) AS answers",
+    )
+    return gathered.selectExpr(
+        "request.*",
+        "IF(answers IS NULL, 'bad_payload', 'scored') AS status",
+        "answers.shares AS probabilities",
+        "answers.prediction AS predictions",
+    )
+
+
 def responses(answered: DataFrame, project: Project) -> DataFrame:
     """One nested response per scored request. Probabilities are null where they were declined."""
     wanted = "return_proba IS NOT FALSE"
@@ -129,6 +163,11 @@ def answer_vectors(requests: DataFrame, models: Lookup, project: Project) -> Dat
     return model_columns.score(ready, project, inputs)
 
 
+def _all_complete(project: Project) -> str:
+    complete = " AND ".join(f"r.{quoted(name)} IS NOT NULL" for name in project.measurements)
+    return f"forall(records, r -> {complete})"
+
+
 def _number(variant: str) -> str:
     """The value of a JSON number; null for any other type, even text that spells a number."""
     is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"

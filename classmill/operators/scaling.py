@@ -81,6 +81,12 @@ class Preprocessor:
         centers = tuple(center or 0.0 for center, _ in statistics)
         return replace(self, centers=centers, scales=tuple(scale or 1.0 for _, scale in statistics))
 
+    def narrowed(self, features: FeatureSet) -> Preprocessor:
+        """A copy for some of its features."""
+        statistics = dict(zip(self.features.names, zip(self.centers, self.scales)))
+        narrow = Preprocessor(features, self.method)
+        return narrow.with_statistics([statistics[name] for name in features.names])
+
     def rounded(self, digits: int) -> Preprocessor:
         """A copy whose statistics have only so many significant digits."""
         pairs = zip(self.centers, self.scales)

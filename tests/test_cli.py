@@ -49,6 +49,7 @@ def test_from_training_to_serving(spark, command, tmp_path, capsys):
     assert command(f"train --data ~/parcels.parquet --release 0.1 --tag team=depot {recipe}") == 0
     assert command("promote production --approved-by lead") == 1
     assert command("promote staging") == 0
+    assert command("promote production") == 2
     assert command("validate --data ~/parcels.parquet --alias staging") == 0
     assert command("promote production --approved-by lead") == 0
     assert command("serve production --inbox ~/parcels.parquet") == 0

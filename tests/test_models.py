@@ -171,7 +171,9 @@ def test_boosting_gives_the_same_model_when_cells_are_spread(plants, monkeypatch
     assert spread.importances() == pytest.approx(gathered.importances(), rel=1e-9)
 
 
-def test_models_that_share_passes_equal_those_fitted_alone(frame, monkeypatch):
+@pytest.mark.parametrize("passes", [1, 30])
+def test_models_that_share_passes_equal_those_fitted_alone(frame, monkeypatch, passes):
+    monkeypatch.setattr(sweep, "MAX_SHARED_PASSES", passes)
     monkeypatch.setattr(sweep, "START_SAMPLE_ROWS", 30)
     undefined_ratio = (1, 0, 4.0, 2.0, 2.0, -1e-8)
     rows = frame(SPECIMEN, undefined_ratio, *made_up.specimens([120, 60, 30], spread=0.35))

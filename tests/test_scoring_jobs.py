@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from classmill.models.classifier import signature_of
+from classmill.models.classifier import Classifier, signature_of
 from classmill.operators import model_columns, requests, saved_examples
 from classmill.operators.features import FeatureCatalog
 from classmill.plans import inference
@@ -135,6 +135,28 @@ def test_responses_are_nested_and_failures_have_reasons(spark, frame, store, eve
     assert failed == {3: "bad_payload", 4: "not_loadable", 5: "no_version"}
 
 
+def test_a_tree_model_answers_payloads_and_vectors(frame):
+    stump = frame(
+        schemas.TREE_NODES,
+        ("stump", 0, 0, "petal_width", 1.0, 1, 2, None),
+        ("stump", 0, 1, None, None, None, None, [1.0, 0.0, 0.0]),
+        ("stump", 0, 2, None, None, None, None, [0.0, 0.25, 0.75]),
+    )
+    trees = Classifier.from_tree_table(stump, "stump", "mean", FLORA)
+    narrow, wide = (dict.fromkeys(FLORA.measurements, size) for size in (1, 2))
+    payloads = enumerate(map(json.dumps, ([wide, narrow, wide], narrow, [narrow, {}], 17)))
+    calls = frame("request_id INT, payload STRING", *payloads)
+    answered = requests.answer_with(calls, trees.score, FLORA).orderBy("request_id")
+    assert answered.selectExpr("status", "predictions", "probabilities[0][1]").collect() == [
+        ("scored", [2, 0, 2], 0.25),
+        ("scored", [0], 0.0),
+        *[("bad_payload", None, None)] * 2,
+    ]
+    vectors = frame("v ARRAY<FLOAT>", ([2.0] * 4,), ([2.0] * 5,), ([2.0, 2.0, NAN, 2.0],))
+    scored = trees.score_vectors(vectors, "v").collect()
+    assert [row.prediction for row in scored] == [2, None, None]
+
+
 def test_rescoring_follows_loadable_promotions_only(spark, frame, store, tmp_path):
     table = ScoredTable(spark, str(tmp_path), FLORA, "reading_id")
     rows = frame(f"model_name STRING, {READING}", *((FLORA.model_name, *row) for row in ROWS[1:]))
