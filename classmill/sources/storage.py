@@ -7,12 +7,15 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
 _folder_lock = threading.Lock()
 
@@ -42,10 +45,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, as a table in the shared folder that outlives any executor."""
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like :func:`materialize` whose tables are removed when the block ends."""
+    folder = work_folder(spark, purpose)
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex[:16]}")
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
@@ -100,6 +111,11 @@ def read_document(spark: SparkSession, path: str):
         stream.close()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
