@@ -52,9 +52,9 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def id_fold(folds: int) -> Column:
-    """A stable fold of each document: the CRC-32 of its id as text, modulo ``folds``."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def in_fold(fold: int, *, of: int) -> Column:
+    """Whether the CRC-32 of a document's id as text leaves this remainder; false without an id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
 def indices(count: str) -> str:

@@ -6,14 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.sql import literal
-from classmill.llm import decontamination, line_dedup, mixing, secret_scan
-from classmill.llm.documents import word_count
+from classmill.llm import decontamination, line_dedup, mixing, secret_scan, suffix_dedup
+from classmill.llm.documents import in_fold, word_count
+from classmill.llm.jaccard_join import ChosenPathJoin
+from classmill.llm.language_id import LanguageIdentifier
+from classmill.llm.lm_scoring import LanguageModel
+from classmill.llm.toxicity import ToxicityModel
 from classmill.sources.files import load
 from classmill.sources.storage import materialize
 
 # Weights at the start, middle and end of training. They average 5, 2 and 1: the heavy sources lead,
 # and the light ones gain as training goes on.
 CURRICULUM = ((6, 5, 4), (1.5, 2, 2.5), (0.5, 1, 1.5))
+TOXIC_SCORE = 0.7
+
+
+def deduplicate_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every text without the passages of fifty words or more that occurred before."""
+    return suffix_dedup.remove_repeated_passages(_texts(spark, sf_dir))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that never sees the labels of a third of them."""
+    docs, held_out = _texts(spark, sf_dir), in_fold(1, of=3)
+    model = ToxicityModel.fit(docs, load(spark, sf_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and to how many documents it is similar."""
+    return ChosenPathJoin().classes(_texts(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,6 +79,14 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by a model that never sees a fifth of them."""
+    docs, held_out = load(spark, sf_dir, "documents"), in_fold(0, of=5)
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    score = F.col("lang_score").alias("score")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", score, "ambiguous")
+
+
 def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spans of each document that look like credentials, with counts of the known shapes."""
     kinds = [shape.kind for shape in secret_scan.SHAPES]
@@ -70,5 +105,20 @@ def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def score_with_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log chance of every document, by a model of nine tenths of the corpus."""
+    docs, held_out = _texts(spark, sf_dir), in_fold(0, of=10)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load(spark, sf_dir, "documents").select("doc_id", "text")
