@@ -11,7 +11,7 @@ from classmill.sources.storage import Store
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """Map both ends, ``node`` and ``root``, of every edge to the least node of their component.
 
-    Gives one row of ``node`` and ``root`` for each node that is linked to another. Every edge points
+    Gives one ``node`` and ``root`` for each node that is linked to another. Every edge points
     to its smaller end, and a node's parent is the least node it points to. In each pass, nodes skip
     to their grandparents, and every other edge moves up to the parents of its ends. Paths thus
     halve and edges never multiply, until only stars are left.

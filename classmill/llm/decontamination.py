@@ -151,7 +151,8 @@ def _verified(rows: DataFrame, candidates: DataFrame, windows: DataFrame) -> Dat
 
 
 def _hits(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
-    words = occurrences.selectExpr("doc_key", "explode(sequence(start, start + length - 1)) AS word")
+    covered = "explode(sequence(start, start + length - 1)) AS word"
+    words = occurrences.selectExpr("doc_key", covered)
     items = occurrences.select("doc_key", "window").distinct().join(item_windows, "window")
     return (
         words.unionByName(items.select("doc_key", "item_id"), allowMissingColumns=True)

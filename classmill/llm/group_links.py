@@ -23,6 +23,7 @@ from classmill.functions.sql import literal
 from classmill.llm.arrays import owners, run_bounds
 from classmill.llm.batches import map_groups
 from classmill.llm.documents import indices
+from classmill.operators.grouping import aggregate
 from classmill.sources.storage import Store
 
 # A cell holds about this many members or this many tokens at most.
@@ -52,7 +53,8 @@ def _agreement(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _jaccard(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     order = np.argsort(tokens)
     holders = np.diff(run_bounds(tokens[order]))
-    row, column = owners(sizes)[order][np.repeat(holders > 1, holders)], owners(holders[holders > 1])
+    row = owners(sizes)[order][np.repeat(holders > 1, holders)]
+    column = owners(holders[holders > 1])
     shared = np.zeros((len(sizes), len(sizes)))
     for low, high in pairwise(run_bounds(column // _MATRIX_COLUMNS)):
         incidence = np.zeros((len(sizes), column[high - 1] - column[low] + 1), np.float32)
@@ -80,7 +82,7 @@ def link_groups(
     ``count_links``, a node's ``links`` also sum to the copies of all that are linked to it.
     """
     load = f"greatest(1 / {CELL_ROWS}, size(tokens) / {CELL_TOKENS})"
-    sizes = members.groupBy("group").agg(F.expr(f"sum({load}) AS load"), F.min("node").alias("node"))
+    sizes = aggregate(members, ["group"], f"sum({load}) AS load", "min(node) AS node")
     large = store(sizes.where("load > 1").select("group", "node"))
     small = members.join(large, "group", "left_anti")
     cells = small.selectExpr("*", "group AS cell", "0 AS tile", "true AS is_own")

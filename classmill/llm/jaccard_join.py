@@ -72,7 +72,7 @@ class ChosenPathJoin:
 
     @property
     def branches(self) -> int:
-        """Tokens sampled per split: so many that a similar pair is likely to share more than one."""
+        """Tokens sampled per split: enough for a similar pair to share over one on average."""
         return math.ceil(1.5 / self.threshold)
 
     @property

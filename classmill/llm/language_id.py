@@ -69,7 +69,7 @@ class LanguageIdentifier:
         """Append ``lang_pred``, its ``lang_score`` from 0 to 1, and ``ambiguous``. No shuffle.
 
         A text is ambiguous if its score leads the next language's by less than ``min_lead``. A text
-        that is null or has no letter is ``und`` with score 0 and not ambiguous, and so is every text
+        that is null or has no letter is ``und`` with score 0 and not ambiguous, as is every text
         if no language was learned. Each row is judged on its whole text, whatever its id.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.weights)
@@ -80,7 +80,7 @@ class LanguageIdentifier:
             scores = np.zeros((len(texts), len(names) + 1))
             if len(codes):
                 margins = _margins(subwords.bags(texts), shared.value)
-                scores[:, 1:-1] = _codeword_chances(margins, codes, reliability)
+                scores[:, 1:-1] = _decoded(margins, codes, reliability)
             scores[~np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False))] = 0
             second, best = np.sort(scores)[:, -2:].T
             return to_structs(
@@ -124,7 +124,7 @@ def _margins(bags: Bags, weights: np.ndarray) -> np.ndarray:
     return margins / np.sqrt(np.maximum(bags.sum_by_text(bags.word_sizes > 0), 1))[:, None]
 
 
-def _codeword_chances(margins: np.ndarray, codes: np.ndarray, reliability: np.ndarray) -> np.ndarray:
+def _decoded(margins: np.ndarray, codes: np.ndarray, reliability: np.ndarray) -> np.ndarray:
     losses = sum(np.logaddexp(0, -s * margins) @ (reliability * (codes == s)).T for s in (1, -1))
     # Two codewords differ in half their bits, so twice the gap in mean loss is their log odds.
     return softmax(-2 * losses)

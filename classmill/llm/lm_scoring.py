@@ -1,9 +1,9 @@
 """Scoring texts with a maximum-entropy language model that is trained on the whole corpus.
 
 The chance of a word is that of its slot in context (see :mod:`classmill.llm.maxent`) times the
-word's share of that slot, from exact counts. No word is cut from the vocabulary, and each slot keeps
-a share for an unseen one. Tokens are words between ASCII white space, with A-Z in lower case, and
-an end mark per text.
+word's share of that slot, from exact counts. No word is cut from the vocabulary, and each slot
+keeps a share for an unseen one. Tokens are words between ASCII white space, with A-Z in lower case,
+and an end mark per text.
 
 Training deals the texts by hash into shards of bounded size. Each shard descends from the current
 weights, and the results are averaged up a tree (McDonald, Hall and Mann, "Distributed training
@@ -62,7 +62,7 @@ class LanguageModel:
 
         There are 2^``slot_bits`` slots and 2^``feature_bits`` rows of weights. Shards of about
         ``shard_tokens`` run in ``waves``, each starting from the average of the one before. Every
-        row counts, repeated or not, and a null text is empty. With no rows, slots are equally likely.
+        row counts, repeated or not, and a null text is empty. Without rows, all slots are alike.
         """
         n_slots = 1 << slot_bits
         partial_counts = docs.select("text").mapInArrow(_count_tokens, "token long, count long")

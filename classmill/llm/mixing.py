@@ -40,7 +40,7 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often and when training sees each document.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``size``, in words or tokens. ``schedules`` has one row
+    ``docs`` needs ``doc_id``, ``source`` and ``size``, in words or tokens. ``schedules`` has a row
     per ``source`` with an array of ``weights``; one weight alone is a constant. Sources divide
     ``share`` of the total size by mean weight. No target exceeds ``max_epochs`` times its source,
     and the excess goes to the others by weight. Documents are taken whole, so a source misses its
@@ -93,7 +93,7 @@ def _in_slices(rows: DataFrame, seed: int) -> DataFrame:
         f"shiftrightunsigned(xxhash64({literal(seed)}, doc_id, size), 11) AS draw",
     )
     counts = rows.groupBy("queue").agg(F.ceil(F.sqrt(F.count("*"))).alias("n_slices"))
-    sliced = Lookup(counts, ["queue"], pin=True).join(rows)
+    sliced = Lookup(counts, ["queue"]).join(rows)
     return sliced.selectExpr("*", f"floor(draw / {2**53} * n_slices) AS slice")
 
 
@@ -104,8 +104,8 @@ def _integrated(schedules: DataFrame) -> DataFrame:
             THEN raise_error('weights must be finite and not negative')
         WHEN size(weights) = 1 THEN concat(weights, weights)
         ELSE weights END"""
-    areas = f"""transform(weights, (w, moment) ->
-        aggregate({indices("moment")}, 0D, (area, i) -> area + (weights[i] + weights[i + 1]) / 2))"""
+    areas = f"""transform(weights, (w, moment) -> aggregate(
+        {indices("moment")}, 0D, (area, i) -> area + (weights[i] + weights[i + 1]) / 2))"""
     return (
         schedules.where("size(weights) > 0")
         .selectExpr(_QUEUE, f"CAST({checked} AS array<double>) AS weights")

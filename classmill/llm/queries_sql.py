@@ -10,7 +10,8 @@ filled AS (
 windows AS (
     SELECT doc_id, line_no, list(line) OVER three AS lines, list(line_no) OVER three AS covered
     FROM filled
-    WINDOW three AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+    WINDOW three AS (
+        PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
 later AS (
     SELECT * FROM windows WHERE len(lines) = 3
     QUALIFY row_number() OVER (PARTITION BY lines ORDER BY doc_id, line_no) > 1),

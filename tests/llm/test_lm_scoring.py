@@ -14,7 +14,7 @@ SETTINGS = {"slot_bits": 9, "feature_bits": 14, "shard_tokens": 2000}
 
 
 def sentences(writer, count):
-    """Made-up sentences whose second word follows from the first, and whose last from the second."""
+    """Made-up sentences in which the first word settles the second and the last."""
     numbers = (writer.randrange(12) for _ in range(count))
     return " ".join(f"a{n} b{n} x{writer.randrange(40)} c{n}" for n in numbers)
 
@@ -53,7 +53,7 @@ def test_context_helps_on_unseen_text_and_only_in_the_learned_order(frame, model
     words = sentences(writer, 200).split()
     wrong_skips = [f"c{writer.randrange(12)}" if word[0] == "c" else word for word in words]
     texts = map(" ".join, (words, wrong_skips, writer.sample(words, len(words))))
-    fluent, skewed, shuffled = model.score(frame(DOC, *enumerate(texts))).orderBy("doc_id").collect()
+    fluent, skewed, shuffled = sorted(model.score(frame(DOC, *enumerate(texts))).collect())
     assert 0 > fluent.score > 0.75 * fluent.base_score
     assert fluent.score > skewed.score + 30 and shuffled.score < shuffled.base_score
 

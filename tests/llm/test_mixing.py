@@ -57,8 +57,8 @@ def test_the_plan_depends_on_neither_layout_nor_join_strategy(docs, schedules, p
 
 
 def test_schedules_are_dealt_by_code_point_with_null_last(frame):
-    sources = ["b", None, "\U0001f331", "B", "～", "b"]
-    dealt = dict(repeating_schedules(frame("source string", *zip(sources)), [[5], [2], [1]]).collect())
+    sources = frame("source string", *zip(["b", None, "\U0001f331", "B", "～", "b"]))
+    dealt = dict(repeating_schedules(sources, [[5], [2], [1]]).collect())
     assert dealt == {"B": [5], "b": [2], "～": [1], "\U0001f331": [5], None: [2]}
 
 

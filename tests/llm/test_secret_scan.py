@@ -28,7 +28,8 @@ CASES = {
     f"{'a_' * 200}{RANDOM_KEY}": [("entropy_base64", f"{'a_' * 200}{RANDOM_KEY}")],
     f"{'word ' * 300_000}{RANDOM_KEY}": [("entropy_base64", RANDOM_KEY)],
     f"sha512-{RANDOM_KEY} {RANDOM_KEY}EXAMPLE 3f9a1c7e-5b2d-4046-af13-c9e7d0b8a265": [],
-    "TheQuickBrownFoxJumpsOverLazyDog /usr/lib64/python3/site-packages/jwt 31415926535897932384": [],
+    "TheQuickBrownFoxJumpsOverLazyDog /usr/lib64/python3/site-packages/jwt": [],
+    "31415926535897932384": [],
     "": [],
     None: [],
 }
