@@ -7,6 +7,8 @@ were written, so each document goes through Python's JSON reader, in Arrow batch
 from __future__ import annotations
 
 import json
+import re
+from collections import deque
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,8 +18,13 @@ MAX_VALUE_LENGTH = 500
 ELLIPSIS = "..."
 
 
-class _Number(str):
-    """A JSON number, kept as written."""
+class _Verbatim(str):
+    """A JSON number or punctuation mark, kept as written."""
+
+
+_COMMA = _Verbatim(",")
+# Outside strings, JSON has no capital N or I. That keeps NaN and Infinity out.
+_UP_TO_BRACKET = re.compile(r'((?:[^"\[\]{}NI]++|"(?:[^"\\]++|\\.)*+")*+)([\[\]{}]|\Z)')
 
 
 def flatten_config(config: str | None) -> dict[str, str]:
@@ -27,14 +34,8 @@ def flatten_config(config: str | None) -> dict[str, str]:
     cut to ``MAX_VALUE_LENGTH`` characters.
     """
     try:
-        document = json.loads(
-            config or "",
-            object_pairs_hook=tuple,
-            parse_int=_Number,
-            parse_float=_Number,
-            parse_constant=_refuse,
-        )
-    except (ValueError, RecursionError):
+        document = _read(config or "")
+    except ValueError:
         return {}
     values = {}
     pending = list(reversed(document)) if isinstance(document, tuple) else []
@@ -58,8 +59,41 @@ def with_parameters(runs: DataFrame) -> DataFrame:
     return runs.withColumn("parameters", flatten.asNondeterministic()("config")).drop("config")
 
 
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
+def _read(text: str):
+    """JSON of any depth, with objects as tuples of pairs.
+
+    Python's reader recurses, so it is given one list or object at a time, innermost first, with
+    NaN standing in for each that it has read already.
+    """
+    finished = deque()
+    reader = json.JSONDecoder(
+        object_pairs_hook=tuple,
+        parse_int=_Verbatim,
+        parse_float=_Verbatim,
+        parse_constant=lambda _: finished.popleft(),
+    )
+
+    def close() -> object:
+        pieces, children = unclosed.pop()
+        finished.extend(children)
+        return reader.decode("".join(pieces))
+
+    unclosed, place = [([], [])], 0
+    while match := _UP_TO_BRACKET.match(text, place):
+        (between, bracket), place = match.groups(), match.end()
+        unclosed[-1][0].append(between)
+        if bracket in ("[", "{"):
+            unclosed[-1][0].append(" NaN ")
+            unclosed.append(([bracket], []))
+        elif bracket and len(unclosed) > 1:
+            unclosed[-1][0].append(bracket)
+            value = close()
+            unclosed[-1][1].append(value)
+        elif not bracket and len(unclosed) == 1:
+            return close()
+        else:
+            break
+    raise ValueError("the text is not JSON")
 
 
 def _encodable(text: str) -> str:
@@ -74,9 +108,17 @@ def _as_text(value) -> str:
     return text
 
 
-def _compact_json(value) -> str:
-    if isinstance(value, tuple):
-        return "{" + ",".join(f"{_compact_json(k)}:{_compact_json(v)}" for k, v in value) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact_json, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+def _compact_json(value: list) -> str:
+    pieces, pending = [], [value]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, tuple):
+            inner = [part for key, own in item for part in (_COMMA, key, _Verbatim(":"), own)]
+            pending += reversed([_Verbatim("{"), *inner[1:], _Verbatim("}")])
+        elif isinstance(item, list):
+            inner = [part for own in item for part in (_COMMA, own)]
+            pending += reversed([_Verbatim("["), *inner[1:], _Verbatim("]")])
+        else:
+            is_text = isinstance(item, _Verbatim)
+            pieces.append(item if is_text else json.dumps(item, ensure_ascii=False))
+    return "".join(pieces)

@@ -21,8 +21,8 @@ def smoke_test(saved_models: DataFrame, project: Project) -> DataFrame:
     """Per run: a status for its signature and for its example, and the example's ``predictions``.
 
     A status is ``ok``, ``missing``, ``unreadable`` or ``mismatch``. A signature must name the
-    features of the model's group in order, as doubles, and ``prediction`` as the one output. An
-    example must be a list of rows, each with one finite, scaled value per feature.
+    features of the model's group in order, as doubles, and the long ``prediction`` as the one
+    output. An example must be a list of rows, each with one finite, scaled value per feature.
     """
     groups = project.catalog.groups.items()
     features = f"map({', '.join(f'{literal(group)}, {literal(names)}' for group, names in groups)})"
@@ -45,7 +45,8 @@ def smoke_test(saved_models: DataFrame, project: Project) -> DataFrame:
                 WHEN declared.inputs IS NULL THEN 'unreadable'
                 WHEN declared.inputs.name = features
                  AND forall(declared.inputs, input -> input.type = 'double')
-                 AND declared.outputs.name = array('prediction') THEN 'ok'
+                 AND declared.outputs.name = array('prediction')
+                 AND declared.outputs.type = array('long') THEN 'ok'
                 ELSE 'mismatch' END AS signature_status""",
         f"""CASE WHEN no_example THEN 'missing'
                  WHEN example IS NULL THEN 'unreadable'

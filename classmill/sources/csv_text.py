@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 from classmill.frames import fence
 from classmill.functions.numeric import finite, is_finite
 from classmill.functions.sql import literal, quoted
+from classmill.operators.grouping import aggregate
 from classmill.sources.storage import require_replaceable
 
 RAW_TEXT = "raw_text"
@@ -27,10 +28,10 @@ _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-# Without quoting, and with a Unicode non-character as separator, each line is a single field.
-_WHOLE_LINES = {**_DIALECT, "sep": "\uffff", "quote": ""}
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _END_MARK = "\ufffe"
+# Spark numbers the rows of each partition from a multiple of this.
+_ROWS_PER_PARTITION = 2**33
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -67,10 +68,18 @@ def read_csv(
 
 
 def write_lines(lines: DataFrame, column: str, header: Sequence[str], path: str) -> None:
-    """Write ready-made CSV lines unchanged, with the header at the top of every part file."""
-    named = lines.selectExpr(f"{quoted(column)} AS {quoted(','.join(header))}")
-    # The writer quotes any line that begins with its comment sign, which is "#" unless changed.
-    named.write.options(**_WHOLE_LINES, comment=_END_MARK).csv(path, escapeQuotes=False)
+    """Write ready-made CSV lines unchanged, with the header at the top of every part file.
+
+    Lines end in CR LF, so that a carriage return at the end of a record survives being read.
+    """
+    names, line = literal(",".join(header)), quoted(column)
+    opening = f"IF(monotonically_increasing_id() % {_ROWS_PER_PARTITION} = 0, {names}, NULL)"
+    if lines.isEmpty():
+        texts = lines.sparkSession.range(1).selectExpr(names)
+    else:
+        # Without the fence, Spark would number the rows of a local frame before dealing them out.
+        texts = fence(lines).selectExpr(rf"concat_ws('\r\n', {opening}, {line})")
+    texts.write.option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
 
 
 def read_checked(
@@ -79,19 +88,43 @@ def read_checked(
     """Read untrusted files with one record per line, and mark bad records as :func:`parse_lines`.
 
     Columns are bound by the names in the header, on which all files must agree. Large files are
-    split among tasks. Types are inferred only if no schema is given.
+    split among tasks. A line ends at LF or CR LF; any other carriage return is part of its record,
+    and only empty lines are skipped. Types are inferred only if no schema is given.
     """
-    lines = spark.read.options(**_WHOLE_LINES).csv(path, enforceSchema=False)
+    header, records = _header_and_records(spark, path)
     if schema is None:
         declared = spark.read.options(**_DIALECT).csv(path, inferSchema=True).schema
     else:
         declared = StructType.fromDDL(schema)
-    header = next(csv.reader(lines.columns), [])
     absent = [name for name in required if name not in header]
     if absent:
         raise ValueError(f"required column is absent: {', '.join(absent)}")
     fields = [declared[n] if n in declared.names else StructField(n, StringType()) for n in header]
-    return parse_lines(lines.toDF(RAW_TEXT), StructType(fields), required)
+    return parse_lines(records, StructType(fields), required)
+
+
+def _header_and_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    line = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .selectExpr(f"{line} AS {RAW_TEXT}", "_metadata.file_path", "_metadata.file_block_start")
+        .where(f"{RAW_TEXT} <> ''")
+    )
+    first = lines.where("file_block_start = 0").first()
+    header = literal(first[RAW_TEXT] if first else "")
+    by_file = aggregate(
+        lines.selectExpr("*", "IF(file_block_start = 0, monotonically_increasing_id(), NULL) AS n"),
+        ["file_path"],
+        f"min_by({RAW_TEXT} = {header}, n) AS agrees",
+        f"count_if({RAW_TEXT} = {header}) - 1 AS lookalikes",
+    )
+    differing, lookalikes = by_file.selectExpr("count_if(NOT agrees)", "sum(lookalikes)").first()
+    if differing:
+        raise ValueError(f"the files in {path} do not all have the same header")
+    # Headers are dropped by their text, so records that look just like them are put back.
+    records = lines.where(f"{RAW_TEXT} <> {header}").select(RAW_TEXT)
+    records = records.union(spark.range(lookalikes or 0).selectExpr(header))
+    return next(csv.reader(first[:1])) if first else [], records
 
 
 def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
