@@ -69,16 +69,21 @@ def evaluate(predictions: DataFrame, by: Sequence[str] = (), weight: str = "1")
 
 
 def matrices(predictions: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
-    """Per group, its sorted ``labels`` and the dense count ``matrix``: one list per true code."""
+    """Per group, its sorted ``labels`` and the dense count ``matrix``: one list per true code.
+
+    Rows without a prediction are in no cell, and are counted as ``n_unscored``.
+    """
+    cell = "struct(y_true, struct(y_pred, n_rows) AS entry)"
     cells = aggregate(
         confusion_counts(predictions, by, weight),
         by,
         "sort_array(array_union(collect_set(y_true), collect_set(y_pred))) AS labels",
-        "collect_list(struct(y_true, struct(y_pred, n_rows) AS entry)) AS cells",
+        f"collect_list({cell}) FILTER (WHERE y_pred IS NOT NULL) AS cells",
+        "sum(IF(y_pred IS NULL, n_rows, 0L)) AS n_unscored",
     )
     lines = "transform(labels, t -> map_from_entries(filter(cells, c -> c.y_true = t).entry))"
     matrix = f"transform({lines}, line -> transform(labels, p -> coalesce(line[p], 0L)))"
-    return cells.selectExpr(*by, "labels", f"{matrix} AS matrix")
+    return cells.selectExpr(*by, "labels", f"{matrix} AS matrix", "n_unscored")
 
 
 def matrix_cells(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

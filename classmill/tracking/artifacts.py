@@ -21,7 +21,7 @@ SHARDS = 16
 
 # The fields of each kind of document, after ``run_id``.
 ARTIFACT_FIELDS = {
-    "confusion_matrix": "labels ARRAY<BIGINT>, matrix ARRAY<ARRAY<BIGINT>>",
+    "confusion_matrix": "labels ARRAY<BIGINT>, matrix ARRAY<ARRAY<BIGINT>>, n_unscored BIGINT",
     "classification_report": """report ARRAY<STRUCT<row_name: STRING, precision_score: DOUBLE,
                                 recall_score: DOUBLE, f1_score: DOUBLE, support: BIGINT>>""",
     "feature_importance": "features ARRAY<STRING>, importance ARRAY<DOUBLE>",
