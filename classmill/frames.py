@@ -16,7 +16,6 @@ from classmill.functions.sql import literal, quoted
 # A Parquet row group, of about this size at most, is always read by a single task.
 ROW_GROUP_BYTES = 128 << 20
 MIN_BYTES_PER_TASK = 128 << 10
-SKETCHES_PER_CORE = 3
 
 
 def local_frame(
@@ -68,11 +67,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Let the cluster's size, not the table's, set how many sketches the last task has to merge."""
-    return rows.coalesce(SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def fence(rows: DataFrame) -> DataFrame:
     """The same rows, with every column computed here and only once.
 
