@@ -6,34 +6,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from classmill.frames import input_bytes
 from classmill.functions.sql import quoted, struct_of
 from classmill.operators.grouping import aggregate
 from classmill.sources.storage import materialize
 
-# A lookup table is broadcast if its source files or its counted rows stay within these bounds.
-BROADCAST_SOURCE_BYTES = 10 << 20
-BROADCAST_ROWS = 200_000
+# A lookup table is broadcast if its rows, uncompressed, are measured to take no more than this.
+BROADCAST_BYTES = 64 << 20
 
-# Beyond them, this many of the most frequent keys are each spread over many tasks. Any other key
+# Beyond that, this many of the most frequent keys are each spread over many tasks. Any other key
 # owns less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 500_000
 
 
 class Lookup:
-    """A table of narrow rows with unique ``keys``, prepared for joining onto large tables.
+    """A table with one or a few rows per key, computed once for joining onto large tables."""
 
-    With ``pin``, the table is computed once even if it is small, which suits a stream that joins it
-    onto every arrival.
-    """
-
-    def __init__(self, table: DataFrame, keys: Sequence[str], *, pin: bool = False):
-        small_source = input_bytes(table) <= BROADCAST_SOURCE_BYTES
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = table if small_source and not pin else materialize(table, "lookup")
-        self.is_broadcast = small_source or self.table.count() <= BROADCAST_ROWS
+        self.table = materialize(table, "lookup")
+        row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
+        (self.n_bytes,) = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+        self.is_broadcast = self.n_bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the lookup's columns to ``rows``; ``how`` is ``left`` or ``inner``."""
@@ -42,6 +38,23 @@ class Lookup:
         return _salted_join(rows, self.table, self.keys, how)
 
 
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in a row in memory."""
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+        case ArrayType():
+            content = f"aggregate({value}, 8L, (n, item) -> n + {_bytes('item', kind.elementType)})"
+        case MapType():
+            keys = _bytes(f"map_keys({value})", ArrayType(kind.keyType))
+            content = f"{keys} + {_bytes(f'map_values({value})', ArrayType(kind.valueType))}"
+        case _:
+            return "8L"
+    return f"IF({value} IS NULL, 8L, 16L + {content})"
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     # Structs compare null fields as equal, so a flood of null keys is spread like any hot key.
     key = f"{struct_of(map(quoted, keys))} AS _key"

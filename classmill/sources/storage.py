@@ -43,9 +43,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, as a table in the shared folder that outlives any executor."""
-    return _stored(rows, work_folder(rows.sparkSession, purpose))
+    return _stored(rows, work_folder(rows.sparkSession, purpose), partition_by)
 
 
 @contextmanager
@@ -66,14 +66,17 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str, partition_by: str | None = None) -> None:
     """Refuse an output path that holds anything but the part files of an earlier Spark write."""
     files, location = _locate(spark, path)
 
     def count(pattern: str) -> int:
         return len(files.globStatus(location.suffix(f"/{pattern}")) or ())
 
-    if files.exists(location) and (files.isFile(location) or count("*") > count(_SPARK_OUTPUT)):
+    if not files.exists(location):
+        return
+    partitions = count(f"{partition_by}=*") if partition_by else 0
+    if files.isFile(location) or count("*") > count(_SPARK_OUTPUT) + partitions:
         raise FileExistsError(f"{path} is not earlier output, so it is not replaced")
 
 
@@ -111,8 +114,8 @@ def read_document(spark: SparkSession, path: str):
         stream.close()
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

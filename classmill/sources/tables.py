@@ -11,9 +11,11 @@ import hashlib
 import threading
 import uuid
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from classmill.frames import local_frame
@@ -21,10 +23,13 @@ from classmill.functions.sql import quoted
 from classmill.operators.grouping import aggregate, latest
 from classmill.sources.storage import glob
 
-# A table with one row per key is rewritten once its readers would face more batches than this.
+# A bucket with one row per key is rewritten once its readers would face more batches than this.
 MAX_UNCOMPACTED_BATCHES = 24
+# Enough for tables of some gigabytes. Larger ones want about one bucket per gigabyte.
+DEFAULT_BUCKETS = 8
 
 _BATCH = "table_batch"
+_BUCKET = "table_bucket"
 _COMPACTED = "compacted"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -76,52 +81,101 @@ class BatchTable:
         return (mark.removesuffix("/_SUCCESS") for mark in marks)
 
     def _live_folders(self) -> list[str]:
-        live = []
-        for folder in self._folders():
-            live.append(folder)
-            if _is_compacted(folder):
-                break
-        return live
+        return list(self._folders())
 
     def _write(self, rows: DataFrame, label: str) -> None:
         newest = next(self._folders(), None)
         number = int(_name_parts(newest)[0]) + 1 if newest else 0
         folder = f"{self.path}/{_BATCH}={number:010d}-{label}-{uuid.uuid4().hex[:8]}"
-        writer = rows.to(self.schema).write.option(_MARK_SUCCESS, "true")
-        writer.save(folder, format=self.file_format, partitionBy=self.partition_by or None)
+        writer = self._writer(rows.to(self.schema))
+        writer.option(_MARK_SUCCESS, "true").save(folder, format=self.file_format)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition_by)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, StringType())])
         if not folders:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.load(list(folders), self.file_format, schema, basePath=self.path)
+        rows = self.spark.read.load(list(folders), self.file_format, schema, basePath=self.path)
+        return rows.drop(_BUCKET)
 
 
 class _MergingTable(BatchTable, ABC):
     """A table with one row per key, into which appended batches are merged.
 
     A merge costs only as much as its own rows: readers combine the rows of a key, and
-    :meth:`compact` combines them once and for all.
+    :meth:`compact` combines them once and for all. With several ``buckets``, a number that must
+    never change, rows are stored by a hash of their first key column. Buckets are then read and
+    compacted on their own, and those that no arrival touches are left alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        buckets: int = 1,
+        **layout,
+    ):
         super().__init__(spark, path, schema, **layout)
         self.keys = list(keys)
+        self.buckets = buckets
+        self._buckets_in: dict[str, list[str]] = {}
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         super().append(rows, name)
         self.compact(MAX_UNCOMPACTED_BATCHES)
 
     def read(self) -> DataFrame:
-        folders = self._live_folders()
-        rows = self._scan(folders)
-        return (rows if all(map(_is_compacted, folders)) else self._combine(rows)).drop(_BATCH)
+        return self._merged(self._live_folders())
+
+    def stored_beside(self, name: str) -> DataFrame:
+        """The stored rows of just those buckets in which a batch has rows."""
+        touched = {bucket for batch in self._folders(_label(name)) for bucket in self._parts(batch)}
+        live = self._live_by_bucket()
+        return self._scan([folder for bucket in touched for folder in live[bucket]]).drop(_BATCH)
 
     def compact(self, max_batches: int = 1) -> None:
-        """Store one row per key if readers face more than ``max_batches``."""
+        """Store one row per key in each bucket whose readers face more than ``max_batches``."""
         with self._writing:
-            if len(self._live_folders()) > max_batches:
-                self._write(self.read(), _COMPACTED)
+            crowded = [own for own in self._live_by_bucket().values() if len(own) > max_batches]
+            if crowded:
+                self._write(self._merged(list(chain(*crowded))), _COMPACTED)
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(folders)
+        return (rows if all(map(_is_compacted, folders)) else self._combine(rows)).drop(_BATCH)
+
+    def _live_folders(self) -> list[str]:
+        return list(chain(*self._live_by_bucket().values()))
+
+    def _live_by_bucket(self) -> dict[str, list[str]]:
+        """Each bucket's folders, from the newest back to its last compaction."""
+        live = defaultdict(list)
+        for batch in self._folders():
+            for bucket in self._parts(batch):
+                if not (live[bucket] and _is_compacted(live[bucket][-1])):
+                    live[bucket].append(batch + bucket)
+            if sum(_is_compacted(own[-1]) for own in live.values()) == self.buckets:
+                break
+        return live
+
+    def _parts(self, batch: str) -> list[str]:
+        """The paths of a batch's buckets within its folder. They never change."""
+        if self.buckets > 1 and batch not in self._buckets_in:
+            folders = glob(self.spark, batch, f"{_BUCKET}=*")
+            self._buckets_in[batch] = [folder.removeprefix(batch) for folder in folders]
+        return self._buckets_in.get(batch, [""])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.buckets == 1:
+            return super()._writer(rows)
+        bucket = f"pmod(xxhash64({quoted(self.keys[0])}), {self.buckets}) AS {_BUCKET}"
+        gathered = rows.selectExpr("*", bucket).hint("rebalance", _BUCKET)
+        return gathered.write.partitionBy(_BUCKET, *self.partition_by)
 
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame: ...
@@ -153,8 +207,8 @@ def _label(name: str) -> str:
 
 
 def _name_parts(folder: str) -> list[str]:
-    """The number, the label and the attempt in the name of a batch's folder."""
-    return folder.rsplit("=", 1)[1].split("-")
+    """The number, the label and the attempt of the batch that a folder is or lies in."""
+    return folder.rsplit(f"{_BATCH}=", 1)[1].split("/")[0].split("-")
 
 
 def _is_compacted(folder: str) -> bool:

@@ -128,7 +128,7 @@ class RequestServer(StreamJob):
         super().__init__(spark, folder)
         self.project = project
         packed = model_columns.packed(saved_models, project)
-        self._models = requests.directory(events, packed, pin=True)
+        self._models = requests.directory(events, packed)
         self._responses = BatchTable(
             spark,
             f"{folder}/responses",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import quoted
@@ -10,7 +12,7 @@ from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
 from classmill.project import Project
 from classmill.sources import schemas
-from classmill.sources.tables import BatchTable, KeyedTable, TotalsTable
+from classmill.sources.tables import DEFAULT_BUCKETS, KeyedTable, TotalsTable
 from classmill.streaming.jobs import StreamJob
 from classmill.tracking.feature_table import FeatureTable
 
@@ -36,7 +38,7 @@ class PredictionCounts(StreamJob):
         super().__init__(spark, folder)
         self.project = project
         models = routing.production_models(events, saved_models, project)
-        self._models = routing.loadable(models, pin=True)
+        self._models = routing.loadable(models)
         self._counts = TotalsTable(
             spark,
             f"{folder}/counts",
@@ -68,19 +70,21 @@ class HoldoutMetrics(StreamJob):
     Only confusion counts are kept, and only the runs that an arrival touches are rated again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         self._cells = TotalsTable(
             spark,
             f"{folder}/cells",
             "run_id STRING, y_true BIGINT, y_pred BIGINT, n_rows BIGINT",
             ["run_id", "y_true", "y_pred"],
+            buckets=buckets,
         )
         self._metrics = KeyedTable(
             spark,
             f"{folder}/metrics",
             "run_id STRING, n_rows BIGINT, accuracy DOUBLE, macro_f1 DOUBLE",
             ["run_id"],
+            buckets=buckets,
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -102,13 +106,12 @@ class AliasTable(StreamJob):
     events are kept, and the models that an arrival touches are derived again from all of theirs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
-        self._events = BatchTable(spark, f"{folder}/events", schemas.REGISTRY_EVENTS)
+        table = partial(KeyedTable, spark, buckets=buckets)
+        self._events = table(f"{folder}/events", schemas.REGISTRY_EVENTS, ["model_name", "seq"])
         versions = ", ".join(f"{alias}_version BIGINT" for alias in registry.ALIASES)
-        self._aliases = KeyedTable(
-            spark, f"{folder}/aliases", f"model_name STRING, {versions}", ["model_name"]
-        )
+        self._aliases = table(f"{folder}/aliases", f"model_name STRING, {versions}", ["model_name"])
 
     def absorb(self, batch: DataFrame, name: str) -> None:
         self._events.append(batch, name)
@@ -134,7 +137,7 @@ class FeatureUpserts(StreamJob):
         return self.table.read()
 
 
-def _touched(table: BatchTable, batch_name: str, key: str) -> DataFrame:
+def _touched(table: KeyedTable | TotalsTable, batch_name: str, key: str) -> DataFrame:
     """All stored rows of a table whose key occurs in one of its batches."""
     keys = table.read_batch(batch_name).selectExpr(key).distinct()
-    return Lookup(keys, [key]).join(table.stored_rows(), "inner")
+    return Lookup(keys, [key]).join(table.stored_beside(batch_name), "inner")

@@ -8,10 +8,13 @@ from classmill.frames import collect_at_most
 from classmill.functions.sql import quoted
 from classmill.operators.changes import as_changes
 from classmill.project import Project
-from classmill.sources.tables import KeyedTable
+from classmill.sources.storage import materialize
+from classmill.sources.tables import DEFAULT_BUCKETS, KeyedTable
 
 MAX_SNAPSHOTS = 100_000
 
+_SNAPSHOT = "snapshot_version"
+
 
 class FeatureTable:
     """The current features and label of every key, by event time.
@@ -20,7 +23,14 @@ class FeatureTable:
     nor revive a key. The order and grouping in which changes are merged do not matter.
     """
 
-    def __init__(self, spark: SparkSession, path: str, project: Project, feature_group: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        project: Project,
+        feature_group: str,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.project = project
         self.features = project.catalog.group(feature_group)
         self._kept = {
@@ -32,9 +42,8 @@ class FeatureTable:
         }
         types = self._kept | dict.fromkeys(self.features.names, "DOUBLE")
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-        self._table = KeyedTable(
-            spark, path, schema, keys=[project.key], order=[project.event_time, "change_id"]
-        )
+        order = [project.event_time, "change_id"]
+        self._table = KeyedTable(spark, path, schema, [project.key], order=order, buckets=buckets)
 
     def load(self, first_state: DataFrame) -> None:
         self.merge(as_changes(first_state), "first load")
@@ -45,9 +54,11 @@ class FeatureTable:
 
     def merge_snapshots(self, changes: DataFrame) -> None:
         """Merge each snapshot that is not in the table yet, then store one row per key."""
-        numbers = changes.selectExpr("snapshot_version").distinct()
+        # Partitioned once, the log gives each merge just its own rows to read.
+        changes = materialize(changes.hint("rebalance", _SNAPSHOT), "changes", _SNAPSHOT)
+        numbers = changes.select(_SNAPSHOT).distinct()
         for (number,) in sorted(collect_at_most(numbers, MAX_SNAPSHOTS, "snapshots")):
-            self.merge(changes.where(f"snapshot_version = {number}"), f"snapshot {number}")
+            self.merge(changes.where(f"{_SNAPSHOT} = {number}"), f"snapshot {number}")
         self._table.compact()
 
     def read(self) -> DataFrame:
