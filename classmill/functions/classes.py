@@ -24,7 +24,7 @@ def odds(margins: str, n_classes: int) -> str:
 def normalised(weights: str, n_classes: int) -> str:
     """The weights divided by their sum. Applied to :func:`odds`, this is the softmax."""
     total = " + ".join(f"{weights}[{k}]" for k in range(n_classes))
-    return array_of(f"try_divide({weights}[{k}], {total})" for k in range(n_classes))
+    return array_of(f"try_divide({weights}[{k}], nanvl({total}, NULL))" for k in range(n_classes))
 
 
 def most_probable(probabilities: str) -> str:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from classmill.frames import require_columns
 from classmill.functions.numeric import finite
-from classmill.functions.sql import quoted
+from classmill.functions.sql import literal, quoted
 from classmill.models.linear import LinearModel
 from classmill.models.trees import TreeEnsemble
+from classmill.operators import tree_tables
 from classmill.operators.features import FeatureSet
 from classmill.operators.scaling import Preprocessor
 from classmill.operators.scores import with_scores
@@ -53,9 +54,8 @@ class Classifier:
     @classmethod
     def from_saved_row(cls, saved: Row, project: Project) -> Classifier:
         """The linear model in one row of a table shaped like ``schemas.SAVED_MODELS``."""
-        features = project.catalog.group(saved.feature_group)
         return cls(
-            Preprocessor(features, saved.scaling_method, tuple(saved.centers), tuple(saved.scales)),
+            _saved_scaler(saved, project),
             LinearModel(saved.coefficients, saved.intercepts),
             project.classes,
             project.label_name,
@@ -63,6 +63,14 @@ class Classifier:
             saved.input_example,
         )
 
+    @classmethod
+    def from_saved_trees(cls, saved: Row, nodes: DataFrame, project: Project) -> Classifier:
+        """The model in one row of a table shaped like ``schemas.SAVED_TREE_MODELS``."""
+        trees = tree_tables.trees_of(nodes.where(f"run_id = {literal(saved.run_id)}").toArrow())
+        link = tree_tables.LINK_BY_TYPE[saved.model_type]
+        ensemble = TreeEnsemble(trees, link, len(saved.centers), len(project.classes))
+        return cls(_saved_scaler(saved, project), ensemble, project.classes, project.label_name)
+
     @classmethod
     def from_tree_table(
         cls, nodes: DataFrame, name: str, link: str, project: Project
@@ -78,15 +86,21 @@ class Classifier:
         )
 
     def to_saved_row(self, run_id: str) -> dict:
-        """A linear model as a row for :meth:`from_saved_row` and for scoring by join."""
-        names = self.preprocessor.features.names
-        example = [[row[name] for name in names] for row in self.example or ()]
-        return {
+        """The model as a row for scoring by join; that of a tree model nests its ``nodes``."""
+        scaler = {
             "run_id": run_id,
             "feature_group": self.preprocessor.features.group,
             "scaling_method": self.preprocessor.method,
             "centers": self.preprocessor.centers,
             "scales": self.preprocessor.scales,
+        }
+        if isinstance(self.estimator, TreeEnsemble):
+            types = {link: name for name, link in tree_tables.LINK_BY_TYPE.items()}
+            nodes = tree_tables.node_rows(self.estimator.trees)
+            return scaler | {"model_type": types[self.estimator.link], "nodes": nodes}
+        names = self.preprocessor.features.names
+        example = [[row[name] for name in names] for row in self.example or ()]
+        return scaler | {
             "coefficients": self.estimator.coefficients,
             "intercepts": self.estimator.intercepts,
             "signature": self.signature and json.dumps(self.signature),
@@ -153,3 +167,8 @@ class Classifier:
             read_document(spark, f"{path}/signature.json"),
             read_document(spark, f"{path}/input_example.json"),
         )
+
+
+def _saved_scaler(saved: Row, project: Project) -> Preprocessor:
+    features = project.catalog.group(saved.feature_group)
+    return Preprocessor(features, saved.scaling_method, tuple(saved.centers), tuple(saved.scales))

@@ -39,6 +39,7 @@ class Node(NamedTuple):
     right: int | None = None
     values: Sequence[float] | None = None
     gain: float = 0.0
+    drawn_rows: int = 0
 
 
 class Leaf(NamedTuple):
@@ -127,7 +128,7 @@ class LeafFinder:
 
     def __init__(self, trees: Sequence[Sequence[Node]], n_features: int, n_classes: int):
         leaves = [list(_leaves(tree, n_features)) for tree in trees]
-        bits = next((size for size in (8, 16, 32) if max(map(len, leaves)) <= size), 64)
+        bits = next((size for size in (8, 16, 32) if all(len(own) <= size for own in leaves)), 64)
         words = [own[i : i + bits] for own in leaves for i in range(0, len(own), bits)]
         self.width = n_classes + 1
         self.indexes = [

@@ -16,18 +16,22 @@ from classmill.functions.sql import literal, quoted, struct_of
 from classmill.operators.scores import with_scores, with_softmax
 from classmill.project import Project
 
+# If models of several types are packed together, each also says which one it is.
+IDENTITY = ("run_id", "model_type")
+
 _UNDEFINED = "double('nan')"
 
 
-def pack(project: Project) -> str:
+def pack(project: Project, *extra: str) -> str:
     """SQL for the struct, over the columns of ``schemas.SAVED_MODELS``."""
-    fields = _layout(project)
-    return struct_of(f"coalesce({sql}, {default}) AS {name}" for name, sql, default in fields)
+    numbers = (f"coalesce({sql}, {default}) AS {name}" for name, sql, default in _layout(project))
+    return struct_of([*numbers, *extra])
 
 
 def packed(saved_models: DataFrame, project: Project, key: str = "run_id") -> DataFrame:
     """The key and the struct ``model`` of each saved model."""
-    return saved_models.selectExpr(quoted(key), f"{pack(project)} AS model")
+    identity = IDENTITY if "model_type" in saved_models.columns else ()
+    return saved_models.selectExpr(quoted(key), f"{pack(project, *identity)} AS model")
 
 
 def max_width(project: Project) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from classmill.frames import hash_sample, input_bytes
 from classmill.functions.sql import array_of, literal, quoted, struct_of
 from classmill.operators.grouping import aggregate
+from classmill.operators.joins import Lookup
 from classmill.sources.storage import materialize
 
 UNSLICED_SOURCE_BYTES = 64 << 20
@@ -107,6 +108,39 @@ def as_of_join(
     return matched.where("_probe IS NOT NULL").selectExpr(*map(quoted, probes.columns), name)
 
 
+def as_of_lookup(
+    probes: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    probe_time: str,
+    history_order: Sequence[str],
+) -> DataFrame:
+    """Like :func:`as_of_join`, for a history that is far smaller; adds its other columns.
+
+    The probes are neither sorted nor, if the history can be broadcast, shuffled. Each key's time is
+    cut into as many buckets as it has entries, and a probe meets only the periods in its bucket.
+    """
+    start, asked = quoted(history_order[0]), quoted(probe_time)
+    entries = history.dropna(subset=[*keys, history_order[0]])
+    periods = with_running(entries, keys, history_order, _end=next_value(start))
+    periods = materialize(periods, "periods")
+    width = f"greatest((max({start}) - min({start})) / count(*), INTERVAL 1 SECOND) AS _width"
+    extents = aggregate(periods, keys, f"min({start}) AS _first", f"max({start}) AS _last", width)
+    extents = Lookup(extents, keys)
+
+    def bucket(time: str) -> str:
+        return f"(least({time}, _last) - _first) div _width"
+
+    overlapped = f"explode(sequence({bucket(start)}, {bucket('_end')})) AS _bucket"
+    spread = extents.join(periods).selectExpr(*map(quoted, periods.columns), overlapped)
+    placed = extents.join(probes).selectExpr(
+        *map(quoted, probes.columns), f"IF({asked} >= _first, {bucket(asked)}, NULL) AS _bucket"
+    )
+    paired = Lookup(spread, [*keys, "_bucket"]).join(placed)
+    matched = paired.where(f"({asked} < {start} OR {asked} >= _end) IS NOT TRUE")
+    return matched.drop("_bucket", "_end", *history_order)
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {', '.join(map(quoted, order))}"
 

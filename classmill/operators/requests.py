@@ -7,15 +7,17 @@ no shuffle and works on streams as well. Callers remove retried requests first.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from classmill.frames import fence
 from classmill.functions.classes import class_name, most_probable, normalised, odds
 from classmill.functions.naming import selector, selector_kind
-from classmill.functions.numeric import finite, is_finite_vector
+from classmill.functions.numeric import all_finite, is_finite_vector
 from classmill.functions.sql import array_of, literal, quoted, struct_of
-from classmill.operators import model_columns, registry
+from classmill.operators import model_columns, registry, tree_tables
 from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
 from classmill.project import Project
@@ -26,14 +28,14 @@ _MODEL_STATUS = """WHEN resolved_version IS NULL THEN 'no_version'
                    WHEN model IS NULL THEN 'not_loadable'"""
 
 
-def directory(events: DataFrame, models: DataFrame | None = None, *, pin: bool = False) -> Lookup:
+def directory(events: DataFrame, models: DataFrame | None = None) -> Lookup:
     """What every model name and selector resolves to; given packed models, with its ``model``."""
     table = registry.selectors(events).selectExpr(
         "model_name", "selector", "model_version AS resolved_version", "run_id"
     )
     if models is not None:
         table = table.join(models, "run_id", "left")
-    return Lookup(table, ["model_name", "selector"], pin=pin)
+    return Lookup(table, ["model_name", "selector"])
 
 
 def resolve(requests: DataFrame, models: Lookup) -> DataFrame:
@@ -51,45 +53,58 @@ def with_records(requests: DataFrame, project: Project) -> DataFrame:
 
     For any other payload it is null. A measurement is null unless it is a JSON number.
     """
-    names = list(map(quoted, project.measurements))
     # Spark ignores whatever follows the first JSON value. Placed before a mark that no caller can
     # know, as {mark: [payload, [{mark: true}]]}, a payload parses only if it is exactly one value.
     mark = f"mark_{uuid.uuid4().hex}"
     before, after = literal(f'{{"{mark}":['), literal(f',[{{"{mark}":true}}]]}}')
     is_object = f"payload RLIKE {literal(_OBJECT_START)}"
     wrapped = f"concat({before}, IF({is_object}, concat('[', payload, ']'), payload), {after})"
-    fields = ", ".join([*(f"{name}: VARIANT" for name in names), f"{mark}: BOOLEAN"])
-    layout = literal(f"{mark} ARRAY<ARRAY<STRUCT<{fields}>>>, _corrupt_record STRING")
-    items = f"get(_parsed.{mark}, 0)"
-    valid = f"""_parsed._corrupt_record IS NULL AND get(get(_parsed.{mark}, 1), 0).{mark}
+
+    def parsed(fields: str) -> str:
+        layout = literal(f"{mark} ARRAY<ARRAY<STRUCT<{fields}>>>, _corrupt_record STRING")
+        return f"from_json(_wrapped, {layout}, {_STRICT_JSON})"
+
+    items = f"get(_shape.{mark}, 0)"
+    valid = f"""_shape._corrupt_record IS NULL AND get(get(_shape.{mark}, 1), 0).{mark}
                 AND IF({is_object}, size({items}) = 1, size({items}) > 0)
                 AND forall({items}, r -> r IS NOT NULL)"""
-    record = struct_of(f"{_number(f'r.{name}')} AS {name}" for name in names)
+    # The shape is judged without any measurement, so one of the wrong type nulls only itself.
+    numbers = parsed(", ".join(f"{quoted(name)}: DOUBLE" for name in project.measurements))
     return requests.selectExpr(
         "*",
-        f"from_json({wrapped}, {layout}, {_STRICT_JSON}) AS _parsed",
-        f"IF({valid}, transform({items}, r -> {record}), NULL) AS records",
-    ).drop("_parsed")
+        f"{wrapped} AS _wrapped",
+        f"{parsed(f'{mark}: BOOLEAN')} AS _shape",
+        f"IF({valid}, get({numbers}.{mark}, 0), NULL) AS records",
+    ).drop("_wrapped", "_shape")
 
 
-def answer_records(requests: DataFrame, models: Lookup, project: Project) -> DataFrame:
+def answer_records(
+    requests: DataFrame, models: Lookup, project: Project, nodes: DataFrame | None = None
+) -> DataFrame:
     """Add a ``status`` and, where it is ``scored``, each record's probabilities and prediction.
 
-    One bad record fails its whole request.
+    One bad record fails its whole request. Given ``nodes``, the models may be of all types, and
+    ``model_type`` is added too.
     """
+    resolved = resolve(requests, models)
+    if nodes is None:
+        return _answer_in_place(resolved, project)
+    typed = fence(resolved.selectExpr("*", "model.model_type"))
+    score = partial(tree_tables.score_trees, project=project, nodes=nodes)
+    by_trees = answer_with(typed.where(tree_tables.HAS_TREES), score, project, ["model"])
+    others = _answer_in_place(typed.where(f"NOT {tree_tables.HAS_TREES}"), project)
+    return others.unionByName(by_trees)
+
+
+def _answer_in_place(resolved: DataFrame, project: Project) -> DataFrame:
     k = len(project.classes)
     scaled = model_columns.scaled_features(project, "model", lambda name: f"r.{quoted(name)}")
     margins = model_columns.margins(project, "model", [f"r[{i}]" for i in range(len(scaled))])
+    defined = array_of(f"nanvl({margin}, NULL)" for margin in margins)
     probabilities = "records"
-    for step in (
-        array_of(scaled),
-        array_of(margins),
-        array_of(finite(f"r[{code}]") for code in range(k)),
-        odds("r", k),
-        normalised("r", k),
-    ):
+    for step in (array_of(scaled), defined, odds("r", k), normalised("r", k)):
         probabilities = f"transform({probabilities}, r -> {step})"
-    return with_records(resolve(requests, models), project).selectExpr(
+    return with_records(resolved, project).selectExpr(
         "* EXCEPT (model, records)",
         f"""CASE {_MODEL_STATUS} WHEN {_all_complete(project)} THEN 'scored'
                  ELSE 'bad_payload' END AS status""",
@@ -99,21 +114,27 @@ def answer_records(requests: DataFrame, models: Lookup, project: Project) -> Dat
 
 
 def answer_with(
-    requests: DataFrame, score: Callable[[DataFrame], DataFrame], project: Project
+    requests: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    project: Project,
+    for_scoring: Sequence[str] = (),
 ) -> DataFrame:
-    """Like :func:`answer_records`, for requests that all go to one model of any type.
+    """Like :func:`answer_records`, with any function that scores rows, such as one model's.
 
-    The records are scored as rows and gathered again, which takes a shuffle.
+    The records are scored as rows and gathered again, which takes a shuffle. The columns named in
+    ``for_scoring`` go to the function with every record, and are left out of the result.
     """
     checked = with_records(requests, project).selectExpr(
         "* EXCEPT (records)", f"IF({_all_complete(project)}, records, NULL) AS records"
     )
+    kept = (quoted(name) for name in requests.columns if name not in for_scoring)
     rows = checked.selectExpr(
         "request_id",
-        f"{struct_of(map(quoted, requests.columns))} AS request",
+        *for_scoring,
+        f"{struct_of(kept)} AS request",
         "posexplode_outer(records) AS (record_no, record)",
     ).selectExpr(
-        "request_id", "record_no", "record.*", "IF(record_no > 0, NULL, request) AS request"
+        "* EXCEPT (request, record)", "record.*", "IF(record_no > 0, NULL, request) AS request"
     )
     shares = array_of(quoted(f"prob_{name}") for name in project.classes)
     answers = f"collect_list(struct(record_no, prediction, {shares} AS shares))"
@@ -147,6 +168,7 @@ def responses(answered: DataFrame, project: Project) -> DataFrame:
         "model_name",
         "resolved_version AS model_version",
         "model_alias",
+        *({"model_type"} & set(answered.columns)),
         f"{literal(project.classes)} AS class_names",
         f"transform(probabilities, (p, i) -> {record}) AS records",
     )
@@ -164,11 +186,5 @@ def answer_vectors(requests: DataFrame, models: Lookup, project: Project) -> Dat
 
 
 def _all_complete(project: Project) -> str:
-    complete = " AND ".join(f"r.{quoted(name)} IS NOT NULL" for name in project.measurements)
+    complete = all_finite(f"r.{quoted(name)}" for name in project.measurements)
     return f"forall(records, r -> {complete})"
-
-
-def _number(variant: str) -> str:
-    """The value of a JSON number; null for any other type, even text that spells a number."""
-    is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"IF({is_number}, try_cast({variant} AS DOUBLE), NULL)"

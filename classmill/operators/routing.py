@@ -1,7 +1,8 @@
 """Scoring each row with the registered model that it names, for all models in one job.
 
 Models are joined onto the rows that they score. None is collected, and the plan is the same for two
-models or two million.
+models or two million. Where a function is given ``nodes``, its saved models may be of all types, as
+:func:`classmill.operators.tree_tables.mixed` puts them together.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from classmill.frames import fence
 from classmill.functions.sql import quoted
-from classmill.operators import metrics, model_columns, registry
+from classmill.operators import metrics, model_columns, registry, tree_tables
 from classmill.operators.gate import with_quality_checks
 from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
-from classmill.operators.ordered import as_of_join
+from classmill.operators.ordered import as_of_lookup
 from classmill.operators.quality import MEDIAN_ACCURACY, complete_rows, usable_rows
 from classmill.project import Project
+from classmill.sources.storage import materialize
 
 
 def production_models(events: DataFrame, saved_models: DataFrame, project: Project) -> DataFrame:
@@ -26,17 +28,21 @@ def production_models(events: DataFrame, saved_models: DataFrame, project: Proje
     return loaded.selectExpr(*registry.VERSION_KEY, "model")
 
 
-def loadable(models: DataFrame, *, pin: bool = False) -> Lookup:
+def loadable(models: DataFrame) -> Lookup:
     """The loadable ones of :func:`production_models`, ready for :func:`score_traffic`."""
-    return Lookup(models.where("model IS NOT NULL"), ["model_name"], pin=pin)
+    return Lookup(models.where("model IS NOT NULL"), ["model_name"])
 
 
-def score_traffic(rows: DataFrame, models: Lookup, project: Project) -> DataFrame:
+def score_traffic(
+    rows: DataFrame, models: Lookup, project: Project, nodes: DataFrame | None = None
+) -> DataFrame:
     """Score the complete rows that have one of the models, and drop the others."""
-    return model_columns.score(models.join(complete_rows(rows, project), "inner"), project)
+    return tree_tables.score(models.join(complete_rows(rows, project), "inner"), project, nodes)
 
 
-def route(rows: DataFrame, models: DataFrame, project: Project) -> DataFrame:
+def route(
+    rows: DataFrame, models: DataFrame, project: Project, nodes: DataFrame | None = None
+) -> DataFrame:
     """Score rows by their ``model_name``, and give each a ``status`` that says why if it is not."""
     joined = Lookup(models, ["model_name"]).join(rows)
     checked = joined.selectExpr(
@@ -46,30 +52,36 @@ def route(rows: DataFrame, models: DataFrame, project: Project) -> DataFrame:
                  WHEN {project.is_complete} THEN 'scored' ELSE 'incomplete' END AS status""",
         f"IF({project.is_complete}, model, NULL) AS model",
     )
-    return model_columns.score(checked, project)
+    return tree_tables.score(checked, project, nodes)
 
 
 def replay(
-    rows: DataFrame, time: str, events: DataFrame, saved_models: DataFrame, project: Project
+    rows: DataFrame,
+    time: str,
+    events: DataFrame,
+    saved_models: DataFrame,
+    project: Project,
+    nodes: DataFrame | None = None,
 ) -> DataFrame:
     """Score complete rows with the version of their model that was in production at ``time``."""
     promoted = registry.promotions(events).where("stage = 'production' AND outcome = 'accepted'")
     order = registry.EVENT_ORDER
-    moves = promoted.selectExpr("model_name", *order, "target_version", "run_id")
-    served = as_of_join(complete_rows(rows, project), moves, ["model_name"], time, order, "move")
-    served = served.selectExpr(
-        "* EXCEPT (move)", "move.target_version AS model_version", "move.run_id AS run_id"
-    )
-    models = model_columns.packed(saved_models.join(moves, "run_id", "left_semi"), project)
-    return model_columns.score(Lookup(models, ["run_id"]).join(served), project)
+    moves = promoted.join(model_columns.packed(saved_models, project), "run_id", "left")
+    moves = moves.selectExpr("model_name", *order, "target_version AS model_version", "model")
+    served = as_of_lookup(complete_rows(rows, project), moves, ["model_name"], time, order)
+    return tree_tables.score(served, project, nodes)
 
 
 def compare_stages(
-    rows: DataFrame, events: DataFrame, saved_models: DataFrame, project: Project
+    rows: DataFrame,
+    events: DataFrame,
+    saved_models: DataFrame,
+    project: Project,
+    nodes: DataFrame | None = None,
 ) -> DataFrame:
     """How far each model's staging and production versions disagree on that model's rows."""
     holders = registry.alias_holders(events)
-    pairs = holders.where("staging.model_version <> production.model_version")
+    pairs = materialize(holders.where("staging.model_version <> production.model_version"), "pairs")
     packed = model_columns.packed(saved_models, project)
     scored = complete_rows(rows, project).select("model_name", *map(quoted, project.measurements))
     for stage in registry.STAGES:
@@ -78,7 +90,7 @@ def compare_stages(
         joined = Lookup(models, ["model_name"]).join(scored, "inner")
         results = (f"{name} AS {stage}_{name}" for name in ("version", "prediction", "confidence"))
         kept = map(quoted, scored.columns)
-        scored = fence(model_columns.score(joined, project).selectExpr(*kept, *results))
+        scored = fence(tree_tables.score(joined, project, nodes).selectExpr(*kept, *results))
     return aggregate(
         scored,
         ["model_name", "staging_version", "production_version"],

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,15 @@ class Preprocessor:
         """A copy fitted to the non-null values of each feature in ``rows``."""
         return self.with_statistics(SCALING_METHODS[self.method](self.features.select(rows)))
 
+    def fit_subsets(self, rows: DataFrame, conditions: Sequence[str]) -> list[Preprocessor]:
+        """For each SQL condition, a copy fitted to the rows that meet it; all in the same pass."""
+        require_columns(rows, self.features.source_columns)
+        features = self.features.expressions()
+        masked = [f"IF({condition}, {x}, NULL)" for condition in conditions for x in features]
+        values = rows.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(masked)))
+        statistics = SCALING_METHODS[self.method](values)
+        return [self.with_statistics(own) for own in batched(statistics, len(features))]
+
     def with_statistics(self, statistics: Statistics) -> Preprocessor:
         """A copy with a center and scale per feature. A scale of zero is replaced by 1."""
         centers = tuple(center or 0.0 for center, _ in statistics)

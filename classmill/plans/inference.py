@@ -126,13 +126,21 @@ def unpack_payloads(calls: DataFrame, project: Project, quarantine_path: str) ->
 
 
 def answer_requests(
-    calls: DataFrame, models: Lookup, project: Project, responses_path: str, quarantine_path: str
+    calls: DataFrame,
+    models: Lookup,
+    project: Project,
+    responses_path: str,
+    quarantine_path: str,
+    nodes: DataFrame | None = None,
 ) -> DataFrame:
-    """Write a JSON response per answered request and return them; quarantine failed requests."""
+    """Write a JSON response per answered request and return them; quarantine failed requests.
+
+    ``nodes`` holds the trees of those models that have any.
+    """
     spark = calls.sparkSession
     require_replaceable(spark, responses_path)
-    distinct = calls.drop("feature_vector").distinct()
-    with cached(requests.answer_records(distinct, models, project)) as answered:
+    distinct = calls.drop("feature_vector").dropDuplicates(["request_id"])
+    with cached(requests.answer_records(distinct, models, project, nodes)) as answered:
         responses = requests.responses(answered, project)
         failed = answered.where("status <> 'scored'")
         failed = failed.selectExpr(*distinct.columns, f"status AS {PROBLEM}")

@@ -19,6 +19,8 @@ from classmill.tracking.registry_log import RegistryLog
 UPLOAD_SCHEMA = """plant_tag STRING, sepal_length DOUBLE, sepal_width DOUBLE, petal_length DOUBLE,
                    petal_width DOUBLE, remark STRING"""
 
+SAVED_MODEL_TABLES = ("saved_models", "saved_tree_models", "saved_tree_nodes")
+
 # The moment that divides the two phases of the queries that replay a change of model.
 CUTOVER = datetime(2025, 10, 1)
 

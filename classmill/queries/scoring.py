@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from classmill.functions.sql import literal
 from classmill.models.classifier import Classifier
-from classmill.operators import requests, routing
+from classmill.operators import requests, routing, tree_tables
+from classmill.operators.scores import score_columns
 from classmill.plans import inference
 from classmill.plans.rescoring import ScoredTable
 from classmill.project import FLORA
@@ -80,6 +81,18 @@ def score_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_routed_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each reading with the production version it asks for: forest, boosted or linear."""
+    linear, trees, nodes = (load(spark, data_dir, name) for name in inputs.SAVED_MODEL_TABLES)
+    events = load(spark, data_dir, "mixed_registry_events")
+    models = routing.production_models(events, tree_tables.mixed(linear, trees), FLORA)
+    readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL)
+    routed = routing.route(readings, models.selectExpr("*", "model.model_type"), FLORA, nodes)
+    identity = ("model_name AS target_model", "model_version", "model_type")
+    scores = score_columns(FLORA.classes, FLORA.label_name)
+    return routed.selectExpr("reading_id", *identity, "status", *scores)
+
+
 def score_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For an audit, score each reading with the version that was in production on its arrival."""
     readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL, "received_at")

@@ -149,3 +149,36 @@ SCORE_SAVED_FOREST = f"""
 SCORE_SAVED_BOOSTING = f"""
     SELECT reading_id, {SCORE_COLUMNS}
     FROM {softmax_scores(_leaf_totals("boosted", "sum", "margins"))}"""
+
+SCORE_ROUTED_TREES = f"""
+    WITH RECURSIVE {REGISTRY.replace("registry_events", "mixed_registry_events")},
+    models AS (
+        FROM (SELECT *, 'logistic_regression' AS model_type FROM saved_models
+              UNION ALL BY NAME SELECT * FROM saved_tree_models)),
+    routed AS (
+        SELECT * FROM (SELECT DISTINCT *, target_model AS model_name FROM readings)
+        LEFT JOIN production USING (model_name) LEFT JOIN models USING (run_id)),
+    scaled AS MATERIALIZED {linear_scores("SELECT * FROM routed")},
+    walk AS (
+        SELECT reading_id, run_id, z, tree_no, node_no
+        FROM scaled JOIN saved_tree_nodes USING (run_id)
+        WHERE node_no = 0 AND list_count(z) = len(z)
+        UNION ALL
+        SELECT reading_id, run_id, z, tree_no,
+               if(z[split_slot + 1] <= threshold, left_node, right_node)
+        FROM walk JOIN saved_tree_nodes USING (run_id, tree_no, node_no) WHERE split_slot >= 0),
+    leaves AS (
+        SELECT reading_id, [{each("avg(leaf_values[{0}])", (1, 2, 3))}] AS means,
+               [{each("sum(leaf_values[{0}])", (1, 2, 3))}] AS sums
+        FROM walk JOIN saved_tree_nodes USING (run_id, tree_no, node_no) GROUP BY reading_id),
+    weighed AS (SELECT *, [exp(m - list_max(sums)) FOR m IN sums] AS weights FROM leaves),
+    answers AS (
+        SELECT reading_id, target_model, model_version, model_type,
+               CASE WHEN model_version IS NULL THEN 'no_version'
+                    WHEN model_type IS NULL THEN 'not_loadable'
+                    WHEN {COMPLETE} THEN 'scored' ELSE 'incomplete' END AS status,
+               CASE model_type WHEN 'random_forest' THEN means
+                    WHEN 'gradient_boosting' THEN [w / list_sum(weights) FOR w IN weights]
+                    ELSE p END AS p
+        FROM scaled LEFT JOIN weighed USING (reading_id))
+    SELECT * EXCLUDE (p) FROM {scores("SELECT * FROM answers")}"""

@@ -17,6 +17,16 @@ SAVED_MODELS = """
     scales ARRAY<DOUBLE>, coefficients ARRAY<ARRAY<DOUBLE>>, intercepts ARRAY<DOUBLE>,
     signature STRING, input_example STRING"""
 
+SAVED_TREE_MODELS = """
+    run_id STRING, model_type STRING, feature_group STRING, scaling_method STRING,
+    centers ARRAY<DOUBLE>, scales ARRAY<DOUBLE>"""
+
+NODE_FIELDS = """
+    tree_no INT, node_no INT, split_slot INT, threshold DOUBLE, left_node INT, right_node INT,
+    leaf_values ARRAY<DOUBLE>"""
+
+SAVED_TREE_NODES = f"run_id STRING, {NODE_FIELDS}"
+
 REGISTRY_EVENTS = """
     seq BIGINT, event_time TIMESTAMP_NTZ, model_name STRING, event_kind STRING,
     target_version BIGINT, run_id STRING, source_uri STRING, description STRING,
@@ -42,7 +52,10 @@ BY_TABLE = {
     "run_metrics": RUN_METRICS,
     "run_predictions": RUN_PREDICTIONS,
     "saved_models": SAVED_MODELS,
+    "saved_tree_models": SAVED_TREE_MODELS,
+    "saved_tree_nodes": SAVED_TREE_NODES,
     "registry_events": REGISTRY_EVENTS,
+    "mixed_registry_events": REGISTRY_EVENTS,
     "score_requests": SCORE_REQUESTS,
     "feature_specs": FEATURE_SPECS,
     "tree_nodes": TREE_NODES,

@@ -17,7 +17,7 @@ from classmill.functions.naming import selector
 from classmill.functions.sql import array_of, literal
 from classmill.models.classifier import Classifier
 from classmill.models.linear import LinearModel
-from classmill.operators import registry
+from classmill.operators import registry, tree_tables
 from classmill.operators.grouping import latest
 from classmill.operators.quality import complete_rows
 from classmill.operators.scores import with_probabilities, with_scores
@@ -28,6 +28,7 @@ from classmill.sources.storage import glob, write_document
 logger = logging.getLogger(__name__)
 
 _LINEAR_ROW = "linear_row.json"
+_TREE_ROW = "tree_row.json"
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class PinnedModel:
 
 
 class ModelStore:
-    """Models by run id, from a folder that training jobs write and a table of linear models."""
+    """Models by run id, from a folder that training jobs write and from tables of saved ones."""
 
     def __init__(
         self,
@@ -71,31 +72,36 @@ class ModelStore:
         project: Project,
         folder: str | None = None,
         saved_models: DataFrame | None = None,
+        saved_trees: DataFrame | None = None,
+        saved_nodes: DataFrame | None = None,
     ):
         self.spark = spark
         self.project = project
         self.folder = folder
         self.saved_models = saved_models
+        self.saved_trees = saved_trees
+        self.saved_nodes = saved_nodes
 
     def save(self, run_id: str, classifier: Classifier) -> None:
         """Save a run's model. If the run is restarted, its last attempt counts."""
         attempt = f"{len(self._attempts(run_id)):04d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._run_folder(run_id)}/{attempt}"
         classifier.save(self.spark, path)
-        in_catalog = classifier.preprocessor.features.group in self.project.catalog.groups
-        if in_catalog and isinstance(classifier.estimator, LinearModel):
-            write_document(self.spark, f"{path}/{_LINEAR_ROW}", classifier.to_saved_row(run_id))
+        if classifier.preprocessor.features.group in self.project.catalog.groups:
+            name = _LINEAR_ROW if isinstance(classifier.estimator, LinearModel) else _TREE_ROW
+            write_document(self.spark, f"{path}/{name}", classifier.to_saved_row(run_id))
 
     def linear_models(self) -> DataFrame:
         """All linear models as one table shaped like ``schemas.SAVED_MODELS``."""
-        table, pattern = self.saved_models, f"*/*/{_LINEAR_ROW}"
-        if table is None:
-            table = local_frame(self.spark, [], schemas.SAVED_MODELS)
-        if self.folder and any(glob(self.spark, self.folder, pattern)):
-            attempts = self.spark.read.json(f"{self.folder}/{pattern}", schemas.SAVED_MODELS)
-            located = attempts.selectExpr("*", "_metadata.file_path")
-            table = table.unionByName(latest(located, ["run_id"], ["file_path"]).drop("file_path"))
-        return table
+        return _with_given(self._own_rows(_LINEAR_ROW, schemas.SAVED_MODELS), self.saved_models)
+
+    def all_models(self) -> tuple[DataFrame, DataFrame]:
+        """The models of all types as one table, and the nodes of those that have trees."""
+        layout = f"{schemas.SAVED_TREE_MODELS}, nodes ARRAY<STRUCT<{schemas.NODE_FIELDS}>>"
+        own = self._own_rows(_TREE_ROW, layout)
+        trees = _with_given(own.drop("nodes"), self.saved_trees)
+        nodes = _with_given(own.selectExpr("run_id", "inline(nodes)"), self.saved_nodes)
+        return tree_tables.mixed(self.linear_models(), trees), nodes
 
     def load(self, run_id: str | None) -> Classifier | None:
         """A run's model, or None if it has none that can be read."""
@@ -110,6 +116,9 @@ class ModelStore:
         if self.saved_models is not None:
             for saved in self.saved_models.where(f"run_id = {literal(run_id)}").take(1):
                 return Classifier.from_saved_row(saved, self.project)
+        if self.saved_trees is not None:
+            for saved in self.saved_trees.where(f"run_id = {literal(run_id)}").take(1):
+                return Classifier.from_saved_trees(saved, self.saved_nodes, self.project)
         return None
 
     def of_run(self, run_id: str) -> PinnedModel:
@@ -151,9 +160,21 @@ class ModelStore:
             models.append(PinnedModel(self.project, name, number, alias, run_id, self.load(run_id)))
         return models
 
+    def _own_rows(self, name: str, schema: str) -> DataFrame:
+        """The row that each run's last attempt saved under a name."""
+        if not (self.folder and any(glob(self.spark, self.folder, f"*/*/{name}"))):
+            return local_frame(self.spark, [], schema)
+        attempts = self.spark.read.json(f"{self.folder}/*/*/{name}", schema)
+        located = attempts.selectExpr("*", "_metadata.file_path")
+        return latest(located, ["run_id"], ["file_path"]).drop("file_path")
+
     def _run_folder(self, run_id: str) -> str:
         return f"{self.folder}/run-{quote(run_id, safe='')}"
 
     def _attempts(self, run_id: str) -> list[str]:
         found = glob(self.spark, self._run_folder(run_id), "*/model.json")
         return [path.removesuffix("/model.json") for path in found]
+
+
+def _with_given(own: DataFrame, given: DataFrame | None) -> DataFrame:
+    return own if given is None else given.unionByName(own)

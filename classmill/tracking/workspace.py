@@ -14,7 +14,7 @@ from classmill.tracking.run_log import RunLog
 
 
 class Workspace:
-    """The stores in ``folder``. ``saved_models`` adds linear models that were fitted elsewhere."""
+    """The stores in ``folder``. The ``saved`` tables add models that were fitted elsewhere."""
 
     def __init__(
         self,
@@ -22,6 +22,8 @@ class Workspace:
         folder: str,
         project: Project,
         saved_models: DataFrame | None = None,
+        saved_trees: DataFrame | None = None,
+        saved_nodes: DataFrame | None = None,
     ):
         self.spark = spark
         self.project = project
@@ -30,7 +32,8 @@ class Workspace:
         self.runs = RunLog(spark, self.folder)
         self.registry = RegistryLog(spark, f"{self.folder}/registry_events")
         self.artifacts = ArtifactStore(spark, f"{self.folder}/artifacts")
-        self.models = ModelStore(spark, project, f"{self.folder}/models", saved_models)
+        saved = saved_models, saved_trees, saved_nodes
+        self.models = ModelStore(spark, project, f"{self.folder}/models", *saved)
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, project: Project) -> Workspace:
