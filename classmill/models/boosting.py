@@ -1,142 +1,126 @@
-"""Multiclass gradient boosting with early stopping, on rows that are pre-aggregated into cells.
+"""Multiclass gradient boosting: Spark ML boosts each class against the rest, side by side.
 
-Spark ML boosts only two classes, and cannot wait out a plateau. Here Spark reduces all rows to
-counts per cell, and then sums the histograms for each level of trees in one pass over the cells.
-Only if the cells are counted to be few does one task keep them in memory for all rounds. Both ways
-grow the same trees, and neither involves chance.
+A class's margin is half its log odds against the rest, and probabilities are the softmax of the
+margins. For two classes, that is exactly the probability that Spark ML gives.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import batched, chain
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
-from classmill.functions.sql import literal
-from classmill.models.binning import Binning
-from classmill.models.examples import ClassWeight, Examples
-from classmill.models.histograms import Cells, Grower, Level, Round, StoppingRule
-from classmill.models.partial_sums import as_array, sum_over
-from classmill.models.trees import Node, TreeEnsemble
-from classmill.operators.grouping import aggregate
-from classmill.sources.storage import materialize
+from classmill.frames import cached
+from classmill.functions.sql import array_of
+from classmill.models import spark_trees
+from classmill.models.examples import ClassWeight, Examples, as_instances
+from classmill.models.newton import log_softmax
+from classmill.models.partial_sums import sum_over
+from classmill.models.spark_trees import DEEPEST_TREE, MaxFeatures, features_per_split
+from classmill.models.trees import LeafFinder, Node, TreeEnsemble
+from classmill.session import map_concurrently
+from classmill.sources.storage import shared_folder
 
-MAX_CELLS_IN_ONE_TASK = 1 << 20
-ROUNDS_PER_CHECKPOINT = 10
-DEEPEST_TREE = 10
+# Every level of every tree is a pass with little work per row, so tasks are kept large.
+BREAK_EVEN_ROWS = 25_000
 
-# The share that a class without training rows starts from.
-_SMALLEST_PRIOR = 1e-12
+
+@dataclass(frozen=True)
+class StoppingRule:
+    """Stop after ``patience`` rounds in a row that gain no more than ``min_delta``."""
+
+    patience: int = 10
+    min_delta: float = 0.001
+
+    def improvements(self, losses: Sequence[float]) -> list[bool]:
+        """Whether each round improved on the last improved one."""
+        flags, best = [], np.inf
+        for loss in losses:
+            flags.append(bool(best - loss > self.min_delta))
+            best = loss if flags[-1] else best
+        return flags
+
+    def kept_rounds(self, losses: Sequence[float]) -> int:
+        """The number of the last improved round."""
+        return len(losses) - self.improvements(losses)[::-1].index(True)
+
+    def is_met(self, losses: Sequence[float]) -> bool:
+        return len(losses) - self.kept_rounds(losses) >= self.patience
 
 
 @dataclass(frozen=True)
 class Boosting:
+    """Each tree sees the share ``subsample`` of the rows. ``min_samples_leaf`` counts rows."""
+
     n_estimators: int = 100
-    max_depth: int = 3
+    max_depth: int | None = 3
     learning_rate: float = 0.1
     min_samples_leaf: int = 1
+    subsample: float = 1.0
+    max_features: MaxFeatures = None
     max_bins: int = 32
     class_weight: ClassWeight = None
-
-    def __post_init__(self):
-        if self.max_depth not in range(1, DEEPEST_TREE + 1):
-            raise ValueError(f"boosted trees have a depth of 1 to {DEEPEST_TREE}")
+    random_state: int = 42
 
     def fit(self, examples: Examples) -> TreeEnsemble:
-        return self.fit_watching(examples, None, None)[0]
+        spark, k = examples.rows.sparkSession, examples.n_classes
+        # Spark ML cuts its lineage every few trees, once the session knows where to.
+        shared_folder(spark)
+        with cached(spark_trees.laid_out(examples, self.class_weight, BREAK_EVEN_ROWS)) as rows:
+            by_class = map_concurrently(spark, lambda c: self._boost(rows, examples, c), range(k))
+        return TreeEnsemble(list(chain(*zip(*by_class))), "softmax", len(examples.inputs), k)
 
     def fit_watching(
-        self, examples: Examples, validation: DataFrame | None, rule: StoppingRule | None
+        self, examples: Examples, validation: DataFrame, rule: StoppingRule
     ) -> tuple[TreeEnsemble, list[float]]:
-        """Boost until the rule is met on rows like the examples', which shape no tree.
+        """The model as of the last improved round, and the loss after each round until the stop.
 
-        Returns the model as of the last improved round, and the mean log loss after each round.
+        ``validation`` has rows like the examples', which shape no tree. Spark ML cannot wait out a
+        plateau, so all rounds are grown, and those after the stop are thrown away.
         """
-        binning = Binning.fit(examples, self.max_bins)
-        weights, k = examples.class_weights(self.class_weight), examples.n_classes
-        totals = np.array([weights[code] * examples.counts.get(code, 0) for code in range(k)])
-        priors = np.log(np.maximum(totals / totals.sum(), _SMALLEST_PRIOR)).tolist()
-
-        rows = examples.rows.selectExpr("*", "FALSE AS held")
-        if rule:
-            rows = rows.unionByName(validation.selectExpr("*", "TRUE AS held"))
-        cells = materialize(_count_cells(rows, binning, weights, priors), "cells")
-        settings = (self.n_estimators, self.max_depth, self.learning_rate, self.min_samples_leaf)
-        grower = Grower(*settings, binning.thresholds, rule)
-        if cells.count() > MAX_CELLS_IN_ONE_TASK:
-            trees, losses = grower.grow(_SpreadCells(cells, k, self.max_bins))
-        else:
-            trees, losses = _grow_in_one_task(grower, cells, k, self.max_bins)
-        start = [Node(0, values=priors)]
-        return TreeEnsemble([start, *trees], "softmax", len(examples.inputs), k), losses
-
-
-def _count_cells(
-    rows: DataFrame, binning: Binning, weights: list[float], priors: list[float]
-) -> DataFrame:
-    """The columns that :class:`Cells` takes."""
-    own = (f"count_if(label = {k} AND NOT held) * {literal(w)}" for k, w in enumerate(weights))
-    return aggregate(
-        binning.apply(rows),
-        binning.columns,
-        *(f"{sql} AS own{k}" for k, sql in enumerate(own)),
-        *(f"count_if(label = {k} AND held) AS held{k}" for k in range(len(weights))),
-        *(f"{literal(prior)} AS margin{k}" for k, prior in enumerate(priors)),
-    )
-
-
-def _grow_in_one_task(grower: Grower, cells: DataFrame, n_classes: int, n_bins: int) -> list:
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = np.hstack([as_array(batch.columns) for batch in batches])
-        result = grower.grow(Cells(columns, n_classes, n_bins))
-        yield pa.record_batch({"result": [json.dumps(result)]})
-
-    bins = cells.columns[: len(grower.thresholds)]
-    gathered = cells.coalesce(1).sortWithinPartitions(*bins)
-    return json.loads(gathered.mapInArrow(grow, "result STRING").collect()[0].result)
-
-
-class _SpreadCells:
-    """Cells in a table. Their margins are stored every few rounds, and tasks replay the rest."""
-
-    def __init__(self, table: DataFrame, n_classes: int, n_bins: int):
-        self.table, self.n_classes, self.n_bins = table, n_classes, n_bins
-        self.recent: list[Round] = []
-
-    def histograms(self, levels: list[Level]) -> np.ndarray:
-        current = self._replay()
-        sums = sum_over(self.table, lambda columns: current(columns).histograms(levels))
-        return sums.reshape(3, self.n_classes, 2 ** len(levels), -1, self.n_bins)
-
-    def add(self, grown: Round) -> None:
-        self.recent.append(grown)
-        if len(self.recent) < ROUNDS_PER_CHECKPOINT:
-            return
-        current, names = self._replay(), self.table.columns
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                margins = current(as_array(batch.columns)).margins
-                yield pa.record_batch([*batch.columns[: -len(margins)], *margins], names)
-
-        self.table = materialize(self.table.mapInArrow(update, self.table.schema), "cells")
-        self.recent = []
-
-    def validation_loss(self) -> np.ndarray:
-        current = self._replay()
-        return sum_over(self.table, lambda columns: current(columns).validation_loss())
-
-    def _replay(self) -> Callable[[np.ndarray], Cells]:
-        n_classes, n_bins, recent = self.n_classes, self.n_bins, list(self.recent)
-
-        def current(columns: np.ndarray) -> Cells:
-            cells = Cells(columns, n_classes, n_bins)
-            for grown in recent:
-                cells.add(grown)
-            return cells
-
-        return current
+        model = self.fit(examples)
+        losses = _loss_by_round(model, validation.select("label", *examples.inputs))
+        stop = next((n for n in range(1, len(losses)) if rule.is_met(losses[:n])), len(losses))
+        kept = rule.kept_rounds(losses[:stop]) * model.n_classes
+        return replace(model, trees=model.trees[:kept]), losses[:stop]
+
+    def _boost(self, rows: DataFrame, examples: Examples, code: int) -> list[list[Node]]:
+        model = GBTClassifier(
+            maxIter=self.n_estimators,
+            maxDepth=DEEPEST_TREE if self.max_depth is None else self.max_depth,
+            stepSize=self.learning_rate,
+            minInstancesPerNode=self.min_samples_leaf,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy=features_per_split(self.max_features, len(examples.inputs)),
+            maxBins=self.max_bins,
+            weightCol="weight",
+            seed=self.random_state,
+        ).fit(as_instances(rows, array_of(examples.inputs), f"label = {code}", 2, "weight"))
+        steps = np.outer(model.treeWeights, np.arange(examples.n_classes) == code)
+
+        def margins(tree: int, node: dict) -> list[float]:
+            return (steps[tree] * node["prediction"]).tolist()
+
+        return spark_trees.export_trees(rows.sparkSession, model, margins, itemgetter(0))
+
+
+def _loss_by_round(model: TreeEnsemble, rows: DataFrame) -> list[float]:
+    """The mean log loss after each round, in one pass over rows of a label and the inputs."""
+    k = model.n_classes
+    finders = [LeafFinder(trees, model.n_features, k) for trees in batched(model.trees, k)]
+
+    def count_and_losses(columns: np.ndarray) -> np.ndarray:
+        labels, points = columns[0].astype(np.intp), columns[1:].T
+        margins, sums = np.zeros((k, len(labels))), [len(labels)]
+        for finder in finders:
+            margins += finder.totals(points)[:, :k].T
+            sums.append(-log_softmax(margins)[labels, np.arange(len(labels))].sum())
+        return np.array(sums)
+
+    totals = sum_over(rows, count_and_losses)
+    return (totals[1:] / totals[0]).tolist()

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.frames import hash_sample
+from classmill.functions.classes import is_known_class
 from classmill.functions.numeric import all_finite
-from classmill.functions.sql import literal, quoted
+from classmill.functions.sql import array_of, literal, quoted
 from classmill.models.partial_sums import as_array
-from classmill.operators.quality import balanced_weights, class_counts
+from classmill.operators.grouping import aggregate
+from classmill.operators.quality import balanced_weights
 from classmill.operators.scaling import Preprocessor
 from classmill.project import Project
 from classmill.session import run_concurrently
@@ -57,34 +59,51 @@ class Examples:
         return sum(class_weights[code] * n for code, n in self.counts.items())
 
 
-def prepare_examples(
-    rows: DataFrame, project: Project, preprocessors: Sequence[Preprocessor]
-) -> dict[Preprocessor, Examples]:
-    """Fit each preprocessor to usable rows; those of one scaling method in the same pass.
+def prepare_examples(rows: DataFrame, project: Project, preprocessor: Preprocessor) -> Examples:
+    """Fit a preprocessor to usable rows. A row with an undefined feature is not learned from."""
+    return prepare_subsets(rows, project, [(preprocessor, "TRUE")])[0]
 
-    A row with an undefined feature is not learned from.
+
+def prepare_subsets(
+    rows: DataFrame, project: Project, wanted: Sequence[tuple[Preprocessor, str]]
+) -> list[Examples]:
+    """:func:`prepare_examples` for several preprocessors, each on the rows that meet a condition.
+
+    One pass counts the classes of all of them, and one per scaling method fits all its scalers.
     """
-    feature_sets = list(dict.fromkeys(own.features for own in preprocessors))
-    methods = list(dict.fromkeys(own.method for own in preprocessors))
-    names = dict.fromkeys(name for features in feature_sets for name in features.names)
-    all_features = project.catalog.pick(list(names))
-    defined = (rows.where(all_finite(features.expressions())) for features in feature_sets)
-    results = run_concurrently(
+    conditions = list(dict.fromkeys(condition for _, condition in wanted))
+    methods = list(dict.fromkeys(own.method for own, _ in wanted))
+    names = dict.fromkeys(name for own, _ in wanted for name in own.features.names)
+    scalers = [Preprocessor(project.catalog.pick(list(names)), method) for method in methods]
+    learnable = [f"{cond} AND {all_finite(own.features.expressions())}" for own, cond in wanted]
+    counts, *fitted = run_concurrently(
         rows.sparkSession,
-        *(partial(Preprocessor(all_features, method).fit, rows) for method in methods),
-        *(partial(class_counts, own, project) for own in defined),
+        partial(_class_counts, rows, project, list(dict.fromkeys(learnable))),
+        *(partial(scaler.fit_subsets, rows, conditions) for scaler in scalers),
     )
-    scalers, counts = dict(zip(methods, results)), dict(zip(feature_sets, results[len(methods) :]))
     if any(len(own) < 2 for own in counts.values()):
         raise ValueError("training needs rows of at least two classes")
 
-    def examples(wanted: Preprocessor) -> Examples:
-        fitted = scalers[wanted.method].narrowed(wanted.features).rounded(SCALER_DIGITS)
-        scaled = scale_rows(rows, project, fitted)
+    prepared = []
+    for (own, condition), used in zip(wanted, learnable):
+        scaler = fitted[methods.index(own.method)][conditions.index(condition)]
+        scaler = scaler.narrowed(own.features).rounded(SCALER_DIGITS)
+        scaled = scale_rows(rows.where(condition), project, scaler)
         inputs = tuple(scaled.columns[2:])
-        return Examples(scaled, inputs, fitted, counts[wanted.features], len(project.classes))
-
-    return {wanted: examples(wanted) for wanted in dict.fromkeys(preprocessors)}
+        prepared.append(Examples(scaled, inputs, scaler, counts[used], len(project.classes)))
+    return prepared
+
+
+def _class_counts(
+    rows: DataFrame, project: Project, conditions: Sequence[str]
+) -> dict[str, dict[int, int]]:
+    known = rows.where(is_known_class(quoted(project.label), project.classes))
+    counts = array_of(f"count_if({condition})" for condition in conditions)
+    by_class = sorted(aggregate(known, [quoted(project.label)], counts).collect())
+    return {
+        condition: {int(code): own[place] for code, own in by_class if own[place]}
+        for place, condition in enumerate(conditions)
+    }
 
 
 def scale_rows(rows: DataFrame, project: Project, preprocessor: Preprocessor) -> DataFrame:

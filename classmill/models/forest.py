@@ -1,99 +1,71 @@
-"""Random forests, grown by Spark ML on rows that are pre-aggregated into weighted cells."""
+"""Random forests, grown by Spark ML on one instance per training row."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
 
-from classmill.frames import cached, collect_at_most
+from classmill.frames import cached
 from classmill.functions.sql import array_of
-from classmill.models.binning import Binning
-from classmill.models.examples import (
-    ClassWeight,
-    Examples,
-    as_instances,
-    tasks_for,
-    weight_of_label,
-)
-from classmill.models.trees import MAX_NODES, Node, TreeEnsemble
-from classmill.operators.grouping import aggregate
-from classmill.sources.storage import work_folder
+from classmill.models import spark_trees
+from classmill.models.examples import ClassWeight, Examples, as_instances
+from classmill.models.spark_trees import DEEPEST_TREE, MaxFeatures, features_per_split
+from classmill.models.trees import TreeEnsemble
 
-# Each tree resamples the cells. Heavy cells are divided so that there are at least this many units
-# to draw from, and a table with fewer rows is resampled row by row.
-BOOTSTRAP_UNITS = 10_000
-
-BREAK_EVEN_CELLS = 2_000
-DEEPEST_TREE = 30
+BREAK_EVEN_ROWS = 1_500
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Each split weighs ``max_features`` features: by default the square root of their number."""
+    """Each tree draws ``max_samples`` rows, a count or a share; by default as many as there are.
+
+    Both minimums count the rows that a tree has drawn, whatever their class weight.
+    """
 
     n_estimators: int = 100
+    criterion: str = "gini"
     max_depth: int | None = 5
+    min_samples_split: int = 2
     min_samples_leaf: int = 1
-    max_features: int | None = None
+    min_weight_fraction_leaf: float = 0.0
+    max_features: MaxFeatures = "sqrt"
+    bootstrap: bool = True
+    max_samples: int | float | None = None
     max_bins: int = 32
     class_weight: ClassWeight = "balanced"
     random_state: int = 42
 
+    def __post_init__(self):
+        if self.criterion not in ("gini", "entropy", "log_loss"):
+            raise ValueError(f"unknown criterion {self.criterion!r}")
+
     def fit(self, examples: Examples) -> TreeEnsemble:
-        binning, k = Binning.fit(examples, self.max_bins), examples.n_classes
-        bins, order = array_of(binning.columns), [*binning.columns, "label"]
-        weight = f"n_rows * {weight_of_label(examples.class_weights(self.class_weight))}"
-        with cached(_units(examples, binning)) as units:
-            # Spark ML's random draws follow the layout, so that depends on the values alone.
-            tasks = tasks_for(units.count(), BREAK_EVEN_CELLS)
-            laid_out = units.repartition(tasks, *order).sortWithinPartitions(*order)
-            with cached(as_instances(laid_out, bins, "label", k, weight)) as instances:
-                model = self._estimator(examples).fit(instances)
-        trees = _export(examples.rows.sparkSession, model, binning.thresholds)
+        rows = spark_trees.laid_out(examples, self.class_weight, BREAK_EVEN_ROWS)
+        inputs, k = array_of(examples.inputs), examples.n_classes
+        with cached(as_instances(rows, inputs, "label", k, "weight")) as instances:
+            model = self._estimator(examples).fit(instances)
+        spark = rows.sparkSession
+        trees = spark_trees.export_trees(spark, model, _class_shares, sum, self.min_samples_split)
         return TreeEnsemble(trees, "mean", len(examples.inputs), k)
 
     def _estimator(self, examples: Examples) -> RandomForestClassifier:
-        smallest_leaf = self.min_samples_leaf - 0.5 if self.min_samples_leaf > 1 else 0.0
+        share = self.max_samples or 1.0
         return RandomForestClassifier(
             numTrees=self.n_estimators,
+            impurity="gini" if self.criterion == "gini" else "entropy",
             maxDepth=DEEPEST_TREE if self.max_depth is None else self.max_depth,
-            minWeightFractionPerNode=smallest_leaf / examples.size,
-            featureSubsetStrategy=str(self.max_features or math.isqrt(len(examples.inputs))),
+            minInstancesPerNode=self.min_samples_leaf,
+            minWeightFractionPerNode=self.min_weight_fraction_leaf,
+            featureSubsetStrategy=features_per_split(self.max_features, len(examples.inputs)),
+            bootstrap=self.bootstrap,
+            subsamplingRate=share / examples.size if isinstance(share, int) else share,
             maxBins=self.max_bins,
             weightCol="weight",
             seed=self.random_state,
         )
 
 
-def _units(examples: Examples, binning: Binning) -> DataFrame:
-    cell = [*binning.columns, "label"]
-    counted = aggregate(binning.apply(examples.rows), cell, "count(*) AS n_rows")
-    parts = f"int(ceil(n_rows / {max(1, examples.size // BOOTSTRAP_UNITS)}))"
-    return counted.selectExpr(*cell, f"explode(array_repeat(n_rows / {parts}, {parts})) AS n_rows")
-
-
-def _export(
-    spark: SparkSession, model: RandomForestClassificationModel, thresholds: list[list[float]]
-) -> list[list[Node]]:
-    """The model's trees, read from its saved form, with bin numbers turned back into values."""
-    path = work_folder(spark, "forest")
-    model.save(path)
-    trees = defaultdict(list)
-    for row in collect_at_most(spark.read.parquet(f"{path}/data"), MAX_NODES, "tree nodes"):
-        trees[row.treeID].append(_node(row.nodeData, thresholds))
-    return [sorted(trees[number]) for number in sorted(trees)]
-
-
-def _node(saved: Row, thresholds: list[list[float]]) -> Node:
-    weight = sum(saved.impurityStats)
-    if saved.leftChild < 0:
-        shares = [own / weight for own in saved.impurityStats] if weight else None
-        return Node(saved.id, values=shares)
-    feature = saved.split.featureIndex
-    threshold = thresholds[feature][int(saved.split.leftCategoriesOrThreshold[0])]
-    children = (saved.leftChild, saved.rightChild)
-    return Node(saved.id, feature, threshold, *children, gain=saved.gain * weight)
+def _class_shares(_tree: int, node: dict) -> list[float] | None:
+    weight = sum(node["impurityStats"])
+    return [own / weight for own in node["impurityStats"]] if weight else None

@@ -21,7 +21,6 @@ from classmill.operators.scores import with_softmax
 
 # Each optimiser step is a pass with little work per row, so tasks are kept large.
 BREAK_EVEN_VALUES = 400_000
-TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -35,25 +34,52 @@ class LinearModel:
         """Each feature's mean absolute coefficient."""
         return [fmean(map(abs, weights)) for weights in zip(*self.coefficients)]
 
-    def with_probabilities(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    def margins(self, inputs: Sequence[str]) -> list[str]:
+        """SQL for the margin of each class."""
+
         def margin(weights: Sequence[float], intercept: float) -> str:
             terms = (f"{literal(w)} * {x}" for w, x in zip(weights, inputs, strict=True))
             return " + ".join([literal(intercept), *terms])
 
-        return with_softmax(rows, list(map(margin, self.coefficients, self.intercepts)))
+        return list(map(margin, self.coefficients, self.intercepts))
+
+    def with_probabilities(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        return with_softmax(rows, self.margins(inputs))
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises half the sum of squared coefficients plus ``C`` times the weighted log loss."""
+    """Minimises a penalty on the coefficients plus ``C`` times the weighted log loss.
+
+    The ``l2`` penalty is half their sum of squares and ``l1`` the sum of their sizes;
+    ``elasticnet`` blends the two by ``l1_ratio``, and None is no penalty. Every ``solver`` and
+    ``random_state`` leads to the same minimum, so those two are only recorded.
+    """
 
     C: float = 1.0
+    penalty: str | None = "l2"
+    l1_ratio: float | None = None
+    fit_intercept: bool = True
     max_iter: int = 1000
+    tol: float = 1e-7
     class_weight: ClassWeight = "balanced"
+    multi_class: str = "multinomial"
+    solver: str = "lbfgs"
+    random_state: int = 42
 
     def __post_init__(self):
         if self.C <= 0:
             raise ValueError("C must be positive")
+        if self.penalty not in ("l2", "l1", "elasticnet", None):
+            raise ValueError(f"unknown penalty {self.penalty!r}")
+        if self.l1_share is None or not 0 <= self.l1_share <= 1:
+            raise ValueError("the elasticnet penalty needs an l1_ratio from 0 to 1")
+        if self.multi_class not in ("multinomial", "auto"):
+            raise ValueError("logistic models are always multinomial")
+
+    @property
+    def l1_share(self) -> float:
+        return {"l1": 1.0, "elasticnet": self.l1_ratio}.get(self.penalty, 0.0)
 
     def fit(self, examples: Examples) -> LinearModel:
         weights = examples.class_weights(self.class_weight)
@@ -71,11 +97,13 @@ class Logistic:
         # coefficients of standardised features instead of those of the features as given.
         return LogisticRegression(
             family="multinomial",
-            regParam=1 / (self.C * total_weight),
+            regParam=1 / (self.C * total_weight) if self.penalty else 0.0,
+            elasticNetParam=self.l1_share,
+            fitIntercept=self.fit_intercept,
             standardization=False,
             weightCol="weight",
             maxIter=self.max_iter,
-            tol=TOLERANCE,
+            tol=self.tol,
         )
 
 

@@ -44,7 +44,9 @@ class Fit(NamedTuple):
     @property
     def can_share_passes(self) -> bool:
         parameters = self.examples.n_classes * (len(self.examples.inputs) + 1)
-        return isinstance(self.learner, Logistic) and parameters <= MAX_PARAMETERS
+        if not isinstance(self.learner, Logistic) or parameters > MAX_PARAMETERS:
+            return False
+        return self.learner.penalty == "l2" and self.learner.fit_intercept
 
 
 def fit_all(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> list[Estimator]:

@@ -12,17 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import quoted
 from classmill.models import sweep
-from classmill.models.boosting import Boosting
+from classmill.models.boosting import Boosting, StoppingRule
 from classmill.models.classifier import Classifier, Estimator
-from classmill.models.examples import Examples, prepare_examples, scale_rows
+from classmill.models.examples import Examples, prepare_examples, prepare_subsets, scale_rows
 from classmill.models.forest import Forest
-from classmill.models.histograms import StoppingRule
 from classmill.models.linear import Logistic
 from classmill.operators.quality import require_floating, usable_rows
 from classmill.operators.scaling import Preprocessor
 from classmill.operators.splits import FOLD, Split, SplitRule, split_rows
 from classmill.project import Project
-from classmill.session import map_concurrently
+from classmill.sources.catalog import CatalogTable
 from classmill.sources.storage import materialize
 
 # The fields of each learner are its hyperparameters.
@@ -42,6 +41,19 @@ class TrainingSet:
     rule: SplitRule = SplitRule()
     origin: Mapping[str, object] = field(default_factory=dict)
 
+    @classmethod
+    def from_catalog(
+        cls,
+        spark: SparkSession,
+        table: CatalogTable,
+        project: Project,
+        snapshot: int | None = None,
+        rule: SplitRule = SplitRule(),
+    ) -> TrainingSet:
+        """A named table as of a snapshot: 0 is its first state and None its newest."""
+        origin = {"source": str(table), "snapshot_version": snapshot}
+        return cls(table.load_state(spark, project, snapshot), project, rule, origin)
+
     @property
     def spark(self) -> SparkSession:
         return self.table.sparkSession
@@ -92,7 +104,7 @@ class Recipe:
 
     def fit(self, rows: DataFrame, project: Project) -> Classifier:
         """Fit scaler, class weights and estimator to these usable rows and no others."""
-        (examples,) = prepare_examples(rows, project, [self.preprocessor(project)]).values()
+        examples = prepare_examples(rows, project, self.preprocessor(project))
         return _classifier(self.learner.fit(examples), examples, project)
 
 
@@ -106,20 +118,14 @@ class Trial(NamedTuple):
 def fit_trials(data: TrainingSet, trials: Sequence[Trial]) -> list[Classifier]:
     """Fit several classifiers at once, sharing scalers and passes over the rows where they can."""
     project, train = data.project, data.split.train
-
-    def without(fold: int | None) -> DataFrame:
-        return train if fold is None else train.where(f"{FOLD} <> {fold}")
-
-    def prepare(fold: int | None) -> dict[Preprocessor, Examples]:
-        needed = [trial.recipe.preprocessor(project) for trial in trials if trial.fold == fold]
-        return prepare_examples(without(fold), project, needed)
-
-    folds = list(dict.fromkeys(trial.fold for trial in trials))
-    prepared = dict(zip(folds, map_concurrently(data.spark, prepare, folds)))
-    fits = [
-        sweep.Fit(recipe.learner, prepared[fold][recipe.preprocessor(project)], fold)
+    subsets = [
+        (recipe.preprocessor(project), "TRUE" if fold is None else f"{FOLD} <> {fold}")
         for recipe, fold in trials
     ]
+    fits = [
+        sweep.Fit(recipe.learner, examples, fold)
+        for (recipe, fold), examples in zip(trials, prepare_subsets(train, project, subsets))
+    ]
     estimators = sweep.fit_all(train, project, fits)
     return [_classifier(own, fit.examples, project) for own, fit in zip(estimators, fits)]
 
@@ -151,7 +157,7 @@ def boost_until_flat(
     if recipe.model_type != "gradient_boosting" or not data.split.sizes["validation"]:
         raise ValueError("early stopping needs a boosting recipe and a split with validation rows")
     project, train = data.project, data.split.train
-    (examples,) = prepare_examples(train, project, [recipe.preprocessor(project)]).values()
+    examples = prepare_examples(train, project, recipe.preprocessor(project))
     validation = scale_rows(data.split.side("validation"), project, examples.preprocessor)
     trees, losses = recipe.learner.fit_watching(examples, validation, rule)
     return _classifier(trees, examples, project), losses

@@ -51,7 +51,7 @@ class VectorClassifier:
         labels, n_rows = tuple(row[0] for row in classes), sum(row.n for row in classes)
         sized = sized_for_fitting(rows.select(vector, label), n_rows, classes[0].width)
         instances = as_instances(sized, quoted(vector), _code(labels, label), len(labels), "1")
-        return cls(Logistic(c, max_iter).estimator(n_rows).fit(instances), labels)
+        return cls(Logistic(c, max_iter=max_iter).estimator(n_rows).fit(instances), labels)
 
     def score(self, rows: DataFrame, vector: str, label: str | None = None) -> DataFrame:
         """Add ``prediction``, ``confidence`` and, given a label column, ``label_probability``."""

@@ -9,8 +9,11 @@ from functools import partial
 
 from pyspark.sql import Row
 
+from classmill.models import diagnostics
 from classmill.models.classifier import Classifier
+from classmill.models.examples import prepare_subsets
 from classmill.models.training import Recipe, TrainingSet, Trial, fit_trials, out_of_fold
+from classmill.models.trees import TreeEnsemble
 from classmill.operators import metrics
 from classmill.plans.training import LoggedRun, train_and_log, train_and_save
 from classmill.session import map_concurrently
@@ -44,14 +47,30 @@ def compete(
     data: TrainingSet, workspace: Workspace, info: RunInfo, recipes: Sequence[Recipe], path: str
 ) -> tuple[list[LoggedRun], LoggedRun]:
     """Record a run per recipe, and save under ``path`` the first with the best holdout macro F1."""
-    # Reading the split here makes it once, before the runs that share it start.
-    logger.info("%d recipes compete on a split of %s", len(recipes), data.split.sizes)
-    runs = map_concurrently(data.spark, partial(train_and_log, data, workspace, info), recipes)
+    runs = _record_all(data, workspace, info, recipes)
     best = max(runs, key=lambda run: run.metrics["val_macro_f1"])
     workspace.models.load(best.run_id).save(data.spark, path)
     return runs, best
 
 
+def examine(
+    data: TrainingSet, workspace: Workspace, info: RunInfo, recipes: Sequence[Recipe]
+) -> list[dict]:
+    """Record a run per recipe. Gives its facts, with its ``loss`` or the sizes of its trees."""
+    runs = _record_all(data, workspace, info, recipes)
+    whole = [(recipe.preprocessor(data.project), "TRUE") for recipe in recipes]
+    examples = prepare_subsets(data.split.train, data.project, whole)
+
+    def report(i: int) -> dict:
+        model = workspace.models.load(runs[i].run_id).estimator
+        if isinstance(model, TreeEnsemble):
+            return runs[i].facts | diagnostics.tree_sizes(model, examples[i])
+        loss = diagnostics.logistic_objective(recipes[i].learner, model, examples[i])
+        return runs[i].facts | {"loss": loss}
+
+    return map_concurrently(data.spark, report, range(len(recipes)))
+
+
 def tune(data: TrainingSet, recipes: Sequence[Recipe], path: str) -> Tuning:
     """Refit the first recipe with the best mean fold accuracy, and save it under ``path``.
 
@@ -65,3 +84,11 @@ def tune(data: TrainingSet, recipes: Sequence[Recipe], path: str) -> Tuning:
     best = max(range(len(recipes)), key=lambda i: summaries[i].cv_accuracy_mean)
     winner = train_and_save(data, recipes[best], path)
     return Tuning(summaries, best, winner, rate_on_holdout(winner, data))
+
+
+def _record_all(
+    data: TrainingSet, workspace: Workspace, info: RunInfo, recipes: Sequence[Recipe]
+) -> list[LoggedRun]:
+    # Reading the split here makes it once, before the runs that share it start.
+    logger.info("%d recipes are trained on a split of %s", len(recipes), data.split.sizes)
+    return map_concurrently(data.spark, partial(train_and_log, data, workspace, info), recipes)

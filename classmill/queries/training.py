@@ -7,19 +7,20 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.frames import local_frame
-from classmill.models.histograms import StoppingRule
+from classmill.models.boosting import StoppingRule
 from classmill.models.per_group import fit_per_group, score_per_group
 from classmill.models.training import LEARNERS, Recipe, TrainingSet, boost_until_flat, out_of_fold
 from classmill.models.vectors import VectorClassifier, with_vector_problems
 from classmill.operators import changes, metrics
 from classmill.operators.scaling import SCALING_METHODS
-from classmill.operators.splits import SplitRule
+from classmill.operators.splits import SPLIT, SplitRule
 from classmill.plans import selection
 from classmill.plans.inference import score_table
 from classmill.plans.training import train_and_log, train_and_save
 from classmill.project import FLORA
 from classmill.queries import inputs
 from classmill.session import map_concurrently
+from classmill.sources.catalog import CatalogTable
 from classmill.sources.files import load, table_path
 from classmill.sources.storage import materialize, work_folder
 from classmill.tracking.run_log import RunInfo
@@ -27,6 +28,29 @@ from classmill.tracking.workspace import Workspace
 
 EMBEDDING_LENGTH = 64
 
+SETTINGS = {
+    name: Recipe(model_type, hyperparameters=hyperparameters)
+    for name, model_type, hyperparameters in (
+        ("lasso", "logistic_regression", {"C": 0.02, "tol": 1e-6, "penalty": "l1"}),
+        (
+            "elastic",
+            "logistic_regression",
+            {"C": 0.02, "tol": 1e-6, "penalty": "elasticnet", "l1_ratio": 0.5},
+        ),
+        (
+            "entropy",
+            "random_forest",
+            {
+                "criterion": "entropy",
+                "bootstrap": False,
+                "min_samples_leaf": 20,
+                "min_samples_split": 100,
+            },
+        ),
+        ("half", "random_forest", {"criterion": "gini", "bootstrap": True, "max_samples": 0.5}),
+    )
+}
+
 _RUN = RunInfo(FLORA.experiment, release_version="1.0.0")
 _FIVE_FOLDS = SplitRule(folds=5)
 
@@ -153,6 +177,36 @@ def retrain_on_snapshots(
     return local_frame(spark, map_concurrently(spark, retrain, snapshots), schema)
 
 
+def train_from_catalog_snapshot(spark: SparkSession, data_dir: str, snapshot: int = 6) -> DataFrame:
+    """Publish the specimens' history, and train on one snapshot given only its name and number.
+
+    Returns every row of that snapshot with its side of the split, and the holdout's scores.
+    """
+    table = CatalogTable(spark.catalog.currentCatalog(), "ml_features", "fct_specimen_history")
+    history = load(spark, data_dir, "specimens"), load(spark, data_dir, "specimen_changes")
+    table.store_history(*history, work_folder(spark, "warehouse"))
+
+    data = TrainingSet.from_catalog(spark, table, FLORA, snapshot)
+    workspace = Workspace.fresh(spark, "training", FLORA)
+    run = train_and_log(data, workspace, _RUN, Recipe("logistic_regression"))
+    scored = workspace.models.load(run.run_id).score(data.split.test)
+    scores = ["prediction", *(f"prob_{name}" for name in FLORA.classes)]
+    used = scored.unionByName(data.split.train, allowMissingColumns=True)
+    return data.table.join(used.select(FLORA.key, SPLIT, *scores), FLORA.key, "left").selectExpr(
+        FLORA.key, "written_in", FLORA.label, f"coalesce({SPLIT}, 'rejected') AS {SPLIT}", *scores
+    )
+
+
+def train_with_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record a run for each of four settings, and show how each has shaped its model."""
+    data, workspace = inputs.specimens(spark, data_dir), Workspace.fresh(spark, "training", FLORA)
+    reports = selection.examine(data, workspace, _RUN, list(SETTINGS.values()))
+    schema = """setting STRING, train_rows BIGINT, loss DOUBLE, tree_rows DOUBLE,
+                smallest_leaf BIGINT, smallest_split BIGINT, val_macro_f1 DOUBLE"""
+    rows = ({"setting": name, **report} for name, report in zip(SETTINGS, reports))
+    return local_frame(spark, rows, schema)
+
+
 def compare_model_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a run per model type on one split, and save the model with the best macro F1."""
     data, workspace = inputs.specimens(spark, data_dir), Workspace.fresh(spark, "training", FLORA)

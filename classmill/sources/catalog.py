@@ -7,7 +7,11 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import literal, quoted
-from classmill.sources.storage import require_replaceable
+from classmill.operators import changes
+from classmill.project import Project
+from classmill.sources.storage import materialize, require_replaceable
+
+_SNAPSHOT = "snapshot_version"
 
 
 @dataclass(frozen=True)
@@ -23,22 +27,40 @@ class CatalogTable:
     def identifier(self) -> str:
         return ".".join(map(quoted, astuple(self)))
 
-    def store(self, rows: DataFrame, folder: str) -> None:
+    def store(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
         """Write rows under ``folder`` and point the name at them, replacing an earlier table."""
         schema, path = f"{quoted(self.catalog)}.{quoted(self.schema)}", f"{folder}/{self.table}"
-        require_replaceable(rows.sparkSession, path)
+        require_replaceable(rows.sparkSession, path, partition_by)
         rows.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(folder)}")
-        rows.write.saveAsTable(self.identifier, mode="overwrite", path=path)
+        rows.write.saveAsTable(self.identifier, None, "overwrite", partition_by, path=path)
 
-    def load(self, spark: SparkSession, snapshot: int | None = None) -> DataFrame:
-        """The table; an unknown name is an error.
+    def store_history(self, first_state: DataFrame, log: DataFrame, folder: str) -> None:
+        """Store a first state with its change log, partitioned so that a read skips later ones."""
+        history = changes.as_changes(first_state).unionByName(log, allowMissingColumns=True)
+        self.store(history.hint("rebalance", _SNAPSHOT), folder, _SNAPSHOT)
 
-        ``snapshot`` needs a table format with time travel. For a plain table with a change log, use
-        :func:`classmill.operators.changes.as_of_snapshot`.
-        """
+    def load(self, spark: SparkSession, snapshot: int | None = None) -> DataFrame:
+        """The stored rows; an unknown name is an error. ``snapshot`` needs time travel."""
         reader = spark.read if snapshot is None else spark.read.option("versionAsOf", snapshot)
         return reader.table(self.identifier)
 
+    def load_state(
+        self, spark: SparkSession, project: Project, snapshot: int | None = None
+    ) -> DataFrame:
+        """The table as of a snapshot: 0 is its first state and None its newest.
+
+        It must come from :meth:`store_history`, or have a format with time travel. A snapshot after
+        the newest is an error.
+        """
+        stored = self.load(spark)
+        if not set(changes.CHANGE_COLUMNS) <= set(stored.columns):
+            return self.load(spark, snapshot)
+        if snapshot and stored.where(f"{_SNAPSHOT} >= {snapshot:d}").isEmpty():
+            raise ValueError(f"{self} has no snapshot {snapshot}")
+        first_state = stored.where(f"{_SNAPSHOT} = 0 AND change_id IS NULL")
+        parts = first_state.drop(*changes.CHANGE_COLUMNS), stored.where("change_id IS NOT NULL")
+        return materialize(changes.as_of_snapshot(*parts, project, snapshot), "snapshot")
+
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row with the source and size of the table, as a run records them."""
         rows = self.load(spark)
