@@ -113,8 +113,13 @@ def promote(args: argparse.Namespace, workspace: Workspace) -> bool:
 
 
 def archive(args: argparse.Namespace, workspace: Workspace) -> bool:
-    """Mark a version as archived."""
-    workspace.registry.archive(_model_name(args, workspace), args.version)
+    """Archive one version, or those that production has moved past and that hold no alias."""
+    name = _model_name(args, workspace)
+    if args.version is not None:
+        workspace.registry.archive(name, args.version)
+    else:
+        only = None if args.all_superseded else name
+        _show(promotion.archive_superseded(workspace.registry, only))
     return True
 
 
@@ -162,15 +167,15 @@ def query(args: argparse.Namespace, workspace: Workspace) -> bool:
 
 
 def _training_set(args: argparse.Namespace, workspace: Workspace, folds: int = 0) -> TrainingSet:
+    rule = SplitRule(args.test_size, folds=folds, seed=args.seed, stratify=args.stratify)
+    spark, project = workspace.spark, workspace.project
     if args.table:
-        table = CatalogTable(*args.table.split(".")).load(workspace.spark, args.snapshot)
-    elif args.snapshot is not None:
+        table = CatalogTable(*args.table.split("."))
+        return TrainingSet.from_catalog(spark, table, project, args.snapshot, rule)
+    if args.snapshot is not None:
         raise ValueError("--snapshot needs --table")
-    else:
-        table = read_file(workspace.spark, args.data)
-    rule = SplitRule(args.test_size, folds=folds, seed=args.seed, stratify=args.stratify)
-    origin = {"source": args.table or args.data, "snapshot_version": args.snapshot}
-    return TrainingSet(table, workspace.project, rule, origin)
+    origin = {"source": args.data, "snapshot_version": None}
+    return TrainingSet(read_file(spark, args.data), project, rule, origin)
 
 
 def _run_info(args: argparse.Namespace, project: Project) -> RunInfo:
@@ -236,7 +241,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--approved-by", help="required for production")
     sub.add_argument("--build-id")
 
-    command(archive, _workspace_options, _name_option).add_argument("version", type=int)
+    sub = command(archive, _workspace_options, _name_option)
+    which = sub.add_mutually_exclusive_group(required=True)
+    which.add_argument("version", type=int, nargs="?")
+    which.add_argument("--superseded", action="store_true", help="those of the one model")
+    which.add_argument("--all-superseded", action="store_true", help="those of all models")
+
     sub = command(versions, _workspace_options, _name_option)
     sub.add_argument("--count", type=int, default=10)
 

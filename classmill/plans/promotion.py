@@ -1,4 +1,4 @@
-"""Jobs that register and promote versions for all models at once. Each is safe to run again."""
+"""Jobs that register, promote and archive versions of all models at once. Each is safe to rerun."""
 
 from __future__ import annotations
 
@@ -119,6 +119,32 @@ def promote(
     return decisions.join(holders, "model_name", "left")
 
 
+def archive_superseded(log: RegistryLog, model_name: str | None = None) -> DataFrame:
+    """Archive the versions below their model's production version that hold no alias.
+
+    Returns every version with its ``outcome``, and ``is_archived`` as the updated log gives it.
+    """
+    events = log.events(model_name)
+    held = (f"{alias}.model_version AS {alias}" for alias in registry.ALIASES)
+    holders = Lookup(registry.alias_holders(events).selectExpr("model_name", *held), ["model_name"])
+    versions = registry.versions(events).select(*registry.VERSION_KEY, "archived_at")
+    outcome = f"""CASE WHEN archived_at IS NOT NULL THEN 'already_archived'
+                       WHEN model_version IN ({", ".join(registry.ALIASES)}) THEN 'holds_alias'
+                       WHEN model_version < production THEN 'archived'
+                       ELSE 'kept' END AS outcome"""
+    decisions = holders.join(versions).selectExpr(*registry.VERSION_KEY, outcome)
+    decisions = materialize(decisions, "archivals")
+    log.append(
+        decisions.where("outcome = 'archived'").selectExpr(
+            "model_name", "'archive' AS event_kind", "model_version AS target_version"
+        )
+    )
+    updated = registry.versions(log.events(model_name)).selectExpr(
+        *registry.VERSION_KEY, "archived_at IS NOT NULL AS is_archived"
+    )
+    return decisions.join(updated, registry.VERSION_KEY)
+
+
 def _candidates(events: DataFrame, stage: str, version: int | None) -> DataFrame:
     models = events.selectExpr("model_name").distinct()
     models = models.join(registry.alias_holders(events), "model_name", "left")

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from classmill.frames import local_frame
+from classmill.frames import cached, fence, local_frame
 from classmill.functions.sql import literal
 from classmill.models.classifier import Classifier
 from classmill.models.training import Recipe
 from classmill.operators import metrics
 from classmill.operators.gate import METRIC_DECIMALS, apply_gate
 from classmill.project import Project
+from classmill.session import map_concurrently
 from classmill.tracking.model_store import PinnedModel
 
 logger = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ logger = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 WARM_UP_ROWS = 100
+SHORTEST_MEASURABLE_MS = 1.0
 
 # The small forest of the pre-merge check.
 QUICK_FOREST = Recipe(hyperparameters={"n_estimators": 50, "max_depth": 5, "class_weight": None})
@@ -57,23 +59,24 @@ class Verdict:
 
 def validate(classifier: Classifier | None, holdout: DataFrame, project: Project) -> Verdict:
     """Score and time a loaded model on a holdout, and gate it. None stands for a failed load."""
-    candidate = {"model_loadable": classifier is not None}
-    if classifier:
-        rating = metrics.evaluate(classifier.predict(holdout, project.label)).selectExpr(
-            "n_rows AS test_rows",
-            f"round(accuracy, {METRIC_DECIMALS}) AS accuracy",
-            f"round(macro_f1, {METRIC_DECIMALS}) AS macro_f1",
-        )
-        (rated,), elapsed_ms = _timed(rating.collect)
-        candidate |= rated.asDict() | {
-            "has_signature": classifier.signature is not None,
-            "has_input_example": classifier.example is not None,
-            "inference_time_ms": elapsed_ms / rated.test_rows if rated.test_rows else None,
-        }
-    candidates = local_frame(holdout.sparkSession, [candidate], _CANDIDATE)
-    verdict = Verdict(**apply_gate(candidates, project.thresholds).first().asDict())
-    logger.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
-    return verdict
+    return validate_all([classifier], holdout, project)[0]
+
+
+def validate_all(
+    classifiers: Sequence[Classifier | None], holdout: DataFrame, project: Project
+) -> list[Verdict]:
+    """Gate several models on a holdout that is built once. They are timed one after another."""
+    spark = holdout.sparkSession
+    with cached(holdout) as rows:
+        candidates = map_concurrently(spark, lambda own: _rate(own, rows, project), classifiers)
+        for classifier, candidate in zip(classifiers, candidates):
+            if n_rows := candidate.get("test_rows"):
+                candidate["inference_time_ms"] = _scoring_ms(classifier, rows) / n_rows
+    judged = apply_gate(local_frame(spark, candidates, _CANDIDATE), project.thresholds)
+    verdicts = [Verdict(**row.asDict()) for row in judged.collect()]
+    for verdict in verdicts:
+        logger.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
+    return verdicts
 
 
 def measure_throughput(model: PinnedModel, rows: DataFrame) -> DataFrame:
@@ -90,6 +93,33 @@ def measure_throughput(model: PinnedModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def _rate(classifier: Classifier | None, holdout: DataFrame, project: Project) -> dict:
+    if classifier is None:
+        return {"model_loadable": False}
+    rating = metrics.evaluate(classifier.predict(holdout, project.label)).selectExpr(
+        "n_rows AS test_rows",
+        f"round(accuracy, {METRIC_DECIMALS}) AS accuracy",
+        f"round(macro_f1, {METRIC_DECIMALS}) AS macro_f1",
+    )
+    return rating.first().asDict() | {
+        "model_loadable": True,
+        "has_signature": classifier.signature is not None,
+        "has_input_example": classifier.example is not None,
+    }
+
+
+def _scoring_ms(classifier: Classifier, rows: DataFrame) -> float:
+    """How much longer a pass over cached rows takes if it scores them than if it does not."""
+
+    def warm_pass_ms(scored: DataFrame) -> float:
+        # No row passes, so nothing is shuffled or fetched. The second run reuses plan and code.
+        nothing = fence(scored.select("confidence")).where("confidence < 0")
+        return min(_timed(nothing.collect)[1] for _ in range(2))
+
+    fixed_cost = warm_pass_ms(rows.selectExpr("0D AS confidence"))
+    return max(warm_pass_ms(classifier.score(rows)) - fixed_cost, SHORTEST_MEASURABLE_MS)
+
+
 def _timed(action: Callable[[], Result]) -> tuple[Result, float]:
     started = time.perf_counter()
     result = action()

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.frames import local_frame
 from classmill.functions.sql import literal
-from classmill.operators import routing, runs, saved_examples
+from classmill.operators import model_columns, requests, routing, runs, saved_examples
 from classmill.operators.splits import SplitRule
-from classmill.plans import promotion, validation
+from classmill.plans import inference, promotion, validation
 from classmill.plans.release import Release
 from classmill.plans.training import train_and_register, train_and_save
 from classmill.project import FLORA, Thresholds
 from classmill.queries import inputs
-from classmill.session import map_concurrently, run_concurrently
+from classmill.session import run_concurrently
 from classmill.sources.files import load
 from classmill.sources.storage import work_folder
 from classmill.streaming.jobs import Inbox
@@ -76,9 +76,7 @@ def validate_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store.resolve_all(load(spark, data_dir, "registry_events"), asked.values()),
         lambda: data.assignment.test,
     )
-    verdicts = map_concurrently(
-        spark, lambda model: validation.validate(model.classifier, holdout, FLORA), models
-    )
+    verdicts = validation.validate_all([model.classifier for model in models], holdout, FLORA)
     rows = (
         {"model_ref": ref, "model_version": model.version, **asdict(verdict)}
         for ref, model, verdict in zip(asked, models, verdicts)
@@ -144,6 +142,42 @@ def promote_to_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotion.promote(log, metrics, "production", FLORA.thresholds, approved_by=APPROVER)
 
 
+def archive_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every version that its model's production has moved past and that holds no alias."""
+    return promotion.archive_superseded(inputs.registry_copy(spark, data_dir))
+
+
+def train_and_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register and stage a new forest, then answer all requests with models of whatever type."""
+    saved = (load(spark, data_dir, name) for name in inputs.SAVED_MODEL_TABLES)
+    workspace = Workspace(spark, work_folder(spark, "release"), FLORA, *saved)
+    workspace.registry.copy_from(load(spark, data_dir, "mixed_registry_events"))
+    data = inputs.specimens(spark, data_dir)
+    info = RunInfo(FLORA.experiment, _RELEASE, build_id="7")
+    outcome = train_and_register(data, workspace, info, validate=False, stage=True)
+
+    models, nodes = workspace.models.all_models()
+    responses = inference.answer_requests(
+        load(spark, data_dir, "score_requests"),
+        requests.directory(workspace.registry.events(), model_columns.packed(models, FLORA)),
+        FLORA,
+        f"{workspace.folder}/responses.json",
+        f"{workspace.folder}/failed_requests.parquet",
+        nodes,
+    )
+    newest = f"{literal(FLORA.model_name)}, {literal(outcome.registered_version)}"
+    return responses.selectExpr("*", "posexplode(records) AS (record_no, record)").selectExpr(
+        "request_id",
+        "record_no",
+        "model_name",
+        "model_version",
+        "model_type",
+        f"(model_name, model_version) = ({newest}) AS is_new",
+        "record.prediction",
+        "record.confidence",
+    )
+
+
 def _workspace(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = Workspace.fresh(spark, "release", FLORA)
     workspace.registry.copy_from(load(spark, data_dir, "registry_events"))

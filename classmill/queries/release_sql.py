@@ -101,3 +101,19 @@ PROMOTE_TO_PRODUCTION = _promotion(
     0.90,
     ", if(outcome = 'promoted', 'release.board', p.approved_by) AS approved_by",
 )
+
+ARCHIVE_SUPERSEDED_VERSIONS = f"""
+    WITH {REGISTRY},
+    archived AS (
+        SELECT model_name, model_version, bool_or(event_kind = 'archive') AS was_archived
+        FROM effective GROUP BY ALL),
+    held AS (
+        SELECT model_name, list(model_version) AS with_alias,
+               max(model_version) FILTER (model_alias = 'production') AS in_production
+        FROM holders GROUP BY ALL)
+    SELECT model_name, model_version,
+           CASE WHEN was_archived THEN 'already_archived'
+                WHEN list_contains(with_alias, model_version) THEN 'holds_alias'
+                WHEN model_version < in_production THEN 'archived' ELSE 'kept' END AS outcome,
+           outcome IN ('already_archived', 'archived') AS is_archived
+    FROM archived JOIN held USING (model_name)"""
