@@ -9,6 +9,7 @@ from classmill.session import build_session
 from classmill.tracking.workspace import Workspace
 from tests import made_up
 from tests.large_data import treat_everything_as_large
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,12 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir, tmp_path_factory):
+    """The smallest tables with awkward rows added."""
+    return write_odd_tables(data_dir, tmp_path_factory.mktemp("tables"))
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a DataFrame from a schema and rows."""

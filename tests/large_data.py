@@ -1,12 +1,12 @@
 """Sending a few rows down the code paths that are meant for very large tables."""
 
-from classmill.operators import joins, ordered, splits
+from classmill.operators import joins, ordered, splits, tree_tables
 
 
 def treat_everything_as_large(monkeypatch) -> None:
-    monkeypatch.setattr(joins, "BROADCAST_SOURCE_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(ordered, "UNSLICED_SOURCE_BYTES", -1)
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 10)
     monkeypatch.setattr(splits, "MAX_FETCHED_DIGESTS", 3)
+    monkeypatch.setattr(tree_tables, "ROWS_PER_TASK", 7)

@@ -58,6 +58,13 @@ def constant_model(run_id: str, code: int, **fields) -> dict:
     }
 
 
+def stump_nodes(run_id: str, narrow: list[float], wide: list[float]) -> list[dict]:
+    """The saved nodes of one tree that asks whether the petal width is at most 1."""
+    names = ("node_no", "split_slot", "threshold", "left_node", "right_node", "leaf_values")
+    nodes = (0, 3, 1.0, 1, 2, []), (1, -1, 0.0, -1, -1, narrow), (2, -1, 0.0, -1, -1, wide)
+    return [{"run_id": run_id, "tree_no": 0, **dict(zip(names, node))} for node in nodes]
+
+
 # Version 1 always predicts class 0 and is in production; version 2 predicts class 1 and is staged;
 # version 3 has no saved model.
 RELEASED_EVENTS = [

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from classmill.project import FLORA
-from tests.made_up import INF, NAN, constant_model, day, event
+from tests.made_up import INF, NAN, constant_model, day, event, stump_nodes
 
 # This local time does not exist in New York, where the test session's clock runs.
 SKIPPED_HOUR = datetime(2025, 3, 9, 2, 30, 0, 123456)
@@ -89,6 +89,7 @@ EXTRA_ROWS = {
                 ',, ,"",1,',
                 "   ",
                 "9,1,1,1,1,,",
+                '01,1,2,3,4,"a\rb"',
                 "plant_tag,sepal_length,sepal_width,petal_length,petal_width,remark",
             ],
             start=1,
@@ -162,6 +163,16 @@ EXTRA_ROWS = {
     ],
     "feature_specs": [],
     "tree_nodes": [],
+    "embeddings": [],
+    "mixed_registry_events": [
+        event(1, 1, "register", None, "tied", run_id="stump"),
+        event(2, 2, "production", 1, "tied", approved_by="board"),
+    ],
+    "saved_tree_models": [
+        constant_model("stump", 0, feature_group="enhanced_v1", centers=[0] * 6, scales=[1] * 6)
+        | {"model_type": "gradient_boosting"}
+    ],
+    "saved_tree_nodes": stump_nodes("stump", [0.0, 900.0, 900.0], [1.0, 0.0, -900.0]),
 }
 
 

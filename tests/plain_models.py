@@ -35,6 +35,20 @@ def minimise_logistic(x, labels, weights, c=1.0):
     return loss, lambda rows: softmax(rows @ theta[:-1] + theta[-1])
 
 
+def lowest_elastic_loss(x, labels, weights, c, l1_share):
+    """The minimum of a logistic objective with an L1 part, by proximal gradient descent."""
+    design = np.column_stack([x, np.ones(len(x))])
+    truth = np.eye(labels.max() + 1)[labels]
+    rate = 1 / (c * np.linalg.eigvalsh(design.T * weights @ design).max())
+    theta = np.zeros((design.shape[1], truth.shape[1]))
+    for _ in range(5000):
+        theta -= rate * c * design.T * weights @ (softmax(design @ theta) - truth)
+        sizes = np.maximum(np.abs(theta[:-1]) - rate * l1_share, 0) / (1 + rate * (1 - l1_share))
+        theta[:-1] = np.sign(theta[:-1]) * sizes
+    log_loss = -weights @ np.log((softmax(design @ theta) * truth).sum(axis=1))
+    return l1_share * sizes.sum() + (1 - l1_share) / 2 * (sizes**2).sum() + c * log_loss
+
+
 def walk(tree, point):
     """The values of the leaf that a point reaches."""
     nodes = {node.number: node for node in tree}
@@ -67,17 +81,15 @@ def regression_leaves(x, target, rows, depth):
 
 
 def boost(x, labels, n_rounds, depth=3, rate=0.1):
-    """The probabilities of the training rows after multiclass gradient boosting."""
-    k = labels.max() + 1
-    truth = np.eye(k)[labels]
-    margins = np.tile(np.log(truth.mean(axis=0)), (len(x), 1))
-    for _ in range(n_rounds):
-        for code, shares in enumerate(softmax(margins).T):
-            residual, curvature = truth[:, code] - shares, shares * (1 - shares)
-            for leaf in regression_leaves(x, residual, np.arange(len(x)), depth):
-                step = residual[leaf].sum() / curvature[leaf].sum()
-                margins[leaf, code] += rate * (k - 1) / k * step
-    return softmax(margins)
+    """The probabilities of the training rows after boosting each class against the rest."""
+    signs = 2 * np.eye(labels.max() + 1)[labels].T - 1
+    margins = np.zeros(signs.shape)
+    for sign, margin in zip(signs, margins):
+        for done in range(n_rounds):
+            target = 4 * sign / (1 + np.exp(2 * sign * margin)) if done else sign
+            for leaf in regression_leaves(x, target, np.arange(len(x)), depth):
+                margin[leaf] += (rate if done else 1) * target[leaf].mean()
+    return softmax(margins.T)
 
 
 def macro_f1(truth, predicted):

@@ -57,7 +57,7 @@ def test_from_training_to_serving(spark, command, tmp_path, capsys):
     scored = spark.read.csv(f"{tmp_path}/scored.csv", header=True)
     assert scored.where("size_code = prediction AND size_predicted = 'very large'").count() == 50
 
-    assert command("archive 1") == command("versions") == 0
+    assert command("archive --superseded") == command("archive 1") == command("versions") == 0
     assert "archived=true" in capsys.readouterr().out
 
 

@@ -23,6 +23,10 @@ PAYLOADS = {
     '{"sepal_length": true}': [None],
     '{"sepal_length": [1]}': [None],
     '{"sepal_length": 1, "petal_width": {"a": 1}}': [1.0],
+    '{"petal_width": {"a": 1, "a": 2}, "sepal_length": 2}': [2.0],
+    '[{"sepal_length": {"a": 1, "a": 2}}, {"petal_width": "", "sepal_length": 3}]': [None, 3.0],
+    '[{"petal_width": [[1], {"sepal_length": 9}], "sepal_length": 4}, {}]': [4.0, None],
+    '{"sepal_length": "Infinity"}': [None],
     '{"Sepal_Length": 1, "nested": {"sepal_length": 2}}': [None],
     "": None,
     "null": None,
@@ -65,7 +69,11 @@ def test_payloads(frame):
         ('{"": {"": 1}}', {".": "1"}),
         ('{"half": "\\ud83c"}', {"half": "?"}),
         ('{"a":' * 900 + "1" + "}" * 900, {".".join("a" * 900): "1"}),
+        ('{"a":' * 20_000 + "1" + "}" * 20_000, {".".join("a" * 20_000): "1"}),
+        ('{"l":' + "[" * 1200 + "]" * 1200 + "}", {"l": "[" * 497 + "..."}),
+        ('{"NaN]": "{\\"Inf\\\\", "l": [[], {}]}', {"NaN]": '{"Inf\\', "l": "[[],{}]"}),
         *((broken, {}) for broken in (None, "", "[1]", '{"a": 1', '{"a": NaN}', '{"a": 1} x')),
+        *((broken, {}) for broken in ('{"a": [1}]', '{"a": 1}}', '{"a": [] []}', '{"a": -[]}')),
     ],
     ids=lambda value: repr(value)[:40],
 )
@@ -78,3 +86,16 @@ def test_long_values_are_cut_by_characters(piece, length):
     text = (piece * length)[:length]
     value = flatten_config(json.dumps({"note": text}))["note"]
     assert value == (text if length <= 500 else text[:497] + "...")
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text('a"\\[{N', max_size=3),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text("a]", max_size=2), inner),
+    max_leaves=8,
+)
+
+
+@given(st.lists(JSON_VALUES, max_size=3))
+def test_lists_come_back_as_compact_json(items):
+    value = flatten_config(json.dumps({"list": items}, indent=1))["list"]
+    assert value[:497] == json.dumps(items, separators=",:")[:497]

@@ -3,9 +3,10 @@ from itertools import count
 import numpy as np
 import pytest
 
-from classmill.models import boosting, forest, per_group, sweep
+from classmill.models import boosting, diagnostics, per_group, sweep
+from classmill.models.boosting import StoppingRule
 from classmill.models.classifier import Classifier
-from classmill.models.histograms import StoppingRule
+from classmill.models.examples import prepare_examples
 from classmill.models.training import (
     Recipe,
     TrainingSet,
@@ -18,6 +19,7 @@ from classmill.models.trees import LeafFinder, Node
 from classmill.models.vectors import VectorClassifier, with_vector_problems
 from classmill.operators.splits import SplitRule
 from classmill.project import FLORA
+from classmill.session import map_concurrently
 from classmill.sources import schemas
 from tests import made_up, plain_models
 from tests.made_up import NAN, READING, SPECIMEN
@@ -73,14 +75,74 @@ def test_logistic_regression_reaches_the_minimum_of_its_objective(frame):
     np.testing.assert_allclose(scored[PROBABILITIES], model(x), atol=1e-3)
 
 
-def test_a_forest_does_not_depend_on_how_rows_are_stored(training_set, monkeypatch):
-    monkeypatch.setattr(forest, "BREAK_EVEN_CELLS", 15)
-    recipe = Recipe(hyperparameters={"n_estimators": 5})
-    train = training_set.split.train
-    assert recipe.fit(train, FLORA) == recipe.fit(train.repartition(7, "petal_width"), FLORA)
+def test_a_large_forest_takes_each_row_by_itself_however_rows_are_stored(frame):
+    rows = frame(SPECIMEN, *made_up.specimens([12_000, 8_000, 5_000])).checkpoint()
+    drawing, whole = (
+        Recipe(hyperparameters={"n_estimators": 3, "bootstrap": own}) for own in (True, False)
+    )
+    assert [tree[0].drawn_rows for tree in whole.fit(rows, FLORA).estimator.trees] == [25_000] * 3
+    assert drawing.fit(rows, FLORA) == drawing.fit(rows.repartition(7, "petal_width"), FLORA)
+
+
+@pytest.mark.parametrize("model_type", ["random_forest", "gradient_boosting"])
+def test_the_smallest_leaf_counts_rows_and_not_class_weight(frame, model_type):
+    settings = {"n_estimators": 3, "min_samples_leaf": 50, "class_weight": "balanced"}
+    recipe = Recipe(model_type, hyperparameters=settings)
+    rows = frame(SPECIMEN, *made_up.specimens([300, 200, 3], spread=0.1))
+    examples = prepare_examples(rows, FLORA, recipe.preprocessor(FLORA))
+    sizes = diagnostics.tree_sizes(recipe.learner.fit(examples), examples)
+    assert sizes["smallest_leaf"] >= 50 and sizes["smallest_split"] >= 100
+
+
+@pytest.mark.filterwarnings("error::UserWarning")
+def test_the_usual_settings_are_accepted_without_a_warning():
+    common = {"class_weight": "balanced", "random_state": 42}
+    Recipe(hyperparameters={"min_samples_split": 2, "min_samples_leaf": 1, **common})
+    solving = {"solver": "lbfgs", "multi_class": "multinomial"}
+    Recipe("logistic_regression", hyperparameters=solving | common)
+    Recipe("gradient_boosting", hyperparameters={"learning_rate": 0.1, **common})
+    with pytest.raises(ValueError, match="l1_ratio"):
+        Recipe("logistic_regression", hyperparameters={"penalty": "elasticnet"})
+
+
+@pytest.mark.parametrize(
+    "model_type, base, changes",
+    [
+        (
+            "random_forest",
+            {"n_estimators": 2, "max_depth": 3},
+            {
+                "criterion": "entropy",
+                "bootstrap": False,
+                "max_samples": 100,
+                "min_samples_split": 150,
+                "min_weight_fraction_leaf": 0.3,
+                "max_features": None,
+                "random_state": 1,
+            },
+        ),
+        (
+            "logistic_regression",
+            {"penalty": "elasticnet", "l1_ratio": 0.5, "max_iter": 6},
+            {"penalty": None, "l1_ratio": 0.9, "tol": 0.5, "fit_intercept": False},
+        ),
+        ("gradient_boosting", {"n_estimators": 1}, {"subsample": 0.5, "max_features": 0.25}),
+    ],
+    ids=["forest", "logistic", "boosting"],
+)
+def test_each_hyperparameter_changes_the_fit(spark, frame, model_type, base, changes):
+    rows = frame(SPECIMEN, *made_up.specimens([150, 90, 60], spread=0.8)).coalesce(1)
+    examples = prepare_examples(rows, FLORA, Recipe().preprocessor(FLORA))
+
+    def fit(settings):
+        return Recipe(model_type, hyperparameters=base | settings).learner.fit(examples)
+
+    trials = [{}, *({name: value} for name, value in changes.items())]
+    unchanged, *changed = map_concurrently(spark, fit, trials)
+    assert [name for name, model in zip(changes, changed) if model == unchanged] == []
 
 
-def test_rows_that_share_a_cell_all_count(spark):
+def test_rows_with_equal_measurements_all_count(spark):
     rows = spark.range(60_000).selectExpr(
         "id AS sample_id",
         "IF(id % 2 = 0, 0L, IF(id % 20 = 1, 2L, 1L)) AS species_encoded",
@@ -148,10 +210,10 @@ def test_boosting_agrees_with_a_row_by_row_version(frame):
 
 
 def test_early_stopping_keeps_the_last_improved_model(plants):
-    data, rule = TrainingSet(plants, FLORA, SplitRule(validation_size=0.2)), StoppingRule()
-    recipe = Recipe("gradient_boosting", None, "none", {"n_estimators": 500})
+    data, rule = TrainingSet(plants, FLORA, SplitRule(validation_size=0.2)), StoppingRule(2, 0.05)
+    recipe = Recipe("gradient_boosting", None, "none", {"n_estimators": 10, "learning_rate": 0.5})
     classifier, losses = boost_until_flat(data, recipe, rule)
-    assert len(losses) == rule.kept_rounds(losses) + rule.patience < 500
+    assert 3 < len(losses) == rule.kept_rounds(losses) + rule.patience < 10
     validation = table(data.split.side("validation"))
     trees, points = classifier.estimator.trees, validation[MEASURED].values
     shares = plain_models.ensemble_probabilities(trees, "softmax", points)
@@ -159,13 +221,13 @@ def test_early_stopping_keeps_the_last_improved_model(plants):
     assert loss == pytest.approx(losses[-1 - rule.patience])
 
 
-def test_boosting_gives_the_same_model_when_cells_are_spread(plants, monkeypatch):
-    data = TrainingSet(plants.repartition(3), FLORA, SplitRule(validation_size=0.2))
+def test_boosting_gives_the_same_model_on_one_task_and_on_many(frame, monkeypatch):
+    rows = frame(SPECIMEN, *made_up.specimens([400, 300, 200], spread=0.8))
+    data = TrainingSet(rows, FLORA, SplitRule(validation_size=0.2))
     settings = {"n_estimators": 3, "max_depth": 2, "class_weight": {0: 2.5}, "min_samples_leaf": 4}
     recipe = Recipe("gradient_boosting", hyperparameters=settings)
     gathered, gathered_losses = boost_until_flat(data, recipe)
-    monkeypatch.setattr(boosting, "MAX_CELLS_IN_ONE_TASK", 0)
-    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "BREAK_EVEN_ROWS", 50)
     spread, spread_losses = boost_until_flat(data, recipe)
     assert spread_losses == pytest.approx(gathered_losses, rel=1e-12)
     assert spread.importances() == pytest.approx(gathered.importances(), rel=1e-9)

@@ -9,7 +9,6 @@ import pytest
 
 from classmill import queries
 from tests.compare import assert_same_rows, connect
-from tests.odd_tables import write_odd_tables
 
 pytestmark = pytest.mark.filterwarnings("error::UserWarning")
 
@@ -28,16 +27,11 @@ CASES = dict(queries_with_sql())
 
 
 @pytest.fixture(scope="module")
-def tables(data_dir, tmp_path_factory):
-    return write_odd_tables(data_dir, tmp_path_factory.mktemp("tables"))
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, tables):
+def results(request, spark, odd_dir):
     """The selected queries, started together because each leaves most cores idle."""
 
     def run(query):
-        result = query(spark, tables)
+        result = query(spark, odd_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     own = (item for item in request.session.items if item.module is request.module)
@@ -49,8 +43,8 @@ def results(request, spark, tables):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_query_matches_its_sql(name, results, tables):
-    expected = connect(tables).sql(CASES[name][1]).to_arrow_table()
+def test_query_matches_its_sql(name, results, odd_dir):
+    expected = connect(odd_dir).sql(CASES[name][1]).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(results[name].result()[0], expected)
 
@@ -59,3 +53,10 @@ def test_query_matches_its_sql(name, results, tables):
 def test_plan_pairs_no_rows_blindly_and_runs_no_python_row_by_row(name, results):
     _, plan = results[name].result()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize("name", ["score_as_of"])
+def test_readings_are_scored_straight_from_their_own_files(name, results):
+    _, plan = results[name].result()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+    assert re.search(r"FileScan parquet \[reading_id[^\]]*target_model", plan)

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pytest
 
-from classmill.models.histograms import StoppingRule
+from classmill.models.boosting import StoppingRule
 from classmill.project import FLORA
 from classmill.queries import (
     data,
@@ -31,12 +31,12 @@ def of(*queries):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, odd_dir):
     """The selected queries, started together because each leaves most cores idle."""
     own = (item for item in request.session.items if item.module is request.module)
     with ThreadPoolExecutor(5) as pool:
         yield {
-            query: pool.submit(lambda run: run(spark, data_dir).toArrow().to_pandas(), query)
+            query: pool.submit(lambda run: run(spark, odd_dir).toArrow().to_pandas(), query)
             for query in dict.fromkeys(item.callspec.params["query"] for item in own)
         }
 
@@ -47,8 +47,8 @@ def result(query, results):
 
 
 @pytest.fixture(scope="module")
-def sql(data_dir):
-    connection = connect(data_dir)
+def sql(odd_dir):
+    connection = connect(odd_dir)
     return lambda text: connection.sql(text).df()
 
 
@@ -179,10 +179,56 @@ def test_snapshots(result, sides, sql):
     assert result[["val_accuracy", "val_macro_f1"]].values.min() >= 0.85
 
 
+@of(training.train_from_catalog_snapshot)
+def test_a_named_snapshot_is_trained_on_as_it_stood(result, sql):
+    rows = result.merge(sql(data_sql.SCAN_SNAPSHOT), "outer", ["sample_id", "written_in"])
+    assert len(rows) == len(result)
+    is_usable = rows[MEASURED].notna().all(axis=1) & rows.species_encoded_y.isin([0, 1, 2])
+    assert list(rows.data_split != "rejected") == list(is_usable)
+    assert list(rows.prediction.notna()) == list(rows.data_split == "test")
+    train, test = (rows[rows.data_split == side] for side in ("train", "test"))
+    x, labels = train[MEASURED].values, train.species_encoded_x.values.astype(int)
+    weights = plain_models.balanced(labels)
+    _, model = plain_models.minimise_logistic(plain_models.standardised(x), labels, weights)
+    expected = model(plain_models.standardised(test[MEASURED].values, like=x))
+    np.testing.assert_allclose(test[PROBABILITIES], expected, atol=2e-3)
+
+
+@of(training.train_with_hyperparameters)
+def test_hyperparameters_shape_the_models(result, sides):
+    rows, labels = result.set_index("setting"), sides[0].species_encoded.values.astype(int)
+    x, weights = plain_models.standardised(sides[0][MEASURED].values), plain_models.balanced(labels)
+    for setting, l1_share in (("lasso", 1.0), ("elastic", 0.5)):
+        lowest = plain_models.lowest_elastic_loss(x, labels, weights, 0.02, l1_share)
+        assert rows.loss[setting] == pytest.approx(lowest, rel=1e-3)
+    assert rows.tree_rows["entropy"] == len(x)
+    assert rows.tree_rows["half"] == pytest.approx(len(x) / 2, rel=0.02)
+    assert rows.smallest_leaf["entropy"] >= 20 and rows.smallest_split["entropy"] >= 100
+    assert set(rows.train_rows) == {len(x)} and rows.val_macro_f1.min() >= 0.85
+
+
+@of(release.train_and_answer_requests)
+def test_requests_are_answered_by_models_of_every_type(result, sql):
+    linear = sql(scoring_sql.SCORE_RECORDS.replace("registry_events", "mixed_registry_events"))
+    key = ["request_id", "record_no", "model_version", "prediction"]
+    paired = result[result.model_type == "logistic_regression"].merge(linear, "outer", key)
+    assert len(paired) == len(linear) > 0
+    np.testing.assert_allclose(paired.confidence_x, paired.confidence_y)
+    assert set(result[result.is_new].model_type) == {"random_forest"}
+    by_stump = result[result.model_name == "tied"].sort_values(key).fillna(0)
+    assert by_stump[[*key, "confidence"]].values.tolist() == [
+        [1, 0, 1, 1, 0.5],
+        [1, 1, 1, 1, 0.5],
+        [3, 0, 1, 1, 0],
+    ]
+
+
 @of(training.train_and_score_readings)
 def test_a_fresh_forest_mostly_agrees_with_the_stored_one(result, sql):
     paired = result.merge(sql(scoring_sql.SCORE_SAVED_FOREST), "outer", "reading_id")
-    assert len(paired) == len(result) and paired.notna().values.all()
+    # Readings 3 and 7 have a zero divisor, so the ratios that the new forest uses are undefined.
+    assert list(paired[paired.isna().any(axis=1)].reading_id) == [3, 7]
+    assert len(paired) == len(result)
     assert (paired.prediction_x == paired.prediction_y).mean() >= 0.85
 
 

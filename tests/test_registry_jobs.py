@@ -90,3 +90,22 @@ def test_archiving_tags_a_version_and_leaves_its_alias(log):
     keys = {row.tag_key for row in tags.collect()}
     assert keys == {"owner", "archived", "archived_at", "approved_by", "promoted_to_production_at"}
     assert log.holder(NAME, "production").model_version == 1
+
+
+def test_superseded_versions_are_archived_once(frame, workspace):
+    history = [event(n, n, "register") for n in range(1, 7)] + [
+        event(7, 7, "archive", 1),
+        event(8, 8, "staging", 2),
+        event(9, 9, "production", 4, approved_by="board"),
+        *(event(n, n, "register", model="never released") for n in (10, 11)),
+    ]
+    log = workspace.registry.copy_from(frame(schemas.REGISTRY_EVENTS, *history))
+    assert [row[2:] for row in sorted(promotion.archive_superseded(log).collect())] == [
+        ("already_archived", True),
+        ("holds_alias", False),
+        ("archived", True),
+        ("holds_alias", False),
+        *[("kept", False), ("holds_alias", False)] * 2,
+    ]
+    assert promotion.archive_superseded(log).where("outcome = 'archived'").isEmpty()
+    assert log.events().count() == len(history) + 1

@@ -114,6 +114,12 @@ def test_smoke_test_tells_what_is_wrong_with_a_signature_or_example(frame):
     assert tested == [(k, k, k, [2, 2] if k == "ok" else None) for k in saved]
 
 
+def test_a_signature_with_a_mistyped_output_is_a_mismatch(frame):
+    signature = json.dumps(signature_of(FLORA.catalog.group("base_v1"))).replace("long", "string")
+    saved = frame(schemas.SAVED_MODELS, constant_model("run", 0, signature=signature))
+    assert saved_examples.smoke_test(saved, FLORA).first().signature_status == "mismatch"
+
+
 def test_responses_are_nested_and_failures_have_reasons(spark, frame, store, events, tmp_path):
     record = dict.fromkeys(FLORA.measurements, 1)
     asked = [
@@ -122,6 +128,7 @@ def test_responses_are_nested_and_failures_have_reasons(spark, frame, store, eve
         (3, "production", True, [record, {}]),
         (4, "dev", True, record),
         (5, "champion", True, record),
+        (6, "staging", True, record | {"petal_width": 10**400}),
     ]
     calls = [(i, day(0), FLORA.model_name, None, a, p, json.dumps(r)) for i, a, p, r in asked]
     models = requests.directory(events, model_columns.packed(store.saved_models, FLORA))
@@ -132,7 +139,7 @@ def test_responses_are_nested_and_failures_have_reasons(spark, frame, store, eve
     assert [list(r["probabilities"]) for r in full["records"]] == [full["class_names"]] * 2
     assert brief["records"] == [{"prediction": 0, "species": "velmia"}]
     failed = dict(spark.read.parquet(paths[1]).select("request_id", "problem").collect())
-    assert failed == {3: "bad_payload", 4: "not_loadable", 5: "no_version"}
+    assert failed == {3: "bad_payload", 4: "not_loadable", 5: "no_version", 6: "bad_payload"}
 
 
 def test_a_tree_model_answers_payloads_and_vectors(frame):

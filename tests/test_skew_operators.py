@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from classmill.frames import collect_at_most
-from classmill.operators import ordered
+from classmill.operators import joins, ordered
 from classmill.operators.ancestry import find_roots
 from classmill.operators.joins import Lookup
 from tests.made_up import day
@@ -108,3 +108,30 @@ def test_a_bounded_fetch_fails_instead_of_cutting_short(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_at_most(spark.range(4), 3, "rows")
+
+
+def test_as_of_lookup(frame, any_size):
+    pick = random.Random(4).choice
+    keys, times = [1, 1, 1, 2, None], [*map(day, (1e-7, 2e-7, 900, *range(20))), None]
+    history = [(pick(keys), pick(times), i, i) for i in range(60)] + [(3, day(5), 60, 60)]
+    probes = [(pick([*keys, 3, 4]), pick([*times, day(-1), day(999)]), i) for i in range(300)]
+    matched = ordered.as_of_lookup(
+        frame("key INT, asked TIMESTAMP_NTZ, probe INT", *probes),
+        frame("key INT, since TIMESTAMP_NTZ, turn INT, entry INT", *history),
+        ["key"],
+        "asked",
+        ["since", "turn"],
+    )
+
+    def expected(key, asked, probe):
+        usable = (h for h in history if None not in (*h, asked) and h[0] == key and h[1] <= asked)
+        return key, asked, probe, max(usable, default=[None])[-1]
+
+    assert matched.orderBy("probe").collect() == [expected(*probe) for probe in probes]
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    for width, fits in ((10, True), (10_000, False)):
+        nested = f"struct(map(id, array(array_repeat('text', {width})))) AS model"
+        assert Lookup(spark.range(3).selectExpr("id", nested), ["id"]).is_broadcast == fits

@@ -1,15 +1,17 @@
 import csv
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from classmill.functions.sql import literal
+from classmill.project import FLORA
 from classmill.sources import csv_text, files, storage, tables
 from classmill.sources.catalog import CatalogTable
 from classmill.sources.tables import BatchTable, KeyedTable, TotalsTable
-from tests.made_up import INF, day
+from tests.made_up import INF, MEASUREMENTS, day
 
 COUNTS = "key STRING, n BIGINT"
 
@@ -69,6 +71,21 @@ def test_bad_records_keep_their_raw_text(spark, tmp_path):
     assert dict(read.select("raw_text", "problem").collect()) == problems
 
 
+def test_lines_survive_being_written_and_read_as_files(spark, frame, tmp_path):
+    # These lines are made up, and awkward on purpose.
+    expected = {
+        '01,1,"a\rb"': ("01", "a\rb", None),
+        "#2,2,c\r": ("#2", "c\r", None),
+        "   ": (None, None, "field_count"),
+        "tag,x,remark": ("tag", "remark", "not_a_number"),
+    }
+    header, schema = ["tag", "x", "remark"], "tag STRING, x DOUBLE"
+    for path, lines in ((f"{tmp_path}/some", [*expected] * 3), (f"{tmp_path}/none", [])):
+        csv_text.write_lines(frame("line STRING", *zip(lines)), "line", header, path)
+        read = csv_text.read_checked(spark, path, ["x"], schema).drop("x")
+        assert sorted(read.collect()) == sorted((line, *expected[line]) for line in lines)
+
+
 def test_a_cell_of_the_wrong_type_is_a_problem_and_not_silently_null(spark, tmp_path):
     (tmp_path / "in.csv").write_text("site,x\nnorth,1\n,2\n")
     read = csv_text.read_checked(spark, str(tmp_path), ["x"], "site BIGINT, x DOUBLE")
@@ -101,6 +118,21 @@ def test_a_catalog_table_is_replaced_and_an_unknown_name_fails(spark, tmp_path):
         CatalogTable("spark_catalog", "greenhouse", "weeds").load(spark)
 
 
+def test_a_named_table_is_read_as_of_any_of_its_snapshots(spark, frame, tmp_path):
+    state = f"sample_id INT, species_encoded INT, event_timestamp TIMESTAMP_NTZ, {MEASUREMENTS}"
+    change = f"change_id BIGINT, snapshot_version INT, is_delete BOOLEAN, {state}"
+    log = frame(change, (1, 1, False, 1, 2), (2, 3, True, 2), (3, 3, False, 9, 1))
+    table = CatalogTable("spark_catalog", "greenhouse", "history")
+    table.store_history(frame(state, (5, 5)), log, str(tmp_path))
+    table.store_history(frame(state, (1, 0), (2, 0)), log, str(tmp_path))
+    for snapshot, labels in {0: {1: 0, 2: 0}, 2: {1: 2, 2: 0}, None: {1: 2, 9: 1}}.items():
+        rows = table.load_state(spark, FLORA, snapshot)
+        assert dict(rows.select("sample_id", "species_encoded").collect()) == labels
+    for unknown in (-1, 4):
+        with pytest.raises(ValueError, match="snapshot"):
+            table.load_state(spark, FLORA, unknown)
+
+
 def test_a_stopped_write_leaves_no_trace_and_a_replay_adds_nothing(spark, frame, tmp_path):
     table = BatchTable(spark, f"{tmp_path}/a table", COUNTS)
     assert table.read().collect() == []
@@ -128,6 +160,25 @@ def test_merging_tables_read_the_same_across_compactions(
     assert table.stored_rows().count() == 6
 
 
+def test_an_arrival_of_one_key_reads_and_compacts_one_bucket(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNCOMPACTED_BATCHES", 2)
+    table = TotalsTable(spark, str(tmp_path), COUNTS, ["key"], buckets=4)
+    table.append(frame(COUNTS, *((str(key), 1) for key in range(40))), "load")
+    for name in ("first", "second", "third", "third"):
+        table.append(frame(COUNTS, ("7", 10)), name)
+    assert dict(table.read().collect()) == {str(key): 1 for key in range(40)} | {"7": 31}
+
+    (bucket,) = {Path(file).parent.name for file in table.stored_beside("third").inputFiles()}
+    assert [folder.name for folder in tmp_path.glob("*compacted*/table_bucket=*")] == [bucket]
+    assert table.stored_beside("third").where("key = '7'").groupBy().sum("n").first()[0] == 31
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with storage.scratch_tables(spark, "short-lived") as store:
+        assert store(spark.range(3)).count() == 3
+    assert not any(storage.glob(spark, storage.shared_folder(spark), "short-lived-*"))
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     assert storage.work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -1,17 +1,21 @@
 import json
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from classmill.models.linear import LinearModel
 from classmill.models.training import Recipe, TrainingSet
 from classmill.operators import registry, routing, runs, saved_examples
 from classmill.operators.splits import SplitRule
 from classmill.plans.release import Release
 from classmill.plans.training import train_and_log, train_and_register
-from classmill.plans.validation import ValidationFailed, validate
+from classmill.plans.validation import ValidationFailed, validate, validate_all
 from classmill.project import FLORA, Thresholds
 from classmill.sources import schemas
 from classmill.streaming.jobs import Inbox
+from classmill.tracking.artifacts import ARTIFACT_FIELDS
 from classmill.tracking.registry_log import RegistryLog
 from classmill.tracking.run_log import RunInfo
 from tests import made_up
@@ -52,6 +56,34 @@ def test_a_run_is_recorded_with_everything_it_made(spark, plants, workspace):
     assert summary.val_accuracy == run.metrics["val_accuracy"]
 
 
+def test_a_holdout_row_that_cannot_be_scored_counts_as_a_miss(plants, training_set, workspace):
+    is_chosen = f"sample_id = {training_set.split.test.first().sample_id}"
+    table = plants.withColumn("petal_width", F.expr(f"IF({is_chosen}, -1e-8, petal_width)"))
+    data, recipe = TrainingSet(table, FLORA, SplitRule(folds=2)), replace(QUICK, features="full_v1")
+    run = train_and_log(data, workspace, BUILD, recipe)
+    artifacts = {kind: workspace.artifacts.fetch(kind, run.run_id) for kind in ARTIFACT_FIELDS}
+    _, matrix, n_unscored = artifacts["confusion_matrix"].values()
+    assert len(run.metrics) == 18 and all(artifacts.values())
+    assert (np.sum(matrix), n_unscored) == (29, 1)
+    assert run.metrics["val_accuracy"] == np.trace(matrix) / 30
+
+
+def test_the_gate_times_the_scoring_and_not_the_cost_of_a_job(training_set):
+    class SlowModel(LinearModel):
+        def with_probabilities(self, rows, inputs):
+            pause = "java_method('java.lang.Thread', 'sleep', 200L) IS NOT NULL"
+            return super().with_probabilities(rows.where(pause), inputs)
+
+    good = Recipe(hyperparameters={"n_estimators": 9}).fit(training_set.split.train, FLORA)
+    holdout = good.score(training_set.split.test).where("prediction = species_encoded")
+    holdout = holdout.select(training_set.split.test.columns).orderBy("sepal_width").limit(8)
+    good = good.documented(holdout, FLORA.key)
+    slow = replace(good, estimator=SlowModel([[0.0] * 4] * 3, [0.0] * 3))
+    passed, failed = validate_all([good, slow], holdout, FLORA)
+    assert (passed.test_rows, passed.passed) == (8, True)
+    assert failed.inference_time_ms > 150 and "inference_time" in " ".join(failed.errors)
+
+
 def test_a_failed_run_is_recorded_and_can_be_retried(plants, training_set, workspace):
     with pytest.raises(ValueError, match="absent: petal_width"):
         train_and_log(TrainingSet(plants.drop("petal_width"), FLORA), workspace, BUILD, QUICK)
