@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.sql import literal
+from classmill.operators.joins import Lookup
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class SampleBound:
         draw = f"shiftrightunsigned(xxhash64({literal(self.seed)}, doc_id), 11) / {2**53}"
         # A row's turn is about its rank within its class.
         chosen = (
-            labels.join(labels.groupBy("label").count(), "label")
+            Lookup(labels.groupBy("label").count(), ["label"])
+            .join(labels)
             .selectExpr("doc_id", "label", f"{draw} * count AS turn")
             .where(f"turn < {2 * self.max_rows}")
             .orderBy("turn", "doc_id", "label")
