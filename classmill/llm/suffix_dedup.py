@@ -93,7 +93,7 @@ def _suspects(rows: DataFrame, windows: _Windows, bucket_rows: int) -> DataFrame
         shared = anchors.groupBy("seed").count().where("count > 1")
         run = F.struct("start", "end", "anchor", (F.col("count") > bucket_rows).alias("is_common"))
         by_document = anchors.join(shared, "seed").groupBy("doc_key")
-        return materialize(by_document.agg(F.collect_list(run).alias("suspects")), "suspects")
+        return materialize(by_document.agg(F.collect_set(run).alias("suspects")), "suspects")
 
 
 def _first_occurrences(rows: DataFrame, windows: _Windows) -> DataFrame:
@@ -104,11 +104,12 @@ def _first_occurrences(rows: DataFrame, windows: _Windows) -> DataFrame:
     by_sorting = map_groups(suffixes, "seed", partial(_compare, windows), f"{_RUN}, recurs boolean")
 
     window_schema = "doc_key long, start long, place long, hash long"
+    occurrence = F.struct("place", "doc_key", "start")
     by_grouping = (
         map_texts(texts, partial(_common_windows, windows), window_schema)
         .groupBy("hash")
-        .agg(F.min(F.struct("place", "doc_key", "start")).alias("first"), F.count("*").alias("n"))
-        .selectExpr("first.doc_key", "first.start", "first.start + 1 AS end", "n > 1 AS recurs")
+        .agg(F.min(occurrence).alias("head"), F.max(occurrence).alias("tail"))
+        .selectExpr("head.doc_key", "head.start", "head.start + 1 AS end", "head != tail AS recurs")
     )
     firsts = F.collect_list(F.struct("start", "end", "recurs")).alias("firsts")
     return by_sorting.unionByName(by_grouping).groupBy("doc_key").agg(firsts)

@@ -45,7 +45,7 @@ def tangled_rows(length):
     return [*rows, *enumerate(others, start=200), (300, twice), (300, twice), *ODD_ROWS]
 
 
-@pytest.mark.parametrize("length, bucket_rows", [(50, 10_000), (12, 9), (2, 10_000)])
+@pytest.mark.parametrize("length, bucket_rows", [(50, 10_000), (12, 9), (2, 10_000), (6, 1)])
 def test_agrees_with_comparing_every_window(frame, length, bucket_rows):
     rows = tangled_rows(length)
     found = remove_repeated_passages(frame(DOC, *rows), length, bucket_rows=bucket_rows)
