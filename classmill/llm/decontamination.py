@@ -54,7 +54,7 @@ def find_contamination(
     rows = carrier.keyed()
     with scratch_tables(docs.sparkSession, "decontamination") as store:
         item_windows = store(_windows(items, window_words, shingle_words, containment))
-        windows = item_windows.drop("item_id").dropDuplicates(["window"])
+        windows = store(item_windows.drop("item_id").dropDuplicates(["window"]))
         candidates = _candidates(rows, store(_shingles(windows)), store)
         occurrences = store(_verified(rows, candidates, windows))
         hits = materialize(_hits(occurrences, item_windows), "contamination")
@@ -98,10 +98,10 @@ def _shingles(windows: DataFrame) -> DataFrame:
     )
 
 
-def _postings(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+def _postings(rows: DataFrame, shingles: DataFrame, store: Store) -> DataFrame:
     """Every place in the corpus that holds a shingle of the benchmark."""
     widths, count = shingles.agg(F.collect_set("width"), F.count_distinct("shingle")).first()
-    wanted = shingles.select("shingle").distinct()
+    wanted = store(shingles.select("shingle").distinct())
     worded = rows.selectExpr("doc_key", f"{_WORDS} AS words")
     # There is more than one width only if some item is shorter than a shingle.
     by_width = (
@@ -119,7 +119,7 @@ def _postings(rows: DataFrame, shingles: DataFrame) -> DataFrame:
 
 def _candidates(rows: DataFrame, shingles: DataFrame, store: Store) -> DataFrame:
     """The places where a window's prefix occurs and the document has room for all of it."""
-    postings = store(_postings(rows, shingles))
+    postings = store(_postings(rows, shingles, store))
     rarity = "row_number() OVER (PARTITION BY window ORDER BY count NULLS FIRST, offset)"
     prefixes = (
         shingles.join(postings.groupBy("shingle").count(), "shingle", "left")
