@@ -2,9 +2,9 @@
 
 A task compares a bounded cell of members as a matrix. It reports per member only how many links it
 has there and to which member it is connected. A group that is too large for a cell is first held
-against one of its members. Those close to that pivot are its *core*, and need no comparison with
-each other, so a huge group of near copies costs no more than its size. The rest is cut into tiles,
-and every tile meets every other one and the core. No pair is left out.
+against a consensus of its members. Those close enough to that are its *core*: they are all linked
+without being compared, so a huge group of near copies costs no more than its size. The rest is cut
+into tiles, and every tile meets every other one and the core. No pair is left out.
 """
 
 from __future__ import annotations
@@ -34,9 +34,14 @@ _MATRIX_COLUMNS = 4096
 
 @dataclass(frozen=True)
 class Measure:
-    """A similarity of token arrays: as SQL on ``tokens`` and ``pivot``, and for a whole cell."""
+    """A similarity of token arrays, one minus which is a metric.
 
-    to_pivot: str
+    ``majority`` is SQL for what most of the three arrays in ``trio`` agree on. ``to_consensus`` is
+    SQL for the similarity of ``tokens`` and ``consensus``, and ``matrix`` gives all within a cell.
+    """
+
+    majority: str
+    to_consensus: str
     matrix: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -65,41 +70,48 @@ def _jaccard(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 # The share of places at which two arrays of one length agree.
-AGREEMENT = Measure("size(filter(tokens, (t, i) -> t = pivot[i])) / size(tokens)", _agreement)
+AGREEMENT = Measure(
+    "transform(trio[0], (token, i) -> if(token = trio[1][i], token, trio[2][i]))",
+    "size(filter(tokens, (token, i) -> token = consensus[i])) / size(tokens)",
+    _agreement,
+)
 # Shared tokens over all tokens of two sets.
 JACCARD = Measure(
-    "try_divide(size(array_intersect(tokens, pivot)), size(array_union(tokens, pivot)))", _jaccard
+    """array_union(array_intersect(trio[0], trio[1]),
+                   array_intersect(trio[2], array_union(trio[0], trio[1])))""",
+    "try_divide(size(array_intersect(tokens, consensus)), size(array_union(tokens, consensus)))",
+    _jaccard,
 )
 
 
-def link_groups(
-    members: DataFrame, measure: Measure, threshold: float, store: Store, *, count_links: bool
-) -> DataFrame:
+def link_groups(members: DataFrame, measure: Measure, threshold: float, store: Store) -> DataFrame:
     """Link the members of each group whose similarity reaches the threshold.
 
     ``members`` is a stored table of ``group``, ``node``, ``copies`` and ``tokens``. The result has
-    edges from ``node`` to ``root`` that connect exactly what the links connect. With
-    ``count_links``, a node's ``links`` also sum to the copies of all that are linked to it.
+    edges from ``node`` to ``root`` that connect exactly what the links connect. A node's ``links``
+    sum to the copies of all that are linked to it.
     """
     load = f"greatest(1 / {CELL_ROWS}, size(tokens) / {CELL_TOKENS})"
-    sizes = aggregate(members, ["group"], f"sum({load}) AS load", "min(node) AS node")
-    large = store(sizes.where("load > 1").select("group", "node"))
+    trio = "array(min(node), max(node), min_by(node, xxhash64(node))) AS trio"
+    sizes = aggregate(members, ["group"], f"sum({load}) AS load", trio)
+    large = store(sizes.where("load > 1").selectExpr("group", "explode(trio) AS node"))
     small = members.join(large, "group", "left_anti")
     cells = small.selectExpr("*", "group AS cell", "0 AS tile", "true AS is_own")
     if large.isEmpty():
         return _link_cells(cells, measure, threshold)
 
-    # One minus either measure is a metric, so members within half the limit of the pivot are linked
-    # to each other. To be merely connected, it is enough that each is linked to the pivot.
-    closeness = (1 + threshold) / 2 + 1e-9 if count_links else threshold
-    pivots = members.join(large, ["group", "node"]).selectExpr("group", "tokens AS pivot")
-    is_core = F.expr(f"coalesce({measure.to_pivot} >= {literal(closeness)}, false)")
-    crowd = store(members.join(pivots, "group").withColumn("is_core", is_core).drop("pivot"))
+    voters = members.join(large, ["group", "node"])
+    trios = aggregate(voters, ["group"], "sort_array(collect_list(tokens)) AS trio")
+    crowd = members.join(store(trios.selectExpr("group", f"{measure.majority} consensus")), "group")
+    # Any two members that lie within half the allowed distance of one point are linked.
+    closeness = literal((1 + threshold) / 2 + 1e-9)
+    is_core = f"({measure.to_consensus} >= {closeness}) IS TRUE AS is_core"
+    crowd = store(crowd.selectExpr("* EXCEPT (consensus)", is_core))
     layout = crowd.groupBy("group").agg(
         F.expr(f"int(ceil(2 * sum(if(is_core, 0, {load})))) AS rest_tiles"),
         F.expr(f"int(ceil(2 * sum(if(is_core, {load}, 0)))) AS core_tiles"),
         F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
-        F.min("node").alias("root"),
+        F.expr("min(node) FILTER (WHERE is_core) AS root"),
     )
     crowd = crowd.join(store(layout), "group")
     core = crowd.where("is_core").selectExpr("node", "root", "core_copies - copies AS links")

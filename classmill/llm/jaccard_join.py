@@ -61,11 +61,11 @@ class ChosenPathJoin:
         A class is all that links connect, named by its lowest id. ``n_links`` counts the other rows
         that a document is itself similar to.
         """
-        return self._classify(docs, count_links=True).select("doc_id", "class_id", "n_links")
+        return self._classify(docs).select("doc_id", "class_id", "n_links")
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """Of each class, one row of its first document, with all its columns."""
-        firsts = self._classify(docs, count_links=False).where("is_first")
+        firsts = self._classify(docs).where("is_first")
         carrier = Carrier(docs)
         kept = carrier.keyed().join(firsts, "doc_key", "left_semi").dropDuplicates(["doc_key"])
         return carrier.restore(kept)
@@ -97,7 +97,7 @@ class ChosenPathJoin:
         n, p = SIGNATURE_TOKENS, self.threshold
         return np.array([math.comb(n, k) * p**k * (1.0 - p) ** (n - k) for k in range(n + 1)])
 
-    def _classify(self, docs: DataFrame, *, count_links: bool) -> DataFrame:
+    def _classify(self, docs: DataFrame) -> DataFrame:
         texts = docs.selectExpr(f"{DOC_KEY} AS doc_key", "bigint(doc_id) AS doc_id", "text")
         schema = "doc_key long, doc_id long, node long, tokens array<short>"
         first = F.expr(f"min(struct({DOC_ORDER} AS place, doc_key, doc_id)) AS first")
@@ -108,16 +108,14 @@ class ChosenPathJoin:
             )
             sets = store(sets)
             members = store(self._shingles(texts, self._neighbourhoods(sets, store)))
-            links = store(
-                link_groups(members, JACCARD, self.threshold, store, count_links=count_links)
-            )
+            links = store(link_groups(members, JACCARD, self.threshold, store))
             return materialize(_by_document(signed, sets, links, store), "classes")
 
     def _neighbourhoods(self, sets: DataFrame, store: Store) -> DataFrame:
         """The sets with a likely partner, each with the ``root`` of its neighbourhood."""
         members = store(self._buckets(sets, store).join(sets.drop("first"), "node"))
         lenient = self.min_agreement / SIGNATURE_TOKENS
-        likely = store(link_groups(members, AGREEMENT, lenient, store, count_links=False))
+        likely = store(link_groups(members, AGREEMENT, lenient, store))
         return connected_components(likely, store).join(sets, "node")
 
     def _buckets(self, sets: DataFrame, store: Store) -> DataFrame:
