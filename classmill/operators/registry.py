@@ -16,6 +16,7 @@ from classmill.functions.times import epoch_millis
 from classmill.operators.ancestry import find_roots
 from classmill.operators.grouping import aggregate, latest, top_k
 from classmill.operators.ordered import next_value, previous_value, running_count, with_running
+from classmill.sources.storage import materialize
 
 STAGES = ("staging", "production")
 ALIASES = ("dev", *STAGES)
@@ -61,10 +62,14 @@ def versions(events: DataFrame) -> DataFrame:
     The structs ``dev``, ``staging`` and ``production`` hold the last event that gave the version
     that alias, if any did. They order like the events, so the greatest marks the present holder.
     """
+    return _versions(effective_events(events))
+
+
+def _versions(effective: DataFrame) -> DataFrame:
     registered = "FILTER (WHERE event_kind = 'register')"
     last_move = "max(struct(event_time, seq, approved_by))"
     return aggregate(
-        effective_events(events),
+        effective,
         VERSION_KEY,
         f"max(event_time) {registered} AS created_at",
         *(f"max({c}) {registered} AS {c}" for c in ("seq", "run_id", "source_uri", "description")),
@@ -176,7 +181,10 @@ def alias_periods(events: DataFrame) -> DataFrame:
 
 def version_tags(events: DataFrame) -> DataFrame:
     """The latest value of every tag, with those that promotions and archiving set."""
+    return _version_tags(effective_events(events))
 
+
+def _version_tags(effective: DataFrame) -> DataFrame:
     def tag(key: str, value: str) -> str:
         return f"struct({key} AS tag_key, {value} AS tag_value)"
 
@@ -190,8 +198,7 @@ def version_tags(events: DataFrame) -> DataFrame:
         WHEN 'archive' THEN array({tag("'archived'", "'true'")}, {tag("'archived_at'", now)})
         ELSE tags END"""
     written = (
-        effective_events(events)
-        .selectExpr(*VERSION_KEY, *EVENT_ORDER, f"posexplode({entries}) AS (place, tag)")
+        effective.selectExpr(*VERSION_KEY, *EVENT_ORDER, f"posexplode({entries}) AS (place, tag)")
         .selectExpr("* EXCEPT (tag)", "tag.*")
         .where("tag_key IS NOT NULL AND tag_value IS NOT NULL")
     )
@@ -202,8 +209,9 @@ def version_tags(events: DataFrame) -> DataFrame:
 def version_details(events: DataFrame) -> DataFrame:
     """Every version in full, with its tags as ``key=value;...`` and times in epoch milliseconds."""
     entries = "sort_array(collect_list(struct(tag_key, tag_value))) AS entries"
-    tags = aggregate(version_tags(events), VERSION_KEY, entries)
-    return versions(events).join(tags, VERSION_KEY, "left").selectExpr(
+    effective = materialize(effective_events(events), "effective-events")
+    tags = aggregate(_version_tags(effective), VERSION_KEY, entries)
+    return _versions(effective).join(tags, VERSION_KEY, "left").selectExpr(
         *VERSION_KEY,
         "nullif(description, '') AS description",
         "source_uri",

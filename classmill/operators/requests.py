@@ -174,7 +174,9 @@ def responses(answered: DataFrame, project: Project) -> DataFrame:
     )
 
 
-def answer_vectors(requests: DataFrame, models: Lookup, project: Project) -> DataFrame:
+def answer_vectors(
+    requests: DataFrame, models: Lookup, project: Project, nodes: DataFrame | None = None
+) -> DataFrame:
     """Add a ``status`` and scores for each ``feature_vector`` of already scaled features."""
     fits = is_finite_vector("feature_vector", "model.width")
     status = f"CASE {_MODEL_STATUS} WHEN {fits} THEN 'scored' ELSE 'bad_vector' END AS status"
@@ -182,7 +184,7 @@ def answer_vectors(requests: DataFrame, models: Lookup, project: Project) -> Dat
     ready = checked.selectExpr("* EXCEPT (model)", "IF(status = 'scored', model, NULL) AS model")
     slots = range(model_columns.max_width(project))
     inputs = [f"coalesce(get(feature_vector, {slot}), 0.0D)" for slot in slots]
-    return model_columns.score(ready, project, inputs)
+    return tree_tables.score(ready, project, nodes, inputs)
 
 
 def _all_complete(project: Project) -> str:

@@ -109,13 +109,17 @@ def confidence_quantiles(scored: DataFrame) -> DataFrame:
 
 
 def revalidate(
-    saved_models: DataFrame, predictions: DataFrame, table: DataFrame, project: Project
+    saved_models: DataFrame,
+    predictions: DataFrame,
+    table: DataFrame,
+    project: Project,
+    nodes: DataFrame | None = None,
 ) -> DataFrame:
     """Score every run's own holdout rows again with its saved model, and test the thresholds."""
     holdouts = predictions.where("data_split = 'test'").select("run_id", project.key).distinct()
     labelled = holdouts.join(usable_rows(table, project), project.key)
     models = Lookup(model_columns.packed(saved_models, project), ["run_id"])
-    scored = model_columns.score(models.join(labelled, "inner"), project).selectExpr(
+    scored = tree_tables.score(models.join(labelled, "inner"), project, nodes).selectExpr(
         "run_id", f"{quoted(project.label)} AS y_true", "prediction AS y_pred"
     )
     rated = metrics.evaluate(scored, ["run_id"])

@@ -41,21 +41,25 @@ def mixed(linear_models: DataFrame, tree_models: DataFrame) -> DataFrame:
     return typed.unionByName(tree_models, allowMissingColumns=True)
 
 
-def score(rows: DataFrame, project: Project, nodes: DataFrame | None) -> DataFrame:
+def score(
+    rows: DataFrame, project: Project, nodes: DataFrame | None, inputs: Sequence[str] | None = None
+) -> DataFrame:
     """Like :func:`model_columns.score`, but given ``nodes``, for :func:`mixed` models."""
     if nodes is None:
-        return model_columns.score(rows, project)
+        return model_columns.score(rows, project, inputs)
     # Behind the fence, both branches read the same plan, and so share its shuffles.
     rows = fence(rows)
     numbers = F.col("model").dropFields(*model_columns.IDENTITY)
     linear = rows.where(f"NOT {HAS_TREES}").withColumn("model", numbers)
-    by_trees = score_trees(rows.where(HAS_TREES), project, nodes)
-    return model_columns.score(linear, project).unionByName(by_trees)
+    by_trees = score_trees(rows.where(HAS_TREES), project, nodes, inputs)
+    return model_columns.score(linear, project, inputs).unionByName(by_trees)
 
 
-def score_trees(rows: DataFrame, project: Project, nodes: DataFrame) -> DataFrame:
+def score_trees(
+    rows: DataFrame, project: Project, nodes: DataFrame, features: Sequence[str] | None = None
+) -> DataFrame:
     """Replace the struct ``model``, always that of a tree model, by its scores."""
-    features = model_columns.scaled_features(project, "model")
+    features = features or model_columns.scaled_features(project, "model")
     inputs = [f"_x{slot}" for slot in range(len(features))]
     outputs = [f"_share{code}" for code in range(len(project.classes))]
     scaled = rows.selectExpr(

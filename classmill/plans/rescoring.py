@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import literal, quoted
-from classmill.operators import model_columns, routing
+from classmill.operators import routing, tree_tables
 from classmill.operators.quality import complete_rows
 from classmill.project import Project
 from classmill.sources.tables import KeyedTable
@@ -23,12 +23,17 @@ class ScoredTable:
         self._table = KeyedTable(spark, path, schema, [key])
 
     def refresh(
-        self, rows: DataFrame, events: DataFrame, saved_models: DataFrame, name: str
+        self,
+        rows: DataFrame,
+        events: DataFrame,
+        saved_models: DataFrame,
+        name: str,
+        nodes: DataFrame | None = None,
     ) -> None:
         """Score the distinct ``rows`` that are new, or whose production version has changed.
 
         A row keeps its old score if the new version is not loadable. ``name`` identifies this
-        refresh, and repeating it changes nothing.
+        refresh, and repeating it changes nothing. ``nodes`` holds the trees of tree models.
         """
         stored = self._table.read().selectExpr(
             quoted(self.key),
@@ -38,7 +43,7 @@ class ScoredTable:
         known = complete_rows(rows, self.project).join(stored, self.key, "left")
         models = routing.loadable(routing.production_models(events, saved_models, self.project))
         stale = models.join(known, "inner").where("NOT (previous_version <=> model_version)")
-        scored = model_columns.score(stale, self.project)
+        scored = tree_tables.score(stale, self.project, nodes)
         self._table.append(scored.selectExpr("*", f"{literal(name)} AS refresh"), name)
 
     def changes_by(self, name: str) -> DataFrame:

@@ -112,7 +112,8 @@ class Endpoint(StreamJob):
 class RequestServer(StreamJob):
     """Answers JSON requests for any registered model, each once however late it is retried.
 
-    The registry is read when the server is created, and stays fixed.
+    The registry is read when the server is created, and stays fixed. ``nodes`` holds the trees of
+    tree models.
     """
 
     keeps_state = True
@@ -124,9 +125,11 @@ class RequestServer(StreamJob):
         events: DataFrame,
         saved_models: DataFrame,
         project: Project,
+        nodes: DataFrame | None = None,
     ):
         super().__init__(spark, folder)
         self.project = project
+        self._nodes = nodes
         packed = model_columns.packed(saved_models, project)
         self._models = requests.directory(events, packed)
         self._responses = BatchTable(
@@ -141,11 +144,9 @@ class RequestServer(StreamJob):
         return sent.dropDuplicates(["request_id"])
 
     def absorb(self, batch: DataFrame, name: str) -> None:
-        answered = requests.answer_records(batch, self._models, self.project).selectExpr(
-            "* EXCEPT (probabilities)",
-            "IF(return_proba IS NOT FALSE, probabilities, NULL) AS probabilities",
-        )
-        self._responses.append(answered, name)
+        answered = requests.answer_records(batch, self._models, self.project, self._nodes)
+        wanted = "IF(return_proba IS NOT FALSE, probabilities, NULL) AS probabilities"
+        self._responses.append(answered.selectExpr("* EXCEPT (probabilities)", wanted), name)
 
     def read(self) -> DataFrame:
         return self._responses.read()

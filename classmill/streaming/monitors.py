@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.functions.sql import quoted
 from classmill.operators import metrics, registry, routing
 from classmill.operators.grouping import aggregate
-from classmill.operators.joins import Lookup
 from classmill.project import Project
 from classmill.sources import schemas
 from classmill.sources.tables import DEFAULT_BUCKETS, KeyedTable, TotalsTable
@@ -34,9 +33,11 @@ class PredictionCounts(StreamJob):
         events: DataFrame,
         saved_models: DataFrame,
         project: Project,
+        nodes: DataFrame | None = None,
     ):
         super().__init__(spark, folder)
         self.project = project
+        self._nodes = nodes
         models = routing.production_models(events, saved_models, project)
         self._models = routing.loadable(models)
         self._counts = TotalsTable(
@@ -54,7 +55,7 @@ class PredictionCounts(StreamJob):
         return narrow.dropDuplicates(["reading_id"])
 
     def absorb(self, batch: DataFrame, name: str) -> None:
-        scored = routing.score_traffic(batch, self._models, self.project)
+        scored = routing.score_traffic(batch, self._models, self.project, self._nodes)
         totals = ("count(*) AS n_readings", "sum(confidence) AS total_confidence")
         self._counts.append(aggregate(scored, self._KEYS, *totals), name)
 
@@ -139,5 +140,4 @@ class FeatureUpserts(StreamJob):
 
 def _touched(table: KeyedTable | TotalsTable, batch_name: str, key: str) -> DataFrame:
     """All stored rows of a table whose key occurs in one of its batches."""
-    keys = table.read_batch(batch_name).selectExpr(key).distinct()
-    return Lookup(keys, [key]).join(table.stored_beside(batch_name), "inner")
+    return table.stored_beside(batch_name).join(table.read_batch(batch_name), key, "left_semi")

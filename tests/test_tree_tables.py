@@ -8,6 +8,7 @@ from classmill.models.training import Recipe
 from classmill.operators import model_columns, requests, routing
 from classmill.project import FLORA
 from classmill.sources import schemas
+from classmill.streaming.endpoint import RequestServer
 from classmill.tracking.model_store import ModelStore
 from tests import made_up
 from tests.made_up import READING, constant_model, day, event
@@ -101,3 +102,21 @@ def test_requests(frame, store, events, readings, expected):
     found = {(row.model_name, i): p[1] for row in scored for i, p in enumerate(row.probabilities)}
     assert found == pytest.approx(expected)
     assert (failed.status, failed.model_type) == ("bad_payload", "random_forest")
+
+
+def test_vectors(frame, store, events):
+    saved, nodes = store.all_models()
+    asked = [("stump", [0, 0, 0, 2]), ("stump", [0, 0, 0, 1]), ("stump", [0]), ("linear", [0] * 4)]
+    calls = [(i, day(0), name, None, None, True, None, own) for i, (name, own) in enumerate(asked)]
+    models = requests.directory(events, model_columns.packed(saved, FLORA))
+    answered = requests.answer_vectors(frame(schemas.SCORE_REQUESTS, *calls), models, FLORA, nodes)
+    assert [row.prediction for row in answered.orderBy("request_id").collect()] == [1, 0, None, 1]
+
+
+def test_a_stream_of_requests(spark, frame, store, events, tmp_path):
+    saved, nodes = store.all_models()
+    payload = json.dumps(dict.fromkeys(FLORA.measurements, 1))
+    calls = [(i, day(0), name, None, None, True, payload) for i, name in enumerate(RUNS[2:])]
+    server = RequestServer(spark, str(tmp_path), events, saved, FLORA, nodes)
+    answers = server.replay(frame(schemas.SCORE_REQUESTS, *calls * 2), "request_id")
+    assert sorted(answers.select("request_id", "predictions").collect()) == [(0, [0]), (1, [1])]
