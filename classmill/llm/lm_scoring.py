@@ -77,7 +77,7 @@ class LanguageModel:
         state = np.zeros((1 << feature_bits, maxent.BRANCHES + 1), np.float32)
         per_wave = max(math.ceil(tokens.sum() / shard_tokens / waves), 1)
         dealt = docs.selectExpr("text", f"{DOC_KEY} AS draw")
-        dealt = dealt.selectExpr("*", f"pmod(draw div {waves}, {per_wave}) AS shard")
+        dealt = dealt.selectExpr("*", f"int(pmod(draw div {waves}, {per_wave})) AS shard")
         for wave in range(waves):
             state = _train(dealt.where(f"pmod(draw, {waves}) = {wave}"), per_wave, tree, state)
         weights = np.ascontiguousarray(state[:, :-1])
@@ -171,7 +171,8 @@ def _train(dealt: DataFrame, n_shards: int, tree: ClassTree, state: np.ndarray)
         maxent.descend(shard.sort_by("draw")["text"].combine_chunks(), tree, weights, uses)
         return _for_merging(shard, shard.num_rows, np.column_stack([weights, uses]))
 
-    models = dealt.groupBy("shard").applyInArrow(descend, _MODEL_SCHEMA)
+    one_per_task = dealt.repartitionById(n_shards, "shard")
+    models = one_per_task.groupBy("shard").applyInArrow(descend, _MODEL_SCHEMA)
     while n_shards > 1:
         models = models.groupBy("shard").applyInArrow(_average, _MODEL_SCHEMA)
         n_shards = math.ceil(n_shards / _MODELS_PER_MERGE)

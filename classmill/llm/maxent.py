@@ -127,10 +127,16 @@ def descend(texts: pa.Array, tree: ClassTree, weights: np.ndarray, uses: np.ndar
             errors = -step.chances
             errors[step.taken] += 1
             for rows in step.rows:
-                np.add.at(uses, rows, np.float32(1))
+                _add_at(uses, rows, np.float32(1))
                 rates = _RATE / (uses.take(rows) + _RATE_DELAY)
                 for column, changes in zip(weights.T, errors * rates):
-                    np.add.at(column, rows, changes)
+                    _add_at(column, rows, changes)
+
+
+def _add_at(target: np.ndarray, places: np.ndarray, amounts: np.ndarray) -> None:
+    # Unpickled arrays, and all derived from them, have a type object of their own. With that, NumPy
+    # takes a path that is over ten times slower.
+    np.add.at(target.view(np.float32), places, amounts.view(np.float32))
 
 
 def _steps(tokens: Tokens, tree: ClassTree, weights: np.ndarray) -> Iterator[_Step]:
