@@ -20,11 +20,9 @@ class Carrier:
     """
 
     def __init__(self, docs: DataFrame, used: tuple[str, ...] = ("doc_id", "text")):
-        self._names = {
-            name: name if name in used else f"_carried_{place}"
-            for place, name in enumerate(docs.columns)
-        }
-        self.rows = docs.toDF(*self._names.values())
+        self._names = docs.columns
+        private = (name if name in used else f"_carried_{i}" for i, name in enumerate(docs.columns))
+        self.rows = docs.toDF(*private)
 
     def keyed(self) -> DataFrame:
         return self.rows.selectExpr("*", f"{DOC_KEY} AS doc_key")
@@ -33,7 +31,7 @@ class Carrier:
         """The caller's columns under their names again, and then the named findings."""
         kept = [
             F.col(quoted(private)).alias(name)
-            for name, private in self._names.items()
+            for name, private in zip(self._names, self.rows.columns)
             if name.lower() not in findings
         ]
         return rows.select(*kept, *findings)

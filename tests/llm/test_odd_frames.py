@@ -19,7 +19,7 @@ from classmill.llm.toxicity import ToxicityModel
 from tests.llm.corpus import DOC, ODD_ROWS
 
 # Names that the operators use for their own purposes, and names that need quoting.
-PASSED_ON = ["doc_key", "found", "lines", "count", "Place", "queue", "_carried_0", "a.b", "c`d"]
+PASSED_ON = ["doc_key", "found", "lines", "count", "Place", "queue", "_carried_5", "a.b", "c`d"]
 REPLACED = ["N_WORDS", "n_lines", "secrets", "sketch", "toxicity", "lang_pred", "target"]
 
 APPENDING = {
