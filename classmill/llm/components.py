@@ -19,14 +19,15 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     edges = edges.where("node != root")
     edges = edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
     while True:
-        edges = store(_shortened(edges))
+        # Spark splits the rows of a hub only in a join of two tables, not in one with an aggregate.
+        parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        edges = store(_shortened(edges, parents))
         if edges.where("moved").isEmpty():
             roots = edges.selectExpr("root AS node", "root").distinct()
             return store(edges.select("node", "root").unionByName(roots))
 
 
-def _shortened(edges: DataFrame) -> DataFrame:
-    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+def _shortened(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return (
         edges.join(parents, "node")
         .join(parents.toDF("root", "above"), "root", "left")

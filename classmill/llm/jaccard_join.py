@@ -133,7 +133,7 @@ class ChosenPathJoin:
             buckets = paths.groupBy("path").agg(
                 F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("group")
             )
-            level = paths.join(buckets.where("count > 1"), "path")
+            level = paths.join(store(buckets.where("count > 1")), "path")
             level = store(level.selectExpr("path", "node", "group", "count", is_final))
             finished.append(level.where("is_final").select("group", "node"))
             crowded = level.where("NOT is_final").selectExpr("path", "node", "count AS size")
@@ -176,15 +176,17 @@ def _shingle(shingle_words: int, piece: pa.RecordBatch) -> dict:
 
 
 def _by_document(signed: DataFrame, sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    rooted = sets.join(connected_components(links, store), "node", "left")
-    rooted = rooted.selectExpr("node", "first", "copies", "coalesce(root, node) AS root")
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
+    roots = connected_components(links, store)
+    leaders = store(roots.join(sets, "node").groupBy("root").agg(F.min("first").alias("leader")))
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    by_set = store(rooted.join(totals, "node", "left").join(leaders, "root").drop("first"))
-    return signed.join(by_set, "node").selectExpr(
+    by_set = sets.join(roots.join(leaders, "root"), "node", "left").join(totals, "node", "left")
+    by_set = by_set.selectExpr(
+        "node", "coalesce(leader, first) AS leader", "coalesce(links, 0) + copies - 1 AS n_links"
+    )
+    return signed.join(store(by_set), "node").selectExpr(
         "doc_key",
         "doc_id",
         "leader.doc_id AS class_id",
-        "coalesce(links, 0) + copies - 1 AS n_links",
+        "n_links",
         "doc_key = leader.doc_key AS is_first",
     )
