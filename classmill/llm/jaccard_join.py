@@ -5,8 +5,8 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set s
 1. Documents with the same shingles collapse to one set. Each set is sampled into a signature of
    min-hashed tokens, on each of which two sets agree with a chance equal to their similarity.
 2. A *path* is a sequence of tokens, and its bucket the sets that have them all. A large bucket is
-   split on a few more tokens, sampled by a hash of its path, until it is small or stops shrinking.
-   As many independent runs are made, side by side, as the target recall needs.
+   split on a few more tokens, sampled by a hash of its path, until it is small or its sets are so
+   alike that splitting would part too few. As many runs are made at once as the recall needs.
 3. The signatures in each final bucket are compared by brute force, with a lenient threshold.
 4. Within each neighbourhood so connected, the shingles themselves are compared. Every link is
    therefore true, and only texts with a likely partner are ever shipped as shingles.
@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.sql import literal
 from classmill.llm import group_links
 from classmill.llm.arrays import reduce_rows, scramble, to_lists
 from classmill.llm.batches import map_texts
@@ -32,10 +31,16 @@ from classmill.llm.components import connected_components
 from classmill.llm.documents import DOC_KEY, DOC_ORDER, Carrier
 from classmill.llm.group_links import AGREEMENT, JACCARD, link_groups
 from classmill.llm.words import SHINGLE_WORDS, Words
+from classmill.operators.grouping import aggregate
 from classmill.sources.storage import Store, materialize, scratch_tables
 
 SIGNATURE_TOKENS = 128
 
+# Give each token a sign by its lowest bit. Signs of different tokens cancel out, so the square of a
+# bucket's mean sign at one place estimates the share of its pairs that agree there.
+_SQUARED_SIGNS = [f"pow(2 * sum(tokens[{place}] & 1) / count(*) - 1, 2)" for place in range(64)]
+_MEAN_SIMILARITY = f"({' + '.join(_SQUARED_SIGNS)}) / {len(_SQUARED_SIGNS)}"
+
 
 @dataclass(frozen=True)
 class ChosenPathJoin:
@@ -121,32 +126,28 @@ class ChosenPathJoin:
     def _buckets(self, sets: DataFrame, store: Store) -> DataFrame:
         """The members of all final buckets. Buckets with the same members become one ``group``."""
         signatures = sets.select("node", "tokens")
-        runs = signatures.selectExpr(
-            "*", f"explode(sequence(1L, {self.runs})) AS path", "double('inf') AS size"
-        )
-        # One shared token is mostly boilerplate, so buckets are first counted at two.
-        growing, finished = self._split(runs), []
-        is_final = f"""count <= {group_links.CELL_ROWS}
-            OR count >= {literal(float(self.threshold))} * size AS is_final"""
+        runs = signatures.selectExpr("*", f"explode(sequence(1L, {self.runs})) AS path")
+        # One shared token is mostly boilerplate, so buckets are first counted at two. Nearly all
+        # are small by then, and only what is split further is worth measuring for similarity.
+        growing, similarity, finished = self._split(runs), "0", []
         while True:
-            paths = self._split(growing).drop("tokens")
-            buckets = paths.groupBy("path").agg(
-                F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("group")
-            )
-            level = paths.join(store(buckets.where("count > 1")), "path")
-            level = store(level.selectExpr("path", "node", "group", "count", is_final))
+            paths = self._split(growing)
+            is_final = f"count(*) <= {group_links.CELL_ROWS} OR {self.branches} * {similarity} >= 1"
+            facts = "count(*) AS n", "bit_xor(xxhash64(node)) AS group", f"{is_final} AS is_final"
+            buckets = store(aggregate(paths, ["path"], *facts).where("n > 1"))
+            level = store(paths.drop("tokens").join(buckets, "path"))
             finished.append(level.where("is_final").select("group", "node"))
-            crowded = level.where("NOT is_final").selectExpr("path", "node", "count AS size")
+            crowded = level.where("NOT is_final").select("path", "node")
             if crowded.isEmpty():
                 return reduce(DataFrame.unionByName, finished).distinct()
-            growing = crowded.join(signatures, "node")
+            growing, similarity = crowded.join(signatures, "node"), _MEAN_SIMILARITY
 
     def _split(self, paths: DataFrame) -> DataFrame:
         """Extend each set's path by the set's token at each place that the path samples."""
         token = f"tokens[int(pmod(xxhash64(path, branch), {SIGNATURE_TOKENS}))]"
         branched = paths.selectExpr("*", f"explode(sequence(1, {self.branches})) AS branch")
         extended = f"xxhash64(path, branch, {token}) AS path"
-        return branched.selectExpr("node", "tokens", "size", extended)
+        return branched.selectExpr("node", "tokens", extended)
 
     def _shingles(self, texts: DataFrame, neighbours: DataFrame) -> DataFrame:
         wanted = neighbours.selectExpr("first.doc_key", "root AS group", "node", "copies")

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from classmill.llm import group_links
+from classmill.llm.batches import map_groups
 from classmill.llm.components import connected_components
 from classmill.llm.jaccard_join import ChosenPathJoin
 from classmill.sources.storage import scratch_tables
@@ -55,6 +56,24 @@ def test_one_row_of_each_class_stays(frame, rows, monkeypatch):
     assert set(map(tuple, kept)) <= {(*row, 7) for row in rows}
 
 
+def test_neither_near_copies_nor_a_common_passage_make_the_work_quadratic(frame, monkeypatch):
+    writer, compared = Writer(8), []
+    original, passage = writer.text(300), writer.text(40)
+    texts = [writer.edited(original, 1) for _ in range(1500)]
+    texts += [f"{passage} {writer.text(70)}" for _ in range(1500)]
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(group_links, "CELL_ROWS", 50)
+    monkeypatch.setattr(group_links, "map_groups", counting)
+    found = sorted(ChosenPathJoin().classes(frame(DOC, *enumerate(texts))).collect())
+    assert found == [(i, 0, 1499) if i < 1500 else (i, i, 0) for i in range(3000)]
+    # Tiling the near copies even once would send each of them to sixty cells.
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_a_higher_recall_takes_more_runs_and_a_more_lenient_filter():
     low, high = ChosenPathJoin(recall=0.9), ChosenPathJoin(recall=0.99999)
     assert low.runs < ChosenPathJoin().runs < high.runs
