@@ -8,6 +8,7 @@ of the nodes. No model is ever collected.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -72,6 +73,8 @@ def score_trees(
     parts = Lookup(parts, ["_run"])
     dealt = parts.join(scaled, "inner").selectExpr("*", "pmod(xxhash64(*), _parts) AS _part")
     needed = parts.join(nodes.selectExpr("run_id AS _run", "tree_no", *_NODE_COLUMNS), "inner")
+    # Dealt out first, so that no one task has to make all copies of a much-used model.
+    needed = needed.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     copies = needed.selectExpr("* EXCEPT (_parts)", "explode(sequence(0L, _parts - 1)) AS _part")
 
     schema = StructType([*dealt.schema, *(StructField(name, DoubleType()) for name in outputs)])

@@ -80,6 +80,11 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: str | None
         raise FileExistsError(f"{path} is not earlier output, so it is not replaced")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths in a folder that match a pattern, from the last in name order to the first."""
     files, location = _locate(spark, f"{folder}/{pattern}")

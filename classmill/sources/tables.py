@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from classmill.frames import local_frame
 from classmill.functions.sql import quoted
 from classmill.operators.grouping import aggregate, latest
-from classmill.sources.storage import glob
+from classmill.sources.storage import exists, glob
 
 # A bucket with one row per key is rewritten once its readers would face more batches than this.
 MAX_UNCOMPACTED_BATCHES = 24
@@ -52,6 +52,7 @@ class BatchTable:
         self.file_format = file_format
         self.partition_by = list(partition_by)
         self._writing = threading.RLock()
+        self._complete: set[str] = set()
 
     def has(self, name: str) -> bool:
         return any(self._folders(_label(name)))
@@ -76,9 +77,11 @@ class BatchTable:
         return self._scan(self._live_folders()).drop(_BATCH)
 
     def _folders(self, label: str = "*") -> Iterator[str]:
-        """The folders of complete batches, newest first."""
-        marks = glob(self.spark, self.path, f"{_BATCH}=*-{label}-*/_SUCCESS")
-        return (mark.removesuffix("/_SUCCESS") for mark in marks)
+        """The folders of complete batches, newest first. Only those taken are looked into."""
+        for folder in glob(self.spark, self.path, f"{_BATCH}=*-{label}-*"):
+            if folder in self._complete or exists(self.spark, f"{folder}/_SUCCESS"):
+                self._complete.add(folder)
+                yield folder
 
     def _live_folders(self) -> list[str]:
         return list(self._folders())
