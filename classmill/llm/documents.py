@@ -55,6 +55,15 @@ def in_fold(fold: int, *, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
+def once(value: str) -> str:
+    """SQL for a column that Spark must compute just once per row.
+
+    Spark may otherwise copy its expression into a filter or a lambda, and so evaluate it again for
+    every element of an array.
+    """
+    return f"explode(array({value}))"
+
+
 def indices(count: str) -> str:
     """SQL for the array 0 to ``count - 1``, which is empty unless the count is positive."""
     return f"if({count} > 0, sequence(0, {count} - 1), array())"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.documents import DOC_ORDER, Carrier, indices, runs_of
+from classmill.llm.documents import DOC_ORDER, Carrier, indices, once, runs_of
 
 _LINES = r"split(text, '\n')"
 _TRIMMED = r"btrim({}, ' \t\r')"
@@ -29,19 +29,15 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     carrier = Carrier(docs)
     rows = carrier.keyed()
     windows = indices(f"size(filled) - {window_lines - 1}")
+    filled = f"filter({indices('size(lines)')}, i -> {_TRIMMED.format('lines[i]')} != '')"
+    removed = f"""array_distinct(flatten(transform(
+        array_except({windows}, coalesce(firsts, array())),
+        start -> slice(filled, start + 1, {window_lines}))))"""
     cut = (
         rows.join(_first_occurrences(rows, window_lines), "doc_key", "left")
-        .selectExpr("*", f"coalesce({_LINES}, array()) AS lines")
-        .selectExpr(
-            "*",
-            f"filter({indices('size(lines)')}, i -> {_TRIMMED.format('lines[i]')} != '') AS filled",
-        )
-        .selectExpr(
-            "*",
-            f"""array_distinct(flatten(transform(
-                array_except({windows}, coalesce(firsts, array())),
-                start -> slice(filled, start + 1, {window_lines})))) AS removed""",
-        )
+        .withColumn("lines", F.expr(once(f"coalesce({_LINES}, array())")))
+        .withColumn("filled", F.expr(once(filled)))
+        .withColumn("removed", F.expr(once(removed)))
     )
     kept = f"transform(array_except({indices('size(lines)')}, removed), i -> lines[i])"
     results = {

@@ -34,3 +34,9 @@ def test_agrees_with_a_pass_over_all_lines(frame):
     rows = [(i, "\n".join(writer.choices(lines, k=writer.randrange(12)))) for i in range(150)]
     rows += [(999, "\n".join(writer.words(100_000))), *ODD_ROWS]
     assert in_order(remove_repeated_lines(frame(DOC, *rows)).collect()) == line_by_line(rows)
+
+
+def test_a_filter_on_the_result_does_not_split_the_text_again(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    filtered = remove_repeated_lines(docs).where("n_lines_removed < n_lines AND text != ''")
+    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
