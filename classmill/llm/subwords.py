@@ -8,7 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from classmill.llm.arrays import bounds_of, ngram_hashes, ranges, reduce_rows, run_bounds
+from classmill.llm.arrays import bounds_of, ngram_hashes, ranges, reduce_rows
+from classmill.llm.batches import text_pieces
+
+_WORDS_AT_A_TIME = 20_000
+# A text's number and a word's number share one integer, the word taking these bits.
+_LOW_BITS = 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -31,8 +36,9 @@ class Bags:
 
     def compacted(self) -> tuple[Bags, np.ndarray]:
         """The same bags with only the buckets in use, renumbered; and those buckets."""
-        used, ngrams = np.unique(self.ngrams, return_inverse=True)
-        return replace(self, ngrams=ngrams, n_buckets=len(used)), used
+        in_use = np.bincount(self.ngrams, minlength=self.n_buckets) > 0
+        used, new_numbers = np.flatnonzero(in_use), np.cumsum(in_use) - 1
+        return replace(self, ngrams=new_numbers[self.ngrams], n_buckets=len(used)), used
 
     def sum_by_word(self, by_bucket: np.ndarray) -> np.ndarray:
         return reduce_rows(np.add, by_bucket.take(self.ngrams), self.ngram_bounds)
@@ -59,22 +65,11 @@ class Subwords:
     n_buckets: int = 1 << 18
 
     def bags(self, texts: pa.Array) -> Bags:
-        tokens = pc.ascii_split_whitespace(texts.fill_null(""))
-        written = tokens.flatten().dictionary_encode()
-        letters = pc.replace_substring_regex(written.dictionary, r"[^\pL\pM]+", "")
-        plain = pc.utf8_lower(letters).dictionary_encode()
-        words = plain.indices.to_numpy()[written.indices.to_numpy()]
-
-        pairs = np.sort(pc.list_parent_indices(tokens).to_numpy() << 32 | words)
-        runs = run_bounds(pairs)
-        pairs = pairs[runs[:-1]]
-        return Bags(
-            pairs & (2**32 - 1),
-            np.diff(runs).astype(np.float32),
-            np.searchsorted(pairs, np.arange(len(texts) + 1) << 32),
-            *self._ngrams(plain.dictionary),
-            self.n_buckets,
-        )
+        vocabulary, *by_text = _count_words(texts)
+        starts = range(0, len(vocabulary) + 1, _WORDS_AT_A_TIME)
+        ngrams, sizes = zip(*(self._ngrams(vocabulary.slice(i, _WORDS_AT_A_TIME)) for i in starts))
+        bounds = bounds_of(np.concatenate(sizes))
+        return Bags(*by_text, np.concatenate(ngrams, dtype=np.intp), bounds, self.n_buckets)
 
     def _ngrams(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         marked = "<" + "><".join(words.to_numpy(zero_copy_only=False)) + ">"
@@ -83,9 +78,30 @@ class Subwords:
         starts = bounds_of(widths)[:-1]
         sizes = [np.maximum(widths - n + 1, 0) * (widths > 2) for n in self.lengths]
         bounds = bounds_of(sum(sizes))
-        ngrams, free = np.empty(bounds[-1], np.int64), bounds[:-1]
+        ngrams, free = np.empty(bounds[-1], np.int32), bounds[:-1]
         for n, size in zip(self.lengths, sizes):
             hashes = ngram_hashes(points, n)[ranges(starts, size)]
             ngrams[ranges(free, size)] = hashes % self.n_buckets
             free = free + size
-        return ngrams, bounds
+        return ngrams, np.diff(bounds)
+
+
+def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words; then by text, their numbers and their counts; and the bounds of texts."""
+    spellings, entries, n_spellings = [], [], 0
+    for piece in text_pieces(texts) or [slice(0, 0)]:
+        tokens = pc.ascii_split_whitespace(texts[piece].fill_null(""))
+        written = tokens.flatten().dictionary_encode()
+        rows = pc.list_parent_indices(tokens).to_numpy() + piece.start
+        entries.append(rows << 32 | written.indices.to_numpy() + n_spellings)
+        letters = pc.replace_substring_regex(written.dictionary, r"[^\pL\pM]+", "")
+        spellings.append(pc.utf8_lower(letters))
+        n_spellings += len(letters)
+
+    plain = pa.concat_arrays(spellings).dictionary_encode()
+    numbers = plain.indices.to_numpy()
+    renumbered = (own >> 32 << 32 | numbers[own & _LOW_BITS] for own in entries)
+    tallies = (np.unique(own, return_counts=True) for own in renumbered)
+    pairs, counts = map(np.concatenate, zip(*tallies))
+    bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+    return plain.dictionary, pairs & _LOW_BITS, counts.astype(np.float32), bounds
