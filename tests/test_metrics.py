@@ -24,7 +24,8 @@ def test_report_of_a_worked_example(frame):
 
 
 def test_matrix_of_a_worked_example(frame):
-    labels, matrix = metrics.matrices(frame(PAIRS, *WORKED_EXAMPLE), []).first()
+    labels, matrix, unscored = metrics.matrices(frame(PAIRS, *WORKED_EXAMPLE), []).first()
+    assert unscored == 0
     assert (labels, matrix) == ([0, 1, 2], [[2, 1, 0], [1, 1, 0], [0, 1, 0]])
 
 

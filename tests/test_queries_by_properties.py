@@ -279,7 +279,8 @@ def test_readings_are_scored_by_their_own_sites_model(result, sql):
 @of(release.smoke_test_saved_models)
 def test_examples_are_predicted_by_their_own_model(result, sql):
     saved = sql("SELECT * FROM saved_models").merge(result, "outer", "run_id")
-    assert list(saved.signature_status == "ok") == list(saved.signature.notna())
+    flawed = {"missing": saved.signature.isna(), "unreadable": saved.signature == "{}"}
+    assert list(saved.signature_status) == list(np.select([*flawed.values()], [*flawed], "ok"))
     for model in saved.dropna(subset="input_example").itertuples():
         margins = json.loads(model.input_example) @ np.stack(model.coefficients).T
         assert json.loads(model.predictions) == list((margins + model.intercepts).argmax(axis=1))
@@ -332,8 +333,12 @@ def test_profiles(result, sql):
 def test_confidence_quantiles(result, sql):
     columns = "model_name, prediction, confidence"
     scored = sql(f"SELECT {columns} FROM ({scoring_sql.PRODUCTION_SCORES})")
+    # A reading with a zero divisor has no prediction. It is counted, but has no confidence.
+    (unscored,) = result[result.prediction.isna()].itertuples()
+    assert unscored.n_readings == scored.prediction.isna().sum() and np.isnan(unscored.p50)
+    result = result.dropna(subset="prediction")
     groups = scored.groupby(["model_name", "prediction"]).confidence
-    assert len(result) == len(groups)
+    assert len(result) == groups.ngroups
     for row in result.itertuples():
         values = groups.get_group((row.model_name, row.prediction))
         assert row.n_readings == len(values)
