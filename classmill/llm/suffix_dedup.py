@@ -90,7 +90,8 @@ def _suspects(rows: DataFrame, windows: _Windows, bucket_rows: int) -> DataFrame
     with scratch_tables(rows.sparkSession, "anchors") as store:
         texts, schema = rows.select("doc_key", "text"), f"{_RUN}, anchor long, seed long"
         anchors = store(map_texts(texts, partial(_anchors, windows), schema))
-        shared = anchors.groupBy("seed").count().where("count > 1")
+        # Stored first, as Spark would not split the rows of a hot seed in a join with an aggregate.
+        shared = store(anchors.groupBy("seed").count().where("count > 1"))
         run = F.struct("start", "end", "anchor", (F.col("count") > bucket_rows).alias("is_common"))
         by_document = anchors.join(shared, "seed").groupBy("doc_key")
         return materialize(by_document.agg(F.collect_set(run).alias("suspects")), "suspects")
