@@ -5,9 +5,9 @@ word's share of that slot, from exact counts. No word is cut from the vocabulary
 keeps a share for an unseen one. Tokens are words between ASCII white space, with A-Z in lower case,
 and an end mark per text.
 
-Training deals the texts by hash into shards of bounded size. Each shard descends from the current
-weights, and the results are averaged up a tree (McDonald, Hall and Mann, "Distributed training
-strategies"). The model thus depends on the texts alone, and not on how they are partitioned.
+Training deals the texts into shards by hash. Each shard streams through one task, descending from
+the current weights, and the results are averaged up a tree (McDonald, Hall and Mann, "Distributed
+training strategies"). The model thus depends on the texts alone, not on how they are partitioned.
 """
 
 from __future__ import annotations
@@ -32,9 +32,11 @@ from classmill.sources.storage import materialize
 
 # Added to every count, of which there is one more for all unseen words.
 SMOOTHING = 0.1
+# Beyond this many shards in a wave, they grow instead of multiplying.
+MAX_SHARDS = 20_000
 
 _COUNTS_IN_MEMORY = 1 << 20
-_MODELS_PER_MERGE = 8
+_MODELS_PER_MERGE = 4
 _MODEL_SCHEMA = "shard long, size long, state binary"
 
 
@@ -75,7 +77,7 @@ class LanguageModel:
 
         tree = ClassTree.of(slot_totals)
         state = np.zeros((1 << feature_bits, maxent.BRANCHES + 1), np.float32)
-        per_wave = max(math.ceil(tokens.sum() / shard_tokens / waves), 1)
+        per_wave = min(math.ceil(tokens.sum() / shard_tokens / waves) or 1, MAX_SHARDS)
         dealt = docs.selectExpr("text", f"{DOC_KEY} AS draw")
         dealt = dealt.selectExpr("*", f"int(pmod(draw div {waves}, {per_wave})) AS shard")
         for wave in range(waves):
@@ -147,17 +149,19 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Partial counts, combined over as much of a task's input as a bounded memory allows."""
 
     def combined(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        totals = pa.Table.from_batches(parts).group_by("values", use_threads=False)
-        return totals.aggregate([("counts", "sum")]).rename_columns(["token", "count"]).to_batches()
+        totals = pa.Table.from_batches(parts).group_by("token", use_threads=False)
+        return totals.aggregate([("count", "sum")]).rename_columns(["token", "count"]).to_batches()
 
     held = []
     for batch in batches:
         for piece in text_pieces(batch["text"]):
             hashes = pa.array(Tokens.of(batch["text"][piece]).hashes.view(np.int64))
-            held.append(pa.RecordBatch.from_struct_array(hashes.value_counts()))
+            held.append(pa.record_batch(hashes.value_counts().flatten(), ["token", "count"]))
             if sum(map(len, held)) > _COUNTS_IN_MEMORY:
-                yield from combined(held)
-                held = []
+                held = combined(held)
+                if sum(map(len, held)) > _COUNTS_IN_MEMORY // 2:
+                    yield from held
+                    held = []
     if held:
         yield from combined(held)
 
@@ -166,13 +170,16 @@ def _train(dealt: DataFrame, n_shards: int, tree: ClassTree, state: np.ndarray)
     """One wave. A state is the weights, with the uses of each row in a last column."""
     shared, shape = dealt.sparkSession.sparkContext.broadcast(state), state.shape
 
-    def descend(shard: pa.Table) -> pa.Table:
-        weights, uses = shared.value[:, :-1].copy(), shared.value[:, -1].copy()
-        maxent.descend(shard.sort_by("draw")["text"].combine_chunks(), tree, weights, uses)
-        return _for_merging(shard, shard.num_rows, np.column_stack([weights, uses]))
+    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, uses, size = shared.value[:, :-1].copy(), shared.value[:, -1].copy(), 0
+        for batch in batches:
+            maxent.descend(batch["text"], tree, weights, uses)
+            size += batch.num_rows
+        if size:
+            yield from _for_merging(batch, size, np.column_stack([weights, uses])).to_batches()
 
-    one_per_task = dealt.repartitionById(n_shards, "shard")
-    models = one_per_task.groupBy("shard").applyInArrow(descend, _MODEL_SCHEMA)
+    shards = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("draw")
+    models = shards.mapInArrow(descend, _MODEL_SCHEMA)
     while n_shards > 1:
         models = models.groupBy("shard").applyInArrow(_average, _MODEL_SCHEMA)
         n_shards = math.ceil(n_shards / _MODELS_PER_MERGE)
@@ -182,12 +189,12 @@ def _train(dealt: DataFrame, n_shards: int, tree: ClassTree, state: np.ndarray)
 
 
 def _average(models: pa.Table) -> pa.Table:
-    sizes = models["size"].to_numpy()
+    sizes = models["size"].to_pylist()
     total = sum(_unpacked(state) * size for state, size in zip(models["state"], sizes))
-    return _for_merging(models, sizes.sum(), total / sizes.sum())
+    return _for_merging(models, sum(sizes), total / sum(sizes))
 
 
-def _for_merging(group: pa.Table, size: int, state: np.ndarray) -> pa.Table:
+def _for_merging(group: pa.Table | pa.RecordBatch, size: int, state: np.ndarray) -> pa.Table:
     parent = group["shard"][0].as_py() // _MODELS_PER_MERGE
     return pa.table({"shard": [parent], "size": [size], "state": [state.astype("<f4").tobytes()]})
 

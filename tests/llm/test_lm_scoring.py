@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from classmill.llm import maxent
+from classmill.llm import lm_scoring, maxent
 from classmill.llm.lm_scoring import LanguageModel
 from classmill.llm.maxent import ClassTree, Tokens
 from tests.llm.corpus import DOC, ODD_ROWS, Writer, words_of
@@ -48,6 +48,15 @@ def test_unigram_scores_are_exact_however_many_counts_are_broadcast(frame, rows,
     np.testing.assert_allclose([row[:4] for row in found[0]], sorted(expected), rtol=1e-9)
 
 
+@pytest.mark.parametrize("room", [2, 200])
+def test_counts_are_whole_however_little_room_a_task_has(rows, monkeypatch, room):
+    monkeypatch.setattr(lm_scoring, "_COUNTS_IN_MEMORY", room)
+    batches = (pa.record_batch({"text": pa.array([text], pa.string())}) for _, text in rows)
+    partial_counts = pa.Table.from_batches(lm_scoring._count_tokens(batches)).to_pandas()
+    expected = Counter(token for _, text in rows for token in [*words_of(text), None])
+    assert sorted(partial_counts.groupby("token")["count"].sum()) == sorted(expected.values())
+
+
 def test_context_helps_on_unseen_text_and_only_in_the_learned_order(frame, model):
     writer = Writer(99)
     words = sentences(writer, 200).split()
