@@ -22,10 +22,13 @@ from classmill.sources.storage import Store, materialize, scratch_tables
 # it, the shingles of the corpus are shuffled to meet them.
 BROADCAST_SHINGLES = 4_000_000
 
-# A word is a run of ASCII letters, digits and characters outside ASCII.
-_WORD = literal(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_LOWER_CASE = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-_WORDS = f"regexp_extract_all({_LOWER_CASE}, {_WORD}, 0)"
+# Words are separated by every ASCII character that is neither a letter nor a digit. Java matches a
+# plain list of them much faster than it does ranges.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_WORD = literal("[^" + "".join(rf"\x{ord(character):02X}" for character in _SEPARATORS) + "]+")
+_WRITTEN = literal(string.ascii_uppercase + _SEPARATORS)
+_PLAIN = literal(string.ascii_lowercase + " " * len(_SEPARATORS))
+_WORDS = f"array_remove(split(translate(text, {_WRITTEN}, {_PLAIN}), ' '), '')"
 
 
 def find_contamination(
