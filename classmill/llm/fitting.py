@@ -26,9 +26,10 @@ class SampleBound:
 
         Classes get equal room as far as they can fill it. The choice depends on a hash of the id
         alone. Rows with a null id, label or text are not learned from, nor is a text that would
-        take over a tenth of the sample's size.
+        take over a tenth of the sample's size. An id gives one text for each of its labels, however
+        many rows repeat it.
         """
-        labels = labels.select("doc_id", "label").dropna()
+        labels = labels.select("doc_id", "label").dropna().distinct()
         draw = f"shiftrightunsigned(xxhash64({literal(self.seed)}, doc_id), 11) / {2**53}"
         # A row's turn is about its rank within its class.
         chosen = (
@@ -39,14 +40,15 @@ class SampleBound:
             .orderBy("turn", "doc_id", "label")
             .limit(self.max_rows)
         )
-        order = "ORDER BY turn, doc_id, label, xxhash64(text) ROWS UNBOUNDED PRECEDING"
+        order = "ORDER BY turn, doc_id, label ROWS UNBOUNDED PRECEDING"
         sample = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
             .where(f"octet_length(text) <= {self.max_bytes // 10}")
+            .groupBy("turn", "doc_id", "label")
+            .agg(F.max("text").alias("text"))
             .selectExpr("text", "label", f"sum(octet_length(text)) OVER ({order}) AS filled")
             .where(f"filled <= {self.max_bytes}")
-            .limit(self.max_rows)
             .toArrow()
         )
         return sample["text"].combine_chunks(), sample["label"].combine_chunks()

@@ -85,3 +85,9 @@ def test_the_sample_is_bounded_balanced_and_independent_of_layout(spark):
     assert len(texts) == 200 and 80 <= sum(labels.to_pylist()) <= 120
     fewer, _ = SampleBound(200, 505).draw(docs.repartition(3), docs.repartition(7))
     assert fewer == texts[:50]
+
+
+def test_an_id_that_most_rows_share_takes_one_place_in_the_sample(spark):
+    docs = spark.range(3000).selectExpr("least(id, 49) AS doc_id", "string(id) AS text", "1 label")
+    texts, _ = SampleBound(200, 10_000).draw(docs, docs)
+    assert sorted(map(int, texts.to_pylist())) == [*range(49), 999]
