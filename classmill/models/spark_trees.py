@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.models.examples import ClassWeight, Examples, tasks_for, weight_of_label
 from classmill.models.trees import Node
-from classmill.sources.storage import work_folder
+from classmill.sources.storage import scratch_folder
 
 DEEPEST_TREE = 30
 
@@ -62,10 +62,11 @@ def export_trees(
 
     ``leaf_values`` takes a tree's number and a saved node, and ``total_weight`` its statistics.
     """
-    path = work_folder(spark, "trees")
-    model.save(path)
+    with scratch_folder(spark, "trees") as path:
+        model.save(path)
+        nodes = spark.read.parquet(f"{path}/data").toArrow()
     saved = defaultdict(dict)
-    for row in spark.read.parquet(f"{path}/data").toArrow().to_pylist():
+    for row in nodes.to_pylist():
         saved[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
 
     def below(tree: int, number: int) -> list[Node]:

@@ -49,16 +49,23 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """Gives a function like :func:`materialize` whose tables are removed when the block ends."""
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new :func:`work_folder` that is removed when the block ends."""
     folder = work_folder(spark, purpose)
     try:
-        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex[:16]}")
+        yield folder
     finally:
         files, location = _locate(spark, folder)
         files.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like :func:`materialize` whose tables are removed when the block ends."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex[:16]}")
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
     located = [_locate(spark, path) for path in (first, second)]
