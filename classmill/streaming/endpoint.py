@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from classmill.frames import cached
 from classmill.functions.times import utc_now
 from classmill.operators import model_columns, registry, requests
 from classmill.operators.quality import incomplete_rows
 from classmill.project import Project
-from classmill.session import map_concurrently
 from classmill.sources.storage import glob, read_document, write_document
 from classmill.sources.tables import BatchTable
 from classmill.streaming.jobs import StreamJob
@@ -82,8 +82,9 @@ class Endpoint(StreamJob):
         return super().start(stream, every)
 
     def absorb(self, batch: DataFrame, name: str) -> None:
-        outputs = self._outputs(batch)
-        map_concurrently(self.spark, lambda t: self._table(t).append(outputs[t], name), outputs)
+        with cached(batch):
+            for table, rows in self._outputs(batch).items():
+                self._table(table).append(rows, name)
 
     def read(self) -> DataFrame:
         """The scored rows, stamped with the time and the model that scored them."""

@@ -64,6 +64,19 @@ def test_a_redeployed_endpoint_neither_loses_nor_rescores_rows(spark, released,
     assert not Path(Endpoint(str(tmp_path), "staging", models).folder).exists()
 
 
+def test_an_endpoint_reads_each_arrival_once(spark, frame, released, tmp_path):
+    events, saved_models = released
+    models = ModelStore(spark, FLORA, saved_models=saved_models)
+    endpoint = Endpoint(str(tmp_path), "production", models)
+    endpoint.deploy(events)
+    inbox = Inbox(spark, f"{tmp_path}/inbox", READING)
+    inbox.deliver(frame(READING, (1, *MEASURED), (2, NAN, 1.0, 1.0, 1.0)).coalesce(1))
+    serving = endpoint.start(inbox.stream())
+    serving.awaitTermination()
+    assert sum(progress.numInputRows for progress in serving.recentProgress) == 2
+    assert (endpoint.read().count(), endpoint.quarantined().count()) == (1, 1)
+
+
 def test_a_request_retried_after_a_restart_is_answered_once(spark, released, feed, tmp_path):
     payload = json.dumps(dict(zip(FLORA.measurements, MEASURED)))
     calls = [(i, day(-900 * i), FLORA.model_name, str(i), None, i == 1, payload) for i in (1, 2)]
