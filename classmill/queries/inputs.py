@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.models.training import TrainingSet
-from classmill.operators import model_columns, requests
+from classmill.operators import model_columns, requests, tree_tables
 from classmill.operators.joins import Lookup
 from classmill.operators.splits import SplitRule
 from classmill.project import FLORA
@@ -40,6 +40,12 @@ def events_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return load(spark, data_dir, "registry_events"), load(spark, data_dir, "saved_models")
 
 
+def mixed_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Events, saved models and tree nodes of the registry whose versions are of any model type."""
+    linear, trees, nodes = (load(spark, data_dir, name) for name in SAVED_MODEL_TABLES)
+    return load(spark, data_dir, "mixed_registry_events"), tree_tables.mixed(linear, trees), nodes
+
+
 def request_directory(spark: SparkSession, data_dir: str) -> Lookup:
     """The version and model behind everything that a scoring request can ask for."""
     events, saved_models = events_and_models(spark, data_dir)

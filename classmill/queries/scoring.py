@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from classmill.functions.sql import literal
 from classmill.models.classifier import Classifier
-from classmill.operators import requests, routing, tree_tables
+from classmill.operators import requests, routing
 from classmill.operators.scores import score_columns
 from classmill.plans import inference
 from classmill.plans.rescoring import ScoredTable
@@ -83,9 +83,8 @@ def score_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_routed_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each reading with the production version it asks for: forest, boosted or linear."""
-    linear, trees, nodes = (load(spark, data_dir, name) for name in inputs.SAVED_MODEL_TABLES)
-    events = load(spark, data_dir, "mixed_registry_events")
-    models = routing.production_models(events, tree_tables.mixed(linear, trees), FLORA)
+    events, saved_models, nodes = inputs.mixed_registry(spark, data_dir)
+    models = routing.production_models(events, saved_models, FLORA)
     readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL)
     routed = routing.route(readings, models.selectExpr("*", "model.model_type"), FLORA, nodes)
     identity = ("model_name AS target_model", "model_version", "model_type")
@@ -103,6 +102,16 @@ def score_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_as_of_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each reading with the version in production on its arrival, whatever its model type."""
+    readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL, "received_at")
+    events, saved_models, nodes = inputs.mixed_registry(spark, data_dir)
+    scored = routing.replay(readings, "received_at", events, saved_models, FLORA, nodes)
+    return scored.selectExpr(
+        "reading_id", "model_name AS target_model", "model_version", "prediction", "confidence"
+    )
+
+
 def rescore_after_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a scored table as of the cutover, bring it up to date and show what that changed."""
     readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL, "received_at")
@@ -121,6 +130,13 @@ def compare_staging_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.compare_stages(readings, *inputs.events_and_models(spark, data_dir), FLORA)
 
 
+def compare_staging_production_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far staging and production disagree, where either may be a forest, boosted or linear."""
+    readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL)
+    events, saved_models, nodes = inputs.mixed_registry(spark, data_dir)
+    return routing.compare_stages(readings, events, saved_models, FLORA, nodes)
+
+
 def confidence_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sure each production model is of each class that it predicts for its readings."""
     models = routing.production_models(*inputs.events_and_models(spark, data_dir), FLORA)

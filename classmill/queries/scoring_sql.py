@@ -67,13 +67,15 @@ SCORE_ROUTED = f"""
            prediction, species_predicted, confidence
     FROM {linear_scores("SELECT * FROM routed")}"""
 
-SCORE_AS_OF = f"""
-    WITH {REGISTRY}, {_TRAFFIC},
+_SERVED = f"""{_TRAFFIC},
     served AS (
         SELECT t.*, m.model_version, m.run_id
         FROM traffic t LEFT JOIN (SELECT * FROM moves WHERE model_alias = 'production') m
           ON m.model_name = t.model_name AND m.event_time <= t.received_at
-        QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY turn DESC) = 1)
+        QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY turn DESC) = 1)"""
+
+SCORE_AS_OF = f"""
+    WITH {REGISTRY}, {_SERVED}
     SELECT reading_id, target_model, model_version, prediction, confidence
     FROM {linear_scores("SELECT * FROM served LEFT JOIN saved_models USING (run_id)")}"""
 
@@ -92,15 +94,21 @@ RESCORE_AFTER_PROMOTION = f"""
                 ELSE 'kept' END AS merge_action
     FROM a FULL JOIN b USING (reading_id)"""
 
-COMPARE_STAGING_PRODUCTION = f"""
-    WITH {REGISTRY}, {_TRAFFIC}
+
+def _disagreement(staging: str, production: str) -> str:
+    return f"""
     SELECT s.model_name, s.model_version AS staging_version, p.model_version AS production_version,
            count(*) AS n_readings, count(*) FILTER (s.prediction <> p.prediction) AS n_changed,
            count(*) FILTER (s.prediction = p.prediction) / count(*) AS agreement,
            avg(s.confidence) AS staging_confidence, avg(p.confidence) AS production_confidence
-    FROM {_scored_traffic("staging")} s JOIN {_scored_traffic("production")} p USING (reading_id)
+    FROM {staging} s JOIN {production} p USING (reading_id)
     WHERE s.model_version <> p.model_version GROUP BY 1, 2, 3"""
 
+
+COMPARE_STAGING_PRODUCTION = f"""
+    WITH {REGISTRY}, {_TRAFFIC}
+    {_disagreement(_scored_traffic("staging"), _scored_traffic("production"))}"""
+
 SCORE_RECORDS = f"""
     WITH {RESOLVED}, {RECORDS},
     answered AS (
@@ -150,15 +158,16 @@ SCORE_SAVED_BOOSTING = f"""
     SELECT reading_id, {SCORE_COLUMNS}
     FROM {softmax_scores(_leaf_totals("boosted", "sum", "margins"))}"""
 
-SCORE_ROUTED_TREES = f"""
-    WITH RECURSIVE {REGISTRY.replace("registry_events", "mixed_registry_events")},
+_MIXED_REGISTRY = f"""{REGISTRY.replace("registry_events", "mixed_registry_events")},
     models AS (
-        FROM (SELECT *, 'logistic_regression' AS model_type FROM saved_models
-              UNION ALL BY NAME SELECT * FROM saved_tree_models)),
-    routed AS (
-        SELECT * FROM (SELECT DISTINCT *, target_model AS model_name FROM readings)
-        LEFT JOIN production USING (model_name) LEFT JOIN models USING (run_id)),
-    scaled AS MATERIALIZED {linear_scores("SELECT * FROM routed")},
+        SELECT *, 'logistic_regression' AS model_type FROM saved_models
+        UNION ALL BY NAME SELECT * FROM saved_tree_models)"""
+
+
+def _mixed_scores(rows: str) -> str:
+    """Score a query with one row per reading and the columns of a saved model of any type."""
+    return scores(f"""
+    WITH RECURSIVE scaled AS MATERIALIZED {linear_scores(rows)},
     walk AS (
         SELECT reading_id, run_id, z, tree_no, node_no
         FROM scaled JOIN saved_tree_nodes USING (run_id)
@@ -171,14 +180,36 @@ SCORE_ROUTED_TREES = f"""
         SELECT reading_id, [{each("avg(leaf_values[{0}])", (1, 2, 3))}] AS means,
                [{each("sum(leaf_values[{0}])", (1, 2, 3))}] AS sums
         FROM walk JOIN saved_tree_nodes USING (run_id, tree_no, node_no) GROUP BY reading_id),
-    weighed AS (SELECT *, [exp(m - list_max(sums)) FOR m IN sums] AS weights FROM leaves),
-    answers AS (
-        SELECT reading_id, target_model, model_version, model_type,
-               CASE WHEN model_version IS NULL THEN 'no_version'
-                    WHEN model_type IS NULL THEN 'not_loadable'
-                    WHEN {COMPLETE} THEN 'scored' ELSE 'incomplete' END AS status,
-               CASE model_type WHEN 'random_forest' THEN means
-                    WHEN 'gradient_boosting' THEN [w / list_sum(weights) FOR w IN weights]
-                    ELSE p END AS p
-        FROM scaled LEFT JOIN weighed USING (reading_id))
-    SELECT * EXCLUDE (p) FROM {scores("SELECT * FROM answers")}"""
+    weighed AS (SELECT *, [exp(m - list_max(sums)) FOR m IN sums] AS weights FROM leaves)
+    SELECT * EXCLUDE (p, {SCORE_COLUMNS}),
+           CASE model_type WHEN 'random_forest' THEN means
+                WHEN 'gradient_boosting' THEN [w / list_sum(weights) FOR w IN weights]
+                ELSE p END AS p
+    FROM scaled LEFT JOIN weighed USING (reading_id)""")
+
+
+def _mixed_traffic(holders: str) -> str:
+    joined = f"traffic JOIN {holders} USING (model_name) JOIN models USING (run_id)"
+    return _mixed_scores(f"SELECT * FROM {joined}")
+
+
+SCORE_ROUTED_TREES = f"""
+    WITH {_MIXED_REGISTRY},
+    routed AS (
+        SELECT * FROM (SELECT DISTINCT *, target_model AS model_name FROM readings)
+        LEFT JOIN production USING (model_name) LEFT JOIN models USING (run_id))
+    SELECT reading_id, target_model, model_version, model_type,
+           CASE WHEN model_version IS NULL THEN 'no_version'
+                WHEN model_type IS NULL THEN 'not_loadable'
+                WHEN {COMPLETE} THEN 'scored' ELSE 'incomplete' END AS status,
+           {SCORE_COLUMNS}
+    FROM {_mixed_scores("SELECT * FROM routed")}"""
+
+SCORE_AS_OF_TREES = f"""
+    WITH {_MIXED_REGISTRY}, {_SERVED}
+    SELECT reading_id, target_model, model_version, prediction, confidence
+    FROM {_mixed_scores("SELECT * FROM served LEFT JOIN models USING (run_id)")}"""
+
+COMPARE_STAGING_PRODUCTION_TREES = f"""
+    WITH {_MIXED_REGISTRY}, {_TRAFFIC}
+    {_disagreement(_mixed_traffic("staging"), _mixed_traffic("production"))}"""
