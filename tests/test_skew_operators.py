@@ -9,6 +9,7 @@ from classmill.frames import collect_at_most
 from classmill.operators import joins, ordered
 from classmill.operators.ancestry import find_roots
 from classmill.operators.joins import Lookup
+from classmill.operators.quantiles import exact_quantiles
 from tests.made_up import day
 
 
@@ -135,3 +136,15 @@ def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, monkeypatch):
     for width, fits in ((10, True), (10_000, False)):
         nested = f"struct(map(id, array(array_repeat('text', {width})))) AS model"
         assert Lookup(spark.range(3).selectExpr("id", nested), ["id"]).is_broadcast == fits
+
+
+def test_every_pass_for_quantiles_has_a_task_for_each_partition(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    partitions = 4 * context.defaultParallelism + 1
+    earlier = set(tracker.getJobIdsForGroup())
+    rows = spark.range(0, 1001, 1, partitions).selectExpr("double(id) AS x")
+    assert exact_quantiles(rows, ["x"], [0.25, 0.5]) == [[250, 500]]
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    tasks = {tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds}
+    assert tasks == {partitions, 1}

@@ -1,14 +1,17 @@
 """Tree models score alike whether they are loaded one by one or routed to among many."""
 
 import json
+from collections import Counter
 
 import pytest
 
 from classmill.models.training import Recipe
 from classmill.operators import model_columns, requests, routing
+from classmill.plans.rescoring import ScoredTable
 from classmill.project import FLORA
 from classmill.sources import schemas
 from classmill.streaming.endpoint import RequestServer
+from classmill.streaming.monitors import PredictionCounts
 from classmill.tracking.model_store import ModelStore
 from tests import made_up
 from tests.made_up import READING, constant_model, day, event
@@ -54,10 +57,16 @@ def readings(frame):
 
 
 @pytest.fixture(scope="module")
-def expected(store, readings):
-    """The chance of the second class, by run and reading, from each model by itself."""
+def alone(store, readings):
+    """The scored rows, by run and reading, from each model by itself."""
     scored = {run_id: store.load(run_id).score(readings).collect() for run_id in RUNS}
-    return {(run, row.reading_id): row.prob_orvane for run in RUNS for row in scored[run]}
+    return {(run, row.reading_id): row for run in RUNS for row in scored[run]}
+
+
+@pytest.fixture(scope="module")
+def expected(alone):
+    """The chance of the second class."""
+    return {key: row.prob_orvane for key, row in alone.items()}
 
 
 def for_each_run(readings):
@@ -91,6 +100,40 @@ def test_comparing_a_staged_tree_with_a_linear_model(store, events, readings):
     assert compared[1:5] == (3, 4, 28, readings.where("petal_width <= 1").count())
 
 
+def test_rescoring_when_boosting_replaces_a_forest(spark, store, events, readings, alone, tmp_path):
+    saved, nodes = store.all_models()
+    asked = readings.selectExpr("*", "'rotating' AS model_name")
+    table = ScoredTable(spark, str(tmp_path), FLORA, "reading_id")
+    table.refresh(asked, events.where("seq < 10"), saved, "first", nodes)
+    table.refresh(asked, events.where("seq < 20"), saved, "second", nodes)
+    changes = table.changes_by("second").collect()
+    assert [row.merge_action for row in changes] == ["updated"] * 28
+    for row in changes:
+        assert row.previous_prediction == alone["forest", row.reading_id].prediction
+        assert row.confidence == pytest.approx(alone["boosted", row.reading_id].confidence)
+
+
+def test_revalidation(store, readings, alone):
+    saved, nodes = store.all_models()
+    labels = "reading_id AS sample_id", "reading_id div 9 % 3 AS species_encoded"
+    table = readings.selectExpr(*labels, *FLORA.measurements)
+    logged = for_each_run(table).selectExpr("run AS run_id", "sample_id", "'test' AS data_split")
+    rated = routing.revalidate(saved, logged, table, FLORA, nodes).select("run_id", "accuracy")
+    hits = Counter(run for (run, i), row in alone.items() if row.prediction == i // 9 % 3)
+    assert dict(rated.collect()) == pytest.approx({run: hits[run] / 28 for run in RUNS})
+
+
+def test_counting_a_stream_of_predictions(spark, store, events, readings, alone, tmp_path):
+    saved, nodes = store.all_models()
+    identity = "reading_id + 100 * turn AS reading_id", "run AS target_model"
+    taken_at = "TIMESTAMP_NTZ'2025-01-01' AS taken_at"
+    asked = for_each_run(readings).selectExpr(*identity, taken_at, *FLORA.measurements)
+    job = PredictionCounts(spark, str(tmp_path), events, saved, FLORA, nodes)
+    counts = job.replay(asked, "reading_id").collect()
+    found = {(row.model_name, row.prediction): row.n_readings for row in counts}
+    assert found == Counter((run, row.prediction) for (run, _), row in alone.items())
+
+
 def test_requests(frame, store, events, readings, expected):
     saved, nodes = store.all_models()
     payload = json.dumps([row.asDict() for row in readings.collect()])
