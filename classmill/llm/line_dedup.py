@@ -33,8 +33,10 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     removed = f"""array_distinct(flatten(transform(
         array_except({windows}, coalesce(firsts, array())),
         start -> slice(filled, start + 1, {window_lines}))))"""
+    # Texts stream past a hash table of the window numbers; a merge join would hold them to sort.
+    firsts = _first_occurrences(rows, window_lines).hint("shuffle_hash")
     cut = (
-        rows.join(_first_occurrences(rows, window_lines), "doc_key", "left")
+        rows.join(firsts, "doc_key", "left")
         .withColumn("lines", F.expr(once(f"coalesce({_LINES}, array())")))
         .withColumn("filled", F.expr(once(filled)))
         .withColumn("removed", F.expr(once(removed)))

@@ -40,3 +40,10 @@ def test_a_filter_on_the_result_does_not_split_the_text_again(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
     filtered = remove_repeated_lines(docs).where("n_lines_removed < n_lines AND text != ''")
     assert filtered._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+
+
+def test_texts_are_not_sorted_to_meet_their_windows(spark):
+    docs = spark.range(10**9).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = remove_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert "ShuffledHashJoin" in plan and "LeftOuter, BuildRight" in plan
