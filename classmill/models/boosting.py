@@ -2,12 +2,18 @@
 
 A class's margin is half its log odds against the rest, and probabilities are the softmax of the
 margins. For two classes, that is exactly the probability that Spark ML gives.
+
+Every level of every tree is a pass over the instances. Where the settings treat all rows alike,
+those are the cells of :mod:`classmill.models.cells`, which give the same trees as the rows do. Only
+between splits that are exactly as good does rounding decide, over cells as over rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched, chain
 from operator import itemgetter
 
@@ -18,7 +24,8 @@ from pyspark.sql import DataFrame
 from classmill.frames import cached
 from classmill.functions.sql import array_of
 from classmill.models import spark_trees
-from classmill.models.examples import ClassWeight, Examples, as_instances
+from classmill.models.cells import Grid
+from classmill.models.examples import ClassWeight, Examples, as_instances, tasks_for
 from classmill.models.newton import log_softmax
 from classmill.models.partial_sums import sum_over
 from classmill.models.spark_trees import DEEPEST_TREE, MaxFeatures, features_per_split
@@ -72,8 +79,11 @@ class Boosting:
         # Spark ML cuts its lineage every few trees, once the session knows where to.
         shared_folder(spark)
         with cached(spark_trees.laid_out(examples, self.class_weight, BREAK_EVEN_ROWS)) as rows:
-            by_class = map_concurrently(spark, lambda c: self._boost(rows, examples, c), range(k))
-        return TreeEnsemble(list(chain(*zip(*by_class))), "softmax", len(examples.inputs), k)
+            if self._needs_single_rows:
+                trees = self._boost_classes(rows, examples)
+            else:
+                trees = self._boost_cells(rows, examples)
+        return TreeEnsemble(trees, "softmax", len(examples.inputs), k)
 
     def fit_watching(
         self, examples: Examples, validation: DataFrame, rule: StoppingRule
@@ -89,6 +99,28 @@ class Boosting:
         kept = rule.kept_rounds(losses[:stop]) * model.n_classes
         return replace(model, trees=model.trees[:kept]), losses[:stop]
 
+    @property
+    def _needs_single_rows(self) -> bool:
+        """Whether rows are drawn, or must be counted apart from the weight that they have."""
+        return self.subsample < 1 or self.min_samples_leaf > 1 or self.class_weight is not None
+
+    def _boost_cells(self, rows: DataFrame, examples: Examples) -> list[list[Node]]:
+        grid = Grid.fit(rows, examples, self.max_bins, self.random_state)
+        with cached(grid.cells(rows)) as counted:
+            n_cells, key = counted.count(), ["label", *examples.inputs]
+            dealt = counted.repartition(tasks_for(n_cells, BREAK_EVEN_ROWS), *key)
+            # Spark ML looks at the square of its bins in instances. So it sees every cell, and
+            # keeps every threshold.
+            learner = replace(self, max_bins=max(self.max_bins, math.isqrt(n_cells) + 1))
+            with cached(dealt.sortWithinPartitions(*key)) as cells:
+                trees = learner._boost_classes(cells, examples)
+        return [list(map(grid.over_values, tree)) for tree in trees]
+
+    def _boost_classes(self, rows: DataFrame, examples: Examples) -> list[list[Node]]:
+        """The trees round by round, and within a round class by class."""
+        boost, codes = partial(self._boost, rows, examples), range(examples.n_classes)
+        return list(chain(*zip(*map_concurrently(rows.sparkSession, boost, codes))))
+
     def _boost(self, rows: DataFrame, examples: Examples, code: int) -> list[list[Node]]:
         model = GBTClassifier(
             maxIter=self.n_estimators,
@@ -106,7 +138,8 @@ class Boosting:
         def margins(tree: int, node: dict) -> list[float]:
             return (steps[tree] * node["prediction"]).tolist()
 
-        return spark_trees.export_trees(rows.sparkSession, model, margins, itemgetter(0))
+        spark, merged = rows.sparkSession, not self._needs_single_rows
+        return spark_trees.export_trees(spark, model, margins, itemgetter(0), merged=merged)
 
 
 def _loss_by_round(model: TreeEnsemble, rows: DataFrame) -> list[float]:

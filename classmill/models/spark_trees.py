@@ -57,10 +57,12 @@ def export_trees(
     leaf_values: Callable[[int, dict], Sequence[float] | None],
     total_weight: Callable[[Sequence[float]], float],
     min_split_rows: int = 2,
+    merged: bool = False,
 ) -> list[list[Node]]:
     """A model's trees, read from its saved form. Nodes of too few rows to split become leaves.
 
     ``leaf_values`` takes a tree's number and a saved node, and ``total_weight`` its statistics.
+    ``merged`` says that each instance stood for as many rows as it weighs.
     """
     with scratch_folder(spark, "trees") as path:
         model.save(path)
@@ -71,12 +73,13 @@ def export_trees(
 
     def below(tree: int, number: int) -> list[Node]:
         node = saved[tree][number]
-        left, right, rows = node["leftChild"], node["rightChild"], node["rawCount"]
+        left, right = node["leftChild"], node["rightChild"]
+        weight = total_weight(node["impurityStats"])
+        rows = round(weight) if merged else node["rawCount"]
         if left < 0 or rows < min_split_rows:
             return [Node(number, values=leaf_values(tree, node), drawn_rows=rows)]
         test = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"][0]
-        gain = node["gain"] * total_weight(node["impurityStats"])
-        fork = Node(number, *test, left, right, gain=gain, drawn_rows=rows)
+        fork = Node(number, *test, left, right, gain=node["gain"] * weight, drawn_rows=rows)
         return [fork, *below(tree, left), *below(tree, right)]
 
     return [below(tree, 0) for tree in sorted(saved)]
