@@ -17,11 +17,12 @@ from classmill.functions.sql import quoted
 from classmill.models import newton
 from classmill.models.classifier import Estimator
 from classmill.models.examples import Examples, draw
+from classmill.models.forest import Forest
 from classmill.models.linear import LinearModel, Logistic
 from classmill.models.partial_sums import sum_over
 from classmill.operators.splits import FOLD
 from classmill.project import Project
-from classmill.session import map_concurrently
+from classmill.session import MAX_CONCURRENT_JOBS, map_concurrently
 
 # A Newton step costs the square of the number of parameters, so wider models go to Spark ML.
 MAX_PARAMETERS = 200
@@ -33,6 +34,10 @@ MAX_SHARED_PASSES = 10
 # Searches start from the solution for a sample. That saves passes and does not move their end.
 START_SAMPLE_ROWS = 10_000
 
+# While a forest grows, Spark ML keeps four bytes for each row and tree, and reads them at every
+# level. Forests grow side by side only as far as all of them keep no more draws than this.
+FOREST_DRAWS_PER_CORE = 16_000_000
+
 
 class Fit(NamedTuple):
     """A learner and its examples, which are the shared rows without one ``fold``, if any."""
@@ -50,14 +55,22 @@ class Fit(NamedTuple):
 
 
 def fit_all(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> list[Estimator]:
-    """Fit in shared passes what can be, and everything else side by side."""
+    """Fit in shared passes what can be, and everything else side by side if there is room."""
     shareable = len(fits) > 1 and all(fit.can_share_passes for fit in fits)
     solved = _fit_together(rows, project, fits) if shareable else {}
 
     def finish(i: int) -> Estimator:
         return solved.get(i) or fits[i].learner.fit(fits[i].examples)
 
-    return map_concurrently(rows.sparkSession, finish, range(len(fits)))
+    spark = rows.sparkSession
+    at_once = _fits_at_once(fits, spark.sparkContext.defaultParallelism)
+    return map_concurrently(spark, finish, range(len(fits)), at_once)
+
+
+def _fits_at_once(fits: Sequence[Fit], cores: int) -> int:
+    forests = (fit for fit in fits if isinstance(fit.learner, Forest))
+    draws = max([1, *(fit.examples.size * fit.learner.n_estimators for fit in forests)])
+    return min(max(cores * FOREST_DRAWS_PER_CORE // draws, 1), MAX_CONCURRENT_JOBS)
 
 
 def _fit_together(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> dict[int, LinearModel]:

@@ -36,10 +36,13 @@ def build_session(
 
 
 def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
     """Run one Spark job per item side by side, so that short stages do not leave executors idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 
