@@ -7,11 +7,12 @@ shuffle.
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,9 @@ MAX_NODES = 1_000_000
 WORDS_PER_INDEX = 128
 ROWS_PER_STEP = 512
 
+# A scoring task remembers at most this many totals (40 MB). Finer trees are applied to every row.
+MAX_REMEMBERED_TOTALS = 5_000_000
+
 
 class Node(NamedTuple):
     """An inner node sends values at most its threshold left; a leaf has one value per class."""
@@ -100,7 +104,7 @@ class TreeEnsemble:
         return (gains.sum(axis=0) / (gains.sum() or 1.0)).tolist()
 
     def with_probabilities(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        finder = LeafFinder(self.trees, self.n_features, self.n_classes)
+        finder = RememberingLeafFinder(self.trees, self.n_features, self.n_classes)
 
         @F.arrow_udf("ARRAY<DOUBLE>")
         def leaf_totals(*columns: pa.Array) -> pa.Array:
@@ -146,6 +150,34 @@ class LeafFinder:
         return totals
 
 
+class RememberingLeafFinder(LeafFinder):
+    """For long runs of rows: those between the same thresholds have their leaves added up once."""
+
+    def totals(self, points: np.ndarray) -> np.ndarray:
+        if self._memory is None:
+            return super().totals(points)
+        cells = np.zeros(len(points), dtype=np.intp)
+        for edges, values in zip(self._edges, points.T):
+            cells = cells * (len(edges) + 1) + edges.searchsorted(values)
+        known, totals = self._memory
+        unseen = np.flatnonzero(~known[cells])
+        new, first = np.unique(cells[unseen], return_index=True)
+        totals[new], known[new] = super().totals(points[unseen[first]]), True
+        return totals.take(cells, axis=0)
+
+    @cached_property
+    def _edges(self) -> list[np.ndarray]:
+        by_feature = zip(*(index.tables for index in self.indexes))
+        return [reduce(np.union1d, (edges for edges, _ in tables)) for tables in by_feature]
+
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray] | None:
+        n_cells = math.prod(len(edges) + 1 for edges in self._edges)
+        if n_cells * self.width > MAX_REMEMBERED_TOTALS:
+            return None
+        return np.zeros(n_cells, dtype=bool), np.empty((n_cells, self.width))
+
+
 class _WordIndex:
     def __init__(self, words: list[list[Leaf]], bits: int, n_features: int, width: int):
         lower = np.full((len(words), bits, n_features), np.inf)
