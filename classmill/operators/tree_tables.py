@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,8 +88,8 @@ def score_trees(
 
 def trees_of(nodes: pa.Table) -> list[list[Node]]:
     """The trees in one model's rows of a table shaped like ``schemas.SAVED_TREE_NODES``."""
-    trees, columns = defaultdict(list), nodes.select(["tree_no", *_NODE_COLUMNS]).to_pydict()
-    for tree, number, *fork, values in zip(*columns.values()):
+    trees, columns = defaultdict(list), nodes.select(["tree_no", *_NODE_COLUMNS]).columns
+    for tree, number, *fork, values in zip(*(_as_list(own.combine_chunks()) for own in columns)):
         trees[tree].append(Node(number, values=values) if values else Node(number, *fork))
     return [trees[number] for number in sorted(trees)]
 
@@ -108,6 +109,16 @@ def node_rows(trees: list[list[Node]]) -> list[dict]:
     ]
 
 
+def _as_list(column: pa.Array) -> list:
+    """What ``to_pylist`` gives, but converted in bulk unless there are nulls to keep."""
+    if column.null_count or not len(column):
+        return column.to_pylist()
+    if pa.types.is_list(column.type):
+        items, offsets = _as_list(column.flatten()), column.offsets.to_numpy()
+        return [items[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    return column.to_numpy().tolist()
+
+
 def _shares(inputs: list[str], outputs: list[str], rows: pa.Table, nodes: pa.Table) -> pa.Table:
     points = as_array(rows.select(inputs).columns).T
     *sums, n_leaves = LeafFinder(trees_of(nodes), len(inputs), len(outputs)).totals(points).T
