@@ -63,3 +63,10 @@ def test_rare_huge_and_constant_values_keep_their_thresholds(frame):
     rows = [(0, 1.5, 1.0, 1.0), (0, -7.0, 9.0, 1.0), (0, 1.6, 1.0, 1.0)]
     cells = grid.cells(frame("label INT, x0 DOUBLE, x1 DOUBLE, weight DOUBLE", *rows))
     assert sorted(cells.collect()) == [(0, 0, 0, 2), (0, 1, 0, 1)]
+
+
+def test_early_stopping_passes_over_cells_and_counts_every_row(overlapping, instance_counts):
+    learner = Boosting(n_estimators=2, max_depth=1, max_bins=4)
+    model, losses = learner.fit_watching(overlapping, overlapping.rows, StoppingRule())
+    assert max(instance_counts) <= 2 * 5**2
+    assert len(losses) == 2 and {tree[0].drawn_rows for tree in model.trees} == {12_000}
