@@ -23,12 +23,16 @@ from classmill.models.examples import Examples, as_vector, draw
 from classmill.models.spark_trees import DEEPEST_TREE, export_trees
 from classmill.models.trees import Node
 from classmill.operators.grouping import aggregate
-from classmill.session import map_concurrently
+from classmill.session import jobs_with_room, map_concurrently
 
 # Ranks among so many drawn values keep the search for thresholds short. They choose no threshold.
 _RANKS = 64
 _ROWS_PER_RANK = 32
 
+# The search for one input's thresholds keeps about 100 bytes for each row, and reads them at every
+# level. Inputs are searched side by side only as far as all of them keep no more rows than this.
+SEARCHED_ROWS_PER_CORE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -46,7 +50,8 @@ class Grid:
             marks = np.unique(drawn[name][::_ROWS_PER_RANK]).tolist()
             return _thresholds(rows, name, marks, max_bins, seed)
 
-        found = map_concurrently(rows.sparkSession, find, examples.inputs)
+        at_once = jobs_with_room(rows.sparkSession, examples.size, SEARCHED_ROWS_PER_CORE)
+        found = map_concurrently(rows.sparkSession, find, examples.inputs, at_once)
         return cls(dict(zip(examples.inputs, found)))
 
     def cells(self, rows: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ over it some fifty times. Here each pass gives every model a Newton step, and a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import quoted
 from classmill.models import newton
@@ -22,7 +22,7 @@ from classmill.models.linear import LinearModel, Logistic
 from classmill.models.partial_sums import sum_over
 from classmill.operators.splits import FOLD
 from classmill.project import Project
-from classmill.session import MAX_CONCURRENT_JOBS, map_concurrently
+from classmill.session import jobs_with_room, map_concurrently
 
 # A Newton step costs the square of the number of parameters, so wider models go to Spark ML.
 MAX_PARAMETERS = 200
@@ -63,14 +63,14 @@ def fit_all(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> list[Esti
         return solved.get(i) or fits[i].learner.fit(fits[i].examples)
 
     spark = rows.sparkSession
-    at_once = _fits_at_once(fits, spark.sparkContext.defaultParallelism)
+    at_once = fits_at_once(spark, ((fit.learner, fit.examples.size) for fit in fits))
     return map_concurrently(spark, finish, range(len(fits)), at_once)
 
 
-def _fits_at_once(fits: Sequence[Fit], cores: int) -> int:
-    forests = (fit for fit in fits if isinstance(fit.learner, Forest))
-    draws = max([1, *(fit.examples.size * fit.learner.n_estimators for fit in forests)])
-    return min(max(cores * FOREST_DRAWS_PER_CORE // draws, 1), MAX_CONCURRENT_JOBS)
+def fits_at_once(spark: SparkSession, fits: Iterable[tuple[object, int]]) -> int:
+    """How many of these learners, each with its number of rows, have room side by side."""
+    draws = (n_rows * own.n_estimators for own, n_rows in fits if isinstance(own, Forest))
+    return jobs_with_room(spark, max(draws, default=0), FOREST_DRAWS_PER_CORE)
 
 
 def _fit_together(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> dict[int, LinearModel]:

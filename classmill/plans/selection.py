@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import Row
 
-from classmill.models import diagnostics
+from classmill.models import diagnostics, sweep
 from classmill.models.classifier import Classifier
 from classmill.models.examples import prepare_subsets
 from classmill.models.training import Recipe, TrainingSet, Trial, fit_trials, out_of_fold
@@ -90,5 +90,8 @@ def _record_all(
     data: TrainingSet, workspace: Workspace, info: RunInfo, recipes: Sequence[Recipe]
 ) -> list[LoggedRun]:
     # Reading the split here makes it once, before the runs that share it start.
-    logger.info("%d recipes are trained on a split of %s", len(recipes), data.split.sizes)
-    return map_concurrently(data.spark, partial(train_and_log, data, workspace, info), recipes)
+    spark, sizes = data.spark, data.split.sizes
+    logger.info("%d recipes are trained on a split of %s", len(recipes), sizes)
+    # A large forest would push the rows of the other learners out of memory, and they its draws.
+    at_once = sweep.fits_at_once(spark, ((recipe.learner, sizes["train"]) for recipe in recipes))
+    return map_concurrently(spark, partial(train_and_log, data, workspace, info), recipes, at_once)

@@ -35,6 +35,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def jobs_with_room(spark: SparkSession, size: int, room_per_core: int) -> int:
+    """How many jobs that each keep ``size`` items in memory to run side by side; at least one."""
+    room = spark.sparkContext.defaultParallelism * room_per_core
+    return min(max(room // max(size, 1), 1), MAX_CONCURRENT_JOBS)
+
+
 def map_concurrently(
     spark: SparkSession,
     job: Callable[[Item], Result],
