@@ -94,7 +94,7 @@ class Boosting:
         plateau, so all rounds are grown, and those after the stop are thrown away.
         """
         model = self.fit(examples)
-        losses = _loss_by_round(model, validation.select("label", *examples.inputs))
+        losses = _loss_by_round(model, validation, examples.inputs)
         stop = next((n for n in range(1, len(losses)) if rule.is_met(losses[:n])), len(losses))
         kept = rule.kept_rounds(losses[:stop]) * model.n_classes
         return replace(model, trees=model.trees[:kept]), losses[:stop]
@@ -142,18 +142,20 @@ class Boosting:
         return spark_trees.export_trees(spark, model, margins, itemgetter(0), merged=merged)
 
 
-def _loss_by_round(model: TreeEnsemble, rows: DataFrame) -> list[float]:
-    """The mean log loss after each round, in one pass over rows of a label and the inputs."""
-    k = model.n_classes
-    finders = [LeafFinder(trees, model.n_features, k) for trees in batched(model.trees, k)]
+def _loss_by_round(model: TreeEnsemble, rows: DataFrame, inputs: Sequence[str]) -> list[float]:
+    """The mean log loss of all rows after each round, worked out once for the rows of a cell."""
+    k, grid = model.n_classes, Grid.of_trees(model.trees, inputs)
+    binned = [list(map(grid.over_bins, tree)) for tree in model.trees]
+    finders = [LeafFinder(trees, model.n_features, k) for trees in batched(binned, k)]
 
     def count_and_losses(columns: np.ndarray) -> np.ndarray:
-        labels, points = columns[0].astype(np.intp), columns[1:].T
-        margins, sums = np.zeros((k, len(labels))), [len(labels)]
+        counts, labels, points = columns[0], columns[1].astype(np.intp), columns[2:].T
+        margins, sums = np.zeros((k, len(labels))), [counts.sum()]
         for finder in finders:
             margins += finder.totals(points)[:, :k].T
-            sums.append(-log_softmax(margins)[labels, np.arange(len(labels))].sum())
+            sums.append(-(counts * log_softmax(margins)[labels, np.arange(len(labels))]).sum())
         return np.array(sums)
 
-    totals = sum_over(rows, count_and_losses)
+    cells = grid.cells(rows.selectExpr("label", *inputs, "1D AS weight"))
+    totals = sum_over(cells.select("weight", "label", *inputs), count_and_losses)
     return (totals[1:] / totals[0]).tolist()

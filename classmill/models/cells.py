@@ -8,8 +8,10 @@ instance that weighs as much as all of them gives the same sums. A class has no
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -54,6 +56,15 @@ class Grid:
         found = map_concurrently(rows.sparkSession, find, examples.inputs, at_once)
         return cls(dict(zip(examples.inputs, found)))
 
+    @classmethod
+    def of_trees(cls, trees: Sequence[Sequence[Node]], inputs: Sequence[str]) -> Grid:
+        """The thresholds that fitted trees test."""
+        tested = {name: set() for name in inputs}
+        for node in chain(*trees):
+            if node.feature is not None:
+                tested[inputs[node.feature]].add(node.threshold)
+        return cls({name: sorted(thresholds) for name, thresholds in tested.items()})
+
     def cells(self, rows: DataFrame) -> DataFrame:
         """A row per occupied cell: its ``label``, a bin for each input and its ``weight``."""
         for name, thresholds in self.thresholds.items():
@@ -67,6 +78,13 @@ class Grid:
         thresholds = list(self.thresholds.values())[node.feature]
         return node._replace(threshold=thresholds[int(node.threshold)])
 
+    def over_bins(self, node: Node) -> Node:
+        """A node that tests a value, as the node that makes the same test on the bin."""
+        if node.feature is None:
+            return node
+        thresholds = list(self.thresholds.values())[node.feature]
+        return node._replace(threshold=bisect_left(thresholds, node.threshold))
+
 
 def _thresholds(
     rows: DataFrame, name: str, marks: Sequence[float], max_bins: int, seed: int

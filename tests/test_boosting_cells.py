@@ -6,6 +6,7 @@ from classmill.models.boosting import Boosting, StoppingRule
 from classmill.models.cells import Grid
 from classmill.models.examples import Examples
 from classmill.models.trees import LeafFinder
+from tests import plain_models
 
 
 def examples_of(frame, points, labels):
@@ -70,3 +71,27 @@ def test_early_stopping_passes_over_cells_and_counts_every_row(overlapping, inst
     model, losses = learner.fit_watching(overlapping, overlapping.rows, StoppingRule())
     assert max(instance_counts) <= 2 * 5**2
     assert len(losses) == 2 and {tree[0].drawn_rows for tree in model.trees} == {12_000}
+
+
+def test_validation_losses_come_from_cells_and_equal_those_of_rows(frame, overlapping, monkeypatch):
+    learner = Boosting(n_estimators=3, max_depth=2, max_bins=4)
+    trees = learner.fit(overlapping).trees
+    edges = [node.threshold for tree in trees for node in tree if node.feature is not None]
+    random = np.random.default_rng(5)
+    points = random.choice([*edges, *np.nextafter(edges, np.inf), -1e300, 1e300], (2_000, 2))
+    labels = random.integers(2, size=len(points))
+    rated, sum_over = [], boosting.sum_over
+
+    def counting(rows, statistics):
+        rated.append(rows.count())
+        return sum_over(rows, statistics)
+
+    def loss_of_rows(n_rounds):
+        shares = plain_models.ensemble_probabilities(trees[: 2 * n_rounds], "softmax", points)
+        return -np.log(shares[range(len(points)), labels]).mean()
+
+    monkeypatch.setattr(boosting, "sum_over", counting)
+    validation = examples_of(frame, points, labels).rows
+    _, losses = learner.fit_watching(overlapping, validation, StoppingRule())
+    assert losses == pytest.approx([loss_of_rows(n) for n in (1, 2, 3)], rel=1e-12)
+    assert max(rated) <= 2 * 5**2
