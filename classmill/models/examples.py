@@ -16,6 +16,7 @@ from classmill.frames import hash_sample
 from classmill.functions.classes import is_known_class
 from classmill.functions.numeric import all_finite
 from classmill.functions.sql import array_of, literal, quoted
+from classmill.models.draws import RowDraws
 from classmill.models.partial_sums import as_array
 from classmill.operators.grouping import aggregate
 from classmill.operators.quality import balanced_weights
@@ -34,13 +35,17 @@ ClassWeight = str | Mapping[int, float] | None
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows of ``key``, ``label`` and the scaled ``inputs``, with the scaler fitted to them."""
+    """Rows of ``key``, ``label`` and the scaled ``inputs``, with the scaler fitted to them.
+
+    Forests whose examples have the same ``draws`` sample their rows once between them.
+    """
 
     rows: DataFrame
     inputs: tuple[str, ...]
     preprocessor: Preprocessor
     counts: Mapping[int, int]
     n_classes: int
+    draws: RowDraws | None = None
 
     @property
     def size(self) -> int:

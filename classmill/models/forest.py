@@ -1,20 +1,32 @@
-"""Random forests, grown by Spark ML on one instance per training row."""
+"""Random forests, for which every tree draws from the single training rows.
+
+Spark ML visits every row for each tree and level. Here the draws are added up by cell once, and the
+levels pass over the cells, which gives the same trees. Very deep forests are left to Spark ML.
+"""
 
 from __future__ import annotations
 
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 
 from classmill.frames import cached
 from classmill.functions.sql import array_of
 from classmill.models import spark_trees
+from classmill.models.draws import FeatureDraws, RowDraws, Sampling
 from classmill.models.examples import ClassWeight, Examples, as_instances
+from classmill.models.forest_cells import BIN, COUNT, count_cells
+from classmill.models.forest_levels import Growth
 from classmill.models.spark_trees import DEEPEST_TREE, MaxFeatures, features_per_split
-from classmill.models.trees import TreeEnsemble
+from classmill.models.trees import Node, TreeEnsemble
 
 BREAK_EVEN_ROWS = 1_500
 
+# A pass over cells keeps a whole level's counters (32 MB). Spark ML takes larger levels in parts.
+MAX_LEVEL_COUNTERS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -41,16 +53,65 @@ class Forest:
             raise ValueError(f"unknown criterion {self.criterion!r}")
 
     def fit(self, examples: Examples) -> TreeEnsemble:
+        grow = self._grow_over_cells if self._suits_cells(examples) else self._grow_over_rows
+        return TreeEnsemble(grow(examples), "mean", len(examples.inputs), examples.n_classes)
+
+    def _suits_cells(self, examples: Examples) -> bool:
+        """Whether the counters have room. Settings out of range are Spark ML's to judge."""
+        weights = examples.class_weights(self.class_weight)
+        whole = self.n_estimators, self.max_depth, self.min_samples_leaf, self.max_bins
+        if not (
+            all(isinstance(number, int) and number > 0 for number in whole)
+            and isinstance(self.random_state, int)
+            and 0 < self._share(examples) <= 1
+            and 0 <= self.min_weight_fraction_leaf < 0.5
+            and all(weights[code] > 0 for code in examples.counts)
+        ):
+            return False
+        nodes = self.n_estimators * 2 ** (self.max_depth - 1)
+        counters = nodes * self._candidates(examples) * self.max_bins * examples.n_classes
+        return (
+            counters <= MAX_LEVEL_COUNTERS
+            and all(1 < n < np.iinfo(BIN).max // 2 for n in (self.max_bins, examples.n_classes))
+            and max(examples.counts.values()) < np.iinfo(COUNT).max // 2
+        )
+
+    def _grow_over_cells(self, examples: Examples) -> list[list[Node]]:
+        rows = spark_trees.laid_out(examples, self.class_weight, BREAK_EVEN_ROWS)
+        spark, seed = rows.sparkSession, self.random_state
+        sampling = Sampling(self.n_estimators, self.bootstrap, self._share(examples), seed)
+        features = FeatureDraws(spark, len(examples.inputs), self._candidates(examples), seed)
+        with ExitStack() as kept:
+            draws = examples.draws or kept.enter_context(closing(RowDraws()))
+            rows = kept.enter_context(cached(rows.select("weight", "label", *examples.inputs)))
+            cells = count_cells(rows, self.max_bins, sampling, draws)
+            kept.enter_context(cached(cells.rows))
+            return Growth(
+                self.criterion,
+                spark_trees.exact_weights(examples, self.class_weight),
+                self.max_depth,
+                self.min_samples_split,
+                self.min_samples_leaf,
+                self.min_weight_fraction_leaf * cells.total_weight,
+            ).grow(cells, self.n_estimators, features)
+
+    def _grow_over_rows(self, examples: Examples) -> list[list[Node]]:
         rows = spark_trees.laid_out(examples, self.class_weight, BREAK_EVEN_ROWS)
         inputs, k = array_of(examples.inputs), examples.n_classes
         with cached(as_instances(rows, inputs, "label", k, "weight")) as instances:
             model = self._estimator(examples).fit(instances)
         spark = rows.sparkSession
-        trees = spark_trees.export_trees(spark, model, _class_shares, sum, self.min_samples_split)
-        return TreeEnsemble(trees, "mean", len(examples.inputs), k)
+        return spark_trees.export_trees(spark, model, _class_shares, sum, self.min_samples_split)
 
-    def _estimator(self, examples: Examples) -> RandomForestClassifier:
+    def _share(self, examples: Examples) -> float:
         share = self.max_samples or 1.0
+        return share / examples.size if isinstance(share, int) else float(share)
+
+    def _candidates(self, examples: Examples) -> int:
+        n_features = len(examples.inputs)
+        return min(int(features_per_split(self.max_features, n_features)), n_features)
+
+    def _estimator(self, examples: Examples) -> RandomForestClassifier:
         return RandomForestClassifier(
             numTrees=self.n_estimators,
             impurity="gini" if self.criterion == "gini" else "entropy",
@@ -59,7 +120,7 @@ class Forest:
             minWeightFractionPerNode=self.min_weight_fraction_leaf,
             featureSubsetStrategy=features_per_split(self.max_features, len(examples.inputs)),
             bootstrap=self.bootstrap,
-            subsamplingRate=share / examples.size if isinstance(share, int) else share,
+            subsamplingRate=self._share(examples),
             maxBins=self.max_bins,
             weightCol="weight",
             seed=self.random_state,

@@ -21,13 +21,18 @@ MaxFeatures = int | float | str | None
 _WEIGHT_STEP = 2.0**-20
 
 
+def exact_weights(examples: Examples, class_weight: ClassWeight) -> list[float]:
+    """The weight of each class, rounded up so that sums of weights are exact."""
+    weights = examples.class_weights(class_weight)
+    return [math.ceil(weight / _WEIGHT_STEP) * _WEIGHT_STEP for weight in weights]
+
+
 def laid_out(examples: Examples, class_weight: ClassWeight, break_even: int) -> DataFrame:
     """Every row with its ``weight``, in an arrangement that depends on the rows alone.
 
     Spark ML's random draws follow the arrangement, so this is what makes a seeded fit repeatable.
     """
-    weights = examples.class_weights(class_weight)
-    weights = [math.ceil(weight / _WEIGHT_STEP) * _WEIGHT_STEP for weight in weights]
+    weights = exact_weights(examples, class_weight)
     rows = examples.rows.repartition(tasks_for(examples.size, break_even), "key")
     ordered = rows.sortWithinPartitions(*rows.columns)
     return ordered.selectExpr("*", f"{weight_of_label(weights)} AS weight")

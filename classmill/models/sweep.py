@@ -7,7 +7,8 @@ over it some fifty times. Here each pass gives every model a Newton step, and a
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.functions.sql import quoted
 from classmill.models import newton
 from classmill.models.classifier import Estimator
+from classmill.models.draws import RowDraws
 from classmill.models.examples import Examples, draw
 from classmill.models.forest import Forest
 from classmill.models.linear import LinearModel, Logistic
@@ -34,7 +36,7 @@ MAX_SHARED_PASSES = 10
 # Searches start from the solution for a sample. That saves passes and does not move their end.
 START_SAMPLE_ROWS = 10_000
 
-# While a forest grows, Spark ML keeps four bytes for each row and tree, and reads them at every
+# While a forest grows, it keeps up to four bytes for each row and tree, and reads them at every
 # level. Forests grow side by side only as far as all of them keep no more draws than this.
 FOREST_DRAWS_PER_CORE = 16_000_000
 
@@ -58,13 +60,15 @@ def fit_all(rows: DataFrame, project: Project, fits: Sequence[Fit]) -> list[Esti
     """Fit in shared passes what can be, and everything else side by side if there is room."""
     shareable = len(fits) > 1 and all(fit.can_share_passes for fit in fits)
     solved = _fit_together(rows, project, fits) if shareable else {}
+    draws = RowDraws()
 
     def finish(i: int) -> Estimator:
-        return solved.get(i) or fits[i].learner.fit(fits[i].examples)
+        return solved.get(i) or fits[i].learner.fit(replace(fits[i].examples, draws=draws))
 
     spark = rows.sparkSession
     at_once = fits_at_once(spark, ((fit.learner, fit.examples.size) for fit in fits))
-    return map_concurrently(spark, finish, range(len(fits)), at_once)
+    with closing(draws):
+        return map_concurrently(spark, finish, range(len(fits)), at_once)
 
 
 def fits_at_once(spark: SparkSession, fits: Iterable[tuple[object, int]]) -> int:
