Shuffle tree nodes once in score_routed_trees

Symptom: The nodes of every model in use went through two shuffles before they met their rows.
Evidence: On 2 million readings, 1.2 million nodes were written as 51.5 MB round-robin and again as 47.6 MB by model.
Fix: Only models that need more than 16 copies are dealt out first; all other nodes go straight to their scoring tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 918 -> 859 s, shuffle 3.62 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.59 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 386 -> 403 MB; at 6 GB of input CPU 4957 -> 5218 s, shuffle 36.20 -> 18.82 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 10.33 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 832 -> 1052 s, shuffle 1.87 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.52 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 445 -> 268 MB.

@@ -33,6 +33,8 @@ LINK_BY_TYPE = {"random_forest": "mean", "gradient_boosting": "softmax"}
 HAS_TREES = f"((model.model_type <> {literal(LINEAR_TYPE)}) IS TRUE)"
 
 ROWS_PER_TASK = 200_000
+# The task that reads a node makes at most this many copies of it.
+COPIES_IN_PLACE = 16
 
 _NODE_COLUMNS = ("node_no", "split_slot", "threshold", "left_node", "right_node", "leaf_values")
 
@@ -74,9 +76,7 @@ def score_trees(
     parts = Lookup(parts, ["_run"])
     dealt = parts.join(scaled, "inner").selectExpr("*", "pmod(xxhash64(*), _parts) AS _part")
     needed = parts.join(nodes.selectExpr("run_id AS _run", "tree_no", *_NODE_COLUMNS), "inner")
-    # Dealt out first, so that no one task has to make all copies of a much-used model.
-    needed = needed.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    copies = needed.selectExpr("* EXCEPT (_parts)", "explode(sequence(0L, _parts - 1)) AS _part")
+    copies = _copy_per_part(needed)
 
     schema = StructType([*dealt.schema, *(StructField(name, DoubleType()) for name in outputs)])
     together = dealt.groupBy("_run", "_part").cogroup(copies.groupBy("_run", "_part"))
@@ -109,6 +109,15 @@ def node_rows(trees: list[list[Node]]) -> list[dict]:
     ]
 
 
+def _copy_per_part(table: DataFrame) -> DataFrame:
+    """Each row ``_parts`` times, numbered by ``_part``."""
+    few, many = (table.where(f"_parts {test} {COPIES_IN_PLACE}") for test in ("<=", ">"))
+    # Dealt out first, so that no one task has to make all copies of a much-used model.
+    many = many.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    part = "explode(sequence(0L, _parts - 1)) AS _part"
+    return few.unionByName(many).selectExpr("* EXCEPT (_parts)", part)
+
+
 def _as_list(column: pa.Array) -> list:
     """What ``to_pylist`` gives, but converted in bulk unless there are nulls to keep."""
     if column.null_count or not len(column):
