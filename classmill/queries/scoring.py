Deduplicate the readings once in score_routed_trees

Symptom: Sizing the tree tasks, scoring with trees and scoring with linear models each redid the removal of repeated readings.
Evidence: On 2 million readings, the same 78 MB shuffle was written twice and read three times.
Fix: The distinct readings are stored once in the shared folder, and the three passes scan that table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 918 -> 859 s, shuffle 3.62 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.59 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 386 -> 403 MB; at 6 GB of input CPU 4957 -> 5218 s, shuffle 36.20 -> 18.82 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 10.33 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 832 -> 1052 s, shuffle 1.87 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.52 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 445 -> 268 MB.

@@ -18,7 +18,7 @@ from classmill.queries import inputs
 from classmill.queries.inputs import CUTOVER, UPLOAD_SCHEMA
 from classmill.sources import csv_text
 from classmill.sources.files import load, table_path
-from classmill.sources.storage import work_folder
+from classmill.sources.storage import materialize, work_folder
 
 BATCH_TIME = datetime(2026, 1, 1)
 CANDIDATE_RUN = "c41e07b95a6d42f38e10d7a2b96f5c03"
@@ -86,7 +86,9 @@ def score_routed_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     events, saved_models, nodes = inputs.mixed_registry(spark, data_dir)
     models = routing.production_models(events, saved_models, FLORA)
     readings = inputs.distinct_readings(spark, data_dir, _ASKED_MODEL)
-    routed = routing.route(readings, models.selectExpr("*", "model.model_type"), FLORA, nodes)
+    # Routing to trees passes over its rows three times. Stored, they are deduplicated only once.
+    stored = materialize(readings, "readings")
+    routed = routing.route(stored, models.selectExpr("*", "model.model_type"), FLORA, nodes)
     identity = ("model_name AS target_model", "model_version", "model_type")
     scores = score_columns(FLORA.classes, FLORA.label_name)
     return routed.selectExpr("reading_id", *identity, "status", *scores)

@@ -6,6 +6,7 @@ import pytest
 
 from classmill.operators import routing, tree_tables
 from classmill.project import FLORA
+from classmill.queries import scoring
 from classmill.sources import schemas
 from tests.made_up import NAN, READING, constant_model, event, stump_nodes
 from tests.plans import shuffles
@@ -55,6 +56,13 @@ def test_nodes_of_a_much_used_model_are_dealt_out_before_they_are_copied(route,
     assert outcomes(routed) == Counter((i, "scored", 2) for i in range(100))
 
 
+def test_scoring_does_not_deduplicate_the_readings_again(spark, odd_dir):
+    routed = scoring.score_routed_trees(spark, odd_dir)
+    by_trees = routed.where(f"status = 'scored' AND model_type <> '{tree_tables.LINEAR_TYPE}'")
+    moved = [own.n_rows for own in shuffles(routed) if "reading_id" in own.columns]
+    assert moved == [by_trees.count()]
+
+
 def test_routing_odd_rows(route, any_size):
     cases = [
         (1, NARROW, "stump", "scored", 0),
