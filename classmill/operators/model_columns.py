Scale rows after their shuffle in score_routed_trees

Symptom: Rows on the way to their trees carried eight scaled features and a run id beside the four measurements.
Evidence: On 2 million readings, the 840,304 rows of tree models took 76 MB of shuffle, as much as deduplicating all readings.
Fix: Rows and nodes travel under a model number, and the scaler is merged on inside the scoring task, without a broadcast or another shuffle of rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 918 -> 859 s, shuffle 3.62 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.59 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 386 -> 403 MB; at 6 GB of input CPU 4957 -> 5218 s, shuffle 36.20 -> 18.82 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 10.33 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 832 -> 1052 s, shuffle 1.87 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.52 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 445 -> 268 MB.

@@ -34,6 +34,12 @@ def packed(saved_models: DataFrame, project: Project, key: str = "run_id") -> Da
     return saved_models.selectExpr(quoted(key), f"{pack(project, *identity)} AS model")
 
 
+def scaler(project: Project) -> str:
+    """SQL for just the scaler and the identity in a ``model`` packed among several types."""
+    names = (name for name, _, _ in _scaler_layout(project))
+    return struct_of(f"model.{name} AS {name}" for name in (*names, *IDENTITY))
+
+
 def max_width(project: Project) -> int:
     """The most features that a model of the project can have."""
     return max(map(len, project.catalog.groups.values()))
@@ -86,12 +92,8 @@ def score(rows: DataFrame, project: Project, inputs: Sequence[str] | None = None
 def _layout(project: Project) -> list[tuple[str, str, str]]:
     """Each field of the struct: its name, where it is stored and its value if it is not."""
     slots, codes = range(max_width(project)), range(len(project.classes))
-    groups = literal(list(project.catalog.groups))
     return [
-        ("group_no", f"array_position({groups}, feature_group)", "0L"),
-        ("width", "array_size(centers)", "0"),
-        *((f"center{i}", f"get(centers, {i})", "0.0D") for i in slots),
-        *((f"scale{i}", f"get(scales, {i})", "1.0D") for i in slots),
+        *_scaler_layout(project),
         *((f"intercept{k}", f"get(intercepts, {k})", _UNDEFINED) for k in codes),
         *(
             (f"weight{k}_{i}", f"get(get(coefficients, {k}), {i})", "0.0D")
@@ -99,3 +101,13 @@ def _layout(project: Project) -> list[tuple[str, str, str]]:
             for i in slots
         ),
     ]
+
+
+def _scaler_layout(project: Project) -> list[tuple[str, str, str]]:
+    slots, groups = range(max_width(project)), literal(list(project.catalog.groups))
+    return [
+        ("group_no", f"array_position({groups}, feature_group)", "0L"),
+        ("width", "array_size(centers)", "0"),
+        *((f"center{i}", f"get(centers, {i})", "0.0D") for i in slots),
+        *((f"scale{i}", f"get(scales, {i})", "1.0D") for i in slots),
+    ]

@@ -1,8 +1,8 @@
 """Forests and boosted models stored as a table of nodes, so each row can be scored by its own.
 
-Trees are too large to be joined onto rows. Only a model's scaler is, and the scaled rows then meet
-the model's nodes in a task. A model with many rows is dealt over many tasks, each with its own copy
-of the nodes. No model is ever collected.
+Trees are too large to be joined onto rows, so the rows meet their model's nodes in a task. They get
+their scaled features only there, which keeps the shuffle narrow. A model with many rows is dealt
+over many tasks, each with its own copy of the scaler and the nodes. No model is ever collected.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from classmill.operators.grouping import aggregate
 from classmill.operators.joins import Lookup
 from classmill.operators.scores import with_probabilities, with_scores
 from classmill.project import Project
+from classmill.sources.storage import materialize
 
 LINEAR_TYPE = "logistic_regression"
 LINK_BY_TYPE = {"random_forest": "mean", "gradient_boosting": "softmax"}
@@ -37,6 +38,7 @@ ROWS_PER_TASK = 200_000
 COPIES_IN_PLACE = 16
 
 _NODE_COLUMNS = ("node_no", "split_slot", "threshold", "left_node", "right_node", "leaf_values")
+_TASK_KEY = ["_model_no", "_part"]
 
 
 def mixed(linear_models: DataFrame, tree_models: DataFrame) -> DataFrame:
@@ -66,23 +68,32 @@ def score_trees(
     features = features or model_columns.scaled_features(project, "model")
     inputs = [f"_x{slot}" for slot in range(len(features))]
     outputs = [f"_share{code}" for code in range(len(project.classes))]
-    scaled = rows.selectExpr(
+    keyed = rows.selectExpr(
+        "* EXCEPT (model)", "model.run_id AS _run", f"{model_columns.scaler(project)} AS model"
+    )
+    used = aggregate(keyed, ["_run", "model"], f"ceil(count(*) / {ROWS_PER_TASK}) AS _parts")
+    used = materialize(used.selectExpr("*", "monotonically_increasing_id() AS _no"), "used-models")
+    # The hash only tells apart the scalers of a run that was saved more than once.
+    parts = Lookup(used.selectExpr("* EXCEPT (model)", "xxhash64(model) AS _scaler"), ["_run"])
+    bare = keyed.selectExpr("* EXCEPT (model)", "xxhash64(model) AS _own")
+    numbered = parts.join(bare, "inner").where("_own = _scaler").drop("_run", "_own", "_scaler")
+    dealt = numbered.selectExpr(
+        "* EXCEPT (_no, _parts)", "_no AS _model_no", "pmod(xxhash64(*), _parts) AS _part"
+    )
+    # A merge join leaves the rows placed and sorted as the cogroup needs them.
+    scalers = _copy_per_part(used, "model").hint("merge")
+    scaled = dealt.join(scalers, _TASK_KEY).selectExpr(
         "* EXCEPT (model)",
-        "model.run_id AS _run",
         "model.model_type AS _type",
         *(f"{sql} AS {name}" for sql, name in zip(features, inputs)),
     )
-    parts = aggregate(scaled, ["_run"], f"ceil(count(*) / {ROWS_PER_TASK}) AS _parts")
-    parts = Lookup(parts, ["_run"])
-    dealt = parts.join(scaled, "inner").selectExpr("*", "pmod(xxhash64(*), _parts) AS _part")
     needed = parts.join(nodes.selectExpr("run_id AS _run", "tree_no", *_NODE_COLUMNS), "inner")
-    copies = _copy_per_part(needed)
+    copies = _copy_per_part(needed, "tree_no", *_NODE_COLUMNS)
 
-    schema = StructType([*dealt.schema, *(StructField(name, DoubleType()) for name in outputs)])
-    together = dealt.groupBy("_run", "_part").cogroup(copies.groupBy("_run", "_part"))
+    schema = StructType([*scaled.schema, *(StructField(name, DoubleType()) for name in outputs)])
+    together = scaled.groupBy(_TASK_KEY).cogroup(copies.groupBy(_TASK_KEY))
     scored = together.applyInArrow(partial(_shares, inputs, outputs), schema.toNullable())
-    helpers = ("_run", "_type", "_parts", "_part", *inputs, *outputs)
-    scored = with_probabilities(scored, outputs).drop(*helpers)
+    scored = with_probabilities(scored, outputs).drop(*_TASK_KEY, "_type", *inputs, *outputs)
     return with_scores(scored, project.classes, project.label_name)
 
 
@@ -109,13 +120,13 @@ def node_rows(trees: list[list[Node]]) -> list[dict]:
     ]
 
 
-def _copy_per_part(table: DataFrame) -> DataFrame:
-    """Each row ``_parts`` times, numbered by ``_part``."""
+def _copy_per_part(table: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each row, under the task key of each of the ``_parts`` of model ``_no``."""
     few, many = (table.where(f"_parts {test} {COPIES_IN_PLACE}") for test in ("<=", ">"))
     # Dealt out first, so that no one task has to make all copies of a much-used model.
     many = many.repartition(table.sparkSession.sparkContext.defaultParallelism)
     part = "explode(sequence(0L, _parts - 1)) AS _part"
-    return few.unionByName(many).selectExpr("* EXCEPT (_parts)", part)
+    return few.unionByName(many).selectExpr(*columns, "_no AS _model_no", part)
 
 
 def _as_list(column: pa.Array) -> list:

@@ -63,6 +63,19 @@ def test_scoring_does_not_deduplicate_the_readings_again(spark, odd_dir):
     assert moved == [by_trees.count()]
 
 
+def test_rows_travel_to_their_trees_once_and_unscaled(route):
+    routed = route((1, *NARROW, "stump"), (2, *WIDE, "stump"), (3, *WIDE, "linear"))
+    (moved,) = (own for own in shuffles(routed) if "reading_id" in own.columns)
+    numbers = {name for name, kind in moved.columns.items() if kind in ("double", "struct")}
+    assert (moved.n_rows, numbers) == (2, set(FLORA.measurements))
+
+
+def test_a_run_saved_more_than_once_scores_once_with_each_scaler(route, any_size):
+    changes = {}, {"centers": [-0.0] * 4}, {"scales": [2.0] * 4}, {"centers": [NAN] * 4}
+    routed = route((1, *WIDE, "stump"), also_saved=[STUMP | own for own in changes])
+    assert outcomes(routed) == {(1, "scored", 2): 3, (1, "scored", 0): 1, (1, "scored", None): 1}
+
+
 def test_routing_odd_rows(route, any_size):
     cases = [
         (1, NARROW, "stump", "scored", 0),
