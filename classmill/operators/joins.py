Join readings to their history in one pass in score_as_of

Symptom: Once the promotion history was too large to broadcast, the readings were read and deduplicated twice, the first time only to count hot keys.
Evidence: On 2 million readings, with the broadcast limit cut to a tenth to stand in for such a history, the same 90 MB shuffle ran twice.
Fix: Each task hashes its share of the history and Spark's skew join splits hot keys. Salting remains for sessions without skew joins and for shares over 64 MB; nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 472 -> 498 s, shuffle 2.99 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.45 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 307 -> 269 MB; at 6 GB of input CPU 2164 -> 1670 s, shuffle 20.19 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 375 -> 431 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -20,6 +20,11 @@ BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 500_000
 
+# A join in one pass keeps each partition's share of the table in memory, up to this size.
+HASHED_SHARE_BYTES = 64 << 20
+
+_SKEW_JOIN_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 class Lookup:
     """A table with one or a few rows per key, computed once for joining onto large tables."""
@@ -31,12 +36,26 @@ class Lookup:
         (self.n_bytes,) = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
         self.is_broadcast = self.n_bytes <= BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add the lookup's columns to ``rows``; ``how`` is ``left`` or ``inner``."""
+    def join(self, rows: DataFrame, how: str = "left", *, one_pass: bool = False) -> DataFrame:
+        """Add the lookup's columns to ``rows``; ``how`` is ``left`` or ``inner``.
+
+        Salting computes the rows twice, first to count their keys. ``one_pass`` leaves hot keys to
+        Spark's skew join instead, if the session allows. Spark splits them only where no later step
+        groups or joins by the same keys.
+        """
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if one_pass and self._suits_skew_join():
+            # A task holds only its share of the table, however many rows stream past it.
+            return rows.join(self.table.hint("shuffle_hash"), self.keys, how)
         return _salted_join(rows, self.table, self.keys, how)
 
+    def _suits_skew_join(self) -> bool:
+        setting = self.table.sparkSession.conf.get
+        share = self.n_bytes / int(setting("spark.sql.shuffle.partitions"))
+        splits_hot_keys = all(setting(name).lower() == "true" for name in _SKEW_JOIN_SETTINGS)
+        return splits_hot_keys and share <= HASHED_SHARE_BYTES
+
 
 def _bytes(value: str, kind: DataType) -> str:
     """SQL for the room that a value takes in a row in memory."""

@@ -133,10 +133,10 @@ def as_of_lookup(
 
     overlapped = f"explode(sequence({bucket(start)}, {bucket('_end')})) AS _bucket"
     spread = extents.join(periods).selectExpr(*map(quoted, periods.columns), overlapped)
-    placed = extents.join(probes).selectExpr(
+    placed = extents.join(probes, one_pass=True).selectExpr(
         *map(quoted, probes.columns), f"IF({asked} >= _first, {bucket(asked)}, NULL) AS _bucket"
     )
-    paired = Lookup(spread, [*keys, "_bucket"]).join(placed)
+    paired = Lookup(spread, [*keys, "_bucket"]).join(placed, one_pass=True)
     matched = paired.where(f"({asked} < {start} OR {asked} >= _end) IS NOT TRUE")
     return matched.drop("_bucket", "_end", *history_order)
 

@@ -4,14 +4,15 @@ from collections import Counter
 
 import pytest
 
-from classmill.operators import routing, tree_tables
+from classmill.operators import joins, routing, tree_tables
 from classmill.project import FLORA
 from classmill.queries import scoring
 from classmill.sources import schemas
-from tests.made_up import NAN, READING, constant_model, event, stump_nodes
+from tests.made_up import NAN, READING, constant_model, day, event, stump_nodes
 from tests.plans import shuffles
 
 ASKED = f"{READING}, model_name STRING"
+TIMED = f"{ASKED}, at TIMESTAMP_NTZ"
 NARROW, WIDE = (5.0, 3.0, 4.0, 0.5), (5.0, 3.0, 4.0, 1.5)
 STUMP = constant_model("stump", 0, model_type="random_forest")
 STUMP_NODES = stump_nodes("stump", [1, 0, 0], [0, 0, 1])
@@ -36,6 +37,23 @@ def route(frame):
     return routed
 
 
+@pytest.fixture(scope="module")
+def replay(frame):
+    """Replays rows against a model that is promoted on days 1, 2 and 3, and rolled back on 4."""
+    runs = ("zero", "one", None)
+    log = [event(i, 0, "register", None, "flora", run_id=run) for i, run in enumerate(runs)]
+    for when, version in enumerate((1, 2, 3, 1), start=1):
+        log.append(event(10 + when, when, "production", version, "flora", approved_by="board"))
+    events = frame(schemas.REGISTRY_EVENTS, *log, log[-1])
+    saved = frame(schemas.SAVED_MODELS, constant_model("zero", 0), *[constant_model("one", 1)] * 2)
+
+    def replayed(rows) -> Counter:
+        scored = routing.replay(rows, "at", events, saved, FLORA)
+        return Counter(scored.select("reading_id", "model_version", "prediction").collect())
+
+    return replayed
+
+
 def outcomes(routed) -> Counter:
     return Counter(routed.select("reading_id", "status", "prediction").collect())
 
@@ -95,3 +113,42 @@ def test_routing_odd_rows(route, any_size):
 
 def test_routing_no_rows(route):
     assert not outcomes(route())
+
+
+def test_replaying_computes_each_row_once(spark, frame, replay, any_size):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = frame(TIMED, *((i, *WIDE, "flora", day(2)) for i in range(50)))
+    assert replay(rows.mapInArrow(counted, TIMED)) == Counter((i, 2, 1) for i in range(50))
+    assert computed.value == 50
+
+
+@pytest.mark.parametrize(
+    "exceeded", [(), ("BROADCAST_BYTES",), ("BROADCAST_BYTES", "HASHED_SHARE_BYTES")]
+)
+def test_replaying_odd_rows(frame, replay, monkeypatch, exceeded):
+    for limit in exceeded:
+        monkeypatch.setattr(joins, limit, -1)
+    cases = [
+        (1, "flora", day(1), 1, 0),
+        (1, "flora", day(1), 1, 0),
+        (1, "flora", day(2), 2, 1),
+        (None, "flora", day(3), 3, None),
+        (2, "flora", day(999), 1, 0),
+        (3, "flora", day(-700_000), None, None),
+        (4, "flora", None, None, None),
+        (5, None, day(2), None, None),
+        (6, "", day(2), None, None),
+    ]
+    incomplete = (7, NAN, None, 1.0, 1.0, "flora", day(2))
+    rows = frame(TIMED, incomplete, *((i, *WIDE, name, at) for i, name, at, *_ in cases))
+    assert replay(rows) == Counter((i, *outcome) for i, _, _, *outcome in cases)
+
+
+def test_replaying_no_rows(frame, replay, large):
+    assert not replay(frame(TIMED))

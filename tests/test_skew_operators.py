@@ -21,6 +21,20 @@ def fixed_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def adaptive(spark):
+    """Changes settings of adaptive execution for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(f"spark.sql.adaptive.{name}")
+        spark.conf.set(changed[-1], value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 def largest_share(rows) -> float:
     sizes = Counter(rows.selectExpr("spark_partition_id()", "*").toArrow().column(0).to_pylist())
     return max(sizes.values()) / sizes.total()
@@ -93,6 +107,31 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, large, fixed_p
     assert largest_share(lookup.join(spark.range(2000).selectExpr("7L AS key", "id"))) < 0.3
 
 
+def hot_key_in_one_pass(spark):
+    lookup = Lookup(spark.range(10).selectExpr("id AS key", "-id AS value"), ["key"])
+    rows = spark.range(0, 2000, 1, 8).selectExpr("IF(id % 10 = 0, id, 7L) AS key", "id")
+    return lookup.join(rows, one_pass=True)
+
+
+def test_a_join_in_one_pass_lets_spark_split_a_hot_key(spark, large, fixed_partitions, adaptive):
+    adaptive("skewJoin.skewedPartitionThresholdInBytes", "1k")
+    adaptive("advisoryPartitionSizeInBytes", "1k")
+    assert largest_share(hot_key_in_one_pass(spark)) < 0.3
+
+
+@pytest.mark.parametrize("setting", ["enabled", "skewJoin.enabled"])
+def test_a_hot_key_is_salted_if_spark_would_not_split_it(
+    spark, large, fixed_partitions, adaptive, setting
+):
+    adaptive(setting, "false")
+    assert largest_share(hot_key_in_one_pass(spark)) < 0.3
+
+
+def test_a_lookup_too_large_to_hash_is_salted(spark, large, fixed_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "HASHED_SHARE_BYTES", 1)
+    assert largest_share(hot_key_in_one_pass(spark)) < 0.3
+
+
 def test_roots_of_chains_stars_and_cycles(frame, any_size):
     chain = [(i, i - 1) for i in range(40)]
     star = [(100, None), *((i, 100) for i in range(101, 160))]
