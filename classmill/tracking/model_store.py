@@ -81,6 +81,7 @@ class ModelStore:
         self.saved_models = saved_models
         self.saved_trees = saved_trees
         self.saved_nodes = saved_nodes
+        self._last_found: tuple[str | None, Classifier | None] = None, None
 
     def save(self, run_id: str, classifier: Classifier) -> None:
         """Save a run's model. If the run is restarted, its last attempt counts."""
@@ -113,13 +114,12 @@ class ModelStore:
             except (KeyError, TypeError, ValueError) as error:
                 logger.warning("the model in %s is damaged: %r", attempts[0], error)
                 return None
-        if self.saved_models is not None:
-            for saved in self.saved_models.where(f"run_id = {literal(run_id)}").take(1):
-                return Classifier.from_saved_row(saved, self.project)
-        if self.saved_trees is not None:
-            for saved in self.saved_trees.where(f"run_id = {literal(run_id)}").take(1):
-                return Classifier.from_saved_trees(saved, self.saved_nodes, self.project)
-        return None
+        # Finding a run scans the tables, and an endpoint asks for the same one at every start.
+        last_run, classifier = self._last_found
+        if run_id != last_run or classifier is None:
+            classifier = self._find_in_tables(run_id)
+            self._last_found = run_id, classifier
+        return classifier
 
     def of_run(self, run_id: str) -> PinnedModel:
         """The model of a training run, registered or not."""
@@ -160,6 +160,15 @@ class ModelStore:
             models.append(PinnedModel(self.project, name, number, alias, run_id, self.load(run_id)))
         return models
 
+    def _find_in_tables(self, run_id: str) -> Classifier | None:
+        if self.saved_models is not None:
+            for saved in self.saved_models.where(f"run_id = {literal(run_id)}").take(1):
+                return Classifier.from_saved_row(saved, self.project)
+        if self.saved_trees is not None:
+            for saved in self.saved_trees.where(f"run_id = {literal(run_id)}").take(1):
+                return Classifier.from_saved_trees(saved, self.saved_nodes, self.project)
+        return None
+
     def _own_rows(self, name: str, schema: str) -> DataFrame:
         """The row that each run's last attempt saved under a name."""
         if not (self.folder and any(glob(self.spark, self.folder, f"*/*/{name}"))):

@@ -77,6 +77,40 @@ def test_an_endpoint_reads_each_arrival_once(spark, frame, released, tmp_path):
     assert (endpoint.read().count(), endpoint.quarantined().count()) == (1, 1)
 
 
+def test_an_endpoint_scans_the_saved_models_once_per_version(spark, released, feed, tmp_path):
+    events, saved_models = released
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    watched = saved_models.coalesce(1).mapInArrow(counted, saved_models.schema)
+    models = ModelStore(spark, FLORA, saved_models=watched.sortWithinPartitions("feature_group"))
+    endpoint = Endpoint(str(tmp_path), "production", models)
+    for version in (1, 2):
+        endpoint.deploy(events, version)
+        feed(endpoint, READING, (version, *MEASURED))
+        feed(endpoint, READING, (version, *MEASURED))
+        assert scans.value == version
+    served = endpoint.read().select("model_version", "prediction")
+    assert sorted(served.collect()) == [(1, 0), (1, 0), (2, 1), (2, 1)]
+
+
+@pytest.mark.parametrize("version, scored", [(1, {None: 1, 1: 2, 3: 1}), (3, {})])
+def test_an_endpoint_backfills_odd_rows(spark, frame, released, tmp_path, version, scored):
+    events, saved_models = released
+    models = ModelStore(spark, FLORA, saved_models=saved_models)
+    endpoint = Endpoint(str(tmp_path), "production", models)
+    endpoint.deploy(events, 2)
+    endpoint.deploy(events, version)
+    rows = [(i, *MEASURED) for i in (None, 1, 1, 3)] + [(2, NAN, None, 1.0, 1.0)]
+    served = endpoint.replay(frame(READING, *rows), "reading_id")
+    assert dict(served.groupBy("reading_id").count().collect()) == scored
+    assert served.where("prediction <> 0").isEmpty()
+    assert [row.reading_id for row in endpoint.quarantined().collect()] == [2]
+
+
 def test_a_request_retried_after_a_restart_is_answered_once(spark, released, feed, tmp_path):
     payload = json.dumps(dict(zip(FLORA.measurements, MEASURED)))
     calls = [(i, day(-900 * i), FLORA.model_name, str(i), None, i == 1, payload) for i in (1, 2)]
